@@ -9,6 +9,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,4 +41,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._make_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+            raise FileExistsError(f"{self.path}/{name}")

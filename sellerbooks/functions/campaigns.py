@@ -37,7 +37,7 @@ def strip_noise(name: Column, rules: NamingRules = DEFAULT_NAMING) -> Column:
 
 def product_list(name: Column, rules: NamingRules = DEFAULT_NAMING) -> Column:
     """``HM101+HM102,auto`` becomes ``HM101+HM102``."""
-    return F.split(name, rules.list_end, 2)[0]
+    return F.regexp_replace(name, f"(?:{rules.list_end})(?s:.*)", "")
 
 
 def expand_shorthand(products: Column, rules: NamingRules = DEFAULT_NAMING) -> Column:

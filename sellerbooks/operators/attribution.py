@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerbooks.functions import campaigns
 from sellerbooks.functions.campaigns import DEFAULT_NAMING, NamingRules
+from sellerbooks.functions.totals import subtotals
 from sellerbooks.operators.catalog import first_rows
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.like_join import first_like_matches
@@ -107,8 +108,10 @@ def model_shares(
 ) -> DataFrame:
     """Shares of the metrics with their model, ready to be summed by ``by`` and the model.
 
-    A row may stand for several tokens; ``n_shares`` says for how many.
+    A campaign reports every day under the same name, so its rows are added up before the name is taken apart.
+    A result row therefore stands for several tokens, and ``n_shares`` says for how many.
     """
-    tokens = split_among_tokens(rows, metrics, naming=naming, legacy=legacy)
-    shares = tokens.selectExpr(*by, "token", *metrics, "1L AS n_shares")
+    named = rows.groupBy(*by, "name").agg(*subtotals(*metrics), F.count("*").alias("n_shares"))
+    tokens = split_among_tokens(named, metrics, naming=naming, legacy=legacy)
+    shares = tokens.select(*by, "token", "n_tokens", *metrics, "n_shares")
     return with_ad_model(shares, resolve_tokens(rows, products, naming), summable=[*metrics, "n_shares"])

@@ -22,8 +22,7 @@ def first_rows(products: DataFrame, key: str) -> DataFrame:
 
 def with_exact_model(rows: DataFrame, products: DataFrame, summable: Sequence[str] = ()) -> DataFrame:
     """Add the ``model_no`` of each row's ``sku``; null if the catalogue has none. Never adds rows."""
-    models = Lookup(first_rows(products, "sku"), ["sku"], sized_by=products.select("sku", "model_no"))
-    return models.join(rows, summable=summable)
+    return Lookup(first_rows(products, "sku"), ["sku"], sized_by=products).join(rows, summable=summable)
 
 
 def with_settlement_model(lines: DataFrame, products: DataFrame, summable: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 1 << 16
 _SALT = "_salt"
 
+_measured_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -25,17 +27,21 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    if table not in _measured_sizes:
+        sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"] + [
+            f"coalesce(octet_length(CAST(`{name}` AS string)), 0)"
+            for name, kind in table.dtypes
+            if kind.startswith(("string", "binary", "array", "map", "struct"))
+        ]
+        _measured_sizes[table] = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return _measured_sizes[table]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed size of a table against ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Measure the uncompressed size of a table, once, against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
-    sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"] + [
-        f"coalesce(octet_length(CAST(`{name}` AS string)), 0)"
-        for name, kind in table.dtypes
-        if kind.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+    return limit > 0 and _size_in_bytes(table) <= limit
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,7 +64,7 @@ class Lookup:
     null_safe: Sequence[str] = ()
     sized_by: "DataFrame | Lookup | None" = None
 
-    @cached_property
+    @property
     def small(self) -> bool:
         """Whether the table may be broadcast."""
         if isinstance(self.sized_by, Lookup):

@@ -35,12 +35,13 @@ def classify(lines: DataFrame, rules: DataFrame, *, keep_unmatched: bool = False
         rules.selectExpr("rule_id", *_RULE_SCOPE, "description AS rule_description", "transaction_type"),
         on=[*_RULE_SCOPE, "rule_description"],
         null_safe=["type"],
+        sized_by=rules,
     )
     if legacy:
         keyed = lines.withColumn("rule_description", F.lit(DEFAULT_RULE))
     else:
         named = rules.selectExpr(*_RULE_SCOPE, "description", "description AS rule_description").distinct()
-        specific = Lookup(named, [*_RULE_SCOPE, "description"], null_safe=["type"], sized_by=by_description)
+        specific = Lookup(named, [*_RULE_SCOPE, "description"], null_safe=["type"], sized_by=rules)
         keyed = specific.join(lines).fillna({"rule_description": DEFAULT_RULE})
     return by_description.join(keyed, "left" if keep_unmatched else "inner")
 
@@ -51,7 +52,7 @@ def unclassified(lines: DataFrame, rules: DataFrame, legacy: bool = False) -> Da
     types = Lookup(
         rules.selectExpr(*_RULE_SCOPE, "true AS type_known").distinct(), _RULE_SCOPE, null_safe=["type"], sized_by=rules
     )
-    countries = Lookup(rules.selectExpr("country", "true AS country_known").distinct(), ["country"], sized_by=types)
+    countries = Lookup(rules.selectExpr("country", "true AS country_known").distinct(), ["country"], sized_by=rules)
     return countries.join(types.join(lost)).selectExpr(
         *lines.columns,
         "CASE WHEN type_known THEN 'no_default' WHEN country_known THEN 'unknown_type' ELSE 'unknown_country' END"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellerbooks.functions.campaigns import expand_shorthand, product_list, product_tokens, strip_noise
 from sellerbooks.functions.text import clean_model
-from sellerbooks.functions.totals import ad_ratios, count_sum, share_sum, share_sums, subtotals
+from sellerbooks.functions.totals import ad_ratios, count_sum, money_sums, share_sum, share_sums, subtotals
 from sellerbooks.operators.ad_reports import paid
 from sellerbooks.operators.attribution import (
     UNRESOLVED,
@@ -29,6 +30,19 @@ def campaign_sku_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("row_id", "token_no", "n_tokens", "token", *AD_METRICS)
 
 
+def campaign_name_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct ad name after each step of cleaning, with its spend, to see where a name goes wrong."""
+    ads = with_ad_name(DataFolder(spark, data_dir).ads).dropna(subset="name")
+    return (
+        ads.groupBy("name")
+        .agg(F.count("*").alias("n_rows"), *money_sums("spend"))
+        .withColumn("without_noise", strip_noise(F.col("name")))
+        .withColumn("product_list", product_list(F.col("without_noise")))
+        .withColumn("spelled_out", expand_shorthand(F.col("product_list")))
+        .withColumn("n_tokens", F.size(product_tokens(F.col("spelled_out"))))
+    )
+
+
 def fuzzy_model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad tokens that are neither a SKU nor a model, with the pattern tried and the first product it fits."""
     data = DataFolder(spark, data_dir)
@@ -75,7 +89,7 @@ def ad_spend_history(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish ad spend per model for all periods, beside the lower figure that the legacy split gives."""
     data = DataFolder(spark, data_dir)
     history = (
-        model_shares(with_ad_name(data.ads), data.products, [*ACCOUNT_PERIOD, "n_tokens"], ["spend"])
+        model_shares(with_ad_name(data.ads), data.products, ACCOUNT_PERIOD, ["spend"])
         .groupBy("period", "account", "country", clean_model(F.col("model_no")).alias("model_no"))
         .agg(*share_sums("spend"), share_sum("spend / pow(n_tokens, n_tokens - 1)").alias("legacy_spend"))
     )

@@ -15,8 +15,8 @@ def attribution_tables(named: str) -> str:
 lists AS (
     SELECT *,
            replace(replace(replace(replace(name, ' new(1)', ''), '-EAN', ''), 'AMS_Ads_', ''), '-ASIN', '') AS unmarked,
-           regexp_replace(regexp_replace(unmarked, '[Brand \-]{{6}}|Video[ \-]|-201217', '', 'g'),
-                          '(?s)([;,；=，]|[+_ ]?[\-VIDEvideSB]{{3,4}}|[ ][A-Z\-]).*', '') AS head,
+           regexp_replace(unmarked, '[Brand \-]{{6}}|Video[ \-]|-201217', '', 'g') AS without_noise,
+           regexp_replace(without_noise, '(?s)([;,；=，]|[+_ ]?[\-VIDEvideSB]{{3,4}}|[ ][A-Z\-]).*', '') AS head,
            regexp_extract(head, '[A-Z\-]{{2,10}}') AS series,
            if(contains(head, ' ') AND NOT contains(head, ' new') AND series != '',
               coalesce(nullif([series || n FOR n IN regexp_extract_all(head, '[0-9]{{3}}')], []), ['']),
@@ -63,6 +63,13 @@ CAMPAIGN_SKU_SPLIT = f"""
 WITH {ATTRIBUTION_TABLES} SELECT row_id, token_no, n_tokens, token, {", ".join(AD_METRICS)} FROM tokens
 """
 
+CAMPAIGN_NAME_TRACE = f"""
+WITH {ATTRIBUTION_TABLES}
+SELECT name, count(*) AS n_rows, coalesce(sum(spend), 0) AS spend, without_noise, head AS product_list,
+       array_to_string(list, '+') AS spelled_out, len(list)::INT AS n_tokens
+FROM lists WHERE name IS NOT NULL GROUP BY name, without_noise, head, list
+"""
+
 FUZZY_MODEL_LOOKUP = f"WITH {ATTRIBUTION_TABLES} SELECT * FROM fuzzy"
 
 AD_MODEL_RESOLUTION = f"WITH {ATTRIBUTION_TABLES} SELECT row_id, token_no, token, model_no, matched_by, spend FROM resolved"

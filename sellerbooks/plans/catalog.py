@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerbooks.functions.text import clean_model
 from sellerbooks.functions.totals import money_sums, subtotals
 from sellerbooks.operators.catalog import PRODUCT_FIELDS, apply_changes, with_settlement_model
 from sellerbooks.operators.components import with_component
@@ -32,6 +33,18 @@ def product_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models that are spelled with a tab or ``-New``: the spend report merges them, the other reports do not.
+
+    ``plain_exists`` tells whether the catalogue also has the plain spelling, so that one product is split.
+    """
+    products = DataFolder(spark, data_dir).products
+    spellings = products.groupBy("model_no").agg(F.count("*").alias("n_rows"), F.min("product_id").alias("product_id"))
+    variants = spellings.withColumn("plain_model", clean_model(F.col("model_no"))).where("plain_model != model_no")
+    plain = spellings.selectExpr("model_no AS plain_model", "true AS plain_exists")
+    return variants.join(plain, "plain_model", "left").select(*variants.columns, "plain_exists").fillna(False)
+
+
 def catalog_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked revenue that would move from one model to another if the pending edits were applied."""
     data = DataFolder(spark, data_dir)

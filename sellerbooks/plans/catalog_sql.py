@@ -1,5 +1,6 @@
 """The results of ``catalog`` in DuckDB SQL."""
 
+from sellerbooks.plans.attribution_sql import CLEAN_MODEL
 from sellerbooks.plans.incremental_sql import CATALOG_MERGE
 from sellerbooks.plans.ledger_sql import LEDGER_TABLES, total, with_models
 
@@ -11,6 +12,13 @@ PRODUCT_LOOKUPS = " UNION ALL ".join(
     for kind in ("sku", "asin", "model_no")
 )
 
+MODEL_VARIANTS = f"""
+SELECT *, plain_model IN (SELECT model_no FROM product_codes WHERE model_no IS NOT NULL) AS plain_exists
+FROM (SELECT model_no, count(*) AS n_rows, min(product_id) AS product_id, {CLEAN_MODEL} AS plain_model
+      FROM product_codes GROUP BY model_no)
+WHERE plain_model != model_no
+"""
+
 CATALOG_RESTATEMENT = f"""
 WITH {LEDGER_TABLES},
 edited AS ({CATALOG_MERGE}),

@@ -86,7 +86,9 @@ class StoredStatement:
         if held is not None and arrivals.table.isEmpty():
             return
         lines = normalize_settlements(arrivals.join(spread(batch, "row_id"), "left_semi"))
-        fresh = checkpoint(statement_sums(book(lines, self.rules), self.products, also_by=["file_name", "loaded_at"]))
+        # Unmatched lines are kept so that a delivery leaves a trace even if no rule books any of it.
+        booked = book(lines, self.rules, keep_unmatched=True)
+        fresh = checkpoint(statement_sums(booked, self.products, also_by=["file_name", "loaded_at"]))
 
         current, touched = fresh, None
         if held is not None:

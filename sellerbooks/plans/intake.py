@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.partitioning import spread
 from sellerbooks.operators.periods import list_periods, periods_from
-from sellerbooks.schema import ACCOUNT, FAMILIES, SETTLEMENT_COLUMNS
+from sellerbooks.schema import (
+    ACCOUNT,
+    AD_METRICS,
+    DISPLAY_ADS,
+    FAMILIES,
+    PRODUCT_AD_METRICS,
+    PRODUCT_ADS,
+    SETTLEMENT_COLUMNS,
+    SETTLEMENTS,
+)
 from sellerbooks.session import checkpoint, work_dir
 from sellerbooks.sinks.loads import store_load
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources import report_files
+from sellerbooks.sources.folders import read_in_pieces
 from sellerbooks.sources.report_files import header_map, of_families, open_reports, with_name_tags
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.sources.workbooks import sheet_rows
@@ -19,6 +29,16 @@ _FILE = ("file_id", "period", "file_name")
 _FEED = ("family", *ACCOUNT)
 
 
+def archive_report_folders(spark: SparkSession, reports_dir: str, data_dir: str) -> DataFrame:
+    """Publish the downloads under ``reports_dir`` as the ``report_files`` of a data folder.
+
+    Jobs can read the downloads where they are, but this packs very many small files into a few large ones and
+    cuts very large files into pieces, so that every later scan has tasks of even size.
+    """
+    files = read_in_pieces(spark, reports_dir, header_map(DataFolder(spark, data_dir).column_map))
+    return Table(spark, f"{data_dir}/report_files").replace(files)
+
+
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report file with the tags of its name, its size and its encoding, before anything is loaded."""
     files = with_name_tags(of_families(DataFolder(spark, data_dir).files, FAMILIES))
@@ -102,6 +122,33 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return translated.select(*usage.columns[:3], "mapped_name", *usage.columns[3:])
 
 
+def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each usable file is read: the place of its header, and the columns that load as null or are dropped.
+
+    Both lists are separated by ``|``. A header that is missing from the header map shows up in both.
+    """
+    data = DataFolder(spark, data_dir)
+    headers = header_map(data.column_map)
+    family = F.col("family")
+    expected = (
+        F.when(family == SETTLEMENTS, report_files.canonical_names(SETTLEMENT_COLUMNS))
+        .when(family == PRODUCT_ADS, report_files.canonical_names(["sku", "asin", *PRODUCT_AD_METRICS]))
+        .when(family == DISPLAY_ADS, report_files.canonical_names(["sku", "asin", *AD_METRICS]))
+        .otherwise(report_files.canonical_names(["sku", *AD_METRICS]))
+    )
+    is_loaded = "array_contains(expected, names[i]) AND array_position(names, names[i]) = i + 1"
+    layout = f"""
+        named_struct('header_no', header_no,
+                     'n_columns', size(header),
+                     'missing_columns', array_join(array_except(expected, names), '|'),
+                     'dropped_headers', array_join(filter(header, (cell, i) -> NOT ({is_loaded})), '|'))"""
+    return (
+        report_files.with_column_names(open_reports(of_families(data.files, FAMILIES), headers), headers)
+        .withColumn("expected", expected)
+        .selectExpr(*_FILE, f"inline(if(header IS NULL, NULL, array({layout})))")
+    )
+
+
 def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that repeat an earlier download of the same feed byte for byte, and would count twice.
 

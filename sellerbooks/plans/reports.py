@@ -8,7 +8,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellerbooks.operators.ad_reports import campaign_performance, listing_performance, spend_by_model
 from sellerbooks.operators.export import labelled_statement
@@ -110,3 +109,13 @@ def settlement_summary(
     rows = read_settlement_files(data.files, header_map(data.column_map), SUMMARY_INPUT_COLUMNS, legacy)
     lines = store_load(rows, f"{output_dir}/settlement_input")
     return summarize_settlements(lines, data.rules, data.products, output_dir, legacy)
+
+
+def campaign_ad_report_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The campaign report under the legacy split, to explain figures that have already been sent out."""
+    return campaign_ad_report(spark, data_dir, output_dir, legacy=True)
+
+
+def settlement_summary_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The settlement summary under the legacy rules, to explain figures that are already booked."""
+    return settlement_summary(spark, data_dir, output_dir, legacy=True)

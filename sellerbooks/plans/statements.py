@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerbooks.functions.totals import money_sum, money_sums
+from sellerbooks.functions.totals import money_sum, money_sums, share_sum, share_sums
 from sellerbooks.operators import statement
 from sellerbooks.operators.export import labelled_statement
 from sellerbooks.operators.ledger import pool_name
@@ -35,6 +35,26 @@ def settlement_statement_legacy(spark: SparkSession, data_dir: str) -> DataFrame
     return statement.build_statement(archived_sums(DataFolder(spark, data_dir), legacy=True), legacy=True)
 
 
+def legacy_statement_gap(spark: SparkSession, data_dir: str, materiality: float = 0.00005) -> DataFrame:
+    """The figures of each account and period that the legacy rules got wrong, as a list of corrections to book."""
+    data = DataFolder(spark, data_dir)
+    current, legacy = (
+        statement.build_statement(archived_sums(data, legacy=legacy), legacy=legacy).withColumn("legacy", F.lit(legacy))
+        for legacy in (False, True)
+    )
+    figures = [name for name in current.columns if name not in (*STATEMENT_KEY, "legacy")]
+    return (
+        current.union(legacy)
+        .groupBy(*ACCOUNT_PERIOD, "legacy")
+        .agg(*share_sums(*figures))
+        .unpivot([*ACCOUNT_PERIOD, "legacy"], figures, "figure", "value")
+        .groupBy(*ACCOUNT_PERIOD, "figure")
+        .agg(share_sum("value", "legacy").alias("booked"), share_sum("value", "NOT legacy").alias("correct"))
+        .withColumn("correction", F.col("correct") - F.col("booked"))
+        .where(F.abs("correction") > materiality)
+    )
+
+
 def statement_export(spark: SparkSession, data_dir: str, pools: Sequence[str] | None = USUAL_POOLS) -> DataFrame:
     """The statement for the accounting department: sorted, under Chinese labels, with a column per pool."""
     return labelled_statement(archived_sums(DataFolder(spark, data_dir)), pools).orderBy(*STATEMENT_KEY)

@@ -63,6 +63,20 @@ SETTLEMENT_STATEMENT = f"WITH {STATEMENT_TABLES} SELECT * FROM statement"
 
 SETTLEMENT_STATEMENT_LEGACY = f"WITH {ledger_tables(legacy=True)}, {statement_tables(legacy=True)} SELECT * FROM statement"
 
+_ACCOUNT_FIGURES = """
+UNPIVOT (SELECT period, country, account, sum(COLUMNS(* EXCLUDE (period, country, account, model_no)))::DOUBLE
+         FROM ({}) GROUP BY period, country, account)
+ON COLUMNS(* EXCLUDE (period, country, account)) INTO NAME figure VALUE value
+"""
+
+LEGACY_STATEMENT_GAP = f"""
+SELECT period, country, account, figure, coalesce(before.value, 0) AS booked, coalesce(now.value, 0) AS correct,
+       correct - booked AS correction
+FROM ({_ACCOUNT_FIGURES.format(SETTLEMENT_STATEMENT_LEGACY)}) before
+FULL JOIN ({_ACCOUNT_FIGURES.format(SETTLEMENT_STATEMENT)}) now USING (period, country, account, figure)
+WHERE abs(correction) > 0.00005
+"""
+
 STATEMENT_EXPORT = f"""
 WITH {STATEMENT_TABLES}, {_PIVOT_TABLE}
 SELECT s.* EXCLUDE (other_overhead) RENAME ({", ".join(f'{name} AS "{label}"' for name, label in LABELS.items())}),

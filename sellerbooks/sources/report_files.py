@@ -205,6 +205,11 @@ def _header_of(column: str) -> str:
     return SKU_HEADER if column == "sku" else column
 
 
+def canonical_names(columns: Sequence[str]) -> Column:
+    """The names under which ``with_column_names`` finds these columns, as an array."""
+    return F.lit([_header_of(column) for column in columns])
+
+
 def with_column_names(opened: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Add ``names``, the canonical name of each header cell, and the same ``untranslated_names``.
 

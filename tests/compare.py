@@ -50,4 +50,5 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     """The same columns, types and rows as a DuckDB query."""
     got, wanted = actual.toArrow(), connection.sql(sql).to_arrow_table()
     assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert len(wanted) > 0, "the input does not exercise this job"
     assert_rows(_tuples(got), _tuples(wanted))
