@@ -24,6 +24,8 @@ from sellerbooks.streaming.runner import StreamRun
 
 
 def _present(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.order_by:
+        rows = rows.orderBy(*args.order_by)
     if args.csv:
         write_csv(rows, args.csv)
     else:
@@ -51,6 +53,12 @@ def _show(args: argparse.Namespace) -> None:
     _present(Table(build_session(args.master), args.table).read(), args)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of a published table that are no longer in use."""
+    for folder in Table(build_session(args.master), args.table).superseded():
+        print(folder)
+
+
 def _close(args: argparse.Namespace) -> None:
     """Publish the periodic reports; run it again to resume after a stop."""
     controls = close_periods(build_session(args.master), args.data, args.output, args.reports)
@@ -87,15 +95,18 @@ _ARGUMENTS = {
     "--output": {"help": "the folder for the tables that the job itself writes"},
     "--publish": {"metavar": "TABLE", "help": "publish the result as a table in this folder"},
     "--csv": {"metavar": "FOLDER", "help": "write the result as CSV files to this new folder"},
+    "--order-by": {"nargs": "+", "metavar": "COLUMN", "help": "sort what is printed or written as CSV"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--reports": {"nargs": "+", "choices": REPORTS, "default": REPORTS},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
 }
+_PRESENTATION = ["--order-by", "--csv", "--rows"]
 _COMMANDS = {
     "list": (_list, []),
-    "run": (_run, ["job", "--data", "--output", "--publish", "--csv", "--rows"]),
-    "show": (_show, ["table", "--csv", "--rows"]),
-    "close": (_close, ["output", "--data", "--reports", "--csv", "--rows"]),
+    "run": (_run, ["job", "--data", "--output", "--publish", *_PRESENTATION]),
+    "show": (_show, ["table", *_PRESENTATION]),
+    "superseded": (_superseded, ["table"]),
+    "close": (_close, ["output", "--data", "--reports", *_PRESENTATION]),
     "snapshot": (_snapshot, ["connections", "--data"]),
     "archive": (_archive, ["downloads", "--data"]),
     "watch": (_watch, ["downloads", "output", "--data", "--every"]),

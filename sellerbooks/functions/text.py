@@ -1,6 +1,8 @@
 """Encodings, white space and spelling variants."""
 
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,19 @@ _UNDECODABLE = r"[\uFFFD\uE000-\uF8FF]"
 # Text that marks a variant of a product model, in the order in which it is removed.
 MODEL_VARIANT_MARKS = ("\t", "-New")
 
+_CHARSET_SETTINGS = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+_charset_lock = threading.RLock()
 
-def asian_charsets(spark: SparkSession) -> AbstractContextManager[None]:
+
+@contextmanager
+def asian_charsets(spark: SparkSession) -> Iterator[None]:
     """Allow ``decode_gbk``, ``decode_shift_jis`` and ``repair_japanese`` inside a ``with`` block.
 
     Spark fixes these settings into an expression when it is added to a DataFrame, so the DataFrame can
     be run after the block has ended.
     """
-    return settings(spark, {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"})
+    with _charset_lock, settings(spark, _CHARSET_SETTINGS):
+        yield
 
 
 def _unless_undecodable(text: Column) -> Column:

@@ -26,18 +26,21 @@ _CLUES = """
 
 
 def _clues(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
-    codes = texts.selectExpr("*", r"explode(array_distinct(regexp_extract_all(upper(text), r'\pL*_?\d+|\pL+', 0))) AS code")
+    """Each clue of each text twice: as it stands, and tied to the text's account."""
+    codes = F.array_distinct(F.regexp_extract_all(F.upper("text"), F.lit(r"\pL*_?\d+|\pL+"), 0))
     return (
-        codes.selectExpr("*", r"regexp_extract(code, r'^\pL*', 0) AS letters", r"regexp_extract(code, r'\d*$', 0) AS digits")
-        .selectExpr("*", f"explode({_CLUES}) AS clue")
-        .selectExpr(*carried, f"explode(array(xxhash64(clue), xxhash64(clue, {', '.join(ACCOUNT)}))) AS clue")
+        texts.withColumn("code", F.explode(codes))
+        .withColumn("letters", F.regexp_extract("code", r"^\pL*", 0))
+        .withColumn("digits", F.regexp_extract("code", r"\d*$", 0))
+        .withColumn("clue", F.explode(F.expr(_CLUES)))
+        .select(*carried, F.explode(F.array(F.xxhash64("clue"), F.xxhash64("clue", *ACCOUNT))).alias("clue"))
     )
 
 
 def learn_clues(examples: DataFrame) -> Lookup:
     """Fit the decision list to distinct rows of ``country``, ``account``, ``text`` and ``model_no``."""
     sightings = _clues(examples, ["model_no"]).groupBy("clue", "model_no").count()
-    best = sightings.groupBy("clue").agg(F.max(F.struct("count", "model_no")).alias("best"), F.sum("count").alias("seen"))
+    best = sightings.groupBy("clue").agg(F.expr("max(struct(count, model_no)) AS best"), F.sum("count").alias("seen"))
     # Half a sighting is added so that a clue that was seen once is not taken for certain.
     clues = best.selectExpr("clue", "best.model_no AS suggested_model", "best.count / (seen + 0.5D) AS reliability")
     return Lookup(checkpoint(clues), ["clue"])
@@ -54,5 +57,5 @@ def suggest_models(texts: DataFrame, keys: Sequence[str], clues: Lookup) -> Data
         .groupBy(*keys, "suggested_model")
         .agg(F.expr("round(sum(reliability / (1 - reliability)), 9)").alias("odds"))
     )
-    best = votes.groupBy(*keys).agg(F.max(F.struct("odds", "suggested_model")).alias("best"), F.sum("odds").alias("all_odds"))
-    return best.selectExpr(*keys, "best.suggested_model", "best.odds / (all_odds + 1) AS confidence")
+    best = votes.groupBy(*keys).agg(F.expr("max(struct(odds, suggested_model)) AS best"), F.sum("odds").alias("votes"))
+    return best.selectExpr(*keys, "best.suggested_model", "best.odds / (votes + 1) AS confidence")

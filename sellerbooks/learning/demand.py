@@ -17,14 +17,14 @@ def with_forecast(series: DataFrame, market: Sequence[str], history: Sequence[st
     """
     if not history:
         return series.withColumn("forecast_units", F.lit(0.0))
-    units = [f"greatest(double({name}), 0)" for name in history]
-    volumes = series.groupBy(*market).agg(F.array(*[F.expr(f"sum({sold})") for sold in units]).alias("volumes"))
-    shares = f"array_sort(array_compact(zip_with(array({', '.join(units)}), volumes, (sold, all) -> try_divide(sold, all))))"
+    units = [F.expr(f"greatest(double({name}), 0)") for name in history]
+    volumes = series.groupBy(*market).agg(F.array(*[F.sum(sold) for sold in units]).alias("volumes"))
+    shares = F.zip_with(F.array(*units), "volumes", F.try_divide)
     median = "(get(shares, int((size(shares) - 1) / 2)) + get(shares, int(size(shares) / 2))) / 2"
     return (
         Lookup(volumes, market)
         .join(series)
-        .withColumn("shares", F.expr(shares))
+        .withColumn("shares", F.sort_array(F.array_compact(shares)))
         .withColumn("forecast_units", F.expr(f"coalesce({median} * element_at(volumes, -1), 0)"))
         .drop("shares", "volumes")
     )

@@ -49,9 +49,9 @@ def suggest_classes(lines: DataFrame) -> DataFrame:
 
     classes = StringIndexer(inputCol="rule_class", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
-    model = Pipeline(stages=[hashing, NaiveBayes(weightCol="count", smoothing=_SMOOTHING)]).fit(classes.transform(examples))
+    bayes = NaiveBayes(weightCol="count", smoothing=_SMOOTHING)
     naming = IndexToString(inputCol="prediction", outputCol="suggested_class", labels=classes.labels)
-    suggestions = naming.transform(model.transform(unknown.select("terms").distinct())).select(
-        "terms", "suggested_class", F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence")
-    )
+    model = Pipeline(stages=[hashing, bayes, naming]).fit(classes.transform(examples))
+    confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence")
+    suggestions = model.transform(unknown.select("terms").distinct()).select("terms", "suggested_class", confidence)
     return Lookup(checkpoint(suggestions), ["terms"]).join(unknown)

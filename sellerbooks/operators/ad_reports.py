@@ -64,5 +64,6 @@ def spend_by_model(ads: DataFrame, products: DataFrame, legacy: bool = False) ->
     )
     n_tokens, n_unresolved = totals.select(count_sum("n_tokens"), count_sum("n_unresolved")).first()
     require_same_count("matching ad tokens to models", split_among_tokens(ads).count(), n_tokens)
-    logger.log(logging.WARNING if n_unresolved else logging.INFO, "%d of %d ad tokens got no model", n_unresolved, n_tokens)
+    level = logging.WARNING if n_unresolved else logging.INFO
+    logger.log(level, "%d of %d ad tokens got no model", n_unresolved, n_tokens)
     return totals.drop("n_tokens", "n_unresolved")

@@ -75,7 +75,8 @@ def newer_changes(changes: DataFrame, entries: DataFrame) -> DataFrame:
     """The deciding changes that are later than what ``entries`` already holds for their products."""
     version = "struct(changed_at, change_id)"
     held = entries.selectExpr("product_id", f"{version} AS held")
-    return deciding_changes(changes).join(held, "product_id", "left").where(f"held IS NULL OR held < {version}").drop("held")
+    compared = deciding_changes(changes).join(held, "product_id", "left")
+    return compared.where(f"held IS NULL OR held < {version}").drop("held")
 
 
 def live_products(entries: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import subtotals
-from sellerbooks.session import checkpoint
+from sellerbooks.session import shuffle_partitions
 
 _BYTES_PER_FIELD = 16
-_BUCKETS_PER_PARTITION = 8
+_PORTIONS_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 32
 _MAX_BUCKETS = 1 << 16
 _SALT = "_salt"
 
@@ -56,7 +57,7 @@ class Lookup:
         on: The key columns, which have the same names and types in the facts.
         null_safe: Those of the key columns in which null matches null.
         sized_by: What to measure in place of ``table``: the input that it was reduced from, or another
-            lookup that is at least as large. This saves computing the table twice.
+            lookup with at least as many rows of much the same width. This saves computing the table twice.
     """
 
     table: DataFrame
@@ -81,29 +82,27 @@ class Lookup:
             return self._join(facts, F.broadcast(self.table), self.on, how)
         if facts.isStreaming:
             return self._join(facts, self.table, self.on, how)
+        ways = self._ways_to_split(facts)
+        others = {name: kind for name, kind in facts.dtypes if name not in summable}
         if summable:
-            others = [name for name in facts.columns if name not in summable]
-            facts = checkpoint(facts.groupBy(*others).agg(*subtotals(*summable)))
-        return self._join(*self._salted(facts), [*self.on, _SALT], how).drop(_SALT)
-
-    def _salted(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give each fact one salt, and each table row every salt that its key can have.
-
-        A histogram of hashed keys, of fixed size, tells how many ways each bucket must be split. Salts
-        come from the rows' values, so that a task that is run again sends every row the same way.
-        """
-        n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            facts = facts.groupBy(*others).agg(*subtotals(*summable))
+        # A task that is run again must send every row the same way. So the salt is no random number, and does
+        # not depend on doubles, whose last digits vary with the order in which they were summed.
+        identity = ["row_id"] if "row_id" in others else [name for name, kind in others.items() if kind != "double"]
+        salted_facts = facts.withColumn(_SALT, F.pmod(F.hash(*identity), ways))
+        salted_table = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+        return self._join(salted_facts, salted_table, [*self.on, _SALT], how).drop(_SALT)
+
+    def _ways_to_split(self, facts: DataFrame) -> Column:
+        """Over how many tasks the facts of a key must go, by a histogram of hashed keys that has a fixed size."""
+        n_partitions = shuffle_partitions(facts.sparkSession)
         n_buckets = min(n_partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
         bucket = F.pmod(F.xxhash64(*self.on), F.lit(n_buckets)).cast("int")
         histogram = dict(facts.groupBy(bucket).count().collect())
-        fair_share = max(sum(histogram.values()) / n_partitions, 1)
-        splits = [math.ceil(histogram.get(number, 1) / fair_share) for number in range(n_buckets)]
-        ways = F.get(F.from_json(F.lit(json.dumps(splits)), "array<int>"), bucket)
-        identity = ["row_id"] if "row_id" in facts.columns else [f"`{name}`" for name in facts.columns]
-        return (
-            facts.withColumn(_SALT, F.pmod(F.hash(*identity), ways)),
-            self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))),
-        )
+        # Portions are kept well below a task's fair share, because several of them may hash to the same task.
+        portion = max(sum(histogram.values()) / n_partitions / _PORTIONS_PER_PARTITION, 1)
+        ways = [math.ceil(histogram.get(number, 1) / portion) for number in range(n_buckets)]
+        return F.get(F.from_json(F.lit(json.dumps(ways)), "array<int>"), bucket)
 
     def _join(self, facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         aliases = {key: f"_lookup_{key}" for key in keys}

@@ -16,11 +16,19 @@ def list_periods(rows: DataFrame) -> list[str]:
     return [row.period for row in periods]
 
 
+def in_periods_of(rows: DataFrame) -> Column:
+    """A condition on ``period`` that lets a scan skip the partitions which ``rows`` has nothing to do with."""
+    return F.col("period").isin(list_periods(rows))
+
+
 def latest_period(rows: DataFrame) -> str | None:
     """The greatest period of a table; None if it is empty."""
     return rows.select(F.max("period")).first()[0]
 
 
-def periods_from(first: Column, periods: Sequence[str]) -> Column:
-    """The array of those ``periods`` that are not before ``first``."""
-    return F.filter(F.lit(list(periods)).cast("array<string>"), lambda period: period >= first)
+def periods_between(first: str, end: str, periods: Sequence[str]) -> Column:
+    """The array of ``periods`` from the column ``first`` up to but excluding ``end``; to the last if that is null."""
+    calendar = F.lit(list(periods)).cast("array<string>")
+    start = F.array_position(calendar, F.col(first))
+    stop = F.coalesce(F.array_position(calendar, F.col(end)), F.lit(len(periods) + 1))
+    return F.slice(calendar, start, stop - start)

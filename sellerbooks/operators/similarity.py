@@ -28,6 +28,18 @@ def _join_keys_sql(threshold: float) -> str:
                       if({one_shared_is_enough} OR {may_match_a_long_text}, {singles}, array()))"""
 
 
+def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
+    """Add each text's distinct ``trigrams``, in the order of how many texts have them."""
+    overlapping = "regexp_extract_all(upper(trim(text)), '(?s)(?=(...)).', 1)"
+    trigrams = checkpoint(texts.selectExpr("*", f"explode(array_distinct({overlapping})) AS trigram"))
+    return checkpoint(
+        Lookup(trigrams.groupBy("trigram").count(), ["trigram"])
+        .join(trigrams)
+        .groupBy(*texts.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"))
+    )
+
+
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All pairs of a ``left`` and a ``right`` text whose ``similarity`` is at least ``threshold``.
 
@@ -36,25 +48,9 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = left.toDF("text").selectExpr("true AS is_left", "text").union(right.toDF("text").selectExpr("false", "text"))
-    trigrams = (
-        texts.distinct()
-        .selectExpr("*", "upper(trim(text)) AS folded")
-        .where("length(folded) >= 3")
-        .selectExpr(
-            "is_left",
-            "text",
-            "explode(array_distinct(regexp_extract_all(folded, r'(?s)(?=(...)).', 1))) AS trigram",
-        )
-    )
-    trigrams = checkpoint(trigrams)
+    texts = left.selectExpr("true", "*").union(right.selectExpr("false", "*")).toDF("is_left", "text")
+    ordered = _rarest_trigrams_first(texts.distinct())
     lenient = threshold - _ROUNDING_SLACK
-    ordered = checkpoint(
-        Lookup(trigrams.groupBy("trigram").count(), ["trigram"])
-        .join(trigrams)
-        .groupBy("is_left", "text")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"].alias("trigrams"))
-    )
     keyed = (
         ordered.withColumn("size", F.size("trigrams"))
         .selectExpr("*", f"size - CAST(ceil(size * {lenient}D) AS int) AS spare")

@@ -16,5 +16,6 @@ def at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]], aggregates:
     for name, keys in levels.items():
         grouping_id = int("".join("0" if column in keys else "1" for column in columns), 2)
         level = F.when(F.grouping_id() == grouping_id, name).otherwise(level)
-    totals = rows.groupingSets([list(keys) for keys in levels.values()], *columns).agg(*aggregates, level.alias("level"))
+    grouped = rows.groupingSets([list(keys) for keys in levels.values()], *columns)
+    totals = grouped.agg(*aggregates, level.alias("level"))
     return totals.select("level", *totals.columns[:-1])

@@ -16,7 +16,13 @@ def product_ad_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     report = ["period", "family", *ACCOUNT]
     rows = data.ads.where(F.col("family").isin(*SKU_AD_FAMILIES)).selectExpr(
-        *report, "advertised_sku AS sku", "spend = 0 AS free", "asin IS NULL AS unlisted", "spend", "sales", "1L AS n_rows"
+        *report,
+        "advertised_sku AS sku",
+        "spend = 0 AS free",
+        "asin IS NULL AS unlisted",
+        "spend",
+        "sales",
+        "1L AS n_rows",
     )
     outcome = """CASE WHEN free THEN 'zero_spend' WHEN model_no IS NULL THEN 'no_model'
                       WHEN unlisted THEN 'no_asin' ELSE 'reported' END"""

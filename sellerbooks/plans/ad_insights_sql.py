@@ -26,7 +26,8 @@ FROM (SELECT country, account, asin, day AS report_date, {total("spend", "paid.r
 
 WASTED_AD_SPEND = f"""
 SELECT country, account,
-       row_number() OVER (PARTITION BY country, account ORDER BY spend - sales DESC, family, campaign_name)::INT AS place,
+       row_number() OVER (PARTITION BY country, account
+                          ORDER BY spend - sales DESC, family, campaign_name)::INT AS place,
        family, campaign_name, spend, sales, spend - sales AS loss, clicks
 FROM (SELECT country, account, family, campaign_name, {total("spend")} AS spend, {total("sales")} AS sales,
              coalesce(sum(clicks), 0)::BIGINT AS clicks

@@ -118,7 +118,8 @@ def shared_campaign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = checkpoint(
         with_ad_model(split_among_tokens(campaigns, ["spend"]), resolve_tokens(ads, data.products))
         .where(F.col("model_no") != UNRESOLVED)
-        .select(*ACCOUNT, "name", "model_no", "n_tokens", "spend", F.to_json(F.array(*ACCOUNT, "model_no")).alias("node"))
+        .select(*ACCOUNT, "name", "model_no", "n_tokens", "spend")
+        .withColumn("node", F.to_json(F.array(*ACCOUNT, "model_no")))
     )
     # Linking each model of a name to one of them connects the same models as linking all pairs would.
     links = mentions.where("n_tokens > 1").select("node", F.min("node").over(Window.partitionBy(*ACCOUNT, "name")))

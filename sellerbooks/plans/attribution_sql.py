@@ -72,7 +72,9 @@ FROM lists WHERE name IS NOT NULL GROUP BY name, without_noise, head, list
 
 FUZZY_MODEL_LOOKUP = f"WITH {ATTRIBUTION_TABLES} SELECT * FROM fuzzy"
 
-AD_MODEL_RESOLUTION = f"WITH {ATTRIBUTION_TABLES} SELECT row_id, token_no, token, model_no, matched_by, spend FROM resolved"
+AD_MODEL_RESOLUTION = f"""
+WITH {ATTRIBUTION_TABLES} SELECT row_id, token_no, token, model_no, matched_by, spend FROM resolved
+"""
 
 AD_MODEL_COMPLETENESS = f"""
 WITH {ATTRIBUTION_TABLES}

@@ -64,7 +64,9 @@ GROUP BY country, account, settlement_id
 AD_CHARGE_RECONCILIATION = f"""
 WITH {LEDGER_TABLES},
 ads AS (SELECT period, country, account, sum(spend) AS spend FROM ad_rows GROUP BY ALL),
-fees AS (SELECT period, country, account, sum(total) AS fees FROM classes WHERE transaction_type = 'ad-fee' GROUP BY ALL)
+fees AS (
+    SELECT period, country, account, sum(total) AS fees FROM classes WHERE transaction_type = 'ad-fee' GROUP BY ALL
+)
 SELECT *, sum(gap) OVER (PARTITION BY country, account ORDER BY period) AS running_gap
 FROM (SELECT period, country, account, coalesce(spend, 0) AS reported, -coalesce(fees, 0) AS charged,
              charged - reported AS gap

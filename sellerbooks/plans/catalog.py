@@ -63,7 +63,7 @@ def uncatalogued_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of SKUs that are traded but have no model in the catalogue, with the money at stake."""
     data = DataFolder(spark, data_dir)
     lines = booked_lines(data).dropna(subset="sku")
-    traded = lines.selectExpr(*ACCOUNT_PERIOD, "sku", "1L AS n_rows", "if(route = 'order', net_sales, NULL) AS net_sales")
+    traded = lines.selectExpr(*ACCOUNT_PERIOD, "sku", "1L AS n_rows", "if(route = 'order', net_sales, 0) AS net_sales")
     return (
         with_settlement_model(traded, data.products, ["n_rows", "net_sales"])
         .where("matched_by = 'raw'")
@@ -93,7 +93,8 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_distinct("model_no").alias("n_models"),
     )
-    return Lookup(groups, ["component"], sized_by=rows).join(rows).select("product_id", "group_id", "n_rows", "n_models")
+    grouped = Lookup(groups, ["component"], sized_by=rows).join(rows)
+    return grouped.select("product_id", "group_id", "n_rows", "n_models")
 
 
 def similar_sku_suggestions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

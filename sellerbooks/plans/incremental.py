@@ -13,7 +13,7 @@ from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.ledger import book
 from sellerbooks.operators.normalize import normalize_settlements
 from sellerbooks.operators.partitioning import in_batches, spread
-from sellerbooks.operators.periods import list_periods
+from sellerbooks.operators.periods import in_periods_of
 from sellerbooks.operators.statement import build_statement, merge_sums, statement_sums
 from sellerbooks.schema import ACCOUNT_PERIOD, AD_METRICS, DELIVERY, FILE, PRODUCT_AD_METRICS
 from sellerbooks.session import checkpoint, work_dir
@@ -34,7 +34,8 @@ class StoredCatalog:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of inserts, updates and deletes."""
-        newer = checkpoint(newer_changes(changes, self.entries.read()))
+        held = self.entries.read_keys(changes.select("product_id").distinct())
+        newer = checkpoint(newer_changes(changes, held))
         if not newer.isEmpty():
             self.entries.upsert(newer)
 
@@ -45,14 +46,14 @@ class StoredCatalog:
 
 def _held_files(table: Table, batch: DataFrame) -> DataFrame | None:
     """What a table keyed by file holds for the periods of a batch; other periods are not read."""
-    return table.read(where=F.col("period").isin(list_periods(batch))) if table.exists() else None
+    return table.read(where=in_periods_of(batch)) if table.exists() else None
 
 
 class StoredAdRows:
     """The ad rows of each file's latest delivery."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = Table(spark, path, keys=FILE, partition_by=["period"])
+        self.rows = Table(spark, path, keys=FILE, partition_by=["period"], compact_after=None)
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of whole deliveries. All the files that it replaces change in a single commit."""

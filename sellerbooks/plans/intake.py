@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.partitioning import spread
-from sellerbooks.operators.periods import list_periods, periods_from
+from sellerbooks.operators.periods import list_periods, periods_between
 from sellerbooks.schema import (
     ACCOUNT,
     AD_METRICS,
@@ -16,16 +16,15 @@ from sellerbooks.schema import (
     SETTLEMENT_COLUMNS,
     SETTLEMENTS,
 )
-from sellerbooks.session import checkpoint, work_dir
-from sellerbooks.sinks.loads import store_load
+from sellerbooks.session import checkpoint, settings, work_dir
+from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources import report_files
 from sellerbooks.sources.folders import read_in_pieces
-from sellerbooks.sources.report_files import header_map, of_families, open_reports, with_name_tags
+from sellerbooks.sources.report_files import FILE_IDENTITY, header_map, of_families, open_reports, with_name_tags
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.sources.workbooks import sheet_rows
 
-_FILE = ("file_id", "period", "file_name")
 _FEED = ("family", *ACCOUNT)
 
 
@@ -36,14 +35,16 @@ def archive_report_folders(spark: SparkSession, reports_dir: str, data_dir: str)
     cuts very large files into pieces, so that every later scan has tasks of even size.
     """
     files = read_in_pieces(spark, reports_dir, header_map(DataFolder(spark, data_dir).column_map))
-    return Table(spark, f"{data_dir}/report_files").replace(files)
+    # A row is a whole file, so Parquet must not wait for its usual hundred rows before it checks their size.
+    with settings(spark, {"parquet.page.size.row.check.min": "1"}):
+        return Table(spark, f"{data_dir}/report_files").replace(files)
 
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report file with the tags of its name, its size and its encoding, before anything is loaded."""
     files = with_name_tags(of_families(DataFolder(spark, data_dir).files, FAMILIES))
     return files.select(
-        *_FILE,
+        *FILE_IDENTITY,
         *_FEED,
         "extension",
         report_files.file_encoding().alias("encoding"),
@@ -54,7 +55,7 @@ def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish, for every file, whether it loads, why not, and how many rows it gives."""
     data = DataFolder(spark, data_dir)
-    audit = open_reports(data.files, header_map(data.column_map)).select(*_FILE, "status", "n_rows")
+    audit = open_reports(data.files, header_map(data.column_map)).select(*FILE_IDENTITY, "status", "n_rows")
     return Table(spark, f"{work_dir(spark, output_dir)}/ingest_audit").replace(audit)
 
 
@@ -62,7 +63,7 @@ def ad_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish the rows of all ad files, in any format, encoding and layout, as one typed table."""
     data = DataFolder(spark, data_dir)
     rows = report_files.read_ad_files(data.files, header_map(data.column_map))
-    stored = store_load(rows, f"{work_dir(spark, output_dir)}/ad_files_load")
+    stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/ad_files_load").replace(rows)
     return stored.select("file_id", "period", *_FEED, *report_files.AD_COLUMNS)
 
 
@@ -70,7 +71,7 @@ def settlement_files_load(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the rows of all settlement files, in any language and number format, as one typed table."""
     data = DataFolder(spark, data_dir)
     rows = report_files.read_settlement_files(data.files, header_map(data.column_map))
-    stored = store_load(rows, f"{work_dir(spark, output_dir)}/settlement_files_load")
+    stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/settlement_files_load").replace(rows)
     return stored.select("file_id", "period", *ACCOUNT, *SETTLEMENT_COLUMNS)
 
 
@@ -83,15 +84,16 @@ def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
     status = f"""CASE WHEN sheet IS NULL THEN '{report_files.UNREADABLE}'
                       WHEN exists(sheet, row -> row.row_no > 1) THEN '{report_files.LOADED}'
                       ELSE '{report_files.NO_ROWS}' END AS status"""
+    file = [*FILE_IDENTITY, "status"]
     cells = (
-        workbooks.select(*_FILE, sheet_rows(F.col("content")).alias("sheet"))
+        workbooks.select(*FILE_IDENTITY, sheet_rows(F.col("content")).alias("sheet"))
         .selectExpr("*", status, "get(filter(sheet, row -> row.row_no = 1), 0).cells AS headers")
-        .selectExpr(*_FILE, "status", "headers", "inline_outer(filter(sheet, row -> row.row_no > 1))")
-        .selectExpr(*_FILE, "status", "headers", "row_no", "posexplode_outer(cells) AS (place, value)")
+        .selectExpr(*file, "headers", "inline_outer(filter(sheet, row -> row.row_no > 1))")
+        .selectExpr(*file, "headers", "row_no", "posexplode_outer(cells) AS (place, value)")
         .where("value IS NOT NULL OR row_no IS NULL")
-        .selectExpr(*_FILE, "status", "row_no", "place + 1 AS column_no", "get(headers, place) AS header", "value")
+        .selectExpr(*file, "row_no", "place + 1 AS column_no", "get(headers, place) AS header", "value")
     )
-    stored = store_load(cells, f"{work_dir(spark, output_dir)}/workbook_cells")
+    stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/workbook_cells").replace(cells)
     return stored.select("file_id", "row_no", "column_no", "header", "value")
 
 
@@ -145,7 +147,7 @@ def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         report_files.with_column_names(open_reports(of_families(data.files, FAMILIES), headers), headers)
         .withColumn("expected", expected)
-        .selectExpr(*_FILE, f"inline(if(header IS NULL, NULL, array({layout})))")
+        .selectExpr(*FILE_IDENTITY, f"inline(if(header IS NULL, NULL, array({layout})))")
     )
 
 
@@ -157,7 +159,7 @@ def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = with_name_tags(of_families(DataFolder(spark, data_dir).files, FAMILIES))
     files = checkpoint(
         reports.where("account IS NOT NULL AND length(content) > 0").select(
-            *_FILE, *_FEED, "modified_at", F.sha2("content", 256).alias("digest")
+            *FILE_IDENTITY, *_FEED, "modified_at", F.sha2("content", 256).alias("digest")
         )
     )
     copies = (
@@ -169,7 +171,8 @@ def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
         Lookup(copies, [*_FEED, "digest"])
         .join(files, "inner")
         .where("file_id != original.file_id")
-        .selectExpr(*_FILE, "original.file_id AS original_file_id", "n_files", "period = original.period AS same_period")
+        .withColumn("same_period", F.expr("period = original.period"))
+        .selectExpr(*FILE_IDENTITY, "original.file_id AS original_file_id", "n_files", "same_period")
     )
 
 
@@ -182,12 +185,13 @@ def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*_FEED, "period")
         .agg(F.bool_or(F.col("status").isin(*report_files.USABLE)).alias("usable"), F.count("*").alias("n_files"))
     )
+    periods = list_periods(data.files)
     next_good_period = F.lead("period").over(Window.partitionBy(*_FEED).orderBy("period"))
     gaps = (
         arrivals.where("usable")
         .select(*_FEED, F.col("period").alias("last_good_period"), next_good_period.alias("next_good_period"))
-        .withColumn("period", F.explode(periods_from(F.col("last_good_period"), list_periods(data.files))))
-        .where("period > last_good_period AND (next_good_period IS NULL OR period < next_good_period)")
+        .withColumn("period", F.explode(periods_between("last_good_period", "next_good_period", periods)))
+        .where("period != last_good_period")
     )
     return gaps.join(arrivals, [*_FEED, "period"], "left").selectExpr(
         *_FEED, "period", "last_good_period", "coalesce(n_files, 0) AS n_bad_files"

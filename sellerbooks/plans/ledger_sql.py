@@ -20,7 +20,7 @@ def quotient(dividend: str, divisor: str) -> str:
 def _characters(codec: str) -> str:
     """Every two-byte character of a charset in byte order, with ``?`` for the gaps; DuckDB has no codecs."""
     decoded = (bytes([lead, trail]).decode(codec, "replace") for lead in _LEADS for trail in _TRAILS)
-    return "".join(text if len(text) == 1 and text != "�" else "?" for text in decoded)
+    return "".join(text if len(text) == 1 and text != "\ufffd" else "?" for text in decoded)
 
 
 def amount(column: str, legacy: bool = False) -> str:

@@ -19,9 +19,16 @@ from sellerbooks.schema import (
     PRODUCT_ADS,
 )
 from sellerbooks.session import work_dir
-from sellerbooks.sinks.loads import audit_of_loads, ignored_files, load_table, loaded_rows, log_problems
+from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
-from sellerbooks.sources.report_files import AD_COLUMNS, UNTRANSLATED, header_map, read_ad_files, read_settlement_files
+from sellerbooks.sources.report_files import (
+    AD_COLUMNS,
+    UNTRANSLATED,
+    header_map,
+    ignored_files,
+    read_ad_files,
+    read_settlement_files,
+)
 from sellerbooks.sources.tables import DIMENSIONS, DataFolder
 
 logger = logging.getLogger(__name__)
@@ -56,7 +63,8 @@ class _Close:
     def publish_audit(self) -> None:
         audit = Table(self.spark, f"{self.output_dir}/ingest_audit")
         if not audit.exists():
-            audit.publish(audit_of_loads([self.ad_load, self.settlement_load, ignored_files(self.live.files)]))
+            ignored = ignored_files(self.live.files).withColumn("n_rows", F.lit(0))
+            audit.publish(self.ad_load.audit().union(self.settlement_load.audit()).union(ignored))
 
     def publish_report(self, name: str) -> DataFrame:
         table = Table(self.spark, f"{self.output_dir}/{name}", partition_by=["period"])
@@ -65,26 +73,25 @@ class _Close:
             return table.read()
         return table.replace(getattr(self, name)())
 
-    def _load(self, name: str, read: Callable[..., DataFrame], columns: Sequence[str]) -> DataFrame:
-        table = load_table(self.spark, f"{self.output_dir}/{name}")
-        if not table.exists():
-            rows = read(self.live.files, header_map(self.frozen.column_map), columns=columns)
-            log_problems(table.replace(rows), table.path)
-        return table.read()
+    def _load(self, name: str, read: Callable[..., DataFrame], columns: Sequence[str]) -> FileLoad:
+        load = FileLoad(self.spark, f"{self.output_dir}/{name}")
+        if not load.table.exists():
+            load.replace(read(self.live.files, header_map(self.frozen.column_map), columns=columns))
+        return load
 
     @cached_property
-    def ad_load(self) -> DataFrame:
+    def ad_load(self) -> FileLoad:
         return self._load("ad_input", read_ad_files, [*AD_COLUMNS, f"{UNTRANSLATED}sku", f"{UNTRANSLATED}spend"])
 
     @cached_property
-    def settlement_load(self) -> DataFrame:
+    def settlement_load(self) -> FileLoad:
         return self._load("settlement_input", read_settlement_files, SUMMARY_INPUT_COLUMNS)
 
     def _ads(self, *families: str) -> DataFrame:
-        return loaded_rows(self.ad_load).where(F.col("family").isin(*families))
+        return self.ad_load.rows().where(F.col("family").isin(*families))
 
     def ad_spend_report(self) -> DataFrame:
-        ads = loaded_rows(self.ad_load)
+        ads = self.ad_load.rows()
         named = ads.selectExpr(*ACCOUNT_PERIOD, f"{UNTRANSLATED}sku AS name", f"{UNTRANSLATED}spend AS spend")
         return spend_by_model(named, self.frozen.products)
 
@@ -99,7 +106,7 @@ class _Close:
         return campaign_performance(ads, self.frozen.products)
 
     def settlement_summary(self) -> DataFrame:
-        lines = loaded_rows(self.settlement_load)
+        lines = self.settlement_load.rows()
         return summarize_settlements(lines, self.frozen.rules, self.frozen.products, self.output_dir)
 
 

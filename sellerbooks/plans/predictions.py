@@ -9,7 +9,13 @@ from sellerbooks.learning.campaign_names import learn_clues, suggest_models
 from sellerbooks.learning.demand import with_forecast
 from sellerbooks.learning.line_classes import suggest_classes
 from sellerbooks.learning.rates import with_learned_rate
-from sellerbooks.operators.attribution import UNRESOLVED, resolve_tokens, split_among_tokens, with_ad_model, with_ad_name
+from sellerbooks.operators.attribution import (
+    UNRESOLVED,
+    resolve_tokens,
+    split_among_tokens,
+    with_ad_model,
+    with_ad_name,
+)
 from sellerbooks.operators.catalog import with_settlement_model
 from sellerbooks.operators.ledger import IS_SALE, classify, first_rules
 from sellerbooks.operators.periods import latest_period, list_periods

@@ -18,7 +18,7 @@ from sellerbooks.functions.totals import (
 from sellerbooks.operators.attribution import model_shares, with_ad_name
 from sellerbooks.operators.catalog import with_exact_model, with_settlement_model
 from sellerbooks.operators.ledger import IS_SALE
-from sellerbooks.operators.periods import list_periods, periods_from
+from sellerbooks.operators.periods import list_periods, periods_between
 from sellerbooks.operators.running_totals import with_running_totals
 from sellerbooks.operators.statement import CORE_SUMS, STATEMENT_KEY, build_statement
 from sellerbooks.operators.subtotals import at_levels
@@ -57,7 +57,8 @@ def model_margin_after_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def organic_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each model's units were sold without product ads claiming them."""
     data = DataFolder(spark, data_dir)
-    sold = booked_lines(data).where(IS_SALE).selectExpr(*ACCOUNT_PERIOD, "sku", "quantity AS units_sold", "true AS sold")
+    sales = booked_lines(data).where(IS_SALE)
+    sold = sales.selectExpr(*ACCOUNT_PERIOD, "sku", "quantity AS units_sold", "true AS sold")
     advertised = data.ads.where(F.col("family") == PRODUCT_ADS).selectExpr(
         *ACCOUNT_PERIOD, "advertised_sku AS sku", "sku_units AS ad_units"
     )
@@ -100,8 +101,7 @@ def model_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = (
         _model_sales(data, "country", "period")
         .withColumns({"sold_in": F.col("period"), "next_sold_in": F.lead("period").over(over_time)})
-        .withColumn("period", F.explode(periods_from(F.col("sold_in"), list_periods(data.settlements))))
-        .where("next_sold_in IS NULL OR period < next_sold_in")
+        .withColumn("period", F.explode(periods_between("sold_in", "next_sold_in", list_periods(data.settlements))))
         .select("country", "model_no", "period", as_money("if(period = sold_in, net_sales, 0)").alias("net_sales"))
     )
     return filled.withColumns(

@@ -30,6 +30,7 @@ FROM refunds LEFT JOIN sales USING (country, account, order_id, model_no)
 REFUND_RATE_BY_COHORT = f"""
 WITH {LEDGER_TABLES}, {PURCHASES_TABLE}
 SELECT country, model_no, order_period, count(*) AS n_purchases, count(refund_period) AS n_refunded,
-       count(*) FILTER (refund_period > order_period) AS n_refunded_later, count(refund_period) / count(*) AS refund_rate
+       count(*) FILTER (refund_period > order_period) AS n_refunded_later,
+       count(refund_period) / count(*) AS refund_rate
 FROM purchases GROUP BY ALL
 """

@@ -23,8 +23,8 @@ from sellerbooks.schema import (
     PRODUCT_ADS,
     SETTLEMENT_MEASURES,
 )
-from sellerbooks.session import checkpoint, work_dir
-from sellerbooks.sinks.loads import store_load
+from sellerbooks.session import checkpoint, shuffle_partitions, work_dir
+from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.report_files import header_map, read_ad_files, read_settlement_files
 from sellerbooks.sources.tables import DataFolder
@@ -35,7 +35,7 @@ SUMMARY_INPUT_COLUMNS = ("type", "description", "sku", *SETTLEMENT_MEASURES)
 
 
 def _load_ads(data: DataFolder, families: Sequence[str], columns: Sequence[str], path: str) -> DataFrame:
-    return store_load(read_ad_files(data.files, header_map(data.column_map), families, columns), path)
+    return FileLoad(data.spark, path).replace(read_ad_files(data.files, header_map(data.column_map), families, columns))
 
 
 def ad_spend_report(
@@ -47,7 +47,7 @@ def ad_spend_report(
     """
     data = DataFolder(spark, data_dir)
     rows = read_ad_files(data.files, {}, AD_FAMILIES, ["sku", "spend"])
-    ads = store_load(rows, f"{work_dir(spark, output_dir)}/ad_spend_input")
+    ads = FileLoad(spark, f"{work_dir(spark, output_dir)}/ad_spend_input").replace(rows)
     return spend_by_model(ads.withColumnRenamed("sku", "name"), data.products, legacy)
 
 
@@ -92,12 +92,10 @@ def summarize_settlements(
         logger.warning("no rule classifies %d settlement line(s); they are listed in %s", n_lost, lost.path)
 
     sums = checkpoint(statement_sums(book(lines, rules, legacy=legacy), products))
-    labelled = labelled_statement(sums, legacy=legacy)
-    Table(spark, f"{output_dir}/labelled_summary", partition_by=ACCOUNT_PERIOD).publish(
-        labelled.repartitionByRange(spark.sparkContext.defaultParallelism, *STATEMENT_KEY).sortWithinPartitions(
-            *STATEMENT_KEY
-        )
-    )
+    # Ranges give each small account one file and divide a large account among several tasks.
+    labelled = labelled_statement(sums, legacy=legacy).repartitionByRange(shuffle_partitions(spark), *STATEMENT_KEY)
+    for_accounting = Table(spark, f"{output_dir}/labelled_summary", partition_by=ACCOUNT_PERIOD)
+    for_accounting.publish(labelled.sortWithinPartitions(*STATEMENT_KEY))
     return build_statement(sums, legacy=legacy)
 
 
@@ -107,7 +105,7 @@ def settlement_summary(
     """Revenue, fees, refunds, adjustments and overhead per country, account and model, from settlement files."""
     data, output_dir = DataFolder(spark, data_dir), work_dir(spark, output_dir)
     rows = read_settlement_files(data.files, header_map(data.column_map), SUMMARY_INPUT_COLUMNS, legacy)
-    lines = store_load(rows, f"{output_dir}/settlement_input")
+    lines = FileLoad(spark, f"{output_dir}/settlement_input").replace(rows)
     return summarize_settlements(lines, data.rules, data.products, output_dir, legacy)
 
 

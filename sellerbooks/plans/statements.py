@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerbooks.functions.totals import money_sum, money_sums, share_sum, share_sums
+from sellerbooks.functions.totals import money_sums, share_sum, share_sums
 from sellerbooks.operators import statement
 from sellerbooks.operators.export import labelled_statement
 from sellerbooks.operators.ledger import pool_name
@@ -66,10 +66,12 @@ def overhead_pools(spark: SparkSession, data_dir: str) -> DataFrame:
         booked_lines(DataFolder(spark, data_dir))
         .where("route IN ('pool', 'order')")
         .groupBy(*ACCOUNT_PERIOD, "route", "transaction_type")
-        .agg(F.count("*").alias("n_rows"), *money_sums("total"), money_sum("net_sales", "route = 'order'").alias("sales"))
+        .agg(F.count("*").alias("n_rows"), *money_sums("total", "net_sales"))
     )
+    # An account has just one row per class here, however many lines it has.
+    account_sales = F.sum(F.expr("if(route = 'order', net_sales, 0)")).over(Window.partitionBy(*ACCOUNT_PERIOD))
     return (
-        by_class.withColumn("allocatable", F.sum("sales").over(Window.partitionBy(*ACCOUNT_PERIOD)) != 0)
+        by_class.withColumn("allocatable", account_sales != 0)
         .where("route = 'pool'")
         .withColumn("pool", pool_name(F.col("transaction_type")))
         .select(*ACCOUNT_PERIOD, "transaction_type", "pool", "n_rows", "total", "allocatable")

@@ -61,7 +61,9 @@ side_by_side AS (
 
 SETTLEMENT_STATEMENT = f"WITH {STATEMENT_TABLES} SELECT * FROM statement"
 
-SETTLEMENT_STATEMENT_LEGACY = f"WITH {ledger_tables(legacy=True)}, {statement_tables(legacy=True)} SELECT * FROM statement"
+SETTLEMENT_STATEMENT_LEGACY = f"""
+WITH {ledger_tables(legacy=True)}, {statement_tables(legacy=True)} SELECT * FROM statement
+"""
 
 _ACCOUNT_FIGURES = """
 UNPIVOT (SELECT period, country, account, sum(COLUMNS(* EXCLUDE (period, country, account, model_no)))::DOUBLE

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they only save time.
+# No result depends on these; they only save time and space.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -39,6 +40,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is planned with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext

@@ -1,61 +1,53 @@
-"""Stored file loads. One write keeps the data under ``status=loaded`` and each reject under its status."""
+"""Stored file loads."""
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import count_sum
-from sellerbooks.schema import FAMILIES
 from sellerbooks.sinks.table import Table
-from sellerbooks.sources.report_files import IGNORED, LOADED
+from sellerbooks.sources.report_files import FILE_IDENTITY, LOADED
 
 logger = logging.getLogger(__name__)
 
-_FILE = ("file_id", "period", "file_name")
 
-
-def load_table(spark: SparkSession, path: str) -> Table:
-    """The table that holds the output of a file reader."""
-    return Table(spark, path, partition_by=["status"])
-
-
-def loaded_rows(load: DataFrame) -> DataFrame:
-    """The data rows of a stored load."""
-    return load.where(F.col("status") == LOADED)
-
-
-def rejected_files(load: DataFrame) -> DataFrame:
-    """The files of a stored load that gave no rows, and why."""
-    return load.where(F.col("status") != LOADED).select(*_FILE, "status")
-
-
-def ignored_files(files: DataFrame) -> DataFrame:
-    """The files that belong to no report family, in the shape of a load's rejects."""
-    foreign = ~F.substring("file_name", 1, 1).isin(*FAMILIES)
-    return files.where(foreign).select(*_FILE, F.lit(IGNORED).alias("status"))
-
-
-def audit_of_loads(loads: Sequence[DataFrame], totals: Sequence[Column] = ()) -> DataFrame:
-    """The ``status``, ``n_rows`` and any further ``totals`` of each file in stored loads."""
-    entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), loads)
-    return entries.groupBy(*_FILE, "status").agg(F.count_if(F.col("status") == LOADED).alias("n_rows"), *totals)
-
-
-def log_problems(load: DataFrame, path: str) -> None:
-    """Warn of the files and amounts that a stored load could not read."""
-    bad_amounts = count_sum("n_bad_amounts" if "n_bad_amounts" in load.columns else "0")
-    for status, n_rows, n_bad_amounts in load.groupBy("status").agg(F.count("*"), bad_amounts).collect():
-        if status != LOADED:
-            logger.warning("%d file(s) gave no rows (%s); they are listed in %s", n_rows, status, path)
-        if n_bad_amounts:
-            logger.warning("%d amount(s) could not be parsed; see n_bad_amounts in %s", n_bad_amounts, path)
-
-
-def store_load(rows: DataFrame, path: str) -> DataFrame:
-    """Publish the output of a file reader in place of any earlier load, and return its data rows."""
-    load = load_table(rows.sparkSession, path).replace(rows)
-    log_problems(load, path)
-    return loaded_rows(load)
+class FileLoad:
+    """The stored output of a file reader: the rows of the files, and the files that gave none.
+
+    Both come from a single write, which puts the rows under ``status=loaded`` and each reject under its own
+    status. So the files are decoded once, and the rows never appear without the list of what is missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, partition_by=["status"])
+
+    def replace(self, read: DataFrame) -> DataFrame:
+        """Publish a reader's output in place of any earlier load, warn of its problems, and return ``rows``."""
+        stored = self.table.replace(read)
+        bad_amounts = count_sum("n_bad_amounts" if "n_bad_amounts" in stored.columns else "0")
+        for status, n_rows, n_bad in stored.groupBy("status").agg(F.count("*"), bad_amounts).collect():
+            if status != LOADED:
+                logger.warning("%d file(s) gave no rows (%s); they are listed in %s", n_rows, status, self.table.path)
+            if n_bad:
+                logger.warning("%d amount(s) could not be parsed; see n_bad_amounts in %s", n_bad, self.table.path)
+        return stored.where(F.col("status") == LOADED)
+
+    def append(self, read: DataFrame, batch_id: int) -> None:
+        """Add a reader's output for a micro-batch, unless that batch has been added before."""
+        if not self.table.has_batch(batch_id):
+            self.table.append(read, batch_id)
+
+    def rows(self) -> DataFrame:
+        """The data rows."""
+        return self.table.read().where(F.col("status") == LOADED)
+
+    def rejects(self) -> DataFrame:
+        """The files that gave no rows, and why."""
+        return self.table.read().where(F.col("status") != LOADED).select(*FILE_IDENTITY, "status")
+
+    def audit(self, totals: Sequence[Column] = ()) -> DataFrame:
+        """Each file with its ``status``, its ``n_rows``, and any further ``totals`` of its rows."""
+        n_rows = F.count_if(F.col("status") == LOADED).alias("n_rows")
+        return self.table.read().groupBy(*FILE_IDENTITY, "status").agg(n_rows, *totals)

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +19,8 @@ from sellerbooks.operators.joins import Lookup
 
 # In rows given to ``upsert``, this optional column says that the row only removes what its key held.
 CLEARED = "_cleared"
-
-_PART = "part"
+# The partition column that tells the writes apart. Its values sort in the order of writing.
+PART = "part"
 
 
 @dataclass(frozen=True)
@@ -34,14 +34,12 @@ class _Commit:
 
 
 class Table:
-    """A published table.
+    """A published table. Readers need only its path.
 
     Args:
         keys: For tables changed by ``upsert``: the columns by which new rows replace stored ones.
         partition_by: Text columns, never null, by which the files are divided into folders.
-        compact_after: The number of upserts after which the table is rewritten in one piece.
-
-    Readers need only the path.
+        compact_after: The number of upserts after which the table is rewritten in one piece; None for never.
     """
 
     def __init__(
@@ -50,7 +48,7 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int = 64,
+        compact_after: int | None = 64,
     ):
         self.spark = spark
         self.path = path
@@ -77,10 +75,10 @@ class Table:
 
         ``check`` is given the written rows first; if it raises, readers keep seeing the earlier content.
         """
-        return self._read(self._write(rows, keep_earlier=False, check=check))
+        return self._current(self._write(rows, keep_earlier=False, check=check))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to a table without keys."""
         self._write(rows, keep_earlier=True, batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, batch_id: int | None = None) -> None:
@@ -89,28 +87,33 @@ class Table:
         ``cleared`` holds keys whose stored rows go even if ``rows`` has none for them.
         """
         latest = self._latest()
-        if latest and len(latest.parts) > self.compact_after:
-            self.compact()
+        if latest and self.compact_after and len(latest.parts) > self.compact_after:
+            self.publish(self._current(latest))
         if cleared is not None:
             marks = cleared.select(*self.keys, F.lit(True).alias(CLEARED))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._write(rows, keep_earlier=True, batch_id=batch_id)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one part, which makes reading cheaper."""
-        latest = self._published()
-        Table(self.spark, self.path, latest.keys, latest.partition_by).publish(self._read(latest))
-
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` is a condition on the keys that spares reading the other rows."""
-        return self._read(self._published(), where)
+        return self._current(self._published(), where)
+
+    def read_keys(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The current rows of some keys, each of which has few rows. Only these rows are compared."""
+        commit = self._published()
+        wanted = Lookup(keys.select(*commit.keys), commit.keys, null_safe=commit.keys)
+        versions = wanted.join(self._all_versions(commit, where), "left_semi")
+        return _newest(versions.withColumn("_newest", F.max(PART).over(Window.partitionBy(*commit.keys))))
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader will use."""
         latest = self._published()
-        parts = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_PART}=")]
-        unfinished = _part_prefix(latest.number + 1)
-        return [f"{self.path}/{name}" for name in parts if name not in latest.parts and name < unfinished]
+        folders = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{PART}=")]
+        unused = {folder.removeprefix(f"{PART}=") for folder in folders} - set(latest.parts)
+        return [self._folder_of(part) for part in sorted(unused) if part < _numbered(latest.number + 1)]
+
+    def _folder_of(self, part: str) -> str:
+        return f"{self.path}/{PART}={part}"
 
     def _latest(self) -> _Commit | None:
         names = [name for name in self._commits.names() if not name.startswith(".")]
@@ -131,8 +134,8 @@ class Table:
     ) -> _Commit:
         latest = self._latest()
         number = latest.number + 1 if latest else 0
-        part = _part_prefix(number) + uuid.uuid4().hex[:12]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{part}")
+        part = f"{_numbered(number)}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder_of(part))
         commit = _Commit(
             number=number,
             parts=[*latest.parts, part] if latest and keep_earlier else [part],
@@ -142,34 +145,36 @@ class Table:
             batch_id=latest.batch_id if latest and batch_id is None else batch_id,
         )
         if check:
-            check(self._read(commit))
-        self._commits.create_text(f"{number:010d}.json", json.dumps(asdict(commit)))
+            check(self._current(commit))
+        self._commits.create_text(f"{_numbered(number)}.json", json.dumps(asdict(commit)))
         return commit
 
-    def _scan(self, commit: _Commit) -> DataFrame:
+    def _all_versions(self, commit: _Commit, where: Column | None) -> DataFrame:
         fields = [field for field in StructType.fromJson(commit.schema) if field.name != CLEARED]
-        schema = StructType(fields).add(CLEARED, "boolean").add(_PART, "string")
+        schema = StructType(fields).add(CLEARED, "boolean").add(PART, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{part}" for part in commit.parts])
         # Spark moves partition columns to the end and reads an empty partition value as null.
         quoted = {name: "`" + name.replace("`", "``") + "`" for name in schema.names}
-        return rows.selectExpr(
+        rows = reader.parquet(*map(self._folder_of, commit.parts)).selectExpr(
             *[f"coalesce({sql}, '') AS {sql}" if name in commit.partition_by else sql for name, sql in quoted.items()]
         )
+        return rows if where is None else rows.where(where)
+
+    def _current(self, commit: _Commit, where: Column | None = None) -> DataFrame:
+        versions = self._all_versions(commit, where)
+        if not commit.keys:
+            return versions.drop(PART, CLEARED)
+        if len(commit.parts) == 1:
+            return _newest(versions.withColumn("_newest", F.col(PART)))
+        # The first part is usually most of the table, and need not be shuffled while the later ones are small.
+        later = versions.where(F.col(PART) > commit.parts[0]).groupBy(*commit.keys).agg(F.max(PART).alias("_newest"))
+        return _newest(Lookup(later, commit.keys, null_safe=commit.keys).join(versions))
+
+
+def _numbered(number: int) -> str:
+    return f"{number:010d}"
+
 
-    def _read(self, commit: _Commit, where: Column | None = None) -> DataFrame:
-        rows = self._scan(commit)
-        if where is not None:
-            rows = rows.where(where)
-        if commit.keys:
-            if len(commit.parts) > 1:
-                later = rows.where(F.col(_PART) != commit.parts[0].removeprefix(f"{_PART}="))
-                newest = later.groupBy(*commit.keys).agg(F.max(_PART).alias("_newest"))
-                rows = Lookup(newest, commit.keys, null_safe=commit.keys).join(rows)
-                rows = rows.where(f"_newest IS NULL OR _newest = {_PART}").drop("_newest")
-            rows = rows.where(f"{CLEARED} IS NOT TRUE")
-        return rows.drop(_PART, CLEARED)
-
-
-def _part_prefix(number: int) -> str:
-    return f"{_PART}={number:010d}-"
+def _newest(versions: DataFrame) -> DataFrame:
+    current = versions.where(f"(_newest IS NULL OR _newest = {PART}) AND {CLEARED} IS NOT TRUE")
+    return current.drop("_newest", PART, CLEARED)

@@ -81,7 +81,8 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     """
     text, in_order = F.col("text"), Window.partitionBy("path").orderBy("split", "block")
     from_outside = has_unclosed_quote(split_records(text))
-    from_inside = has_unclosed_quote(split_records(F.concat(F.lit('"'), text))) & (text.contains('"') | ~F.col("is_full"))
+    never_closes = F.col("is_full") & ~text.contains('"')
+    from_inside = has_unclosed_quote(split_records(F.concat(F.lit('"'), text))) & ~never_closes
     # A block either settles the state whatever it was, or inverts it, or passes it on.
     settled = F.expr("if(from_outside = from_inside, int(from_outside) + inversions, NULL)")
     numbers = (

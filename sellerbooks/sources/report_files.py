@@ -35,7 +35,8 @@ BAD_NAME = "bad_name"
 UNREADABLE = "unreadable"
 USABLE = (LOADED, NO_ROWS)
 
-FILE_COLUMNS = ("file_id", "period", "file_name", "family", "country", "account", "status")
+FILE_IDENTITY = ("file_id", "period", "file_name")
+FILE_COLUMNS = (*FILE_IDENTITY, "family", "country", "account", "status")
 AD_COLUMNS = (
     "sku",
     "asin",
@@ -94,6 +95,12 @@ def of_families(files: DataFrame, families: Sequence[str]) -> DataFrame:
     return files.where(" OR ".join(f"startswith(file_name, '{family}')" for family in families))
 
 
+def ignored_files(files: DataFrame) -> DataFrame:
+    """The files that belong to no report family, in the shape in which the readers give their rejects."""
+    foreign = ~F.substring("file_name", 1, 1).isin(*FAMILIES)
+    return files.where(foreign).select(*FILE_IDENTITY, F.lit(IGNORED).alias("status"))
+
+
 def with_name_tags(files: DataFrame) -> DataFrame:
     """Add what a name of the form ``<family><country>-<account>-<rest>.<extension>`` says."""
     return files.selectExpr(
@@ -218,9 +225,11 @@ def with_column_names(opened: DataFrame, headers: Mapping[str, str]) -> DataFram
     """
     is_settlement = F.col("family") == SETTLEMENTS
     key_header = F.when(F.col("family").isin(*SKU_AD_FAMILIES), ADVERTISED_SKU_HEADER).otherwise(CAMPAIGN_HEADER)
-    ad_names = F.transform(
-        "header", lambda name: F.when(name == key_header, SKU_HEADER).when(name == SPEND_HEADER, "spend").otherwise(name)
-    )
+
+    def ad_name(cell: Column) -> Column:
+        return F.when(cell == key_header, SKU_HEADER).when(cell == SPEND_HEADER, "spend").otherwise(cell)
+
+    ad_names = F.transform("header", ad_name)
     underscored = F.expr("transform(names, name -> replace(name, ' ', '_'))")
     return (
         opened.withColumn(f"{UNTRANSLATED}names", F.when(is_settlement, F.col("header")).otherwise(ad_names))

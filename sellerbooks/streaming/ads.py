@@ -31,7 +31,7 @@ def start_ad_spend(ads: DataFrame, products: DataFrame, path: str, run: StreamRu
         cleaned = shares.withColumn("model_no", clean_model(F.col("model_no")))
         return merged(cleaned.withColumnRenamed("loaded_at", "last_loaded_at"))
 
-    return run.add_into(ads, Table(ads.sparkSession, path, keys=_MODEL_KEY), summed, merged)
+    return run.add_into(ads, Table(ads.sparkSession, path, keys=_MODEL_KEY, partition_by=["period"]), summed, merged)
 
 
 def start_daily_ad_performance(ads: DataFrame, path: str, run: StreamRun) -> StreamingQuery:

@@ -1,15 +1,14 @@
 """Loading report files as they land, each exactly once."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sellerbooks.functions.totals import money_sums
+from sellerbooks.functions.totals import money_sum
 from sellerbooks.session import work_dir
-from sellerbooks.sinks.loads import audit_of_loads, ignored_files, load_table
-from sellerbooks.sources.report_files import header_map, read_ad_files, read_settlement_files
+from sellerbooks.sinks.loads import FileLoad
+from sellerbooks.sources.report_files import header_map, ignored_files, read_ad_files, read_settlement_files
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.streaming.runner import StreamRun, backfill
 
@@ -17,30 +16,25 @@ from sellerbooks.streaming.runner import StreamRun, backfill
 def start_folder_ingest(files: DataFrame, column_map: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append arriving files to the loads ``ads`` and ``settlements`` under ``path``; list the rest in ``ignored``.
 
-    Each of the three tables remembers its last micro-batch, so a batch that was cut short is completed on
-    restart without doubling what it had already written.
+    Each of the three remembers its last micro-batch, so a batch that was cut short is completed on restart
+    without doubling what it had already written.
     """
     headers = header_map(column_map)
-    readers = {
-        "ads": partial(read_ad_files, headers=headers),
-        "settlements": partial(read_settlement_files, headers=headers),
-        "ignored": ignored_files,
-    }
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        for name, read in readers.items():
-            table = load_table(files.sparkSession, f"{path}/{name}")
-            if not table.has_batch(batch_id):
-                table.append(read(batch), batch_id)
+        spark = batch.sparkSession
+        FileLoad(spark, f"{path}/ads").append(read_ad_files(batch, headers), batch_id)
+        FileLoad(spark, f"{path}/settlements").append(read_settlement_files(batch, headers), batch_id)
+        FileLoad(spark, f"{path}/ignored").append(ignored_files(batch), batch_id)
 
     return run.each_batch(files, load)
 
 
 def ingested_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file seen so far with its status, its number of rows, and their ``amount`` of spend or total."""
-    ads, settlements, ignored = (load_table(spark, f"{path}/{name}").read() for name in ("ads", "settlements", "ignored"))
-    loads = [ads.withColumn("amount", F.col("spend")), settlements.withColumn("amount", F.col("total")), ignored]
-    return audit_of_loads(loads, money_sums("amount"))
+    amounts = {"ads": money_sum("spend"), "settlements": money_sum("total"), "ignored": money_sum("0")}
+    audits = [FileLoad(spark, f"{path}/{name}").audit([amount.alias("amount")]) for name, amount in amounts.items()]
+    return reduce(DataFrame.union, audits)
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sellerbooks.filesystem import Folder
-from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.partitioning import in_batches
-from sellerbooks.session import checkpoint, settings
+from sellerbooks.operators.periods import in_periods_of
+from sellerbooks.session import checkpoint, settings, shuffle_partitions
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.tables import SCHEMAS, DataFolder
 
@@ -61,7 +61,7 @@ class StreamRun:
         summed: Callable[[DataFrame], DataFrame],
         merged: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Start a stream that adds each micro-batch to the totals in a table, exactly once.
+        """Start a stream that adds each micro-batch to the totals in a table by period, exactly once.
 
         This is for totals whose computation is beyond a streaming plan. ``summed`` turns a batch into one row
         per key of the table, and ``merged`` adds up such rows. Only the keys in the batch are written.
@@ -73,8 +73,8 @@ class StreamRun:
             totals = summed(batch)
             if table.exists():
                 totals = checkpoint(totals)
-                touched = Lookup(totals.select(*table.keys), table.keys, null_safe=table.keys)
-                totals = merged(totals.unionByName(touched.join(table.read(), "left_semi")))
+                held = table.read_keys(totals, where=in_periods_of(totals))
+                totals = merged(totals.unionByName(held))
             table.upsert(totals, batch_id=batch_id)
 
         return self.each_batch(stream, add)
@@ -95,8 +95,7 @@ def backfill(data: DataFolder, name: str, start: Callable[..., StreamingQuery],
     """
     spark, archive, landing, path = data.spark, data.read(name), f"{folder}/landing", f"{folder}/output"
     n_tasks = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    n_partitions = min(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    run = StreamRun(f"{folder}/checkpoint", state_partitions=n_partitions)
+    run = StreamRun(f"{folder}/checkpoint", state_partitions=min(n_tasks, shuffle_partitions(spark)))
     arrived_at = "modified_at" if name == "report_files" else "loaded_at"
     for number, wave in enumerate(in_batches(archive, F.unix_micros(arrived_at), n_waves)):
         if not Folder(spark, f"{landing}/wave-{number}").has("_SUCCESS"):

@@ -41,7 +41,8 @@ def start_settlement_statement(
         booked = book(normalize_settlements(spread(batch, "row_id")), rules)
         return statement_sums(booked, products, list(dict.fromkeys([*_RUNNING_COLUMNS, *CORE_SUMS])))
 
-    return run.add_into(rows, Table(rows.sparkSession, path, keys=SUMS_KEY), summed, merge_sums)
+    sums = Table(rows.sparkSession, path, keys=SUMS_KEY, partition_by=["period"])
+    return run.add_into(rows, sums, summed, merge_sums)
 
 
 def running_statement(spark: SparkSession, path: str) -> DataFrame:
@@ -112,13 +113,14 @@ def stream_settlement_statement(spark: SparkSession, data_dir: str, output_dir:
     """Backfill the running statement from the settlement archive, and return it."""
     data = DataFolder(spark, data_dir)
     start = partial(start_settlement_statement, rules=data.rules, products=data.products)
-    return running_statement(spark, backfill(data, "settlement_rows", start, f"{work_dir(spark, output_dir)}/statement"))
+    path = backfill(data, "settlement_rows", start, f"{work_dir(spark, output_dir)}/statement")
+    return running_statement(spark, path)
 
 
 def stream_transaction_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the stream of distinct lines from the settlement archive, and return all that it has passed on."""
-    folder = f"{work_dir(spark, output_dir)}/distinct_lines"
-    return spark.read.parquet(backfill(DataFolder(spark, data_dir), "settlement_rows", start_transaction_dedupe, folder))
+    data, folder = DataFolder(spark, data_dir), f"{work_dir(spark, output_dir)}/distinct_lines"
+    return spark.read.parquet(backfill(data, "settlement_rows", start_transaction_dedupe, folder))
 
 
 def stream_unclassified_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def count(text: str | None) -> int | None:
 def amount(text: str | None, country: str, legacy: bool = False) -> Decimal | None:
     if text is None:
         return None
-    text = re.sub("[  ]", "", text).replace("−", "-").strip(" ")
+    text = re.sub("[\u202f\u00a0]", "", text).replace("\u2212", "-").strip(" ")
     marks = re.findall("[,.]", text)
     if legacy:
         point = "." if "." in marks else ","
@@ -126,6 +126,10 @@ class Report:
                 return "loaded" if self.records else "no_rows"
         return "no_header"
 
+    @property
+    def audit(self) -> tuple:
+        return self.file_id, self.period, self.name, self.status, len(self.records)
+
     @property
     def feed(self) -> tuple[str, str, str]:
         return self.name[0], self.name[1:3], self.name.split("-")[1]

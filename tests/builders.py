@@ -72,7 +72,11 @@ def column_map(*entries: tuple) -> list[dict]:
 
 def zipped_workbook(sheet_data: str, shared_strings: str = "") -> bytes:
     """A workbook whose first sheet, stored second, has this XML in ``sheetData``."""
-    links = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "strings.xml")]
+    links = [
+        ("worksheet", "worksheets/sheet1.xml"),
+        ("worksheet", "/xl/worksheets/sheet2.xml"),
+        ("sharedStrings", "strings.xml"),
+    ]
     members = {
         "xl/workbook.xml": f"""<workbook xmlns="{_SPREADSHEET}" xmlns:r="{_RELATIONSHIPS}"><sheets>
             <sheet name="Report" r:id="rId1"/><sheet name="Notes" r:id="rId0"/></sheets></workbook>""",
@@ -85,7 +89,8 @@ def zipped_workbook(sheet_data: str, shared_strings: str = "") -> bytes:
         "xl/strings.xml": f'<sst xmlns="{_SPREADSHEET}">{shared_strings}</sst>',
         "xl/worksheets/sheet1.xml": f"""<worksheet xmlns="{_SPREADSHEET}"><sheetData>
             <row r="2"><c r="A2"><v>999</v></c></row></sheetData></worksheet>""",
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>{sheet_data}</sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": f"""<worksheet xmlns="{_SPREADSHEET}"><sheetData>
+            {sheet_data}</sheetData></worksheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -51,7 +51,7 @@ RULES = [
     ]
 ]
 
-AMOUNTS = ["0", "0", "0", "5", "-5", "12.5", "-3,25", "1,234", "1.234,56", "-1,234.56", "−1 234,56", " 7 "]
+AMOUNTS = ["0", "0", "0", "5", "-5", "12.5", "-3,25", "1,234", "1.234,56", "-1,234.56", "\u22121\u202f234,56", " 7 "]
 JUNK_AMOUNTS = [None, "", " ", "--", "1e3", "NaN", "1.2.3", "1,234,567", "0.00005", "999999999999999", "٣"]
 TIMES = [
     "Jul 31, 2024 5:00:00 PM PDT",
@@ -108,11 +108,11 @@ def _delivery(rng: random.Random, family: str) -> dict:
 def _settlement_row(rng: random.Random) -> dict:
     row = _delivery(rng, "P")
     kind = rng.choice([*_CLASSES, *["Order"] * 8, "Refund", "Fee", "Deal", "order ", None])
-    description = rng.choice(["Advertising", "Advertising  \n", "advertising", "1", "", "item " * 500, None])
+    description = rng.choice(["Advertising", "Advertising\u00a0 \n", "advertising", "1", "", "item " * 500, None])
     if row["country"] == "JP":
         # Deliberately corrupted Japanese, some of it beyond repair.
         kind = kind and garbled(_JAPANESE.get(kind, kind))
-        description = rng.choice([garbled("広告費　"), garbled("広告費") + "�", "広告費", None])
+        description = rng.choice([garbled("広告費\u3000"), garbled("広告費") + "\ufffd", "広告費", None])
     skus = ["HM101"] * 6 + ["HM102", "HM103", "HM104", "HM106", "B4", "B9", "hm101", "HM1012", "äpfel-日本 ", ""]
     return row | {
         **{name: rng.choice(JUNK_AMOUNTS if rng.random() < 0.04 else AMOUNTS) for name in SETTLEMENT_MEASURES},
@@ -128,13 +128,16 @@ def _settlement_row(rng: random.Random) -> dict:
     }
 
 
+def _metric(rng: random.Random, name: str) -> Decimal | int | None:
+    value = rng.choice([0, None, -3, *rng.sample(range(1, 90), 7)])
+    return value and (Decimal(value) / 8 if name in AD_MONEY_METRICS else abs(value))
+
+
 def _ad_row(rng: random.Random) -> dict:
     family = rng.choice("AADVH")
-    metrics = {
-        name: rng.choice([0, None, -3, *rng.sample(range(1, 90), 7)]) for name in PRODUCT_AD_METRICS
-    }
+    metrics = {name: _metric(rng, name) for name in PRODUCT_AD_METRICS}
     return _delivery(rng, family) | {
-        **{name: value and (Decimal(value) / 8 if name in AD_MONEY_METRICS else abs(value)) for name, value in metrics.items()},
+        **metrics,
         "family": family,
         "report_date": rng.choice([None, *(date(2024, 8, day) for day in range(1, 25))]),
         "campaign_name": rng.choice(CAMPAIGNS),
@@ -176,21 +179,22 @@ COLUMN_MAP = column_map(
 )
 
 _AD_TEXT = 'Advertised SKU,Listing,Spend,Klicks,Erlös,units\nHM101,B1,1.5,3,10,1\n"HM102",B2,2,0,0,0\n'
-_SETTLEMENT_HEADER = '"posted, at",type,sku,description,sales,shipping_credits,gift_wrap_credits,promotional_rebates,Summe '
+_ORDER_HEADERS = "sku,description,sales,shipping_credits,gift_wrap_credits,promotional_rebates"
+_SETTLEMENT_HEADER = f'"posted, at",type,{_ORDER_HEADERS},Summe '
 _SETTLEMENT_TEXT = f"""{_SETTLEMENT_HEADER}
 "Oct 3, 2024",Order,HM101,"two\r\nlines, 12"" wide ",300,20,0,-20,"1,330.00"
 x,Order,B9,12" wide,100,0,0,0,"1.110,5",surplus
 x,Order,HM102,NA,N/A,null,,"",pending
 
 x,Refund,HM103,,-20,0,0,0,-22
-x,Fee,NA,Advertising ,0,0,0,0,-40
+x,Fee,NA,Advertising\u00a0,0,0,0,0,-40
 x,Order,,,0,0,0,0,-8
 x,Adjust,,,0,0,0,0,-4
 x,Deal,,,0,0,0,0,-6
 x,Mystery
 """
-_JAPANESE_TEXT = """計上日時,取引区分,sku,description,sales,shipping_credits,gift_wrap_credits,promotional_rebates,points_fees,other
-x,注文,HM101,ソ表―ｶﾅ　,"1,234",0,0,0,-4,0
+_JAPANESE_TEXT = f"""計上日時,取引区分,{_ORDER_HEADERS},points_fees,other
+x,注文,HM101,ソ表―ｶﾅ\u3000,"1,234",0,0,0,-4,0
 """
 
 # Some of these files are corrupted on purpose.
@@ -201,7 +205,9 @@ _FILES = {
     "ADE--layout.csv": b"\n\nKlicks,Own,Spend,Klicks,,Advertised SKU,Listing,sales\n12.0,1.00005,,9,x,HM101,B1,7\n"
     b"1.5,1e3,0,9,x,HM101,B1\n \n,,,\n99999999999999999999,+.5,3,,,007,B7\n4",
     "ADE-AC1-translated.csv": b"sku,Kosten,Listing\nHM101,4,B1",
-    "DUS-AC1-sheet.xlsx": workbook(["Spend", None, "Advertised SKU", "Listing"], [2.5, "x", "HM103", "B3"], [], [1, None, "NA"]),
+    "DUS-AC1-sheet.xlsx": workbook(
+        ["Spend", None, "Advertised SKU", "Listing"], [2.5, "x", "HM103", "B3"], [], [1, None, "NA"]
+    ),
     "DUS-AC1-header.csv": b"Advertised SKU,Spend\r\n\r\n",
     "DUS-AC1-blank.csv": b"\xef\xbb\xbf\r\n",
     "DUS-AC1-blank.xlsx": workbook(),
@@ -215,7 +221,9 @@ _FILES = {
     "PUS-AC1-seven.csv": ('note\n"a ""b"", c"\n\n' + "note\n" * 5 + _SETTLEMENT_TEXT).encode(),
     "PDE-AC1-six.txt": ("note\n" * 6 + _SETTLEMENT_TEXT).encode(),
     "PUS-AC1-eight.csv": ("note\n" * 8 + _SETTLEMENT_TEXT).encode(),
-    "PUS-007-sheet.xlsx": workbook(["date_time", "type", "SKU", "total"], ["x", "Adjust", "HM101", ' "7"'], ["x", "Adjust", "HM101", 7]),
+    "PUS-007-sheet.xlsx": workbook(
+        ["date_time", "type", "SKU", "total"], ["x", "Adjust", "HM101", ' "7"'], ["x", "Adjust", "HM101", 7]
+    ),
     "PJP-口座-1.csv": _JAPANESE_TEXT.encode("shift_jis"),
     "PJP-口座-2.csv": _JAPANESE_TEXT.encode(),
     "PUS-AC1-scan.pdf": b"%PDF",

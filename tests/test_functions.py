@@ -41,7 +41,7 @@ def amounts(spark, texts, country, legacy):
     [
         ("1,234.56", "US", "1234.56", "1234.56"),
         ("12,5", "DE", "12.5", "12.5"),
-        ("−1 234,56", "FR", "-1234.56", "-1234.56"),
+        ("\u22121\u202f234,56", "FR", "-1234.56", "-1234.56"),
         ("1.234,56", "DE", "1234.56", "1.2346"),
         ("1,234", "JP", "1234", "1.234"),
         ("1,234", "CA", "1.234", "1.234"),
@@ -59,7 +59,7 @@ def test_amounts_worked_by_hand(spark, written, country, correct, legacy):
 
 @pytest.mark.parametrize(("country", "legacy"), [("US", False), ("DE", False), ("JP", True)])
 def test_every_short_amount(spark, country, legacy):
-    texts = [*all_texts("5,.- ", 6), *all_texts("0+e− ٣", 3), None]
+    texts = [*all_texts("5,.- ", 6), *all_texts("0+e\u2212\u00a0٣", 3), None]
     assert amounts(spark, texts, country, legacy) == [brute_force.amount(item, country, legacy) for item in texts]
 
 
@@ -113,11 +113,12 @@ def test_campaign_names(spark):
 
 
 def test_naming_rules_can_be_replaced(spark):
-    assert_gives(spark, campaigns.product_list(F.col("x"), campaigns.NamingRules(list_end=";")), {"USB-100;x": "USB-100"})
+    rules = campaigns.NamingRules(list_end=";")
+    assert_gives(spark, campaigns.product_list(F.col("x"), rules), {"USB-100;x": "USB-100"})
 
 
 def test_fuzzy_patterns(spark):
-    cases = {"AB12-34": "A%12%", "SW205": "S%205%", "SK205": "%S205%", "HM-X-77": "%77%", "HM101": "%HM101%", "HM-": "%%"}
+    cases = {"AB12-34": "A%12%", "SW205": "S%205%", "SK205": "%S205%", "HM-X-77": "%77%", "HM1": "%HM1%", "HM-": "%%"}
     assert_gives(spark, campaigns.fuzzy_pattern(F.col("x")), cases | dict.fromkeys(["U", "S-x", "", None]))
 
 
@@ -146,7 +147,7 @@ def test_posting_times(spark):
 
 def test_japanese_is_repaired_only_if_nothing_is_lost(spark):
     # Deliberately corrupted text, and text that only looks as if it were.
-    beyond_repair = [garbled("注文") + "�", "Käse", "😀", "齄", "why?", "", None]
+    beyond_repair = [garbled("注文") + "\ufffd", "Käse", "😀", "齄", "why?", "", None]
     cases = {garbled(word): word for word in ["注文", "サービス料 A?", "週末―セール"]} | {item: item for item in beyond_repair}
     rows = spark.createDataFrame(pa.table({"x": list(cases)}))
     with text.asian_charsets(spark):
@@ -156,5 +157,5 @@ def test_japanese_is_repaired_only_if_nothing_is_lost(spark):
 
 
 def test_trailing_white_space_and_model_variants(spark):
-    assert_gives(spark, text.trim_end(F.col("x")), {" a b　 \t\n": " a b", "a​": "a​", " ": "", None: None})
+    assert_gives(spark, text.trim_end(F.col("x")), {" a b\u3000\u00a0\t\n": " a b", "a\u200b": "a\u200b", " ": "", None: None})
     assert_gives(spark, text.clean_model(F.col("x")), {"M1-New\t": "M1", "M-\tNew1": "M1", "M1-new": "M1-new"})

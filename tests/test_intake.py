@@ -5,8 +5,7 @@ from collections import defaultdict
 import pytest
 
 from sellerbooks.plans import intake
-from sellerbooks.sinks.loads import rejected_files
-from sellerbooks.sinks.table import Table
+from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sources import report_files
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.streaming.ingest import stream_folder_ingest
@@ -31,8 +30,7 @@ def in_columns(rows, result):
 
 
 def test_audit(spark, data_dir, reports):
-    expected = [(file.file_id, file.period, file.name, file.status, len(file.records)) for file in reports]
-    assert_rows(intake.ingest_audit(spark, data_dir), expected)
+    assert_rows(intake.ingest_audit(spark, data_dir), [file.audit for file in reports])
 
 
 def test_the_odd_files_have_the_statuses_they_were_made_for(odd_dir):
@@ -64,14 +62,15 @@ def test_settlement_load(spark, data_dir, reports):
 def test_a_load_reports_its_problems_and_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, caplog):
     first = intake.settlement_files_load(spark, odd_dir, str(tmp_path)).count()
     assert intake.settlement_files_load(spark, odd_dir, str(tmp_path)).count() == first
-    rejects = rejected_files(Table(spark, f"{tmp_path}/settlement_files_load").read())
+    rejects = FileLoad(spark, f"{tmp_path}/settlement_files_load").rejects()
     assert sorted(row.status for row in rejects.collect()) == ["bad_name", "no_header", *["unknown_extension"] * 3]
     assert "3 file(s) gave no rows (unknown_extension)" in caplog.text
     assert "3 amount(s) could not be parsed" in caplog.text
 
 
 def test_workbook_cells(spark, data_dir, reports):
-    sheets = {file.file_id: brute_force.sheet_cells(file.content) or {} for file in reports if file.name.endswith(".xlsx")}
+    workbooks = [file for file in reports if file.name.endswith(".xlsx")]
+    sheets = {file.file_id: brute_force.sheet_cells(file.content) or {} for file in workbooks}
     expected = [
         (file_id, row, column, cells.get((1, column)), value)
         for file_id, cells in sheets.items()
@@ -98,7 +97,8 @@ def test_header_drift(spark, data_dir, reports):
     for file in reports:
         for position, header in enumerate(file.header, 1):
             if header:
-                sightings[*file.feed[:2], header, file.headers.get(header)].append((file.file_id, position, file.period))
+                key = (*file.feed[:2], header, file.headers.get(header))
+                sightings[key].append((file.file_id, position, file.period))
     expected = []
     for key, seen in sightings.items():
         files, positions, periods = zip(*seen)
@@ -131,9 +131,7 @@ def test_streamed_files_give_what_the_loads_give(spark, odd_dir):
     amounts = defaultdict(int)
     for row in brute_force.ad_rows(reports) + brute_force.settlement_rows(reports):
         amounts[row["file_id"]] += row.get("spend") or row.get("total") or 0
-    expected = [
-        (file.file_id, file.period, file.name, file.status, len(file.records), amounts[file.file_id]) for file in reports
-    ]
+    expected = [(*file.audit, amounts[file.file_id]) for file in reports]
     assert_rows(stream_folder_ingest(spark, odd_dir), expected)
 
 

@@ -85,8 +85,8 @@ def test_like_join(spark, patterns, skus):
     catalog = products(*[(sku, None, f"M{number}" if number % 3 else None) for number, sku in enumerate(skus, 1)])
     expected = []
     for pattern in set(patterns):
-        hits = [(pattern, number, row["model_no"]) for number, row in enumerate(catalog, 1) if fits(pattern, row["sku"])]
-        expected += hits[:1]
+        hits = [(number, row["model_no"]) for number, row in enumerate(catalog, 1) if fits(pattern, row["sku"])]
+        expected += [(pattern, *hit) for hit in hits[:1]]
     table = spark.createDataFrame(arrow_table("product_codes", [*catalog, {}]))
     assert_rows(first_like_matches(frame(spark, pattern=[*patterns, None]), table), expected)
 
@@ -110,13 +110,14 @@ def test_similarity_join_finds_every_pair(spark, threshold):
 def test_components_of_a_long_chain_and_a_hub_across_tasks(spark, many_tasks):
     chain = [f"c{number}" for number in random.Random(6).sample(range(600), 600)]
     spokes = [f"s{number}" for number in range(300)]
-    edges = [*zip(chain, chain[1:]), *[("hub", spoke) for spoke in spokes * 2], ("loop", "loop"), ("", "x"), ("half", None)]
+    edges = [*zip(chain, chain[1:]), *[("hub", spoke) for spoke in spokes * 2]]
+    edges += [("loop", "loop"), ("", "x"), ("half", None)]
     groups = [chain, ["hub", *spokes], ["loop"], ["", "x"], ["half"], ["alone"]]
     sources, targets = zip(*edges)
     nodes = frame(spark, node=[node for group in groups for node in group])
     found = defaultdict(list)
-    for node, component in with_component(nodes, frame(spark, a=sources, b=targets), 100).select("node", "component").collect():
-        found[component].append(node)
+    for row in with_component(nodes, frame(spark, a=sources, b=targets), edges_in_memory=100).collect():
+        found[row.component].append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
@@ -124,7 +125,9 @@ def test_running_totals_across_tasks(spark, many_tasks):
     values = {"large": list(range(500, 0, -1)), "small": [7], "tail": [3, 2]}
     rows = frame(spark, name=[name for name in values for _ in values[name]], value=sum(values.values(), []))
     expected = [
-        (name, value, so_far, sum(group)) for name, group in values.items() for value, so_far in zip(group, accumulate(group))
+        (name, value, so_far, sum(group))
+        for name, group in values.items()
+        for value, so_far in zip(group, accumulate(group))
     ]
     assert_rows(with_running_totals(rows, ["name"], [F.desc("value")], ["value"]), expected)
 

@@ -66,18 +66,20 @@ def test_a_single_period_gives_nothing_to_learn_from(spark, tmp_path, name):
     assert {value for row in rows for value in row} == (set() if name == "model_demand_forecast" else {None})
 
 
-@pytest.mark.parametrize(("name", "outcome"), [("ad_conversion_model", "orders"), ("model_demand_forecast", "actual_units")])
+@pytest.mark.parametrize(
+    ("name", "outcome"), [("ad_conversion_model", "orders"), ("model_demand_forecast", "actual_units")]
+)
 def test_outcomes_of_the_latest_period_do_not_leak(spark, odd_dir, tmp_path, name, outcome):
     def inflate(row):
         return {"orders": row.get("orders") and 999, "units": 5, "quantity": "50"} if row["period"] == LATEST else {}
 
-    job = getattr(predictions, name)
-    assert_rows(job(spark, with_rows_changed(tmp_path, inflate)).drop(outcome), job(spark, odd_dir).drop(outcome).collect())
+    job, inflated_dir = getattr(predictions, name), with_rows_changed(tmp_path, inflate)
+    assert_rows(job(spark, inflated_dir).drop(outcome), job(spark, odd_dir).drop(outcome).collect())
 
 
 def test_the_refunds_of_scored_purchases_do_not_leak(spark, tmp_path):
     tables = odd_tables()
-    purchases = [{"period": LATEST, "type": "Order", "order_id": f"new{number}", "sku": "HM101"} for number in range(50)]
+    purchases = [{"period": LATEST, "type": "Order", "order_id": f"N{number}", "sku": "HM101"} for number in range(50)]
     risks = []
     for name, refunds in {"kept": [], "returned": [row | {"type": "Refund"} for row in purchases]}.items():
         rows = tables["settlement_rows"] + purchases + refunds
@@ -110,7 +112,8 @@ def test_suggested_classes_agree_with_the_rules(spark, large_dir):
 
 def test_the_forecast_beats_repeating_the_previous_period(spark, large_dir):
     rows = predictions.model_demand_forecast(spark, large_dir).drop("country", "model_no").toPandas().astype(float)
-    assert (rows.forecast_units - rows.actual_units).abs().sum() < 0.8 * (rows.previous_units - rows.actual_units).abs().sum()
+    errors = rows.sub(rows.actual_units, axis="index").abs().sum()
+    assert errors.forecast_units < 0.8 * errors.previous_units
 
 
 def test_the_matcher_resolves_abbreviations_that_the_patterns_get_wrong(spark, tmp_path):
@@ -127,15 +130,14 @@ def test_the_matcher_resolves_abbreviations_that_the_patterns_get_wrong(spark, t
         "series": lambda sku: f"{sku[:-3]} auto",
         "nonsense": lambda sku: "summer promo",
     }
-    data_dir = write_data_folder(
-        tmp_path,
-        product_codes=products(*[(sku, None, model) for _, sku, model in goods]),
-        ad_rows=[{"account": account, "campaign_name": name(sku)} for account, sku, _ in goods for name in names.values()],
-    )
-    found = {(row.account, row.campaign_name): row for row in predictions.campaign_model_matcher(spark, data_dir).collect()}
+    ads = [{"account": account, "campaign_name": name(sku)} for account, sku, _ in goods for name in names.values()]
+    catalog = products(*[(sku, None, model) for _, sku, model in goods])
+    result = predictions.campaign_model_matcher(spark, write_data_folder(tmp_path, product_codes=catalog, ad_rows=ads))
+    found = {(row.account, row.campaign_name): row for row in result.collect()}
     for account, sku, model in goods:
         by_initials, by_series = found[account, names["initials"](sku)], found[account, names["series"](sku)]
-        assert (by_initials.suggested_model, by_initials.verdict) == (model, "confirmed" if account == "AC0" else "disputed")
+        assert by_initials.suggested_model == model
+        assert by_initials.verdict == ("confirmed" if account == "AC0" else "disputed")
         assert (by_series.suggested_model, by_series.verdict) == (model, "recovered")
         assert found[account, "summer promo"].verdict == "unknown"
         assert (account, names["clean"](sku)) not in found

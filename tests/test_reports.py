@@ -48,8 +48,7 @@ def test_a_close_publishes_every_report_and_the_audit(spark, small_dir, tmp_path
     for name in period_close.REPORTS:
         published = Table(spark, f"{tmp_path}/{name}").read()
         assert_matches_sql(published, with_loaded_rows(small_dir, name), getattr(reports_sql, name.upper()))
-    files = brute_force.read_reports(small_dir)
-    audit = [(file.file_id, file.period, file.name, file.status, len(file.records)) for file in files]
+    audit = [file.audit for file in brute_force.read_reports(small_dir)]
     assert_rows(Table(spark, f"{tmp_path}/ingest_audit").read(), audit)
 
 
@@ -84,5 +83,6 @@ def test_the_written_summary_is_labelled_and_divided_by_account(spark, odd_dir,
     )
     assert list(tmp_path.glob("labelled_summary/part=*/period=2024-07/country=US/account=007/*.parquet"))
     lost = Table(spark, f"{tmp_path}/unclassified_lines").read().select("country", "type", "reason")
-    assert_rows(lost, [("US", "Deal", "no_default"), ("US", "Mystery", "unknown_type"), ("DE", "Mystery", "unknown_type")])
+    expected = [("US", "Deal", "no_default"), ("US", "Mystery", "unknown_type"), ("DE", "Mystery", "unknown_type")]
+    assert_rows(lost, expected)
     assert "no rule classifies 3 settlement line(s)" in caplog.text

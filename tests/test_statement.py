@@ -10,8 +10,8 @@ from sellerbooks.sinks.table import Table
 from tests.builders import products, rules, write_data_folder
 from tests.compare import assert_rows
 
-LINE = ("type", "sku", "product_sales", "shipping_credits", "promotional_rebates", "product_sales_tax", "other", "total")
-SHOWN = ("model_no", "order_total", "net_sales", "product_sales_tax", "total", "other_overhead", "freight", "refund", "adjustment")
+LINE = "type sku product_sales shipping_credits promotional_rebates product_sales_tax other total".split()
+SHOWN = "model_no order_total net_sales product_sales_tax total other_overhead freight refund adjustment".split()
 
 
 @pytest.fixture
