@@ -41,9 +41,9 @@ def suggest_classes(lines: DataFrame) -> DataFrame:
     Adds ``suggested_class`` and ``confidence``, which are null if there is nothing to learn from. Very many
     lines have the same terms, so the model is fitted and applied once per distinct list of terms.
     """
-    described = checkpoint(lines.select("row_id", "period", "rule_class", "training", line_terms().alias("terms")))
-    unknown = described.where("NOT training")
-    examples = checkpoint(described.where("training").groupBy("terms", "rule_class").count())
+    described = lines.withColumn("terms", line_terms())
+    cases = checkpoint(described.groupBy("terms", "rule_class", "training").count())
+    examples, unknown = cases.where("training"), described.where("NOT training")
     if examples.isEmpty():
         return unknown.selectExpr("*", "string(NULL) AS suggested_class", "double(NULL) AS confidence")
 
@@ -53,5 +53,6 @@ def suggest_classes(lines: DataFrame) -> DataFrame:
     naming = IndexToString(inputCol="prediction", outputCol="suggested_class", labels=classes.labels)
     model = Pipeline(stages=[hashing, bayes, naming]).fit(classes.transform(examples))
     confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence")
-    suggestions = model.transform(unknown.select("terms").distinct()).select("terms", "suggested_class", confidence)
+    asked = cases.where("NOT training").select("terms").distinct()
+    suggestions = model.transform(asked).select("terms", "suggested_class", confidence)
     return Lookup(checkpoint(suggestions), ["terms"]).join(unknown)

@@ -35,7 +35,7 @@ LABELS = {
 
 MAX_POOL_COLUMNS = 200
 
-# Names that published tables use for themselves.
+# The empty name, and those that published tables use for themselves.
 _RESERVED = ("", "part", "_cleared")
 
 

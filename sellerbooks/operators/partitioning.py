@@ -1,8 +1,12 @@
 """Dividing input among tasks and among batches."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASK_GROUPS = 256
+
 
 def tasks_per_core(scan: DataFrame) -> float:
     """How many tasks a scan gives each core of the cluster."""
@@ -19,15 +23,25 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return over_all_cores(scan, key) if tasks_per_core(scan) <= 0.5 else scan
 
 
-def in_batches(rows: DataFrame, position: Column, n_batches: int) -> list[DataFrame]:
-    """Cut ``rows`` into consecutive ranges of ``position``, a whole number that is never null.
+def task_group() -> Column:
+    """One of a few hundred groups of scan tasks.
+
+    Every task hands in a whole sketch per key. Merging them by this column first keeps the sketches of a
+    million tasks from all going to the one task that owns a hot key.
+    """
+    return F.pmod(F.spark_partition_id(), _TASK_GROUPS).alias("task_group")
+
+
+def in_batches(rows: DataFrame, column: str, n_batches: int) -> list[DataFrame]:
+    """Cut ``rows`` into consecutive ranges of a column of timestamps or whole numbers that is never null.
 
-    Every row is in exactly one batch, and rows with equal positions stay together.
+    Every row is in exactly one batch, and rows with equal values stay together.
     """
-    first, last = rows.select(F.min(position), F.max(position)).first()
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    number = F.unix_micros(column) if is_time else F.col(column)
+    first, last = rows.select(F.min(number), F.max(number)).first()
     if first is None:
         return [rows]
-    ends = [first + (last - first) * number // n_batches for number in range(1, n_batches + 1)]
-    batches = [rows.where(position <= ends[0])]
-    batches += [rows.where((position > start) & (position <= end)) for start, end in zip(ends, ends[1:])]
-    return batches
+    ends = [F.lit(first + (last - first) * place // n_batches) for place in range(1, n_batches + 1)]
+    reached = [F.col(column) <= (F.timestamp_micros(end) if is_time else end) for end in ends]
+    return [rows.where(reached[0]), *(rows.where(~earlier & this) for earlier, this in pairwise(reached))]

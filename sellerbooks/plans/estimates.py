@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import subtotals
 from sellerbooks.operators.ledger import IS_SALE
+from sellerbooks.operators.partitioning import task_group
 from sellerbooks.operators.subtotals import at_levels
 from sellerbooks.plans.ledger import booked_lines
 from sellerbooks.schema import ACCOUNT, ORDER
@@ -27,8 +28,13 @@ def approx_distinct_orders(
     sketches = [
         F.hll_sketch_agg(F.concat(F.lit("#"), column), log2_registers).alias(name) for name, column in counted.items()
     ]
-    lines = DataFolder(spark, data_dir).settlements
-    summaries = lines.groupBy(*levels["period"]).agg(F.count("*").alias("n_rows"), *sketches)
+    summaries = (
+        DataFolder(spark, data_dir)
+        .settlements.groupBy(*levels["period"], task_group())
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .groupBy(*levels["period"])
+        .agg(*subtotals("n_rows"), *[F.hll_union_agg(name).alias(name) for name in counted])
+    )
     stored = Table(spark, f"{work_dir(spark, output_dir)}/distinct_sketches").replace(summaries)
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in counted]
     return at_levels(stored, levels, [*subtotals("n_rows"), *estimates])
@@ -52,10 +58,13 @@ def approx_heavy_skus(spark: SparkSession, data_dir: str, share: float = 0.002)
     quarter of the share, and the list is cut at three quarters.
     """
     lines = DataFolder(spark, data_dir).settlements.dropna(subset="sku")
-    frequent = F.expr(f"approx_top_k(sku, {round(2 / share)}, {round(16 / share)})")
+    n_listed, n_tracked = round(2 / share), round(16 / share)
+    merged = f"approx_top_k_combine(sketch, {n_tracked})"
     return (
-        lines.groupBy("country")
-        .agg(F.count("*").alias("country_rows"), frequent.alias("frequent"))
+        lines.groupBy("country", task_group())
+        .agg(F.count("*").alias("country_rows"), F.expr(f"approx_top_k_accumulate(sku, {n_tracked}) AS sketch"))
+        .groupBy("country")
+        .agg(*subtotals("country_rows"), F.expr(f"approx_top_k_estimate({merged}, {n_listed}) AS frequent"))
         .selectExpr("country", "inline(frequent) AS (sku, approx_rows)", "country_rows")
         .where(F.col("approx_rows") >= F.col("country_rows") * (0.75 * share))
     )

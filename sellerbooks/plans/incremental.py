@@ -5,7 +5,6 @@ can come in any order, can be applied twice, and can be applied again after a st
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellerbooks.operators.catalog import as_entries, live_products, newer_changes
 from sellerbooks.operators.deliveries import new_deliveries
@@ -44,11 +43,6 @@ class StoredCatalog:
         return live_products(self.entries.read())
 
 
-def _held_files(table: Table, batch: DataFrame) -> DataFrame | None:
-    """What a table keyed by file holds for the periods of a batch; other periods are not read."""
-    return table.read(where=in_periods_of(batch)) if table.exists() else None
-
-
 class StoredAdRows:
     """The ad rows of each file's latest delivery."""
 
@@ -57,7 +51,7 @@ class StoredAdRows:
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of whole deliveries. All the files that it replaces change in a single commit."""
-        held = _held_files(self.rows, batch)
+        held = self.rows.history(in_periods_of(batch)) if self.rows.exists() else None
         arrivals = checkpoint(new_deliveries(batch, held))
         if held is None or not arrivals.isEmpty():
             self.rows.upsert(Lookup(arrivals, DELIVERY).join(batch, "left_semi"))
@@ -82,22 +76,20 @@ class StoredStatement:
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of whole deliveries of archived settlement text."""
-        held = _held_files(self.file_sums, batch)
-        arrivals = Lookup(checkpoint(new_deliveries(batch, held)), DELIVERY)
-        if held is not None and arrivals.table.isEmpty():
+        periods = in_periods_of(batch)
+        known = self.file_sums.history(periods) if self.file_sums.exists() else None
+        arrivals = Lookup(checkpoint(new_deliveries(batch, known)), DELIVERY)
+        if known is not None and arrivals.table.isEmpty():
             return
-        lines = normalize_settlements(arrivals.join(spread(batch, "row_id"), "left_semi"))
-        # Unmatched lines are kept so that a delivery leaves a trace even if no rule books any of it.
-        booked = book(lines, self.rules, keep_unmatched=True)
-        fresh = checkpoint(statement_sums(booked, self.products, also_by=["file_name", "loaded_at"]))
+        fresh = self._sums_by_file(arrivals.join(spread(batch, "row_id"), "left_semi"))
 
         current, touched = fresh, None
-        if held is not None:
+        if known is not None:
             files = Lookup(arrivals.table.select(*FILE), FILE, sized_by=arrivals)
-            changed = fresh.unionByName(files.join(held, "left_semi"))
+            changed = fresh.unionByName(files.join(known, "left_semi"))
             touched = checkpoint(changed.select(*ACCOUNT_PERIOD).distinct())
-            other_files = files.join(Lookup(touched, ACCOUNT_PERIOD).join(held, "left_semi"), "left_anti")
-            current = fresh.unionByName(other_files)
+            held = Lookup(touched, ACCOUNT_PERIOD).join(self.file_sums.read(periods), "left_semi")
+            current = fresh.unionByName(files.join(held, "left_anti"))
         # The sums go last: until they are stored the deliveries still count as new, so a stop between the two
         # commits is made good by applying the batch again.
         self.statement.upsert(build_statement(checkpoint(merge_sums(current))), cleared=touched)
@@ -107,13 +99,18 @@ class StoredStatement:
         """The current statement."""
         return self.statement.read()
 
+    def _sums_by_file(self, rows: DataFrame) -> DataFrame:
+        # Unmatched lines are kept so that a delivery leaves a trace even if no rule books any of it.
+        booked = book(normalize_settlements(rows), self.rules, keep_unmatched=True)
+        return checkpoint(statement_sums(booked, self.products, also_by=["file_name", "loaded_at"]))
+
 
 def catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Store the catalogue and merge all pending edits into it, batch by batch."""
     data = DataFolder(spark, data_dir)
     catalog = StoredCatalog(spark, f"{work_dir(spark, output_dir)}/catalog")
     catalog.start_from(data.products)
-    for batch in in_batches(data.product_changes, F.col("change_id"), n_batches):
+    for batch in in_batches(data.product_changes, "change_id", n_batches):
         catalog.merge(batch)
     return catalog.read()
 
@@ -123,7 +120,7 @@ def ad_redelivery_upsert(
 ) -> DataFrame:
     """Merge the ad archive into a table in which a file that is delivered again replaces its earlier rows."""
     current = StoredAdRows(spark, f"{work_dir(spark, output_dir)}/current_ad_rows")
-    for batch in in_batches(DataFolder(spark, data_dir).ads, F.unix_micros("loaded_at"), n_batches):
+    for batch in in_batches(DataFolder(spark, data_dir).ads, "loaded_at", n_batches):
         current.merge(batch)
     return current.read().drop(*set(PRODUCT_AD_METRICS) - set(AD_METRICS))
 
@@ -134,6 +131,6 @@ def statement_redelivery_upsert(
     """Merge the settlement archive into a stored statement, restating only the accounts that a batch touches."""
     data = DataFolder(spark, data_dir)
     stored = StoredStatement(spark, f"{work_dir(spark, output_dir)}/current_statement", data.rules, data.products)
-    for batch in in_batches(data.settlements, F.unix_micros("loaded_at"), n_batches):
+    for batch in in_batches(data.settlements, "loaded_at", n_batches):
         stored.merge(batch)
     return stored.read()

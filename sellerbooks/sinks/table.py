@@ -105,6 +105,10 @@ class Table:
         versions = wanted.join(self._all_versions(commit, where), "left_semi")
         return _newest(versions.withColumn("_newest", F.max(PART).over(Window.partitionBy(*commit.keys))))
 
+    def history(self, where: Column | None = None) -> DataFrame:
+        """The current rows along with replaced ones that are still stored, which is a plain scan."""
+        return self._all_versions(self._published(), where).where(f"{CLEARED} IS NOT TRUE").drop(PART, CLEARED)
+
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader will use."""
         latest = self._published()

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sellerbooks.filesystem import Folder
@@ -97,7 +96,7 @@ def backfill(data: DataFolder, name: str, start: Callable[..., StreamingQuery],
     n_tasks = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     run = StreamRun(f"{folder}/checkpoint", state_partitions=min(n_tasks, shuffle_partitions(spark)))
     arrived_at = "modified_at" if name == "report_files" else "loaded_at"
-    for number, wave in enumerate(in_batches(archive, F.unix_micros(arrived_at), n_waves)):
+    for number, wave in enumerate(in_batches(archive, arrived_at, n_waves)):
         if not Folder(spark, f"{landing}/wave-{number}").has("_SUCCESS"):
             wave.write.parquet(f"{landing}/wave-{number}")
         start(read_landing(spark, landing, name), path=path, run=run).awaitTermination()

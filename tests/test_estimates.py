@@ -57,3 +57,12 @@ def test_heavy_skus_are_all_found_and_light_ones_never(spark, data_dir):
         n_rows, whole = expected[row[:2]]
         assert row.country_rows == whole
         assert n_rows >= 0.001 * whole >= abs(row.approx_rows - n_rows)
+
+
+def test_heavy_skus_among_more_skus_than_the_sketch_can_track(spark, tmp_path):
+    sku = """CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1100 = 1 THEN 'light'
+                  WHEN id % 3 = 2 THEN '' ELSE string(id) END"""
+    lines = spark.range(0, 150_000, numPartitions=4).selectExpr("'US' AS country", f"{sku} AS sku")
+    lines.write.parquet(f"{tmp_path}/settlement_rows.parquet")
+    found = {row.sku: row.approx_rows for row in estimates.approx_heavy_skus(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx({"heavy": 300, "": 49_855}, abs=150)

@@ -157,5 +157,6 @@ def test_japanese_is_repaired_only_if_nothing_is_lost(spark):
 
 
 def test_trailing_white_space_and_model_variants(spark):
-    assert_gives(spark, text.trim_end(F.col("x")), {" a b\u3000\u00a0\t\n": " a b", "a\u200b": "a\u200b", " ": "", None: None})
+    padded = {" a b\u3000\u00a0\t\n": " a b", "a\u200b": "a\u200b", " ": "", None: None}
+    assert_gives(spark, text.trim_end(F.col("x")), padded)
     assert_gives(spark, text.clean_model(F.col("x")), {"M1-New\t": "M1", "M-\tNew1": "M1", "M1-new": "M1-new"})

@@ -108,7 +108,8 @@ def test_header_drift(spark, data_dir, reports):
 
 def test_file_layouts(spark, odd_dir):
     layouts = {row.file_name: row for row in intake.file_layouts(spark, odd_dir).collect()}
-    usable = {file.name: (file.header_no, len(file.header)) for file in brute_force.read_reports(odd_dir) if file.header}
+    reports = brute_force.read_reports(odd_dir)
+    usable = {file.name: (file.header_no, len(file.header)) for file in reports if file.header}
     assert {name: (row.header_no, row.n_columns) for name, row in layouts.items()} == usable
     assert layouts["VUS-AC1-shared.csv"].missing_columns == "sales|units|impressions|orders"
     assert layouts["ADE--layout.csv"].dropped_headers == "Klicks||sales"

@@ -134,5 +134,5 @@ def test_running_totals_across_tasks(spark, many_tasks):
 
 @pytest.mark.parametrize("positions", [[5, 5, 5], [-(2**63), 0, 1, 2**63 - 1], list(range(10))])
 def test_batches_hold_every_row_once(spark, positions):
-    batches = in_batches(frame(spark, position=positions), F.col("position"), 3)
+    batches = in_batches(frame(spark, position=positions), "position", 3)
     assert [row.position for batch in batches for row in batch.collect()] == positions
