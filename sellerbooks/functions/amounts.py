@@ -19,10 +19,10 @@ _MINUS_SIGN = "\u2212"
 _NARROW_NO_BREAK_SPACE = "\u202f"
 _NO_BREAK_SPACE = "\u00a0"
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)\z"
-_PLAIN_WHOLE_NUMBER = r"^[+-]?[0-9]++([.]0*+)?\z"
+_PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)\z"
+_PLAIN_WHOLE_NUMBER = r"^[+-]?[0-9]+(?:[.]0*)?\z"
 # Most amounts look like this, and read the same in every country.
-_UNGROUPED_AMOUNT = r"^-?[0-9]++[.,]?+[0-9]{0,2}+\z"
+_UNGROUPED_AMOUNT = r"^-?[0-9]+(?:[.,][0-9][0-9])?\z"
 
 
 def _money_sql(text: str) -> str:

@@ -7,9 +7,10 @@ Report files differ in all three, so their text is cut into records and cells by
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No part of these patterns backtracks or recurses, so a text of any length takes linear time and no stack.
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 # A quote opens a cell only at the cell's start; elsewhere it is an ordinary character (12" wide).
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\r\n]*)'
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 # The last alternative swallows the rest of a text whose quote never closes, leaving an empty record.
 _RECORD = rf"\G{_BLANK_LINES}(?![ \t]*+\z)(?:({_CELL}(?:,{_CELL})*+)(?=[\r\n]|\z)|(?s:.++))"

@@ -14,9 +14,11 @@ from sellerbooks.functions.totals import subtotals
 from sellerbooks.session import shuffle_partitions
 
 _BYTES_PER_FIELD = 16
+# Portions of facts are well below a task's fair share, because several of them may hash to the same task.
 _PORTIONS_PER_PARTITION = 8
-_BUCKETS_PER_PARTITION = 32
-_MAX_BUCKETS = 1 << 16
+_MAX_PORTIONS = 1 << 14
+# With this many buckets to a portion, salting adds at most a quarter to the table that is looked up.
+_BUCKETS_PER_PORTION = 4
 _SALT = "_salt"
 
 _measured_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -95,12 +97,11 @@ class Lookup:
 
     def _ways_to_split(self, facts: DataFrame) -> Column:
         """Over how many tasks the facts of a key must go, by a histogram of hashed keys that has a fixed size."""
-        n_partitions = shuffle_partitions(facts.sparkSession)
-        n_buckets = min(n_partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
+        n_portions = min(shuffle_partitions(facts.sparkSession) * _PORTIONS_PER_PARTITION, _MAX_PORTIONS)
+        n_buckets = n_portions * _BUCKETS_PER_PORTION
         bucket = F.pmod(F.xxhash64(*self.on), F.lit(n_buckets)).cast("int")
         histogram = dict(facts.groupBy(bucket).count().collect())
-        # Portions are kept well below a task's fair share, because several of them may hash to the same task.
-        portion = max(sum(histogram.values()) / n_partitions / _PORTIONS_PER_PARTITION, 1)
+        portion = max(sum(histogram.values()) / n_portions, 1)
         ways = [math.ceil(histogram.get(number, 1) / portion) for number in range(n_buckets)]
         return F.get(F.from_json(F.lit(json.dumps(ways)), "array<int>"), bucket)
 

@@ -14,14 +14,7 @@ from sellerbooks.functions.totals import as_money, count_sum, money_sum, ratio,
 from sellerbooks.operators.catalog import with_settlement_model
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.ledger import pool_name
-from sellerbooks.schema import (
-    ACCOUNT_PERIOD,
-    ADJUSTMENT_CLASS,
-    FREIGHT_POOL,
-    ORDER_CLASS,
-    REFUND_POOL,
-    SETTLEMENT_MEASURES,
-)
+from sellerbooks.schema import ACCOUNT_PERIOD, ADJUSTMENT_CLASS, FREIGHT_POOL, REFUND_POOL, SETTLEMENT_MEASURES
 
 STATEMENT_KEY = (*ACCOUNT_PERIOD, "model_no")
 SUMS_KEY = (*STATEMENT_KEY, "pool_class")
@@ -136,8 +129,7 @@ def build_statement(sums: DataFrame, pools: Mapping[str, str] | None = None, leg
     shown = [name for name in ORDER_COLUMNS if name in sums.columns]
     losses = {}
     if legacy:
-        by_class = [pool_total(F.col("pool_class") == name) for name in (ADJUSTMENT_CLASS, ORDER_CLASS)]
-        totals["freight"] = F.coalesce(*by_class)
+        totals["freight"] = F.coalesce(pool_total(F.col("pool_class") == ADJUSTMENT_CLASS), totals["freight"])
         losses = {name: as_money(f"if(n_orders > 0, {name}, 0)") for name in NETTED_TAXES if name in shown}
         losses["refund_share"] = F.expr("if(n_refunds > 0, 0D, refund_share)")
     return (

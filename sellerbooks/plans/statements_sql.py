@@ -15,7 +15,7 @@ def statement_tables(legacy: bool = False) -> str:
     for name in (*SETTLEMENT_MEASURES, "order_total", "net_sales"):
         value = total(name, "route IN ('order', 'refund')" if name in _TAXES else "route = 'order'")
         sums.append(f"if(bool_or(route = 'order'), {value}, 0) AS {name}" if legacy else f"{value} AS {name}")
-    displaced = """QUALIFY NOT (transaction_type = 'Order'
+    displaced = """QUALIFY NOT (pool = 'FBA运费' AND transaction_type != '调整'
                                 AND bool_or(transaction_type = '调整') OVER (PARTITION BY period, country, account))"""
     return f"""
 pools AS (

@@ -17,6 +17,8 @@ from sellerbooks.sources.report_files import open_reports
 MAX_FILE_BYTES = 64 << 20
 # A prime, so that records of a fixed number of lines cannot straddle the end of every block.
 LINES_PER_PIECE = 20_011
+# A file that is copied in late may keep its old modification time, and streams must pick it up all the same.
+ANY_FILE_AGE = "36500d"
 
 _TEXT_EXTENSIONS = (".csv", ".txt")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -47,8 +49,7 @@ def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
 def watch_report_folders(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of ``read_report_folders`` as a stream, each once, as they land."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # A download that is copied in late keeps its old modification time, and must be loaded all the same.
-    return _as_report_files(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(f"{root}/*"))
+    return _as_report_files(reader.load(f"{root}/*", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE))
 
 
 def _joined_lines(*order: str) -> Column:

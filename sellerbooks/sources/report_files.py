@@ -31,7 +31,6 @@ from sellerbooks.sources.workbooks import sheet_text
 LOADED = "loaded"
 NO_ROWS = "no_rows"
 IGNORED = "ignored"
-BAD_NAME = "bad_name"
 UNREADABLE = "unreadable"
 USABLE = (LOADED, NO_ROWS)
 
@@ -115,16 +114,16 @@ def with_name_tags(files: DataFrame) -> DataFrame:
 def file_encoding() -> Column:
     """The encoding in which a tagged text file is to be read. Only ``.csv`` files have a second choice."""
     extension = F.col("extension")
-    return F.when(extension.isin("csv", "txt") & F.is_valid_utf8(F.col("content").cast("string")), text.UTF_8).when(
-        extension == "csv", F.when(F.col("country") == "JP", text.SHIFT_JIS).otherwise(text.GBK)
-    )
+    is_utf8 = extension.isin("csv", "txt") & F.is_valid_utf8(F.col("content").cast("string"))
+    second_choice = F.when(F.col("country") == "JP", text.SHIFT_JIS).otherwise(text.GBK)
+    return F.when(is_utf8, text.UTF_8).when(extension == "csv", second_choice)
 
 
 def _refusal() -> Column:
     """Why a file is not even opened; null if it is."""
     return (
         F.when(~F.col("family").isin(*FAMILIES), IGNORED)
-        .when(F.col("account").isNull(), BAD_NAME)
+        .when(F.col("account").isNull(), "bad_name")
         .when(F.expr("(extension IN ('csv', 'txt', 'xlsx')) IS NOT TRUE"), "unknown_extension")
         .when(F.length("content") == 0, "empty")
     )
@@ -146,6 +145,26 @@ def _translated(names: Column, headers: Mapping[str, str]) -> Column:
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(translations, name), name))
 
 
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add all ``records`` of each tagged file; null if it is refused or cannot be decoded."""
+    accepted = files.withColumn("refusal", _refusal()).withColumn("content", F.expr("nvl2(refusal, NULL, content)"))
+    with text.asian_charsets(files.sparkSession):
+        records = delimited.split_records(_file_text())
+        return accepted.withColumn("encoding", file_encoding()).withColumn("records", records)
+
+
+def _with_header_no(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add the ``candidates`` for the header, and ``header_no``: 0 if none is it, null for an unreadable file."""
+    is_settlement, records = F.col("family") == SETTLEMENTS, F.col("records")
+    leading = F.slice(records, 1, F.when(is_settlement, SETTLEMENT_HEADER_WITHIN).otherwise(1))
+    first_cells = F.expr(f"transform(candidates, cells -> {delimited.unquote_sql('cells[0]')})")
+    by_first_cell = F.array_position(_translated(first_cells, headers), SETTLEMENT_FIRST_COLUMN).cast("int")
+    header_no = F.when(is_settlement, by_first_cell).otherwise(F.size("candidates"))
+    is_readable = records.isNotNull() & ~delimited.has_unclosed_quote(records)
+    files = files.withColumn("candidates", F.transform(leading, delimited.split_cells))
+    return files.withColumn("header_no", F.when(is_readable, header_no))
+
+
 def open_reports(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per file: its tags and ``status``, its ``header`` cells, ``n_rows`` and its data ``records``.
 
@@ -153,24 +172,7 @@ def open_reports(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     ``unknown_extension``, ``empty``, ``unreadable`` (undecodable, unclosed quote, corrupt workbook),
     ``no_header``, ``no_rows`` and ``loaded``. ``header_no`` is the header's place among the records.
     """
-    tagged = with_name_tags(spread(files, "file_id")).withColumn("refusal", _refusal())
-    accepted = tagged.withColumn("content", F.expr("if(refusal IS NULL, content, NULL)"))
-    with text.asian_charsets(files.sparkSession):
-        split = accepted.withColumn("encoding", file_encoding()).withColumn(
-            "records", delimited.split_records(_file_text())
-        )
-
-    is_settlement = F.col("family") == SETTLEMENTS
-    candidates = F.slice("records", 1, F.when(is_settlement, SETTLEMENT_HEADER_WITHIN).otherwise(1))
-    first_cells = F.expr(f"transform(candidates, cells -> {delimited.unquote_sql('cells[0]')})")
-    header_no = F.when(is_settlement, F.array_position(_translated(first_cells, headers), SETTLEMENT_FIRST_COLUMN))
-    located = split.withColumn("candidates", F.transform(candidates, delimited.split_cells)).withColumn(
-        "header_no",
-        F.when(
-            F.col("records").isNotNull() & ~delimited.has_unclosed_quote(F.col("records")),
-            header_no.otherwise(F.size("candidates")).cast("int"),
-        ),
-    )
+    located = _with_header_no(_with_records(with_name_tags(spread(files, "file_id"))), headers)
     return located.selectExpr(
         *FILE_COLUMNS[:-1],
         f"""CASE WHEN refusal IS NOT NULL THEN refusal
@@ -276,6 +278,6 @@ def read_settlement_files(
 ) -> DataFrame:
     """``read_report_text`` for settlement files, typed. ``n_bad_amounts`` counts cells that were no number."""
     measures = [column for column in columns if column in SETTLEMENT_MEASURES]
-    n_filled = F.expr(f"size(array_compact(array({', '.join(measures)})))")
+    n_filled = F.expr(" + ".join(["0", *(f"int({name} IS NOT NULL)" for name in measures)]))
     rows = read_report_text(of_families(files, [SETTLEMENTS]), headers, columns).withColumn("n_bad_amounts", n_filled)
     return parse_settlement_text(rows, legacy).withColumn("n_bad_amounts", F.col("n_bad_amounts") - n_filled)

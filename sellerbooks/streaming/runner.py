@@ -11,6 +11,7 @@ from sellerbooks.operators.partitioning import in_batches
 from sellerbooks.operators.periods import in_periods_of
 from sellerbooks.session import checkpoint, settings, shuffle_partitions
 from sellerbooks.sinks.table import Table
+from sellerbooks.sources.folders import ANY_FILE_AGE
 from sellerbooks.sources.tables import SCHEMAS, DataFolder
 
 # No row is ever too late to count, so state is never dropped and has to live on disk, not on the heap.
@@ -81,8 +82,8 @@ class StreamRun:
 
 def read_landing(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of the input ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def backfill(data: DataFolder, name: str, start: Callable[..., StreamingQuery], folder: str, n_waves: int = 3) -> str:

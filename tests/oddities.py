@@ -42,6 +42,8 @@ RULES = [
         ("US", None, "1", "coupon-fee"),
         ("US", "Deal", "Advertising", "service_fee"),
         ("DE", "Deal", "1", "Account"),
+        ("DE", None, "1", "FBA运费"),
+        ("JP", None, "1", "FBA运费"),
         ("DE", "Order", "1", "Order"),
         ("DE", "Pay", "1", None),
         ("DE", "Adjust", "1", "退款"),
