@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -30,6 +31,29 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, outcomes):
+    """Run ``check(session, **parameters)`` for all selected cases of a test at once, and report this case.
+
+    A job on a few rows mostly waits for its own planning, so several of them share the cores well.
+    """
+
+    def run(check):
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        outcomes[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a large cluster."""

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from sellerbooks.jobs import JOBS
@@ -48,16 +50,24 @@ WITH_LOOKUPS = (
 )
 
 
+def cross_check(data_dir, spark, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), open_duckdb(data_dir), SQL[name])
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), open_duckdb(odd_dir), SQL[name])
+def test_odd_rows(side_by_side, odd_dir, name):
+    side_by_side(partial(cross_check, odd_dir))
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_odd_rows_without_broadcast(spark, no_broadcast, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), open_duckdb(odd_dir), SQL[name])
+def test_odd_rows_without_broadcast(side_by_side, odd_dir, name):
+    def check(spark, name):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        cross_check(odd_dir, spark, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", ["settlement_normalize", "settlement_statement", "ad_model_resolution"])
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), open_duckdb(small_dir), SQL[name])
+def test_sample_tables(side_by_side, small_dir, name):
+    side_by_side(partial(cross_check, small_dir))

@@ -51,19 +51,26 @@ def with_rows_changed(folder, change):
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_every_odd_row_gets_a_finite_prediction(spark, odd_dir, name):
-    predicted, sql = MODELS[name]
-    result = getattr(predictions, name)(spark, odd_dir)
-    assert_matches_sql(result.drop(*predicted), open_duckdb(odd_dir), sql)
-    highest = 1 if predicted[-1] in ("risk", "confidence") else math.inf
-    assert all(math.isfinite(row[-1]) and 0 <= row[-1] <= highest for row in result.collect())
+def test_every_odd_row_gets_a_finite_prediction(side_by_side, odd_dir, name):
+    def check(spark, name):
+        predicted, sql = MODELS[name]
+        result = getattr(predictions, name)(spark, odd_dir)
+        assert_matches_sql(result.drop(*predicted), open_duckdb(odd_dir), sql)
+        highest = 1 if predicted[-1] in ("risk", "confidence") else math.inf
+        assert all(math.isfinite(row[-1]) and 0 <= row[-1] <= highest for row in result.collect())
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_a_single_period_gives_nothing_to_learn_from(spark, tmp_path, name):
+def test_a_single_period_gives_nothing_to_learn_from(side_by_side, tmp_path, name):
     data_dir = with_rows_changed(tmp_path, lambda row: {"period": LATEST})
-    rows = getattr(predictions, name)(spark, data_dir).select(*MODELS[name][0]).collect()
-    assert {value for row in rows for value in row} == (set() if name == "model_demand_forecast" else {None})
+
+    def check(spark, name):
+        rows = getattr(predictions, name)(spark, data_dir).select(*MODELS[name][0]).collect()
+        assert {value for row in rows for value in row} == (set() if name == "model_demand_forecast" else {None})
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(

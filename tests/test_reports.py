@@ -38,9 +38,12 @@ def expected_controls(data_dir):
 
 
 @pytest.mark.parametrize("name", [*period_close.REPORTS, *LEGACY_REPORTS])
-def test_report_on_odd_files(spark, odd_dir, name):
-    result = getattr(reports, name)(spark, odd_dir)
-    assert_matches_sql(result, with_loaded_rows(odd_dir, name), getattr(reports_sql, name.upper()))
+def test_report_on_odd_files(side_by_side, odd_dir, name):
+    def check(spark, name):
+        result = getattr(reports, name)(spark, odd_dir)
+        assert_matches_sql(result, with_loaded_rows(odd_dir, name), getattr(reports_sql, name.upper()))
+
+    side_by_side(check)
 
 
 def test_a_close_publishes_every_report_and_the_audit(spark, small_dir, tmp_path):
