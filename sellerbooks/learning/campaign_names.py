@@ -15,25 +15,28 @@ from sellerbooks.operators.joins import Lookup
 from sellerbooks.schema import ACCOUNT
 from sellerbooks.session import checkpoint
 
-# The ways in which people shorten a code like SWCNZX330: the whole of it, SWCNZX, SWCNZX_30, SW330, S330.
+# A code like SWCNZX330, and how people shorten it: SWCNZX, SWCNZX_30, NZX330, SW330, S330, 330.
 _CLUES = """
     array_compact(array(
         'code:' || letters || digits,
         'series:' || nullif(letters, ''),
         'ending:' || nullif(letters, '') || nullif(right(digits, 2), ''),
+        'tail:' || right(letters, 3) || nullif(digits, ''),
         'initials:' || left(letters, 2) || nullif(digits, ''),
-        'initial:' || left(letters, 1) || nullif(digits, '')))"""
+        'initial:' || left(letters, 1) || nullif(digits, ''),
+        'number:' || nullif(digits, '')))"""
 
 
 def _clues(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Each clue of each text twice: as it stands, and tied to the text's account."""
+    """Each clue of each text as it stands, and once more tied to the text's account if it has one."""
     codes = F.array_distinct(F.regexp_extract_all(F.upper("text"), F.lit(r"\pL*_?\d+|\pL+"), 0))
+    scoped = F.array_distinct(F.array(F.xxhash64("clue"), F.xxhash64("clue", *ACCOUNT)))
     return (
         texts.withColumn("code", F.explode(codes))
         .withColumn("letters", F.regexp_extract("code", r"^\pL*", 0))
         .withColumn("digits", F.regexp_extract("code", r"\d*$", 0))
         .withColumn("clue", F.explode(F.expr(_CLUES)))
-        .select(*carried, F.explode(F.array(F.xxhash64("clue"), F.xxhash64("clue", *ACCOUNT))).alias("clue"))
+        .select(*carried, F.explode(scoped).alias("clue"))
     )
 
 

@@ -16,7 +16,7 @@ from sellerbooks.operators.attribution import (
     with_ad_model,
     with_ad_name,
 )
-from sellerbooks.operators.catalog import with_settlement_model
+from sellerbooks.operators.catalog import first_rows, with_settlement_model
 from sellerbooks.operators.ledger import IS_SALE, classify, first_rules
 from sellerbooks.operators.periods import latest_period, list_periods
 from sellerbooks.operators.purchases import PURCHASE, match_refunds
@@ -99,9 +99,9 @@ def model_demand_forecast(spark: SparkSession, data_dir: str, n_periods: int = 6
 def campaign_model_matcher(spark: SparkSession, data_dir: str, min_confidence: float = 0.3) -> DataFrame:
     """A learned model for each campaign token that the pattern rules miss, or match possibly by accident.
 
-    It learns from the tokens that are a SKU or a model, and from the names of campaigns that advertise one
-    such product. ``verdict`` compares ``suggested_model`` with ``rule_model``: ``confirmed``, ``disputed``,
-    ``recovered`` where the rules found nothing, or ``unknown`` where no suggestion is confident enough.
+    It learns from the tokens that are a SKU or a model, from the names of campaigns that advertise one such
+    product, and from the catalogue. ``verdict`` compares ``suggested_model`` with ``rule_model``: ``confirmed``,
+    ``disputed``, ``recovered`` where the rules found nothing, or ``unknown`` without a confident suggestion.
     """
     data = DataFolder(spark, data_dir)
     ads = with_ad_name(data.ads.dropna(subset="campaign_name"))
@@ -111,7 +111,9 @@ def campaign_model_matcher(spark: SparkSession, data_dir: str, min_confidence: f
 
     is_clean = F.col("matched_by").isin("sku", "model")
     texts = "explode(array(token, if(n_tokens = 1 AND NOT by_name, campaign_name, NULL))) AS text"
-    clues = learn_clues(tokens.where(is_clean).selectExpr(*ACCOUNT, texts, "model_no").distinct())
+    advertised = tokens.where(is_clean).selectExpr(*ACCOUNT, texts, "model_no").distinct()
+    catalogued = first_rows(data.products, "sku").dropna().withColumnRenamed("sku", "text")
+    clues = learn_clues(advertised.unionByName(catalogued, allowMissingColumns=True))
 
     key = [*ACCOUNT, "campaign_name", "token"]
     doubtful = (

@@ -150,6 +150,17 @@ def test_the_matcher_resolves_abbreviations_that_the_patterns_get_wrong(spark, t
         assert (account, names["clean"](sku)) not in found
 
 
+def test_the_matcher_beats_the_patterns_on_names_with_one_possible_meaning(spark, large_dir):
+    meanings = open_duckdb(large_dir).sql(r"""
+        SELECT campaign_name, min(model_no) AS meant
+        FROM (SELECT model_no, unnest([lower(sku), 'Q-' || sku[2:], sku[:2] || sku[-3:]]) AS campaign_name
+              FROM product_codes WHERE regexp_full_match(sku, '[A-Z]{5,}\d{3}'))
+        GROUP BY ALL HAVING count(*) = 1 AND meant IS NOT NULL""")
+    rows = predictions.campaign_model_matcher(spark, large_dir).toPandas().merge(meanings.df())
+    assert len(rows) > 200
+    assert (rows.suggested_model == rows.meant).mean() > 0.9 > (rows.rule_model == rows.meant).mean()
+
+
 def test_the_matcher_has_one_row_per_doubtful_token_of_the_odd_rows(spark, odd_dir):
     keys = [row[:4] for row in predictions.campaign_model_matcher(spark, odd_dir).collect()]
     assert 0 < len(keys) == len(set(keys))
