@@ -21,7 +21,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         # The tests run hundreds of tiny queries, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
