@@ -7,15 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.llm.frames import settle
+from sellerbooks.llm.html_extraction import with_main_text
 from sellerbooks.llm.mixing import cyclic_weights, plan_mixture
+from sellerbooks.llm.piece_codec import decode_piece_ids, with_piece_ids
+from sellerbooks.llm.piece_model import load_piece_model
 from sellerbooks.llm.quality import with_host_verdicts, with_rule_failures
 from sellerbooks.llm.sharding import links_within_groups, with_shards
+from sellerbooks.llm.simhash import with_simhash_components
+from sellerbooks.llm.suffix_dedup import kept_bytes, with_repeated_spans
 from sellerbooks.llm.text import or_empty, text_key
 from sellerbooks.llm.token_counts import with_token_counts
 from sellerbooks.llm.url_filter import ALLOW, BLOCK, with_url_verdicts
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
+REPEAT_BYTES = 100
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -42,6 +51,33 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = with_main_text(read_pages(spark, data_dir))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
+    encoded = with_piece_ids(read_documents(spark, data_dir).withColumn("text_key", text_key("text")), model)
+    round_trip = text_key(decode_piece_ids("ids", model)) == F.col("text_key")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that came earlier in the corpus, and a digest of the rest."""
+    spans = F.col("repeated_spans")
+    n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return with_repeated_spans(read_documents(spark, data_dir), REPEAT_BYTES).select(
+        "doc_id",
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(kept_bytes("text", spans), 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality rules count in each document, its source's failure rate, and whether it is kept."""
     judged = with_rule_failures(read_documents(spark, data_dir).select("doc_id", "source", "text"))
@@ -74,6 +110,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_url_verdicts(read_pages(spark, data_dir), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
+    linked = with_simhash_components(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return linked.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether it overflows the context."""
     docs = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(or_empty("text")).cast("long"))

@@ -8,81 +8,47 @@ import json
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellerbooks.llm.frames import attach, let, settle
-from sellerbooks.llm.text import or_empty, text_key
-from sellerbooks.llm.vocabulary import is_frequent
+from sellerbooks.llm.frames import attach, settle
+from sellerbooks.llm.pre_tokens import PreTokenCutter
+from sellerbooks.llm.text import text_key
+from sellerbooks.llm.vocabulary import Cutter, count_words, is_frequent, words_by_portion
 
-# How a byte-level tokenizer cuts a text into pre-tokens.
-PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Runs of whole pre-tokens, for text with characters that are newer than the JVM and may or may not be letters.
-_PRE_TOKEN_RUN = r"(?U) ?\S+|\s+(?!\S)|\s+"
-_UNKNOWN_CHARACTER = r"\p{Cn}"
 
+def _frequencies(text: Column | str, cut: Cutter) -> Column:
+    """Each distinct ``word`` of a text with its ``frequency``, found within the row so that nothing is shuffled."""
 
-def _added_tokens(definition: dict) -> list[str]:
-    """The strings that are one token wherever they stand, longest first. Other kinds of tokenizer are refused."""
-    cutter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
-    if (
-        definition["normalizer"]
-        or cutter.get("type") != "ByteLevel"
-        or cutter["add_prefix_space"]
-        or not cutter.get("use_regex", True)
-        or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-    ):
-        raise ValueError("only byte-level tokenizers that take the text as it is are supported")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
+    @F.arrow_udf("array<struct<word: string, frequency: long>>")
+    def frequencies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for words in words_by_portion(texts, cut):
+                coded, rows = words.values.dictionary_encode(), np.arange(len(words) + 1) << 32
+                pairs = rows[:-1].repeat(np.diff(words.offsets)) | coded.indices.to_numpy()
+                pairs, counts = np.unique(pairs, return_counts=True)
+                entries = [coded.dictionary.take(pairs & 0xFFFF_FFFF), counts]
+                entries = pa.StructArray.from_arrays(entries, ["word", "frequency"])
+                yield pa.ListArray.from_arrays(np.searchsorted(pairs, rows), entries)
 
+    return frequencies(text)
 
-def pre_tokens(text: Column, added_tokens: list[str]) -> Column:
-    """All pre-tokens of a text, the added tokens among them, in no particular order."""
-
-    def cut(stretch: Column) -> Column:
-        runs = F.regexp_extract_all(stretch, F.lit(_PRE_TOKEN_RUN), 0)
-        return F.when(stretch.rlike(_UNKNOWN_CHARACTER), runs).otherwise(
-            F.regexp_extract_all(stretch, F.lit(PRE_TOKEN), 0)
-        )
-
-    if not added_tokens:
-        return cut(text)
-    added = "|".join("".join(rf"\x{{{ord(character):x}}}" for character in token) for token in added_tokens)
-    return F.concat(F.flatten(F.transform(F.split(text, added), cut)), F.regexp_extract_all(text, F.lit(added), 0))
-
-
-def _frequencies(items: Column) -> Column:
-    """Each distinct ``word`` of an array with its ``frequency``, found within the row so that nothing is shuffled."""
-
-    def count_runs(ranked: Column) -> Column:
-        def runs(ends: Column) -> Column:
-            lengths = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
-            return F.zip_with(ends, lengths, lambda end, n: F.struct(ranked[end].alias("word"), n.alias("frequency")))
-
-        ends = F.transform(ranked, lambda word, place: F.when(~word.eqNullSafe(F.get(ranked, place + 1)), place))
-        return let(F.array_compact(ends), runs)
-
-    return let(F.sort_array(items), count_runs)
-
-
-def _piece_counts(texts: DataFrame, tokens: Column, definition: str) -> DataFrame:
-    """Each distinct pre-token as ``word``, with its ``occurrences`` in the corpus and its ``n_pieces``."""
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
 
+def _piece_count(word: Column | str, definition: str) -> Column:
     @F.arrow_udf("long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            counts = [len(tokenizer.encode(word, add_special_tokens=False)) for word in batch.to_pylist()]
-            yield pa.array(counts, pa.int64())
+        tokenizer = None
+        for words in batches:
+            tokenizer = tokenizer or Tokenizer.from_str(definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            owners = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False).word_ids
+            yield pa.array(np.bincount(owners, minlength=len(words)))
 
-    vocabulary = texts.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    return vocabulary.withColumn("n_pieces", count_pieces("word"))
+    return count_pieces(word)
 
 
 def with_token_counts(
@@ -101,15 +67,14 @@ def with_token_counts(
         text_col: The column of texts.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    texts = docs.select(or_empty(text_col).alias("text"))
-    tokens = pre_tokens(F.col("text"), _added_tokens(json.loads(definition)))
-    vocabulary = settle(_piece_counts(texts, tokens, definition))
+    texts, cut = docs.select(F.col(text_col).alias("text")), PreTokenCutter(json.loads(definition))
+    vocabulary = settle(count_words(texts, cut).withColumn("n_pieces", _piece_count("word", definition)))
     frequent = is_frequent(vocabulary, max_broadcast_words)
 
     # The frequent pre-tokens of a text add up to one row before the first shuffle; a rare one keeps its own row.
     subtotals = (
-        texts.withColumn("key", text_key("text"))
-        .select("key", F.posexplode(_frequencies(tokens)).alias("place", "entry"))
+        texts.select(text_key("text").alias("key"), _frequencies("text", cut).alias("entries"))
+        .select("key", F.posexplode_outer("entries").alias("place", "entry"))
         .select("key", "place", "entry.*")
         .join(F.broadcast(vocabulary.where(frequent).drop("occurrences")), "word", "left")
         .groupBy("key", F.when(F.col("n_pieces").isNull(), F.col("word")).alias("word"))

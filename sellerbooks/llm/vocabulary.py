@@ -1,14 +1,41 @@
-"""Telling the frequent words of a corpus, which can be broadcast, from the rare ones, which can be shuffled.
+"""The distinct words of a corpus, and telling the frequent ones, to broadcast, from the rare ones, to shuffle.
 
 A join on words suffers from both ends of Zipf's law: a few words are hot keys, and all words together are too
 many to broadcast. The frequent ones are few, and once they are out of the way no hot key is left.
 """
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerbooks.llm.arrays import portions
+
 MAX_FREQUENT_WORD_BYTES = 32
 _TIERS_PER_DOUBLING = 8
+_BYTES_PER_PORTION = 4 << 20
+
+# Cuts each of some texts into a list of words.
+Cutter = Callable[[pa.Array], pa.ListArray]
+
+
+def words_by_portion(texts: pa.Array, cut: Cutter) -> Iterator[pa.ListArray]:
+    """The words of the texts, a few megabytes at a time."""
+    return (cut(texts[rows]) for rows in portions(pc.binary_length(texts), _BYTES_PER_PORTION))
+
+
+def count_words(texts: DataFrame, cut: Cutter) -> DataFrame:
+    """Each distinct ``word`` in a column named ``text``, with its ``occurrences``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_by_portion(batch["text"], cut):
+                yield pa.record_batch(pc.value_counts(words.values).flatten(), ["word", "occurrences"])
+
+    counted = texts.mapInArrow(count, "word string, occurrences long")
+    return counted.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def is_frequent(vocabulary: DataFrame, max_words: int) -> Column:
