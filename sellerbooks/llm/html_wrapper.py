@@ -89,6 +89,8 @@ def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
         return pages_with[block] >= (PAGES_TO_BE_SURE if in_running_text else 1)
 
     def is_menu(block: Block) -> bool:
+        if block.element in in_article and block.element.tag in PROSE - {"li"}:
+            return False
         link_share = slots[block.element].link_share if block.element in slots else 1
         return min(link_share, block.link_chars / len(block.text)) > MAX_LINK_SHARE
 
