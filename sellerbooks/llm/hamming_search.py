@@ -110,7 +110,7 @@ class CandidateEstimator:
             for mask in block_masks:
                 values, shares = self._shares[mask]
                 own = shares[:, np.searchsorted(values, fingerprints & mask)]
-                exactly = [sum(exactly[whole - part] * own[part] for part in range(whole + 1)) for whole in self._distances]
+                exactly = [sum(exactly[d - part] * own[part] for part in range(d + 1)) for d in self._distances]
             estimates.append(np.cumsum(exactly, axis=0) * self._total)
         return np.array(estimates)
 
@@ -196,7 +196,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
     verified = F.expr(f"filter(members, member -> bit_count(member ^ fingerprint) BETWEEN 1 AND {max_distance})")
     hits = settle(
         _probes(fingerprints, partitions, max_distance)
-        .join(_index(fingerprints, partitions, max_bucket).hint("rebalance").hint("merge"), ["partition", "bucket"])
+        .join(settle(_index(fingerprints, partitions, max_bucket)).hint("merge"), ["partition", "bucket"])
         .select("fingerprint", verified.alias("close"))
         .where("close IS NULL OR size(close) > 0")
     )

@@ -16,6 +16,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from sellerbooks.llm.frames import attach, settle
 from sellerbooks.llm.html_tree import Page
@@ -45,7 +47,7 @@ def _aligner() -> Callable[[str, str | None], dict]:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """The ``shape`` and ``blocks`` of each host's distinct pages. Copies count once, or their text would be constant."""
+    """The ``shape`` and ``blocks`` of each page. Copies on a host count once, or their text would seem constant."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +55,10 @@ def _outlines(pages: DataFrame) -> DataFrame:
             for source in batch["html"]:
                 page = Page(source.as_py())
                 shape, places = shape_of(page.elements)
-                blocks = [(places[b.element], digest(b.text), len(b.text), b.link_chars) for b in candidate_blocks(page)]
+                blocks = [
+                    (places[block.element], digest(block.text), len(block.text), block.link_chars)
+                    for block in candidate_blocks(page)
+                ]
                 contents.append(digest(str([text for _, text, chars, link_chars in blocks if link_chars < chars])))
                 shapes.append(repr(shape))
                 all_blocks.append(json.dumps(blocks))
@@ -76,8 +81,8 @@ def _templates(outlines: DataFrame) -> DataFrame:
 
 def _fillings(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     """One row for each page, ``slot`` and ``text`` in it. ``opens_slot`` is true once for each page and slot."""
-    columns = {"host": pa.string(), "slot": pa.string(), "text": pa.int64(), "chars": pa.int64()}
-    schema = pa.schema({**columns, "link_chars": pa.int64(), "opens_slot": pa.bool_()})
+    schema = StructType.fromDDL("host string, slot string, text long, chars long, link_chars long, opens_slot boolean")
+    row_type = to_arrow_type(schema)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _aligner()
@@ -89,10 +94,10 @@ def _fillings(outlines: DataFrame, templates: DataFrame) -> DataFrame:
                 for (slot, text), sizes in texts.items():
                     rows.append((page["host"], slot, text, *sizes, slot not in opened))
                     opened.add(slot)
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     aligned = attach(outlines, templates.drop("n_pages"), {"host": F.col("host")})
-    return aligned.mapInArrow(fill, "host string, slot string, text long, chars long, link_chars long, opens_slot boolean")
+    return aligned.mapInArrow(fill, schema)
 
 
 def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -135,8 +140,10 @@ def _apply(source: Column, wrapper: Column) -> Column:
 
         @lru_cache(_ALIGNMENTS_KEPT)
         def read_slots(written: str | None) -> dict[str, Slot]:
-            records = json.loads(written or "[]")
-            return {one["slot"]: Slot(dict(one["constants"]), one["varying_chars"], one["link_share"]) for one in records}
+            return {
+                record["slot"]: Slot(dict(record["constants"]), record["varying_chars"], record["link_share"])
+                for record in json.loads(written or "[]")
+            }
 
         def text_of(html: str, template: str | None, written_slots: str | None) -> str:
             page, known = Page(html), read_slots(written_slots)
@@ -160,4 +167,5 @@ def with_main_text(
     empty text, repeated rows each get theirs, and no rows give no rows.
     """
     wrappers = induce_wrappers(pages, url_col, html_col) if wrappers is None else wrappers
-    return attach(pages, wrappers, {"host": url_host(url_col)}, lambda found: {"text": _apply(or_empty(html_col), found)})
+    source = or_empty(html_col)
+    return attach(pages, wrappers, {"host": url_host(url_col)}, lambda wrapper: {"text": _apply(source, wrapper)})

@@ -16,7 +16,7 @@ MAIN_SHARE = 0.6
 PAGES_TO_BE_SURE = 5
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Slot:
     """What the pages of a host hold in one place of its template.
 
@@ -82,10 +82,10 @@ def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
     blocks = candidate_blocks(page)
     in_article = _below(page, (element for element in page.elements if element.tag == "article"))
     pages_with = {b: slots[b.element].constants.get(digest(b.text), 0) if b.element in slots else 0 for b in blocks}
-    varying_slots = {id(slots.get(block.element)) for block in blocks if not pages_with[block]}
+    varying_slots = {slots.get(block.element) for block in blocks if not pages_with[block]}
 
     def is_constant(block: Block) -> bool:
-        in_running_text = block.element in in_article or id(slots.get(block.element)) in varying_slots
+        in_running_text = block.element in in_article or slots.get(block.element) in varying_slots
         return pages_with[block] >= (PAGES_TO_BE_SURE if in_running_text else 1)
 
     def is_menu(block: Block) -> bool:
@@ -102,12 +102,9 @@ def _main_element(page: Page, blocks: list[Block], slots: Mapping[Element, Slot]
 
     Each slot also weighs what it holds on the host's other pages, so that a short article is found as well.
     """
-    first_in_slot = {id(slots[block.element]): block.element for block in blocks if block.element in slots}
-    weights = _totals(
-        page,
-        [(block.element, len(block.text)) for block in blocks]
-        + [(element, slots[element].varying_chars) for element in first_in_slot.values()],
-    )
+    filled = {slots[block.element]: block.element for block in blocks if block.element in slots}
+    usual_chars = [(element, slot.varying_chars) for slot, element in filled.items()]
+    weights = _totals(page, [(block.element, len(block.text)) for block in blocks] + usual_chars)
     headlines = _totals(page, ((block.element, 1) for block in blocks if block.element.tag == "h1"))
     main = page.elements[0]
     declared = [element for element in page.elements if element.tag == "article" and element in headlines]

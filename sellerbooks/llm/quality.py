@@ -7,8 +7,8 @@ a beta prior that is fitted to all hosts (empirical Bayes). Everything here is D
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerbooks.llm.frames import attach, let, settle, with_fields
-from sellerbooks.llm.text import WORD, or_empty, word_windows, words
+from sellerbooks.llm.frames import attach, let, scratch_name, settle, with_fields
+from sellerbooks.llm.text import WORD, or_empty, text_key, word_windows, words
 
 # The base rules, which reject a document on any host.
 MIN_WORDS = 20
@@ -117,3 +117,19 @@ def with_host_verdicts(judged: DataFrame, host_col: str = "source", max_failure_
     return attach(judged, verdicts, {"host": F.col(host_col)}).withColumn(
         "kept", ~F.col("base_failed") & ~F.col("host_rejected")
     )
+
+
+def drop_low_quality(
+    docs: DataFrame, host_col: str = "source", max_failure_rate: float = 0.5, text_col: str = "text"
+) -> DataFrame:
+    """The rows that ``with_host_verdicts`` keeps, with their own columns only.
+
+    The verdicts are joined back to the texts, which costs far less than applying the rules a second time.
+    """
+    identity = {"key": text_key(text_col), "host": F.col(host_col)}
+    judged = with_rule_failures(docs.select(*identity.values(), text_col).toDF(*identity, "text"))
+    judged = settle(judged.select(*identity, "base_failed", "rule_failed"))
+    rejected = with_host_verdicts(judged, "host", max_failure_rate).where("NOT kept").select(*identity, "kept")
+    mark = scratch_name()
+    marked = attach(docs, settle(rejected.distinct()), identity, lambda found: {mark: found.isNull()})
+    return marked.where(F.col(mark)).drop(mark)
