@@ -12,7 +12,7 @@ from sellerbooks.llm import jobs
 from sellerbooks.llm.mixing import cyclic_weights, plan_mixture, repeat_documents
 from sellerbooks.llm.piece_codec import with_piece_ids
 from sellerbooks.llm.piece_model import load_piece_model
-from sellerbooks.llm.quality import with_host_verdicts, with_rule_failures
+from sellerbooks.llm.quality import drop_low_quality
 from sellerbooks.llm.simhash import drop_simhash_duplicates
 from sellerbooks.llm.suffix_dedup import kept_text, with_repeated_spans
 from sellerbooks.session import work_dir
@@ -27,9 +27,7 @@ def _own_names(docs: DataFrame) -> list[str]:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or too repetitive, and all of a source that mostly fails the rules."""
-    names = _own_names(docs)
-    judged = with_host_verdicts(with_rule_failures(docs.toDF(*names)))
-    return judged.where("kept").select(*names).toDF(*docs.columns)
+    return drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
