@@ -3,12 +3,18 @@
 Every write goes to a new ``part=...`` folder. It counts once a numbered file under ``_commits`` lists
 it, so a job can be stopped at any moment and run again. Nothing is ever deleted; ``superseded`` tells
 a retention job what it may remove. A table has one writer at a time.
+
+A commit lists the parts by *section*: the folder of one value of the first partition column, usually a period.
+So a period can be replaced or compacted without touching the others.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +27,17 @@ from sellerbooks.operators.joins import Lookup
 CLEARED = "_cleared"
 # The partition column that tells the writes apart. Its values sort in the order of writing.
 PART = "part"
+# How Spark spells the folder of an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# The parts of each section, oldest first. A table without partition columns has the one section "".
+_Parts = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class _Commit:
     number: int
-    parts: list[str]
+    parts: _Parts
     schema: dict
     keys: list[str]
     partition_by: list[str]
@@ -37,9 +48,11 @@ class Table:
     """A published table. Readers need only its path.
 
     Args:
-        keys: For tables changed by ``upsert``: the columns by which new rows replace stored ones.
+        keys: For tables changed by ``upsert``: the columns by which new rows replace stored ones. They must
+            include the first partition column.
         partition_by: Text columns, never null, by which the files are divided into folders.
-        compact_after: The number of upserts after which the table is rewritten in one piece; None for never.
+        compact_after: How many parts of one generation a section may gather before they are merged into one of
+            the next. The live parts, and how often a row is rewritten, thus grow with the logarithm of the writes.
     """
 
     def __init__(
@@ -48,7 +61,7 @@ class Table:
         path: str,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int | None = 64,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
@@ -59,7 +72,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._latest() is not None
+        return self._commits.has(_commit_file(0))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch was written before, and so must not be written again."""
@@ -68,31 +81,33 @@ class Table:
 
     def publish(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of any earlier content."""
-        self._write(rows, keep_earlier=False)
+        self._write(rows, kept={})
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Like ``publish``, but return the rows as stored.
 
         ``check`` is given the written rows first; if it raises, readers keep seeing the earlier content.
         """
-        return self._current(self._write(rows, keep_earlier=False, check=check))
+        return self._current(self._write(rows, kept={}, check=check))
+
+    def publish_sections(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Publish ``rows`` in place of those that have one of these values in the first partition column."""
+        self._write(rows, {name: parts for name, parts in self._parts().items() if _value_of(name) not in values})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to a table without keys."""
-        self._write(rows, keep_earlier=True, batch_id=batch_id)
+        self._compact()
+        self._write(rows, self._parts(), batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Replace all stored rows that share their key with one of ``rows``, writing only the new rows.
 
         ``cleared`` holds keys whose stored rows go even if ``rows`` has none for them.
         """
-        latest = self._latest()
-        if latest and self.compact_after and len(latest.parts) > self.compact_after:
-            self.publish(self._current(latest))
         if cleared is not None:
             marks = cleared.select(*self.keys, F.lit(True).alias(CLEARED))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._write(rows, keep_earlier=True, batch_id=batch_id)
+        self.append(rows, batch_id)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` is a condition on the keys that spares reading the other rows."""
@@ -103,25 +118,41 @@ class Table:
         commit = self._published()
         wanted = Lookup(keys.select(*commit.keys), commit.keys, null_safe=commit.keys)
         versions = wanted.join(self._all_versions(commit, where), "left_semi")
-        return _newest(versions.withColumn("_newest", F.max(PART).over(Window.partitionBy(*commit.keys))))
+        return _live(_newest(versions.withColumn("_newest", F.max(PART).over(Window.partitionBy(*commit.keys)))))
 
     def history(self, where: Column | None = None) -> DataFrame:
         """The current rows along with replaced ones that are still stored, which is a plain scan."""
-        return self._all_versions(self._published(), where).where(f"{CLEARED} IS NOT TRUE").drop(PART, CLEARED)
+        return _live(self._all_versions(self._published(), where))
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader will use."""
-        latest = self._published()
-        folders = [name for name in Folder(self.spark, self.path).names() if name.startswith(f"{PART}=")]
-        unused = {folder.removeprefix(f"{PART}=") for folder in folders} - set(latest.parts)
-        return [self._folder_of(part) for part in sorted(unused) if part < _numbered(latest.number + 1)]
-
-    def _folder_of(self, part: str) -> str:
-        return f"{self.path}/{PART}={part}"
+        latest, unused = self._published(), []
+        names = [name.removeprefix(f"{PART}=") for name in Folder(self.spark, self.path).names() if "=" in name]
+        for part in (name for name in names if name < _numbered(latest.number + 1)):
+            live = {section for section, parts in latest.parts.items() if part in parts}
+            sections = self._sections_in(part, latest.partition_by) if live else [""]
+            unused += [self._folder_of(part, section) for section in sections if section not in live]
+        return unused
+
+    def _folder_of(self, part: str, section: str = "") -> str:
+        return f"{self.path}/{PART}={part}/{section}".removesuffix("/")
+
+    def _sections_in(self, part: str, partition_by: Sequence[str]) -> list[str]:
+        if not partition_by:
+            return [""]
+        return [name for name in Folder(self.spark, self._folder_of(part)).names() if "=" in name]
 
     def _latest(self) -> _Commit | None:
-        names = [name for name in self._commits.names() if not name.startswith(".")]
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+        """Commits are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.has(_commit_file(number))
+
+        known, bound = 0, 1
+        while not is_missing(bound - 1):
+            known, bound = bound, 2 * bound
+        count = bisect_left(range(bound), True, known, bound - 1, key=is_missing)
+        return _Commit(**json.loads(self._commits.read_text(_commit_file(count - 1)))) if count else None
 
     def _published(self) -> _Commit:
         latest = self._latest()
@@ -129,20 +160,25 @@ class Table:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return latest
 
+    def _parts(self) -> _Parts:
+        latest = self._latest()
+        return latest.parts if latest else {}
+
     def _write(
         self,
         rows: DataFrame,
-        keep_earlier: bool,
+        kept: _Parts,
         batch_id: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        generation: int = 0,
     ) -> _Commit:
         latest = self._latest()
         number = latest.number + 1 if latest else 0
-        part = f"{_numbered(number)}-{uuid.uuid4().hex[:12]}"
+        part = f"{_numbered(number)}-{generation}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self.partition_by).parquet(self._folder_of(part))
         commit = _Commit(
             number=number,
-            parts=[*latest.parts, part] if latest and keep_earlier else [part],
+            parts=kept | {name: [*kept.get(name, []), part] for name in self._sections_in(part, self.partition_by)},
             schema=rows.schema.jsonValue(),
             keys=self.keys,
             partition_by=self.partition_by,
@@ -150,35 +186,77 @@ class Table:
         )
         if check:
             check(self._current(commit))
-        self._commits.create_text(f"{_numbered(number)}.json", json.dumps(asdict(commit)))
+        self._commits.create_text(_commit_file(number), json.dumps(asdict(commit)))
         return commit
 
+    def _compact(self) -> None:
+        while latest := self._latest():
+            youngest = {section: _youngest(parts) for section, parts in latest.parts.items()}
+            due = {section: parts for section, parts in youngest.items() if len(parts) > self.compact_after}
+            if not due:
+                return
+            generation = min(_generation(parts[0]) for parts in due.values())
+            due = {section: parts for section, parts in due.items() if _generation(parts[0]) == generation}
+            kept = {name: parts[: len(parts) - len(due.get(name, ()))] for name, parts in latest.parts.items()}
+            # The marks of cleared keys stay, because older parts may still hold those keys.
+            self._write(self._newest_versions(replace(latest, parts=due)).drop(PART), kept, generation=generation + 1)
+
     def _all_versions(self, commit: _Commit, where: Column | None) -> DataFrame:
         fields = [field for field in StructType.fromJson(commit.schema) if field.name != CLEARED]
         schema = StructType(fields).add(CLEARED, "boolean").add(PART, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
+        folders = [self._folder_of(part, section) for section, parts in commit.parts.items() for part in parts]
         # Spark moves partition columns to the end and reads an empty partition value as null.
         quoted = {name: "`" + name.replace("`", "``") + "`" for name in schema.names}
-        rows = reader.parquet(*map(self._folder_of, commit.parts)).selectExpr(
+        rows = reader.parquet(*folders).selectExpr(
             *[f"coalesce({sql}, '') AS {sql}" if name in commit.partition_by else sql for name, sql in quoted.items()]
         )
         return rows if where is None else rows.where(where)
 
+    def _newest_versions(self, commit: _Commit, where: Column | None = None) -> DataFrame:
+        def scan(parts: _Parts) -> DataFrame:
+            return self._all_versions(replace(commit, parts=parts), where)
+
+        contested = {section: parts for section, parts in commit.parts.items() if commit.keys and len(parts) > 1}
+        plain = {section: parts for section, parts in commit.parts.items() if section not in contested}
+        if not contested:
+            return scan(plain)
+        # The first part is usually most of a section, and need not be shuffled while the later ones are small.
+        later = scan({section: parts[1:] for section, parts in contested.items()})
+        later = later.groupBy(*commit.keys).agg(F.max(PART).alias("_newest"))
+        newest = _newest(Lookup(later, commit.keys, null_safe=commit.keys).join(scan(contested)))
+        return newest.unionByName(scan(plain)) if plain else newest
+
     def _current(self, commit: _Commit, where: Column | None = None) -> DataFrame:
-        versions = self._all_versions(commit, where)
-        if not commit.keys:
-            return versions.drop(PART, CLEARED)
-        if len(commit.parts) == 1:
-            return _newest(versions.withColumn("_newest", F.col(PART)))
-        # The first part is usually most of the table, and need not be shuffled while the later ones are small.
-        later = versions.where(F.col(PART) > commit.parts[0]).groupBy(*commit.keys).agg(F.max(PART).alias("_newest"))
-        return _newest(Lookup(later, commit.keys, null_safe=commit.keys).join(versions))
+        versions = self._newest_versions(commit, where)
+        return _live(versions) if commit.keys else versions.drop(PART, CLEARED)
 
 
 def _numbered(number: int) -> str:
     return f"{number:010d}"
 
 
+def _commit_file(number: int) -> str:
+    return f"{_numbered(number)}.json"
+
+
+def _value_of(section: str) -> str:
+    return unquote(section.partition("=")[2]).replace(_EMPTY_VALUE, "")
+
+
+def _generation(part: str) -> int:
+    """How many times the rows of a part have been merged."""
+    return int(part.split("-")[1])
+
+
+def _youngest(parts: list[str]) -> list[str]:
+    """The last parts, as far back as they are of one generation."""
+    return sorted(takewhile(lambda part: _generation(part) == _generation(parts[-1]), reversed(parts)))
+
+
 def _newest(versions: DataFrame) -> DataFrame:
-    current = versions.where(f"(_newest IS NULL OR _newest = {PART}) AND {CLEARED} IS NOT TRUE")
-    return current.drop("_newest", PART, CLEARED)
+    return versions.where(f"_newest IS NULL OR _newest = {PART}").drop("_newest")
+
+
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where(f"{CLEARED} IS NOT TRUE").drop(PART, CLEARED)

@@ -58,3 +58,34 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("note", "second")
     assert folder.read_text("note") == "第一"
+
+
+def live_parts(table, section):
+    return {path.split("/")[-3] for path in table.read().inputFiles() if f"/key={section}/" in path}
+
+
+def test_many_batches_leave_few_parts_and_do_not_rewrite_other_periods(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["key"], compact_after=2)
+    table.append(rows(spark, "('old', -1), ('new', -1)"))
+    untouched = live_parts(table, "old")
+    for number in range(19):
+        table.append(rows(spark, f"('new', {number})"), batch_id=number)
+    assert_rows(table.read(), [("old", -1), *[("new", number) for number in range(-1, 19)]])
+    assert len(live_parts(table, "new")) == 4
+    assert live_parts(table, "old") == untouched
+    assert table.has_batch(18)
+    assert [path for path in table.superseded() if min(untouched) in path] == [f"{tmp_path}/{min(untouched)}/key=new"]
+
+
+def test_a_cleared_key_stays_cleared_when_only_younger_parts_are_merged(spark, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["key"], compact_after=2)
+    for number in range(7):
+        table.upsert(rows(spark, f"('k{number}', 0)"), cleared=rows(spark, "('k0', 0)") if number == 4 else None)
+    assert_rows(table.read(), [(f"k{number}", 0) for number in range(1, 7)])
+
+
+def test_replacing_sections_empties_those_without_new_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    table.publish(rows(spark, "('kept', 1), ('a/b=c %41', 2), ('', 3), ('again', 4)"))
+    table.publish_sections(rows(spark, "('again', 5)"), ["again", "a/b=c %41", ""])
+    assert_rows(table.read(), [("kept", 1), ("again", 5)])
