@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 from sellerbooks.operators.joins import Lookup
 
 
-def with_forecast(series: DataFrame, market: Sequence[str], history: Sequence[str]) -> DataFrame:
-    """Add ``forecast_units`` to series whose ``history`` columns hold their units, oldest period first.
+def forecast_units(history: DataFrame, market: Sequence[str], series: Sequence[str]) -> DataFrame:
+    """The ``forecast_units`` of each series of each market, from all of a checkpointed history.
 
-    The forecast is the series' median share of its market, times the market's latest volume. Most models
-    sell in fits and starts, so a mean would be led astray by one good month; the median is also what keeps
-    the absolute error low. Working in shares lets every series follow the growth of its market.
+    ``history`` has the ``units`` of a series in every period in which it sold, and how many periods ``ago`` that was.
+
+    The forecast is the series' median share of its market since its first sale, times the market's latest volume.
+    Most models sell in fits and starts, so a mean would be led astray by one good month; the median is also what
+    keeps the absolute error low. Working in shares lets every series follow the growth of its market.
     """
-    if not history:
-        return series.withColumn("forecast_units", F.lit(0.0))
-    units = [F.expr(f"greatest(double({name}), 0)") for name in history]
-    volumes = series.groupBy(*market).agg(F.array(*[F.sum(sold) for sold in units]).alias("volumes"))
-    shares = F.zip_with(F.array(*units), "volumes", F.try_divide)
+    sold = history.withColumn("units", F.expr("greatest(double(units), 0)"))
+    by_period = "map_from_entries(collect_list(struct(ago, units)))"
+    volumes = sold.groupBy(*market, "ago").agg(F.sum("units").alias("units"))
+    volumes = volumes.groupBy(*market).agg(F.expr(f"{by_period} AS volumes"))
+    own = sold.groupBy(*market, *series).agg(F.expr(f"{by_period} AS own"), F.max("ago").alias("first_sold_ago"))
+    shares = """
+        sort_array(array_compact(map_values(map_zip_with(own, volumes,
+            (ago, units, volume) -> if(ago <= first_sold_ago, try_divide(coalesce(units, 0), volume), NULL)))))"""
     median = "(get(shares, int((size(shares) - 1) / 2)) + get(shares, int(size(shares) / 2))) / 2"
     return (
         Lookup(volumes, market)
-        .join(series)
-        .withColumn("shares", F.sort_array(F.array_compact(shares)))
-        .withColumn("forecast_units", F.expr(f"coalesce({median} * element_at(volumes, -1), 0)"))
-        .drop("shares", "volumes")
+        .join(own)
+        .withColumn("shares", F.expr(shares))
+        .selectExpr(*market, *series, f"coalesce({median} * try_element_at(volumes, 1L), 0) AS forecast_units")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sellerbooks.functions.campaigns import product_list, strip_noise
 from sellerbooks.functions.totals import money_sum, share_sums, subtotals
 from sellerbooks.learning.campaign_names import learn_clues, suggest_models
-from sellerbooks.learning.demand import with_forecast
+from sellerbooks.learning.demand import forecast_units
 from sellerbooks.learning.line_classes import suggest_classes
 from sellerbooks.learning.rates import with_learned_rate
 from sellerbooks.operators.attribution import (
@@ -75,25 +75,21 @@ def transaction_class_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return suggest_classes(marked).select("row_id", "period", "rule_class", "suggested_class", "confidence")
 
 
-def model_demand_forecast(spark: SparkSession, data_dir: str, n_periods: int = 6) -> DataFrame:
-    """Each model's units in the latest period, forecast from the ``n_periods`` before it, beside the outcome."""
+def model_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's units in the latest period, forecast from all periods before it, beside the outcome."""
     data = DataFolder(spark, data_dir)
     periods = list_periods(data.settlements)
     periods_ago = F.array_position(F.lit(periods[::-1]).cast("array<string>"), F.col("period")) - 1
     sales = booked_lines(data).where(IS_SALE).select("country", periods_ago.alias("ago"), "sku", "quantity")
-    series = checkpoint(
+    units = checkpoint(
         with_settlement_model(sales, data.products, summable=["quantity"])
-        .groupBy("country", "model_no")
-        .agg(
-            F.max("ago").alias("first_sold_ago"),
-            *[money_sum("quantity", f"ago = {ago}").alias(f"units_{ago}") for ago in range(n_periods + 1)],
-        )
-        .where("first_sold_ago > 0")
+        .groupBy("country", "model_no", "ago")
+        .agg(money_sum("quantity").alias("units"))
     )
-    history = [f"units_{ago}" for ago in range(min(n_periods, len(periods) - 1), 0, -1)]
-    return with_forecast(series, ["country"], history).selectExpr(
-        "country", "model_no", "units_1 AS previous_units", "units_0 AS actual_units", "forecast_units"
+    outcomes = units.groupBy("country", "model_no").agg(
+        money_sum("units", "ago = 1").alias("previous_units"), money_sum("units", "ago = 0").alias("actual_units")
     )
+    return outcomes.join(forecast_units(units.where("ago > 0"), ["country"], ["model_no"]), ["country", "model_no"])
 
 
 def campaign_model_matcher(spark: SparkSession, data_dir: str, min_confidence: float = 0.3) -> DataFrame:

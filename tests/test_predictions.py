@@ -8,7 +8,7 @@ import pytest
 from sellerbooks.plans import predictions
 from sellerbooks.plans.ledger_sql import LEDGER_TABLES, total
 from sellerbooks.plans.refunds_sql import PURCHASES_TABLE
-from tests.builders import products, write_data_folder
+from tests.builders import products, rules, write_data_folder
 from tests.compare import assert_matches_sql, assert_rows, open_duckdb
 from tests.oddities import PERIODS, odd_tables
 
@@ -123,6 +123,21 @@ def test_the_forecast_beats_repeating_the_previous_period(spark, large_dir):
     assert errors.forecast_units < 0.8 * errors.previous_units
 
 
+def test_the_forecast_uses_all_history_and_starts_each_model_at_its_first_sale(spark, tmp_path):
+    # "steady" has half the market for seven months and then nothing for five; only the early months set its median.
+    units = {"steady": [5] * 7 + [0] * 5, "filler": [5] * 7 + [10] * 4 + [6], "launched": [0] * 11 + [4]}
+    lines = [
+        {"type": "Order", "sku": sku, "period": f"2023-{month:02d}", "quantity": str(quantity)}
+        for sku, history in units.items()
+        for month, quantity in enumerate(history, 1)
+        if quantity
+    ]
+    lines.append({"type": "Order", "sku": "launched", "period": "2024-01", "quantity": "99"})
+    data_dir = write_data_folder(tmp_path, settlement_rows=lines, type_rules=rules(Order="Order"))
+    forecasts = dict(predictions.model_demand_forecast(spark, data_dir).select("model_no", "forecast_units").collect())
+    assert forecasts == pytest.approx({"steady": 5, "filler": 5, "launched": 4})
+
+
 def test_the_matcher_resolves_abbreviations_that_the_patterns_get_wrong(spark, tmp_path):
     rng = random.Random(8)
     # Ten accounts use the same initials and numbers for different goods, so only the account tells them apart.
