@@ -25,7 +25,9 @@ def with_exact_model(rows: DataFrame, products: DataFrame, summable: Sequence[st
     return Lookup(first_rows(products, "sku"), ["sku"], sized_by=products).join(rows, summable=summable)
 
 
-def with_settlement_model(lines: DataFrame, products: DataFrame, summable: Sequence[str] = ()) -> DataFrame:
+def with_settlement_model(
+    lines: DataFrame, products: DataFrame, summable: Sequence[str] = (), keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``model_no``, ``matched_by`` and ``catalogued`` to lines whose ``sku`` may really be an ASIN.
 
     The value is tried as a ``sku``, then as an ``asin``, and failing both is its own ``raw`` model, so that
@@ -41,7 +43,7 @@ def with_settlement_model(lines: DataFrame, products: DataFrame, summable: Seque
     )
     return (
         Lookup(models, ["sku"], sized_by=codes)
-        .join(lines, summable=summable)
+        .join(lines, summable=summable, keys_like=keys_like)
         .selectExpr(
             *lines.columns,
             "coalesce(sku_model, asin_model, sku) AS model_no",

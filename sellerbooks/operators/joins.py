@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import subtotals
-from sellerbooks.session import shuffle_partitions
+from sellerbooks.session import checkpoint, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
 # Portions of facts are well below a task's fair share, because several of them may hash to the same task.
@@ -58,8 +58,8 @@ class Lookup:
         table: The rows to look up.
         on: The key columns, which have the same names and types in the facts.
         null_safe: Those of the key columns in which null matches null.
-        sized_by: What to measure in place of ``table``: the input that it was reduced from, or another
-            lookup with at least as many rows of much the same width. This saves computing the table twice.
+        sized_by: What to measure first: the input that the table was reduced from, or another lookup with
+            at least as many rows of much the same width. If that is small, the table is not computed twice.
     """
 
     table: DataFrame
@@ -70,24 +70,29 @@ class Lookup:
     @property
     def small(self) -> bool:
         """Whether the table may be broadcast."""
-        if isinstance(self.sized_by, Lookup):
-            return self.sized_by.small
-        return fits_broadcast(self.table if self.sized_by is None else self.sized_by)
-
-    def join(self, facts: DataFrame, how: str = "left", summable: Sequence[str] = ()) -> DataFrame:
+        bound = self.sized_by
+        if bound is not None and (bound.small if isinstance(bound, Lookup) else fits_broadcast(bound)):
+            return True
+        return fits_broadcast(self.table)
+
+    def join(
+        self, facts: DataFrame, how: str = "left", summable: Sequence[str] = (), keys_like: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``facts`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        ``summable`` names fact columns that the caller is only going to add up. Facts that agree in all
-        their other columns are then merged before they are shuffled.
+        Salting has to count the keys first, and two arguments keep that from computing costly facts twice.
+        ``summable`` names fact columns that the caller is only going to add up; facts that agree in all their
+        other columns are then merged and checkpointed. ``keys_like`` is a plain scan whose keys are about as
+        frequent as those of the facts, and is counted instead.
         """
         if self.small:
             return self._join(facts, F.broadcast(self.table), self.on, how)
         if facts.isStreaming:
             return self._join(facts, self.table, self.on, how)
-        ways = self._ways_to_split(facts)
         others = {name: kind for name, kind in facts.dtypes if name not in summable}
         if summable:
-            facts = facts.groupBy(*others).agg(*subtotals(*summable))
+            facts = checkpoint(facts.groupBy(*others).agg(*subtotals(*summable)))
+        ways = self._ways_to_split(facts if keys_like is None else keys_like)
         # A task that is run again must send every row the same way. So the salt is no random number, and does
         # not depend on doubles, whose last digits vary with the order in which they were summed.
         identity = ["row_id"] if "row_id" in others else [name for name, kind in others.items() if kind != "double"]

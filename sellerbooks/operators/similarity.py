@@ -1,8 +1,8 @@
 """An exact similarity join on trigrams, without comparing every pair.
 
 Put the trigrams of every text in one order, rarest first. Two texts that overlap enough must then share
-two of the trigrams near the front of their lists (Wang, Li and Feng, "Can we beat the prefix filtering?",
-2012). Such pairs of trigrams are the join keys; each candidate is then verified on the whole texts.
+several of the trigrams near the front of their lists (Wang, Li and Feng, "Can we beat the prefix filtering?",
+2012). Such combinations of trigrams are the join keys; each candidate is then verified on the whole texts.
 """
 
 from pyspark.sql import DataFrame
@@ -11,27 +11,35 @@ from pyspark.sql import functions as F
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.session import checkpoint
 
-# Beyond this many trigrams a text would have too many pairs of them, and joins on single ones instead.
-_MAX_TRIGRAMS_FOR_PAIRS = 32
+# A task pairs the texts of a key in blocks of about this many from each side.
+BLOCK_SIZE = 256
+# Up to how many trigrams a text may have for its keys to combine three of them, and two.
+_MAX_SIZE_FOR_TRIPLES = 24
+_MAX_SIZE_FOR_PAIRS = 96
 _ROUNDING_SLACK = 1e-9
 
 
-def _join_keys_sql(threshold: float) -> str:
-    """SQL for the join keys of a row of ``trigrams`` in which ``spare`` of the ``size`` may go unshared."""
-    pairs = """
-        flatten(transform(sequence(2, least(spare + 2, size)),
-                          i -> transform(slice(trigrams, 1, i - 1), earlier -> xxhash64(earlier, trigrams[i - 1]))))"""
-    singles = "transform(slice(trigrams, 1, spare + 1), trigram -> xxhash64(trigram))"
-    one_shared_is_enough = f"size * {threshold}D <= 1"
-    may_match_a_long_text = f"size > {_MAX_TRIGRAMS_FOR_PAIRS} * {threshold}D"
-    return f"""concat(if(size BETWEEN 2 AND {_MAX_TRIGRAMS_FOR_PAIRS}, {pairs}, array()),
-                      if({one_shared_is_enough} OR {may_match_a_long_text}, {singles}, array()))"""
+def _trigrams_sql(text: str) -> str:
+    return f"array_distinct(regexp_extract_all(upper(trim({text})), '(?s)(?=(...)).', 1))"
+
+
+def _size_bands(threshold: float) -> list[tuple[int, int, int]]:
+    """The least and greatest size of the larger text of a pair in each band, and how many trigrams make a key.
+
+    The more, the fewer candidates. But short texts need not share many, and long ones have too many combinations.
+    """
+    too_short = [(int(1 / threshold), 1), (min(int(2 / threshold), _MAX_SIZE_FOR_PAIRS), 2)]
+    bands, least = [], 1
+    for top, depth in [*too_short, (_MAX_SIZE_FOR_TRIPLES, 3), (_MAX_SIZE_FOR_PAIRS, 2), (2**31 - 1, 1)]:
+        if top >= least:
+            bands.append((least, top, depth))
+            least = top + 1
+    return bands
 
 
 def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
     """Add each text's distinct ``trigrams``, in the order of how many texts have them."""
-    overlapping = "regexp_extract_all(upper(trim(text)), '(?s)(?=(...)).', 1)"
-    trigrams = checkpoint(texts.selectExpr("*", f"explode(array_distinct({overlapping})) AS trigram"))
+    trigrams = checkpoint(texts.selectExpr("*", f"explode({_trigrams_sql('text')}) AS trigram"))
     return checkpoint(
         Lookup(trigrams.groupBy("trigram").count(), ["trigram"])
         .join(trigrams)
@@ -40,6 +48,47 @@ def _rarest_trigrams_first(texts: DataFrame) -> DataFrame:
     )
 
 
+def _join_keys(ordered: DataFrame, threshold: float) -> DataFrame:
+    """Each text with its keys as the larger one of a pair, and as the smaller one in each band that it can reach."""
+    bands = ", ".join(f"struct({least}, {top}, {depth})" for least, top, depth in _size_bands(threshold))
+    needed = f"if(is_larger, size * {threshold}D, (size + greatest(size, least)) * {threshold / (1 + threshold)}D)"
+    keyed = (
+        ordered.selectExpr("*", "size(trigrams) AS size", f"inline(array({bands})) AS (least, top, depth)")
+        .selectExpr("*", "explode(array(true, false)) AS is_larger")
+        .where(f"size <= top AND size >= least * if(is_larger, 1, {threshold}D)")
+        .selectExpr("*", f"size - int(ceil({needed})) AS spare", "0 AS at")
+        .withColumn("key", F.expr("xxhash64(least, is_left = is_larger)"))
+    )
+    for step in range(1, 4):
+        later = f"sequence(at + 1, least(spare, size - depth) + {step})"
+        keyed = keyed.withColumn("at", F.expr(f"explode(if(depth >= {step}, {later}, array(0)))"))
+        keyed = keyed.withColumn("key", F.expr("xxhash64(key, get(trigrams, at - 1))"))
+    return keyed.select("key", "is_left", "text")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A ``left_text`` and a ``right_text`` for every key that they share. A key with many is split over tasks."""
+    texts = left.selectExpr("true", "*").union(right.selectExpr("false", "*")).toDF("is_left", "text")
+    keyed = _join_keys(_rarest_trigrams_first(texts.distinct()), threshold - _ROUNDING_SLACK)
+    blocks = keyed.groupBy("key").agg(
+        F.expr(f"int(ceil(count_if(is_left) / {block_size})) AS left_blocks"),
+        F.expr(f"int(ceil(count_if(NOT is_left) / {block_size})) AS right_blocks"),
+    )
+    blocks = checkpoint(blocks.where("left_blocks > 0 AND right_blocks > 0"))
+    shared = checkpoint(Lookup(blocks, ["key"]).join(keyed, "inner"))
+
+    def side(own: str, other: str) -> DataFrame:
+        return shared.where(F.col("is_left") == (own == "left")).selectExpr(
+            "key",
+            f"text AS {own}_text",
+            f"pmod(hash(text), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+
+    pairs = side("left", "right").join(side("right", "left").hint("merge"), ["key", "left_block", "right_block"])
+    return pairs.select("left_text", "right_text")
+
+
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """All pairs of a ``left`` and a ``right`` text whose ``similarity`` is at least ``threshold``.
 
@@ -48,21 +97,12 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = left.selectExpr("true", "*").union(right.selectExpr("false", "*")).toDF("is_left", "text")
-    ordered = _rarest_trigrams_first(texts.distinct())
-    lenient = threshold - _ROUNDING_SLACK
-    keyed = (
-        ordered.withColumn("size", F.size("trigrams"))
-        .selectExpr("*", f"size - CAST(ceil(size * {lenient}D) AS int) AS spare")
-        .selectExpr("is_left", "text", "trigrams", f"explode({_join_keys_sql(lenient)}) AS key")
-    )
-    lefts = keyed.where("is_left").selectExpr("key", "text AS left_text", "trigrams AS a")
-    rights = keyed.where("NOT is_left").selectExpr("key", "text AS right_text", "trigrams AS b")
+    both = f"struct({_trigrams_sql('left_text')}, {_trigrams_sql('right_text')})"
     return (
-        lefts.join(rights, "key")
-        .where(f"least(size(a), size(b)) >= greatest(size(a), size(b)) * {lenient}D")
+        candidate_pairs(left, right, threshold)
+        .distinct()
+        .selectExpr("*", f"inline(array({both})) AS (a, b)")
         .selectExpr("left_text", "right_text", "size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity")
         .where(F.col("similarity") >= threshold)
-        .distinct()
         .toDF(*left.columns, *right.columns, "similarity")
     )

@@ -1,6 +1,6 @@
 """The settlement archive, line by line: typed, classified, dated and freed of overlaps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.times import posting_time, utc_month
@@ -72,8 +72,9 @@ def settlement_ledger(spark: SparkSession, data_dir: str, output_dir: str | None
     Nothing is published if matching models has lost or added a line.
     """
     data = DataFolder(spark, data_dir)
-    booked = booked_lines(data)
-    ledger = with_settlement_model(booked, data.products).select(
+    booked, going_in = booked_lines(data), Observation()
+    counted = booked.observe(going_in, F.count("*").alias("n_lines"))
+    ledger = with_settlement_model(counted, data.products, keys_like=data.settlements).select(
         "row_id",
         "rule_id",
         *ACCOUNT_PERIOD,
@@ -88,10 +89,15 @@ def settlement_ledger(spark: SparkSession, data_dir: str, output_dir: str | None
         as_money("order_total").alias("order_total"),
         as_money("net_sales").alias("net_sales"),
     )
+
+    def check(written: DataFrame) -> None:
+        # A stage that is run again is observed twice, and an empty one not at all; only then are lines recounted.
+        n_written = written.count()
+        if n_written == 0 or n_written != going_in.get["n_lines"]:
+            require_same_count("matching lines to models", booked.count(), n_written)
+
     table = Table(spark, f"{work_dir(spark, output_dir)}/settlement_ledger", partition_by=["period"])
-    return table.replace(
-        ledger, check=lambda written: require_same_count("matching lines to models", booked.count(), written.count())
-    )
+    return table.replace(ledger, check)
 
 
 def transaction_times(spark: SparkSession, data_dir: str) -> DataFrame:

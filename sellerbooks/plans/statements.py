@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerbooks.functions.totals import money_sums, share_sum, share_sums
+from sellerbooks.functions.amounts import local_amount
+from sellerbooks.functions.text import trim_end
+from sellerbooks.functions.totals import as_money, money_sum, money_sums
 from sellerbooks.operators import statement
 from sellerbooks.operators.export import labelled_statement
-from sellerbooks.operators.ledger import pool_name
+from sellerbooks.operators.ledger import book, pool_name
+from sellerbooks.operators.normalize import repair_japanese_rows
 from sellerbooks.operators.statement import ALL_SUMS, OVERHEAD_SUMS, STATEMENT_KEY
-from sellerbooks.plans.ledger import booked_lines
-from sellerbooks.schema import ACCOUNT_PERIOD, FREIGHT_POOL, REFUND_POOL
+from sellerbooks.plans.ledger import archived_text, booked_lines
+from sellerbooks.schema import ACCOUNT_PERIOD, FREIGHT_POOL, REFUND_POOL, SETTLEMENT_MEASURES
 from sellerbooks.session import checkpoint
 from sellerbooks.sources.tables import DataFolder
 
@@ -35,23 +38,40 @@ def settlement_statement_legacy(spark: SparkSession, data_dir: str) -> DataFrame
     return statement.build_statement(archived_sums(DataFolder(spark, data_dir), legacy=True), legacy=True)
 
 
-def legacy_statement_gap(spark: SparkSession, data_dir: str, materiality: float = 0.00005) -> DataFrame:
-    """The figures of each account and period that the legacy rules got wrong, as a list of corrections to book."""
+def _lines_under_both_rules(data: DataFolder) -> DataFrame:
+    """Each archived line twice from one scan: as it is read today, and as ``legacy``."""
+    legacy = F.col("legacy")
+    amounts = {
+        name: F.when(legacy, local_amount(name, legacy=True)).otherwise(local_amount(name))
+        for name in SETTLEMENT_MEASURES
+    }
+    both = repair_japanese_rows(archived_text(data)).withColumn("legacy", F.explode(F.lit([False, True])))
+    # A line without a description meets only the default rules, as every line did under the legacy rules.
+    return both.withColumns(amounts | {"description": F.when(~legacy, trim_end(F.col("description")))})
+
+
+def legacy_statement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of each account and period that the legacy rules got wrong, as a list of corrections to book.
+
+    All amounts are exact. An account's shares of overhead are rounded to four places after they are added up.
+    """
     data = DataFolder(spark, data_dir)
+    booked = book(_lines_under_both_rules(data), data.rules)
+    sums = checkpoint(statement.statement_sums(booked, data.products, also_by=["legacy"]))
     current, legacy = (
-        statement.build_statement(archived_sums(data, legacy=legacy), legacy=legacy).withColumn("legacy", F.lit(legacy))
+        statement.build_statement(sums.where(sums.legacy == legacy), legacy=legacy).withColumn("legacy", F.lit(legacy))
         for legacy in (False, True)
     )
     figures = [name for name in current.columns if name not in (*STATEMENT_KEY, "legacy")]
     return (
         current.union(legacy)
         .groupBy(*ACCOUNT_PERIOD, "legacy")
-        .agg(*share_sums(*figures))
+        .agg(*money_sums(*figures))
         .unpivot([*ACCOUNT_PERIOD, "legacy"], figures, "figure", "value")
         .groupBy(*ACCOUNT_PERIOD, "figure")
-        .agg(share_sum("value", "legacy").alias("booked"), share_sum("value", "NOT legacy").alias("correct"))
-        .withColumn("correction", F.col("correct") - F.col("booked"))
-        .where(F.abs("correction") > materiality)
+        .agg(money_sum("value", "legacy").alias("booked"), money_sum("value", "NOT legacy").alias("correct"))
+        .withColumn("correction", as_money("correct - booked"))
+        .where("correction != 0")
     )
 
 

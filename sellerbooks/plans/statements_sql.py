@@ -66,7 +66,7 @@ WITH {ledger_tables(legacy=True)}, {statement_tables(legacy=True)} SELECT * FROM
 """
 
 _ACCOUNT_FIGURES = """
-UNPIVOT (SELECT period, country, account, sum(COLUMNS(* EXCLUDE (period, country, account, model_no)))::DOUBLE
+UNPIVOT (SELECT period, country, account, sum(COLUMNS(* EXCLUDE (period, country, account, model_no)))::DECIMAL(38,4)
          FROM ({}) GROUP BY period, country, account)
 ON COLUMNS(* EXCLUDE (period, country, account)) INTO NAME figure VALUE value
 """
@@ -76,7 +76,7 @@ SELECT period, country, account, figure, coalesce(before.value, 0) AS booked, co
        correct - booked AS correction
 FROM ({_ACCOUNT_FIGURES.format(SETTLEMENT_STATEMENT_LEGACY)}) before
 FULL JOIN ({_ACCOUNT_FIGURES.format(SETTLEMENT_STATEMENT)}) now USING (period, country, account, figure)
-WHERE abs(correction) > 0.00005
+WHERE correction != 0
 """
 
 STATEMENT_EXPORT = f"""

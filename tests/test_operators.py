@@ -14,7 +14,7 @@ from sellerbooks.operators.joins import Lookup, fits_broadcast
 from sellerbooks.operators.like_join import MAX_PATTERNS_PER_ANCHOR, first_like_matches
 from sellerbooks.operators.partitioning import in_batches
 from sellerbooks.operators.running_totals import with_running_totals
-from sellerbooks.operators.similarity import similar_texts
+from sellerbooks.operators.similarity import candidate_pairs, similar_texts
 from sellerbooks.session import settings
 from tests.builders import arrow_table, products
 from tests.compare import assert_rows
@@ -55,6 +55,22 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_tasks):
     assert max(sizes) < 5_000
 
 
+def test_a_salted_lookup_computes_costly_facts_once(spark, no_broadcast):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    scan = spark.range(1000).selectExpr("id % 7 AS key", "id AS amount")
+    lookup = Lookup(spark.range(7).selectExpr("id AS key", "-id AS value"), ["key"])
+    facts = scan.mapInArrow(costly, scan.schema)
+    for joined in (lookup.join(facts, summable=["amount"]), lookup.join(facts, keys_like=scan)):
+        assert sum(row.amount * row.value for row in joined.collect()) == -sum(n * (n % 7) for n in range(1000))
+    assert n_computed.value == 2 * 1000
+
+
 def test_size_is_measured_not_estimated(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         assert fits_broadcast(spark.range(10).selectExpr("repeat('x', 1000) AS text"))
@@ -98,15 +114,28 @@ def trigrams(text):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_similarity_join_finds_every_pair(spark, threshold):
-    [long] = random_texts(3, "abcdefghij", [90], 1)
-    left = {*random_texts(4, "aAb😀 ", range(9), 150), *(long[:length] for length in range(0, 90, 5))}
-    right = {*random_texts(5, "aAb😀 ", range(9), 150), *(long[2:length] for length in range(0, 90, 3))}
+    [long] = random_texts(3, "abcdefghij", [150], 1)
+    left = {*random_texts(4, "aAb😀 ", range(9), 150), *(long[:length] for length in range(0, 150, 5))}
+    right = {*random_texts(5, "aAb😀 ", range(9), 150), *(long[2:length] for length in range(0, 150, 3))}
     pairs = [(a, b, trigrams(a), trigrams(b)) for a in left for b in right]
     scored = [(a, b, len(x & y) / len(x | y)) for a, b, x, y in pairs if x and y]
     found = similar_texts(frame(spark, a=[*left, None]), frame(spark, b=[*right, *right]), threshold)
     assert_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
+def test_unrelated_long_codes_give_less_than_one_candidate_each(spark):
+    unknown, catalog = (random_texts(count, "0123456789ABCDEF", [20], count) for count in (1000, 2000))
+    assert candidate_pairs(frame(spark, a=unknown), frame(spark, b=catalog), 0.5).count() < len(unknown) / 2
+
+
+def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, many_tasks):
+    spellings = frame(spark, a=[" " * before + "abc" + " " * after for before in range(10) for after in range(10)])
+    pairs = candidate_pairs(spellings, spellings, 0.5, block_size=10)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert pairs.distinct().count() == 100 * 100
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_components_of_a_long_chain_and_a_hub_across_tasks(spark, many_tasks):
     chain = [f"c{number}" for number in random.Random(6).sample(range(600), 600)]
     spokes = [f"s{number}" for number in range(300)]

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from sellerbooks.jobs import JOBS
+from sellerbooks.operators.joins import fits_broadcast
+from sellerbooks.session import settings
 from sellerbooks.sources.report_files import read_settlement_files
 from sellerbooks.sources.tables import DataFolder
 
@@ -40,3 +42,19 @@ def test_amounts_are_parsed_once_for_the_total_check(spark, odd_dir, plan_of):
 
 def test_the_worst_campaigns_are_chosen_before_the_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(JOBS["wasted_ad_spend"](spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", ["settlement_statement", "catalog_restatement", "legacy_statement_gap"])
+def test_the_archive_is_read_once_when_the_catalogue_is_too_large_to_broadcast(spark, small_dir, monkeypatch, name):
+    archive, n_read = DataFolder(spark, small_dir).settlements, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(DataFolder, "settlements", archive.mapInArrow(counted, archive.schema))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16KB"}):
+        assert not fits_broadcast(DataFolder(spark, small_dir).products)
+        assert JOBS[name](spark, small_dir).count() > 0
+    assert n_read.value == archive.count()

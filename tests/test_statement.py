@@ -1,11 +1,18 @@
 """One account's statement and one campaign's split, worked by hand."""
 
+from decimal import Decimal
+
 import pytest
 
 from sellerbooks.operators.attribution import split_among_tokens
 from sellerbooks.operators.checks import RowCountError
 from sellerbooks.plans import ledger
-from sellerbooks.plans.statements import settlement_statement, settlement_statement_legacy
+from sellerbooks.plans.statements import (
+    legacy_statement_gap,
+    settlement_statement,
+    settlement_statement_legacy,
+    statement_export,
+)
 from sellerbooks.sinks.table import Table
 from tests.builders import products, rules, write_data_folder
 from tests.compare import assert_rows
@@ -62,7 +69,32 @@ def test_split_of_spend(spark, legacy, shares):
 
 def test_a_ledger_that_gained_lines_is_not_published(spark, account, tmp_path, monkeypatch):
     match = ledger.with_settlement_model
-    monkeypatch.setattr(ledger, "with_settlement_model", lambda lines, catalog: match(lines.union(lines), catalog))
+    monkeypatch.setattr(ledger, "with_settlement_model", lambda rows, catalog, **_: match(rows.union(rows), catalog))
     with pytest.raises(RowCountError, match="9 rows into 18"):
         ledger.settlement_ledger(spark, account, str(tmp_path))
     assert not Table(spark, f"{tmp_path}/settlement_ledger").exists()
+
+
+def test_corrections_are_exact_beyond_the_precision_of_doubles(spark, tmp_path):
+    lines = [
+        {"type": "Order", "sku": "S1", "product_sales": "1", "selling_fees": "9999999999999.9901"},
+        {"type": "Order", "sku": "S1", "selling_fees": "1,234"},
+        {"type": "Order", "total": "-8"},
+        {"type": "Adjustment", "total": "-4"},
+    ]
+    data_dir = write_data_folder(tmp_path, settlement_rows=lines, type_rules=rules(Order="Order", Adjustment="调整"))
+    fees = ("selling_fees", Decimal("10000000000001.2241"), Decimal("10000000001233.9901"), Decimal("1232.766"))
+    gap = legacy_statement_gap(spark, data_dir).select("figure", "booked", "correct", "correction")
+    assert sorted(gap.collect()) == [("freight", -4, -12, -8), fees]
+
+
+def test_the_export_is_sorted_and_has_the_labels_of_the_accounting_workbooks(spark, tmp_path):
+    keys = [(period, account, sku) for period in ("2024-07", "2024-08") for account in "AB" for sku in ("M", "Z", "a")]
+    lines = [{"type": "Order", "period": period, "account": account, "sku": sku} for period, account, sku in keys[::-1]]
+    data_dir = write_data_folder(tmp_path, settlement_rows=lines, type_rules=rules(Order="Order"))
+    export = statement_export(spark, data_dir, pools=["ad_fee"])
+    assert [(row.period, row.account, row.model_no) for row in export.collect()] == keys
+    labels = """period country account model_no 数量 产品收入 代收销售税 运费收入 代收运费税 包装收入 代收包装税 销售折扣
+        代收销售折扣税 市场预扣税 selling_fees FBA配送费 其他交易费用 积分费 其他 合计 订单总额 销售金额 退款 调整 FBA运费
+        ad_fee other_overhead"""
+    assert export.columns == labels.split()
