@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from sellerbooks.filesystem import Folder
 from sellerbooks.jobs import JOBS
 from sellerbooks.plans.dimensions import snapshot_dimensions
 from sellerbooks.plans.intake import archive_report_folders
@@ -18,6 +19,7 @@ from sellerbooks.sinks.spreadsheets import write_csv
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.databases import Database
 from sellerbooks.sources.folders import watch_report_folders
+from sellerbooks.sources.report_files import header_map
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.streaming.ingest import start_folder_ingest
 from sellerbooks.streaming.runner import StreamRun
@@ -40,9 +42,12 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a data folder."""
-    spark, job = build_session(args.master), JOBS[args.job]
-    takes_output = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, output_dir=args.output) if takes_output else job(spark, args.data)
+    job, options = JOBS[args.job], {"output_dir": args.output, "periods": args.periods}
+    accepted = inspect.signature(job).parameters
+    if args.periods and "periods" not in accepted:
+        raise SystemExit(f"{args.job} always covers all periods")
+    spark = build_session(args.master)
+    result = job(spark, args.data, **{name: value for name, value in options.items() if name in accepted})
     if args.publish:
         result = Table(spark, args.publish).replace(result)
     _present(result, args)
@@ -61,7 +66,7 @@ def _superseded(args: argparse.Namespace) -> None:
 
 def _close(args: argparse.Namespace) -> None:
     """Publish the periodic reports; run it again to resume after a stop."""
-    controls = close_periods(build_session(args.master), args.data, args.output, args.reports)
+    controls = close_periods(build_session(args.master), args.data, args.output, args.reports, args.periods)
     _present(controls.orderBy("period", "report"), args)
 
 
@@ -73,8 +78,12 @@ def _snapshot(args: argparse.Namespace) -> None:
 
 
 def _archive(args: argparse.Namespace) -> None:
-    """Pack downloaded reports into a data folder."""
-    archive_report_folders(build_session(args.master), args.downloads, args.data).groupBy("period").count().show()
+    """Add downloaded reports to the archive of a data folder."""
+    spark = build_session(args.master)
+    headers, archive = header_map(DataFolder(spark, args.data).column_map), f"{args.data}/report_files"
+    audit = archive_report_folders(spark, args.downloads, archive, headers, args.periods, args.families)
+    audit = audit.where(audit.period.isin(args.periods or Folder(spark, args.downloads).folder_names()))
+    audit.groupBy("period", "status").count().orderBy("period", "status").show(args.rows)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -98,17 +107,19 @@ _ARGUMENTS = {
     "--order-by": {"nargs": "+", "metavar": "COLUMN", "help": "sort what is printed or written as CSV"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--reports": {"nargs": "+", "choices": REPORTS, "default": REPORTS},
+    "--periods": {"nargs": "+", "metavar": "PERIOD", "help": "read only the files of these periods"},
+    "--families": {"nargs": "+", "metavar": "LETTER", "help": "take only the files whose names begin with these"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
 }
 _PRESENTATION = ["--order-by", "--csv", "--rows"]
 _COMMANDS = {
     "list": (_list, []),
-    "run": (_run, ["job", "--data", "--output", "--publish", *_PRESENTATION]),
+    "run": (_run, ["job", "--data", "--output", "--periods", "--publish", *_PRESENTATION]),
     "show": (_show, ["table", *_PRESENTATION]),
     "superseded": (_superseded, ["table"]),
-    "close": (_close, ["output", "--data", "--reports", *_PRESENTATION]),
+    "close": (_close, ["output", "--data", "--reports", "--periods", *_PRESENTATION]),
     "snapshot": (_snapshot, ["connections", "--data"]),
-    "archive": (_archive, ["downloads", "--data"]),
+    "archive": (_archive, ["downloads", "--data", "--periods", "--families", "--rows"]),
     "watch": (_watch, ["downloads", "output", "--data", "--every"]),
 }
 

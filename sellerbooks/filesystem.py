@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -24,6 +24,17 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def folder_names(self) -> list[str]:
+        """The names of the folders within this one, sorted. It must exist."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path) if status.isDirectory())
+
+    def hand_over(self, name: str, target: "Folder", new_name: str) -> None:
+        """Make one of this folder's entries appear in another folder, under a name that is still free there."""
+        self._fs.mkdirs(target._path)
+        new_path = self._make_path(target._path, new_name)
+        if target.has(new_name) or not self._fs.rename(self._make_path(self._path, name), new_path):
+            raise FileExistsError(f"{target.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._make_path(self._path, name))
@@ -34,11 +45,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its content at once."""
-        draft = self._make_path(self._path, f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._make_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._make_path(self._path, name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.hand_over(draft, self, name)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that the scan passes over."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark).toDF("uri")

@@ -27,6 +27,7 @@ _ALL = (
     reports.campaign_ad_report_legacy,
     reports.settlement_summary_legacy,
     period_close.period_close_run,
+    period_close.monthly_close,
     intake.report_manifest,
     intake.ingest_audit,
     intake.ad_files_load,

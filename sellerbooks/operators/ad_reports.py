@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sellerbooks.functions.text import clean_model
 from sellerbooks.functions.totals import ad_metric_sums, ad_ratios, count_sum, share_sums
-from sellerbooks.operators.attribution import model_shares, split_among_tokens
+from sellerbooks.operators.attribution import model_shares, tokens_by_name, with_token_models
 from sellerbooks.operators.catalog import with_exact_model
 from sellerbooks.operators.checks import require_same_count
 from sellerbooks.schema import ACCOUNT_PERIOD, AD_METRICS
@@ -52,8 +52,9 @@ def spend_by_model(ads: DataFrame, products: DataFrame, legacy: bool = False) ->
 
     Fails if model matching changed the number of tokens, and warns of tokens that got no model.
     """
+    tokens = tokens_by_name(ads, ACCOUNT_PERIOD, ["spend"], legacy=legacy)
     totals = checkpoint(
-        model_shares(ads, products, ACCOUNT_PERIOD, ["spend"], legacy=legacy)
+        with_token_models(tokens, products)
         .withColumn("model_no", clean_model(F.col("model_no")))
         .groupBy("period", "account", F.col("country").alias("country_region"), "model_no")
         .agg(
@@ -62,8 +63,9 @@ def spend_by_model(ads: DataFrame, products: DataFrame, legacy: bool = False) ->
             count_sum("n_shares", where="matched_by = 'none'").alias("n_unresolved"),
         )
     )
-    n_tokens, n_unresolved = totals.select(count_sum("n_tokens"), count_sum("n_unresolved")).first()
-    require_same_count("matching ad tokens to models", split_among_tokens(ads).count(), n_tokens)
+    counts = tokens.select("n_shares").unionByName(totals.select("n_tokens", "n_unresolved"), allowMissingColumns=True)
+    n_going_in, n_tokens, n_unresolved = counts.select(*map(count_sum, counts.columns)).first()
+    require_same_count("matching ad tokens to models", n_going_in, n_tokens)
     level = logging.WARNING if n_unresolved else logging.INFO
     logger.log(level, "%d of %d ad tokens got no model", n_unresolved, n_tokens)
     return totals.drop("n_tokens", "n_unresolved")

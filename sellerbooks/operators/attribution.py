@@ -70,6 +70,10 @@ def resolve_tokens(rows: DataFrame, products: DataFrame, naming: NamingRules = D
     ``product_id`` that it found.
     """
     tokens = split_among_tokens(rows.select("name").dropna().distinct(), naming=naming).select("token").distinct()
+    return _resolve(tokens, products)
+
+
+def _resolve(tokens: DataFrame, products: DataFrame) -> Lookup:
     tried = checkpoint(
         tokens.join(_exact_models(products), "token", "left").withColumn(
             "pattern", F.when(F.col("exact_by").isNull(), campaigns.fuzzy_pattern(F.col("token")))
@@ -97,21 +101,37 @@ def with_ad_model(tokens: DataFrame, resolved: Lookup, summable: Sequence[str] =
     return joined.fillna({"model_no": UNRESOLVED, "matched_by": "none"})
 
 
-def model_shares(
+def tokens_by_name(
     rows: DataFrame,
-    products: DataFrame,
     by: Sequence[str],
     metrics: Sequence[str],
     *,
     naming: NamingRules = DEFAULT_NAMING,
     legacy: bool = False,
 ) -> DataFrame:
-    """Shares of the metrics with their model, ready to be summed by ``by`` and the model.
+    """Each ``token`` with its shares of the metrics, checkpointed, from the only pass over the rows.
 
     A campaign reports every day under the same name, so its rows are added up before the name is taken apart.
     A result row therefore stands for several tokens, and ``n_shares`` says for how many.
     """
     named = rows.groupBy(*by, "name").agg(*subtotals(*metrics), F.count("*").alias("n_shares"))
     tokens = split_among_tokens(named, metrics, naming=naming, legacy=legacy)
-    shares = tokens.select(*by, "token", "n_tokens", *metrics, "n_shares")
-    return with_ad_model(shares, resolve_tokens(rows, products, naming), summable=[*metrics, "n_shares"])
+    return checkpoint(tokens.select(*by, "token", "n_tokens", *metrics, "n_shares"))
+
+
+def with_token_models(tokens: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``model_no`` and ``matched_by`` to the output of ``tokens_by_name``."""
+    return with_ad_model(tokens, _resolve(tokens.select("token").dropna().distinct(), products))
+
+
+def model_shares(
+    rows: DataFrame,
+    products: DataFrame,
+    by: Sequence[str],
+    metrics: Sequence[str],
+    *,
+    naming: NamingRules = DEFAULT_NAMING,
+    legacy: bool = False,
+) -> DataFrame:
+    """``tokens_by_name`` with their models, ready to be summed by ``by`` and the model."""
+    return with_token_models(tokens_by_name(rows, by, metrics, naming=naming, legacy=legacy), products)

@@ -33,8 +33,6 @@ LABELS = {
     "freight": "FBA运费",
 }
 
-MAX_POOL_COLUMNS = 200
-
 # The empty name, and those that published tables use for themselves.
 _RESERVED = ("", "part", "_cleared")
 
@@ -50,23 +48,31 @@ def _unique(names: Iterable[str]) -> list[str]:
     return unique
 
 
+def pools_in(sums: DataFrame) -> list[str]:
+    """The pools that occur in ``statement_sums``, in order. There are no more of them than rules."""
+    found = sums.dropna(subset="pool_class").select(pool_name(F.col("pool_class"))).distinct()
+    return sorted(row[0] for row in found.collect())
+
+
+def own_columns(pools: Sequence[str]) -> dict[str, str]:
+    """For ``build_statement``: a plain column name for each of these pools that has no fixed column."""
+    return {f"pool_{number}": pool for number, pool in enumerate(pools) if pool not in (FREIGHT_POOL, REFUND_POOL)}
+
+
+def with_labels(statement: DataFrame, pool_columns: Mapping[str, str], labels: Mapping[str, str] = LABELS) -> DataFrame:
+    """Rename a statement's columns to their labels, and those of ``own_columns`` to their pools."""
+    headings = {**labels, **pool_columns}
+    return statement.toDF(*_unique(headings.get(name, name) for name in statement.columns))
+
+
 def labelled_statement(
     sums: DataFrame, pools: Sequence[str] | None = None, labels: Mapping[str, str] = LABELS, legacy: bool = False
 ) -> DataFrame:
     """The statement under its labels, from stored or checkpointed ``statement_sums``. No value is null.
 
     By default every pool that occurs gets a column. With a list of ``pools`` the columns are the same from
-    run to run. In that case, or beyond ``MAX_POOL_COLUMNS``, ``other_overhead`` holds all remaining pools.
+    run to run, and ``other_overhead`` holds all remaining pools.
     """
-    all_listed = False
-    if pools is None:
-        found = sums.select(pool_name(F.col("pool_class")).alias("pool"))
-        found = found.where(~F.col("pool").isin(FREIGHT_POOL, REFUND_POOL)).distinct().orderBy("pool")
-        names = [row.pool for row in found.take(MAX_POOL_COLUMNS + 1)]
-        pools, all_listed = names[:MAX_POOL_COLUMNS], len(names) <= MAX_POOL_COLUMNS
-    columns = {f"pool_{number}": pool for number, pool in enumerate(pools) if pool not in (FREIGHT_POOL, REFUND_POOL)}
+    columns = own_columns(pools_in(sums) if pools is None else pools)
     statement = build_statement(sums, columns, legacy)
-    if all_listed:
-        statement = statement.drop("other_overhead")
-    headings = {**labels, **columns}
-    return statement.toDF(*_unique(headings.get(name, name) for name in statement.columns))
+    return with_labels(statement.drop("other_overhead") if pools is None else statement, columns, labels)

@@ -49,12 +49,17 @@ def classify(lines: DataFrame, rules: DataFrame, *, keep_unmatched: bool = False
 def unclassified(lines: DataFrame, rules: DataFrame, legacy: bool = False) -> DataFrame:
     """The lines that ``classify`` drops, each with the ``reason``: what the rules lack for it."""
     lost = classify(lines, rules, keep_unmatched=True, legacy=legacy).where("rule_id IS NULL")
+    return with_reason(lost.select(*lines.columns), rules)
+
+
+def with_reason(lost: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``reason`` to lines that are known to have no rule."""
     types = Lookup(
         rules.selectExpr(*_RULE_SCOPE, "true AS type_known").distinct(), _RULE_SCOPE, null_safe=["type"], sized_by=rules
     )
     countries = Lookup(rules.selectExpr("country", "true AS country_known").distinct(), ["country"], sized_by=rules)
     return countries.join(types.join(lost)).selectExpr(
-        *lines.columns,
+        *lost.columns,
         "CASE WHEN type_known THEN 'no_default' WHEN country_known THEN 'unknown_type' ELSE 'unknown_country' END"
         " AS reason",
     )

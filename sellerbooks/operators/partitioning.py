@@ -1,10 +1,13 @@
 """Dividing input among tasks and among batches."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerbooks.session import shuffle_partitions
+
 _TASK_GROUPS = 256
 
 
@@ -23,6 +26,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return over_all_cores(scan, key) if tasks_per_core(scan) <= 0.5 else scan
 
 
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort rows for writing. Ranges give each small group one file and divide a large group among several tasks."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+
+
 def task_group() -> Column:
     """One of a few hundred groups of scan tasks.
 
@@ -37,11 +45,16 @@ def in_batches(rows: DataFrame, column: str, n_batches: int) -> list[DataFrame]:
 
     Every row is in exactly one batch, and rows with equal values stay together.
     """
+    return [rows.where(condition) for condition in batch_conditions(rows, column, n_batches)]
+
+
+def batch_conditions(rows: DataFrame, column: str, n_batches: int) -> list[Column]:
+    """What the rows of each batch of ``in_batches`` meet."""
     is_time = dict(rows.dtypes)[column] == "timestamp"
     number = F.unix_micros(column) if is_time else F.col(column)
     first, last = rows.select(F.min(number), F.max(number)).first()
     if first is None:
-        return [rows]
+        return [F.lit(True)]
     ends = [F.lit(first + (last - first) * place // n_batches) for place in range(1, n_batches + 1)]
     reached = [F.col(column) <= (F.timestamp_micros(end) if is_time else end) for end in ends]
-    return [rows.where(reached[0]), *(rows.where(~earlier & this) for earlier, this in pairwise(reached))]
+    return [reached[0], *(~earlier & this for earlier, this in pairwise(reached))]

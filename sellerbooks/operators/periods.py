@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The session setting that raises the bound on the calendar, which is collected.
+MAX_PERIODS_SETTING = "spark.sellerbooks.maxPeriods"
 MAX_PERIODS = 10_000
 
 
 def list_periods(rows: DataFrame) -> list[str]:
     """The distinct periods of a table, in order. They grow with the calendar, not with trade."""
-    periods = rows.select("period").distinct().orderBy("period").take(MAX_PERIODS + 1)
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} different periods; the column should hold months or weeks")
+    limit = int(rows.sparkSession.conf.get(MAX_PERIODS_SETTING, str(MAX_PERIODS)))
+    periods = rows.select("period").distinct().orderBy("period").take(limit + 1)
+    if len(periods) > limit:
+        raise ValueError(f"more than {limit} different periods, which should be months; see {MAX_PERIODS_SETTING}")
     return [row.period for row in periods]
 
 

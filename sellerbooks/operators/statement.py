@@ -32,8 +32,9 @@ _TERMS = {
     "pool_total": ("'pool'", "total"),
     "n_orders": ("'order'", "1"),
     "n_refunds": ("'refund'", "1"),
+    "n_unused": ("'unused'", "1"),
 }
-ALL_SUMS = tuple(_TERMS)
+ALL_SUMS = tuple(name for name in _TERMS if name != "n_unused")
 OVERHEAD_SUMS = ("net_sales", "pool_total", "n_orders")
 # The least from which ``build_statement`` can work; further order columns are shown if they are there.
 CORE_SUMS = (*OVERHEAD_SUMS, "refund", "adjustment", "n_refunds")

@@ -1,5 +1,7 @@
 """What has arrived in the report folders, whether it is usable, and loading it."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from sellerbooks.operators.partitioning import spread
 from sellerbooks.operators.periods import list_periods, periods_between
 from sellerbooks.schema import (
     ACCOUNT,
+    AD_FAMILIES,
     AD_METRICS,
     DISPLAY_ADS,
     FAMILIES,
+    FILE,
     PRODUCT_AD_METRICS,
     PRODUCT_ADS,
     SETTLEMENT_COLUMNS,
@@ -20,36 +24,57 @@ from sellerbooks.session import checkpoint, settings, work_dir
 from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources import report_files
-from sellerbooks.sources.folders import read_in_pieces
-from sellerbooks.sources.report_files import FILE_IDENTITY, header_map, of_families, open_reports, with_name_tags
+from sellerbooks.sources.folders import ReportFolders
+from sellerbooks.sources.large_files import read_in_pieces
+from sellerbooks.sources.report_files import FILE_IDENTITY, header_map, one_row_per_file, open_reports, with_name_tags
 from sellerbooks.sources.tables import DataFolder
 from sellerbooks.sources.workbooks import sheet_rows
 
 _FEED = ("family", *ACCOUNT)
 
 
-def archive_report_folders(spark: SparkSession, reports_dir: str, data_dir: str) -> DataFrame:
-    """Publish the downloads under ``reports_dir`` as the ``report_files`` of a data folder.
-
-    Jobs can read the downloads where they are, but this packs very many small files into a few large ones and
-    cuts very large files into pieces, so that every later scan has tasks of even size.
+def archive_report_folders(
+    spark: SparkSession,
+    reports_dir: str,
+    archive_dir: str,
+    headers: Mapping[str, str],
+    periods: Sequence[str] | None = None,
+    families: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add downloads to the archive of report files, and return each archived file's size, digest and audit.
+
+    A file replaces its stored version, and all other files stay. Jobs can read the downloads where they are, but
+    the archive packs very many small files into a few large ones and cuts very large files into pieces, so that
+    every later scan has tasks of even size.
+
+    Args:
+        spark: The session.
+        reports_dir: The folder that holds ``<period>/<file>``.
+        archive_dir: The archive; ``report_files`` within a data folder.
+        headers: The header map, by which the header of a settlement file is found.
+        periods: The folders to take; by default all.
+        families: The first letters of the files to take; by default any.
     """
-    files = read_in_pieces(spark, reports_dir, header_map(DataFolder(spark, data_dir).column_map))
+    archive = Table(spark, archive_dir, partition_by=["period", "family", "kind"])
+    files = read_in_pieces(ReportFolders(spark, reports_dir, periods, families), headers)
+    files = report_files.with_storage_columns(files).withColumn("family", F.substring("file_name", 1, 1))
+    touched = list_periods(files)
+    if archive.exists():
+        stored = archive.read(F.col("period").isin(touched))
+        files = files.unionByName(Lookup(checkpoint(files.select(*FILE)), FILE).join(stored, "left_anti"))
     # A row is a whole file, so Parquet must not wait for its usual hundred rows before it checks their size.
     with settings(spark, {"parquet.page.size.row.check.min": "1"}):
-        return Table(spark, f"{data_dir}/report_files").replace(files)
+        archive.publish_sections(files, touched)
+
+    archived = archive.read()
+    audit = open_reports(archived, headers).select(*FILE, "status", "n_rows")
+    return one_row_per_file(archived).select(*FILE, "family", "n_bytes", "digest").join(audit, list(FILE))
 
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report file with the tags of its name, its size and its encoding, before anything is loaded."""
-    files = with_name_tags(of_families(DataFolder(spark, data_dir).files, FAMILIES))
-    return files.select(
-        *FILE_IDENTITY,
-        *_FEED,
-        "extension",
-        report_files.file_encoding().alias("encoding"),
-        F.length("content").cast("bigint").alias("n_bytes"),
-    )
+    files = with_name_tags(one_row_per_file(DataFolder(spark, data_dir).report_files(families=FAMILIES)))
+    return files.select(*FILE_IDENTITY, *_FEED, "extension", report_files.file_encoding().alias("encoding"), "n_bytes")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +87,7 @@ def ingest_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def ad_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the rows of all ad files, in any format, encoding and layout, as one typed table."""
     data = DataFolder(spark, data_dir)
-    rows = report_files.read_ad_files(data.files, header_map(data.column_map))
+    rows = report_files.read_ad_files(data.report_files(families=AD_FAMILIES), header_map(data.column_map))
     stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/ad_files_load").replace(rows)
     return stored.select("file_id", "period", *_FEED, *report_files.AD_COLUMNS)
 
@@ -70,7 +95,7 @@ def ad_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def settlement_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the rows of all settlement files, in any language and number format, as one typed table."""
     data = DataFolder(spark, data_dir)
-    rows = report_files.read_settlement_files(data.files, header_map(data.column_map))
+    rows = report_files.read_settlement_files(data.report_files(families=[SETTLEMENTS]), header_map(data.column_map))
     stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/settlement_files_load").replace(rows)
     return stored.select("file_id", "period", *ACCOUNT, *SETTLEMENT_COLUMNS)
 
@@ -80,7 +105,8 @@ def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     This keeps the columns that the typed loads drop.
     """
-    workbooks = spread(DataFolder(spark, data_dir).files.where(F.col("file_name").endswith(".xlsx")), "file_id")
+    files = report_files.with_storage_columns(DataFolder(spark, data_dir).files)
+    workbooks = spread(files.where(F.col("kind") == report_files.WORKBOOK), "file_id")
     status = f"""CASE WHEN sheet IS NULL THEN '{report_files.UNREADABLE}'
                       WHEN exists(sheet, row -> row.row_no > 1) THEN '{report_files.LOADED}'
                       ELSE '{report_files.NO_ROWS}' END AS status"""
@@ -103,7 +129,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A null ``mapped_name`` marks a header that the header map lacks.
     """
     data = DataFolder(spark, data_dir)
-    opened = open_reports(of_families(data.files, FAMILIES), header_map(data.column_map))
+    opened = open_reports(data.report_files(families=FAMILIES), header_map(data.column_map))
     places = """
         transform(array_distinct(array_remove(header, '')),
                   name -> named_struct('name', name,
@@ -145,7 +171,7 @@ def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
                      'missing_columns', array_join(array_except(expected, names), '|'),
                      'dropped_headers', array_join(filter(header, (cell, i) -> NOT ({is_loaded})), '|'))"""
     return (
-        report_files.with_column_names(open_reports(of_families(data.files, FAMILIES), headers), headers)
+        report_files.with_column_names(open_reports(data.report_files(families=FAMILIES), headers), headers)
         .withColumn("expected", expected)
         .selectExpr(*FILE_IDENTITY, f"inline(if(header IS NULL, NULL, array({layout})))")
     )
@@ -156,11 +182,9 @@ def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Contents are compared by SHA-256, so they are read once and never shuffled.
     """
-    reports = with_name_tags(of_families(DataFolder(spark, data_dir).files, FAMILIES))
+    reports = with_name_tags(one_row_per_file(DataFolder(spark, data_dir).report_files(families=FAMILIES)))
     files = checkpoint(
-        reports.where("account IS NOT NULL AND length(content) > 0").select(
-            *FILE_IDENTITY, *_FEED, "modified_at", F.sha2("content", 256).alias("digest")
-        )
+        reports.where("account IS NOT NULL AND n_bytes > 0").select(*FILE_IDENTITY, *_FEED, "modified_at", "digest")
     )
     copies = (
         files.groupBy(*_FEED, "digest")
@@ -179,7 +203,7 @@ def duplicate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a feed (family, country and account) that had delivered before has no usable file."""
     data = DataFolder(spark, data_dir)
-    named = of_families(data.files, FAMILIES).where(F.col("file_name").contains("-"))
+    named = data.report_files(families=FAMILIES).where(F.col("file_name").contains("-"))
     arrivals = checkpoint(
         open_reports(named, header_map(data.column_map))
         .groupBy(*_FEED, "period")

@@ -1,22 +1,31 @@
 """Closing the books: all periodic reports in one run that can be stopped and started again."""
 
+import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerbooks.filesystem import Folder
 from sellerbooks.functions.totals import share_sum
 from sellerbooks.operators.ad_reports import campaign_performance, listing_performance, spend_by_model
-from sellerbooks.plans.reports import SUMMARY_INPUT_COLUMNS, summarize_settlements
+from sellerbooks.operators.partitioning import in_key_order
+from sellerbooks.operators.periods import latest_period
+from sellerbooks.operators.running_totals import with_running_totals
+from sellerbooks.operators.statement import STATEMENT_KEY
+from sellerbooks.plans.reports import SUMMARY_INPUT_COLUMNS, Periods, summarize_settlements
 from sellerbooks.schema import (
     ACCOUNT_PERIOD,
+    AD_FAMILIES,
     AD_METRICS,
     CAMPAIGN_AD_FAMILIES,
     DISPLAY_ADS,
     PRODUCT_AD_METRICS,
     PRODUCT_ADS,
+    SETTLEMENTS,
 )
 from sellerbooks.session import work_dir
 from sellerbooks.sinks.loads import FileLoad
@@ -41,6 +50,14 @@ CONTROL_COLUMNS = {
     "campaign_ad_report": "spend",
     "settlement_summary": "net_sales",
 }
+# The columns by which each report is sorted.
+REPORT_KEYS = {
+    "ad_spend_report": ("period", "account", "country_region", "model_no"),
+    "product_ad_report": ("period", "country_region", "account", "model_no", "asin"),
+    "display_ad_report": ("period", "country_region", "account", "model_no", "asin"),
+    "campaign_ad_report": ("period", "family", "country_region", "account", "model_no"),
+    "settlement_summary": STATEMENT_KEY,
+}
 REPORTS = tuple(CONTROL_COLUMNS)
 AD_REPORTS = REPORTS[:-1]
 
@@ -48,13 +65,19 @@ AD_REPORTS = REPORTS[:-1]
 class _Close:
     """The steps of a close. Each publishes one table, and is skipped if an earlier attempt got that far."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, periods: Periods):
         self.spark = spark
+        self.periods = None if periods is None else sorted(set(periods))
         self.output_dir = output_dir
         self.live = DataFolder(spark, data_dir)
         self.frozen = DataFolder(spark, f"{output_dir}/dimensions")
 
-    def freeze_dimensions(self) -> None:
+    def freeze_inputs(self) -> None:
+        folder = Folder(self.spark, self.output_dir)
+        if not folder.has("periods.json"):
+            folder.create_text("periods.json", json.dumps(self.periods))
+        if json.loads(folder.read_text("periods.json")) != self.periods:
+            raise ValueError(f"{self.output_dir} holds a close of other periods; use a new folder")
         for name in DIMENSIONS:
             snapshot = Table(self.spark, f"{self.frozen.path}/{name}")
             if not snapshot.exists():
@@ -63,29 +86,39 @@ class _Close:
     def publish_audit(self) -> None:
         audit = Table(self.spark, f"{self.output_dir}/ingest_audit")
         if not audit.exists():
-            ignored = ignored_files(self.live.files).withColumn("n_rows", F.lit(0))
-            audit.publish(self.ad_load.audit().union(self.settlement_load.audit()).union(ignored))
+            audit.publish(self.audit())
+
+    def audit(self) -> DataFrame:
+        ignored = ignored_files(self.live.report_files(self.periods)).withColumn("n_rows", F.lit(0))
+        return self.ad_load.audit().union(self.settlement_load.audit()).union(ignored)
+
+    def sorted_report(self, name: str) -> DataFrame:
+        return in_key_order(getattr(self, name)(), REPORT_KEYS[name])
 
     def publish_report(self, name: str) -> DataFrame:
         table = Table(self.spark, f"{self.output_dir}/{name}", partition_by=["period"])
         if table.exists():
             logger.info("%s is already published", name)
             return table.read()
-        return table.replace(getattr(self, name)())
+        return table.replace(self.sorted_report(name))
 
-    def _load(self, name: str, read: Callable[..., DataFrame], columns: Sequence[str]) -> FileLoad:
+    def _load(
+        self, name: str, families: Sequence[str], read: Callable[..., DataFrame], columns: Sequence[str]
+    ) -> FileLoad:
         load = FileLoad(self.spark, f"{self.output_dir}/{name}")
         if not load.table.exists():
-            load.replace(read(self.live.files, header_map(self.frozen.column_map), columns=columns))
+            files = self.live.report_files(self.periods, families)
+            load.replace(read(files, header_map(self.frozen.column_map), columns=columns))
         return load
 
     @cached_property
     def ad_load(self) -> FileLoad:
-        return self._load("ad_input", read_ad_files, [*AD_COLUMNS, f"{UNTRANSLATED}sku", f"{UNTRANSLATED}spend"])
+        columns = [*AD_COLUMNS, f"{UNTRANSLATED}sku", f"{UNTRANSLATED}spend"]
+        return self._load("ad_input", AD_FAMILIES, read_ad_files, columns)
 
     @cached_property
     def settlement_load(self) -> FileLoad:
-        return self._load("settlement_input", read_settlement_files, SUMMARY_INPUT_COLUMNS)
+        return self._load("settlement_input", [SETTLEMENTS], read_settlement_files, SUMMARY_INPUT_COLUMNS)
 
     def _ads(self, *families: str) -> DataFrame:
         return self.ad_load.rows().where(F.col("family").isin(*families))
@@ -110,17 +143,19 @@ class _Close:
         return summarize_settlements(lines, self.frozen.rules, self.frozen.products, self.output_dir)
 
 
-def close_periods(spark: SparkSession, data_dir: str, output_dir: str, reports: Sequence[str] = REPORTS) -> DataFrame:
+def close_periods(
+    spark: SparkSession, data_dir: str, output_dir: str, reports: Sequence[str] = REPORTS, periods: Periods = None
+) -> DataFrame:
     """Publish the file audit and the named reports, by period, and return a control total for each period.
 
     The catalogue, the rules, the header map and the rows of the files are stored in ``output_dir`` first,
     and all reports work from those copies. Calling this again with the same ``output_dir`` does only what is
-    still missing, from the same copies; use a new folder to close with new data.
+    still missing, from the same copies; use a new folder to close with new data or other ``periods``.
     """
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports among: {', '.join(REPORTS)}")
-    close = _Close(spark, data_dir, output_dir)
-    close.freeze_dimensions()
+    close = _Close(spark, data_dir, output_dir, periods)
+    close.freeze_inputs()
     close.publish_audit()
     controls = [
         close.publish_report(name)
@@ -136,3 +171,43 @@ def period_close_run(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = work_dir(spark, output_dir)
     close_periods(spark, data_dir, output_dir, AD_REPORTS)
     return close_periods(spark, data_dir, output_dir)
+
+
+def _report_lines(name: str, report: DataFrame) -> DataFrame:
+    report = report.withColumnRenamed("country_region", "country")
+    keys = ("family", "country", "account", "model_no", "asin")
+    return report.selectExpr(
+        "period",
+        f"'{name}' AS report",
+        *[key if key in report.columns else f"string(NULL) AS {key}" for key in keys],
+        f"double({CONTROL_COLUMNS[name]}) AS amount",
+    )
+
+
+def monthly_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
+) -> DataFrame:
+    """Close the latest month, or the given ones, into books that hold earlier months, and list its report lines.
+
+    The file audit and the five sorted reports in ``output_dir`` each get the month in place of an earlier close of
+    it; other months are not touched. The run's copies of its inputs, its unclassified lines and its labelled summary
+    stay in a new folder under ``workpapers``. ``line_no`` counts within a report, family, country and account.
+    """
+    books = work_dir(spark, output_dir)
+    if periods is None:
+        latest = latest_period(DataFolder(spark, data_dir).files)
+        periods = [] if latest is None else [latest]
+    close = _Close(spark, data_dir, f"{books}/workpapers/{uuid.uuid4().hex}", periods)
+    logger.info("closing %s; the workpapers are in %s", ", ".join(periods), close.output_dir)
+    close.freeze_inputs()
+    Table(spark, f"{books}/ingest_audit", partition_by=["period"]).publish_sections(close.audit(), periods)
+    published = []
+    for name in REPORTS:
+        table = Table(spark, f"{books}/{name}", partition_by=["period"])
+        table.publish_sections(close.sorted_report(name), periods)
+        published.append(_report_lines(name, table.read(F.col("period").isin(list(periods)))))
+
+    lines = reduce(DataFrame.union, published)
+    sheets = lines.selectExpr("*", "struct(period, report, family, country, account) AS sheet", "1 AS line")
+    numbered = with_running_totals(sheets, ["sheet"], ["model_no", "asin"], ["line"])
+    return numbered.selectExpr(*lines.columns[:-1], "running_line AS line_no", "amount")

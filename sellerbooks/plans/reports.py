@@ -1,18 +1,21 @@
 """The periodic reports, straight from the report folders.
 
 Each job first stores the columns that it needs from its files, beside the list of files that it had to
-skip, so that the files are decoded once however often the report goes over the rows.
+skip, so that the files are decoded once however often the report goes over the rows. ``periods`` limits a
+job to some periods, whose files alone are read. What a job writes under the legacy rules has ``_legacy`` in its name.
 """
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerbooks.operators.ad_reports import campaign_performance, listing_performance, spend_by_model
-from sellerbooks.operators.export import labelled_statement
-from sellerbooks.operators.ledger import book, unclassified
-from sellerbooks.operators.statement import STATEMENT_KEY, build_statement, statement_sums
+from sellerbooks.operators.export import own_columns, pools_in, with_labels
+from sellerbooks.operators.ledger import book, with_reason
+from sellerbooks.operators.partitioning import in_key_order
+from sellerbooks.operators.statement import ALL_SUMS, STATEMENT_KEY, build_statement, statement_sums
 from sellerbooks.schema import (
     ACCOUNT_PERIOD,
     AD_FAMILIES,
@@ -22,8 +25,9 @@ from sellerbooks.schema import (
     PRODUCT_AD_METRICS,
     PRODUCT_ADS,
     SETTLEMENT_MEASURES,
+    SETTLEMENTS,
 )
-from sellerbooks.session import checkpoint, shuffle_partitions, work_dir
+from sellerbooks.session import checkpoint, work_dir
 from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.report_files import header_map, read_ad_files, read_settlement_files
@@ -33,87 +37,107 @@ logger = logging.getLogger(__name__)
 
 SUMMARY_INPUT_COLUMNS = ("type", "description", "sku", *SETTLEMENT_MEASURES)
 
+Periods = Sequence[str] | None
 
-def _load_ads(data: DataFolder, families: Sequence[str], columns: Sequence[str], path: str) -> DataFrame:
-    return FileLoad(data.spark, path).replace(read_ad_files(data.files, header_map(data.column_map), families, columns))
+
+def _table_path(output_dir: str, name: str, legacy: bool = False) -> str:
+    return f"{output_dir}/{name}_legacy" if legacy else f"{output_dir}/{name}"
+
+
+def _load_ads(
+    data: DataFolder, periods: Periods, families: Sequence[str], columns: Sequence[str], path: str
+) -> DataFrame:
+    rows = read_ad_files(data.report_files(periods, families), header_map(data.column_map), families, columns)
+    return FileLoad(data.spark, path).replace(rows)
 
 
 def ad_spend_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None, legacy: bool = False
 ) -> DataFrame:
     """Ad spend per period, account, country and product model, across all four ad families.
 
     The two headers that it needs are the same in every language, so the header map is not used.
     """
     data = DataFolder(spark, data_dir)
-    rows = read_ad_files(data.files, {}, AD_FAMILIES, ["sku", "spend"])
-    ads = FileLoad(spark, f"{work_dir(spark, output_dir)}/ad_spend_input").replace(rows)
+    rows = read_ad_files(data.report_files(periods, AD_FAMILIES), {}, AD_FAMILIES, ["sku", "spend"])
+    ads = FileLoad(spark, _table_path(work_dir(spark, output_dir), "ad_spend_input", legacy)).replace(rows)
     return spend_by_model(ads.withColumnRenamed("sku", "name"), data.products, legacy)
 
 
-def product_ad_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_ad_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
+) -> DataFrame:
     """Sales, clicks, conversion, click-through and click cost of product ads per model and ASIN."""
-    data = DataFolder(spark, data_dir)
-    path = f"{work_dir(spark, output_dir)}/product_ad_input"
-    ads = _load_ads(data, [PRODUCT_ADS], ["sku", "asin", *PRODUCT_AD_METRICS], path)
+    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "product_ad_input")
+    ads = _load_ads(data, periods, [PRODUCT_ADS], ["sku", "asin", *PRODUCT_AD_METRICS], path)
     return listing_performance(ads, data.products, PRODUCT_AD_METRICS)
 
 
-def display_ad_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def display_ad_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
+) -> DataFrame:
     """The six common metrics of display ads, and their ratios, per model and ASIN."""
-    data = DataFolder(spark, data_dir)
-    path = f"{work_dir(spark, output_dir)}/display_ad_input"
-    ads = _load_ads(data, [DISPLAY_ADS], ["sku", "asin", *AD_METRICS], path)
+    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "display_ad_input")
+    ads = _load_ads(data, periods, [DISPLAY_ADS], ["sku", "asin", *AD_METRICS], path)
     return listing_performance(ads, data.products, AD_METRICS)
 
 
 def campaign_ad_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None, legacy: bool = False
 ) -> DataFrame:
     """Performance of video and headline ads per model, with the products recovered from campaign names."""
-    data = DataFolder(spark, data_dir)
-    path = f"{work_dir(spark, output_dir)}/campaign_ad_input"
-    ads = _load_ads(data, CAMPAIGN_AD_FAMILIES, ["sku", *AD_METRICS], path)
+    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "campaign_ad_input", legacy)
+    ads = _load_ads(data, periods, CAMPAIGN_AD_FAMILIES, ["sku", *AD_METRICS], path)
     return campaign_performance(ads.withColumnRenamed("sku", "name"), data.products, legacy)
 
 
 def summarize_settlements(
     lines: DataFrame, rules: DataFrame, products: DataFrame, output_dir: str, legacy: bool = False
 ) -> DataFrame:
-    """The statement of loaded settlement lines.
+    """The statement of loaded settlement lines, which are read and classified once.
 
     Also publishes ``unclassified_lines``, which the statement lacks, and ``labelled_summary``, the copy for
-    the accounting department, with a folder for each period, country and account.
+    the accounting department, with a column for each pool and a folder for each period, country and account.
     """
     spark = lines.sparkSession
-    identified = lines.select("file_id", "file_name", *ACCOUNT_PERIOD, "type", "description", "sku", "total")
-    lost = Table(spark, f"{output_dir}/unclassified_lines")
-    if n_lost := lost.replace(unclassified(identified, rules, legacy)).count():
+    # A line without a rule goes through the sums as a group of its own.
+    lost_line = F.expr("if(rule_id IS NULL, struct(file_id, file_name, type, description, sku, total), NULL)")
+    booked = book(lines, rules, keep_unmatched=True, legacy=legacy).withColumn("lost", lost_line)
+    sums = checkpoint(statement_sums(booked, products, [*ALL_SUMS, "n_unused"], also_by=["lost"]))
+
+    repeats = sums.where("lost IS NOT NULL").withColumn("repeat", F.expr("explode(sequence(1, n_unused))"))
+    lost = Table(spark, _table_path(output_dir, "unclassified_lines", legacy))
+    if n_lost := lost.replace(with_reason(repeats.select(*ACCOUNT_PERIOD, "lost.*"), rules)).count():
         logger.warning("no rule classifies %d settlement line(s); they are listed in %s", n_lost, lost.path)
 
-    sums = checkpoint(statement_sums(book(lines, rules, legacy=legacy), products))
-    # Ranges give each small account one file and divide a large account among several tasks.
-    labelled = labelled_statement(sums, legacy=legacy).repartitionByRange(shuffle_partitions(spark), *STATEMENT_KEY)
-    for_accounting = Table(spark, f"{output_dir}/labelled_summary", partition_by=ACCOUNT_PERIOD)
-    for_accounting.publish(labelled.sortWithinPartitions(*STATEMENT_KEY))
-    return build_statement(sums, legacy=legacy)
+    pools = own_columns(pools_in(sums))
+    statement = checkpoint(build_statement(sums, pools, legacy).drop("other_overhead"))
+    for_accounting = Table(spark, _table_path(output_dir, "labelled_summary", legacy), partition_by=ACCOUNT_PERIOD)
+    for_accounting.publish(in_key_order(with_labels(statement, pools), STATEMENT_KEY))
+    other_overhead = F.expr(f"aggregate(array({', '.join(['0D', *pools])}), 0D, (total, share) -> total + share)")
+    return statement.withColumn("other_overhead", other_overhead).drop(*pools)
 
 
 def settlement_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None, legacy: bool = False
 ) -> DataFrame:
     """Revenue, fees, refunds, adjustments and overhead per country, account and model, from settlement files."""
     data, output_dir = DataFolder(spark, data_dir), work_dir(spark, output_dir)
-    rows = read_settlement_files(data.files, header_map(data.column_map), SUMMARY_INPUT_COLUMNS, legacy)
-    lines = FileLoad(spark, f"{output_dir}/settlement_input").replace(rows)
+    files = data.report_files(periods, [SETTLEMENTS])
+    rows = read_settlement_files(files, header_map(data.column_map), SUMMARY_INPUT_COLUMNS, legacy)
+    lines = FileLoad(spark, _table_path(output_dir, "settlement_input", legacy)).replace(rows)
     return summarize_settlements(lines, data.rules, data.products, output_dir, legacy)
 
 
-def campaign_ad_report_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def campaign_ad_report_legacy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
+) -> DataFrame:
     """The campaign report under the legacy split, to explain figures that have already been sent out."""
-    return campaign_ad_report(spark, data_dir, output_dir, legacy=True)
+    return campaign_ad_report(spark, data_dir, output_dir, periods, legacy=True)
 
 
-def settlement_summary_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def settlement_summary_legacy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
+) -> DataFrame:
     """The settlement summary under the legacy rules, to explain figures that are already booked."""
-    return settlement_summary(spark, data_dir, output_dir, legacy=True)
+    return settlement_summary(spark, data_dir, output_dir, periods, legacy=True)

@@ -1,141 +1,87 @@
-"""Report folders on a file system (``<root>/<period>/<file>``), as a table of files.
-
-Spark's file source passes over files of zero bytes, so those are not in the table.
-"""
+"""Report folders on a file system (``<root>/<period>/<file>``), as a table of files."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerbooks.functions.delimited import has_unclosed_quote, split_records
-from sellerbooks.operators.joins import Lookup
-from sellerbooks.session import checkpoint
-from sellerbooks.sources.report_files import open_reports
+from sellerbooks.filesystem import Folder, listed_files
+from sellerbooks.sources.report_files import file_kind
 
-MAX_FILE_BYTES = 64 << 20
-# A prime, so that records of a fixed number of lines cannot straddle the end of every block.
-LINES_PER_PIECE = 20_011
 # A file that is copied in late may keep its old modification time, and streams must pick it up all the same.
 ANY_FILE_AGE = "36500d"
 
-_TEXT_EXTENSIONS = (".csv", ".txt")
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# One character per byte. Quotes, commas and line breaks are single bytes in every encoding that reports use.
-_BYTEWISE = "ISO-8859-1"
+_SCHEMAS = {
+    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
+    "text": "value string",
+}
+# Downloads have no checksum files, and Hadoop cannot even look for one if a local file has a colon in its name.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
-def _file_id() -> Column:
-    return F.xxhash64(F.substring_index("path", "/", -2))
+def _literal(name: str) -> str:
+    """A glob pattern that fits only this name."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
 
 
-def _as_report_files(files: DataFrame) -> DataFrame:
-    place = F.substring_index("path", "/", -2)
-    return files.select(
-        _file_id().alias("file_id"),
-        F.substring_index(place, "/", 1).alias("period"),
-        F.substring_index(place, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def path_of(uri: Column | str) -> Column:
+    """The path that a percent-encoded file URI stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file, with the columns of ``report_files``. Each file must fit into a task's memory."""
-    return _as_report_files(spark.read.format("binaryFile").load(f"{root}/*"))
+def file_identity(path: Column | str) -> list[Column]:
+    """The ``file_id``, ``period`` and ``file_name`` of the file at a path."""
+    place = F.substring_index(path, "/", -2)
+    return [
+        F.xxhash64(place).alias("file_id"),
+        F.substring_index(place, "/", 1).alias("period"),
+        F.substring_index(place, "/", -1).alias("file_name"),
+    ]
+
+
+class ReportFolders:
+    """The downloads of some periods and families; by default of all. No other file is opened."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        periods: Sequence[str] | None = None,
+        families: Sequence[str] | None = None,
+    ):
+        self.spark = spark
+        present = Folder(spark, root).folder_names()
+        self._folders = [_literal(f"{root}/{name}") for name in present if periods is None or name in periods]
+        self._names = "*" if families is None else "{%s}" % ",".join(f"{_literal(family)}*" for family in families)
+
+    def scan(self, source: str, **options: str) -> DataFrame:
+        """The chosen files through Spark's ``binaryFile`` or ``text`` source."""
+        reader = self.spark.read.format(source).schema(_SCHEMAS[source])
+        return reader.options(pathGlobFilter=self._names, **_WITHOUT_CHECKSUMS, **options).load(self._folders)
+
+    def whole_files(self, where: Column | None = None) -> DataFrame:
+        """One row per file, with the columns of ``report_files``. Each file must fit into a task's memory.
+
+        ``where`` chooses among the files that have content, by their ``_metadata``. A file of zero bytes is a
+        failed download that the audit has to show, so it is taken from the listing, without a time.
+        """
+        files = self.scan("binaryFile")
+        filled = (files if where is None else files.where(where)).select(
+            *file_identity("path"),
+            F.col("modificationTime").alias("modified_at"),
+            "content",
+            file_kind("_metadata.file_name").alias("kind"),
+        )
+        listed = listed_files(files).select(*file_identity(path_of("uri")))
+        empty = listed.join(files.select(*file_identity("path")), ["period", "file_name"], "left_anti").withColumns(
+            {"modified_at": F.timestamp_seconds(F.lit(0)), "content": F.lit(b""), "kind": file_kind("file_name")}
+        )
+        return filled.unionByName(empty)
 
 
 def watch_report_folders(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of ``read_report_folders`` as a stream, each once, as they land."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_report_files(reader.load(f"{root}/*", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE))
-
-
-def _joined_lines(*order: str) -> Column:
-    return F.concat_ws("\n", F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]).alias("text")
-
-
-def _line_blocks(spark: SparkSession, paths: Sequence[str], lines_per_block: int) -> DataFrame:
-    """Text files as blocks of lines, in the order of ``split`` and ``block``."""
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modificationTime"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.decode(F.col("value").cast("binary"), _BYTEWISE).alias("text"),
-    )
-    line_no = F.row_number().over(Window.partitionBy("path", "split").orderBy("line_id"))
-    return (
-        lines.withColumn("block", F.floor((line_no - 1) / lines_per_block))
-        .groupBy("path", "modificationTime", "split", "block")
-        .agg(_joined_lines("line_id"), (F.count("*") == lines_per_block).alias("is_full"))
-    )
-
-
-def _pieces(blocks: DataFrame) -> DataFrame:
-    """Join each block that ends inside a quoted cell to the next, so that every piece holds whole records.
-
-    How a block ends depends on whether it began inside a cell. Both cases are tried for all blocks in parallel,
-    and only the two answers go through the window that strings them together. A quote that stays open for a
-    full block is taken to be a stray one, which spoils its own piece instead of the rest of the file.
-    """
-    text, in_order = F.col("text"), Window.partitionBy("path").orderBy("split", "block")
-    from_outside = has_unclosed_quote(split_records(text))
-    never_closes = F.col("is_full") & ~text.contains('"')
-    from_inside = has_unclosed_quote(split_records(F.concat(F.lit('"'), text))) & ~never_closes
-    # A block either settles the state whatever it was, or inverts it, or passes it on.
-    settled = F.expr("if(from_outside = from_inside, int(from_outside) + inversions, NULL)")
-    numbers = (
-        blocks.select("path", "split", "block", from_outside.alias("from_outside"), from_inside.alias("from_inside"))
-        .withColumn("inversions", F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_order))
-        .withColumn("settled", F.last(settled, ignorenulls=True).over(in_order))
-        .withColumn("closed", F.expr("bit_get(coalesce(settled, 0) + inversions, 0) = 0"))
-        .withColumn("piece_no", F.count_if("closed").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + 1)
-    )
-    numbered = blocks.join(numbers, ["path", "split", "block"])
-    return numbered.groupBy("path", "modificationTime", "piece_no").agg(_joined_lines("split", "block"))
-
-
-def _as_reports_of_their_own(pieces: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Give each piece a name, and the records up to the header of its file."""
-    pieces = pieces.withColumn("file_id", _file_id())
-    firsts = pieces.where("piece_no = 1")
-    opened = open_reports(_as_report_files(firsts.withColumn("content", F.encode("text", _BYTEWISE))), headers)
-    head = F.array_join(F.slice(split_records(F.col("text")), 1, F.coalesce("header_no", F.lit(1))), "\n")
-    heads = firsts.join(opened.select("file_id", "header_no"), "file_id").select("file_id", head.alias("head"))
-    return _as_report_files(
-        Lookup(checkpoint(heads), ["file_id"])
-        .join(pieces)
-        .selectExpr(
-            "left(path, length(path) - 4) || ' (piece ' || piece_no || ')' || right(path, 4) AS path",
-            "modificationTime",
-            rf"encode(if(piece_no = 1, text, head || '\n' || text), '{_BYTEWISE}') AS content",
-        )
-    )
-
-
-def read_in_pieces(
-    spark: SparkSession,
-    root: str,
-    headers: Mapping[str, str],
-    max_file_bytes: int = MAX_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> DataFrame:
-    """Like ``read_report_folders``, for folders with text files of any size.
-
-    A text file above ``max_file_bytes`` is read in splits by many tasks and becomes several reports,
-    ``<name> (piece <n>).csv``, each with the file's header and a share of its records.
-    """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(f"{root}/*")
-    reports = _as_report_files(files.where(F.col("length") <= max_file_bytes))
-    # These are a few of the names that Spark has just listed, escaped so that none is taken for a pattern.
-    large = files.where(F.col("length") > max_file_bytes).select("path").collect()
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large]
-    if unsplittable := [path for path in paths if not path.endswith(_TEXT_EXTENSIONS)]:
-        reports = reports.union(_as_report_files(reader.load(unsplittable)))
-    if texts := [path for path in paths if path.endswith(_TEXT_EXTENSIONS)]:
-        pieces = checkpoint(_pieces(checkpoint(_line_blocks(spark, texts, lines_per_piece))))
-        reports = reports.union(_as_reports_of_their_own(pieces, headers))
-    return reports
+    """The downloads as a stream, each once, as they land. A file of zero bytes does not appear."""
+    reader = spark.readStream.format("binaryFile").schema(_SCHEMAS["binaryFile"])
+    files = reader.load(f"{root}/*", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return files.select(*file_identity("path"), F.col("modificationTime").alias("modified_at"), "content")

@@ -3,7 +3,7 @@
 Input is a table with one row per file (``file_id``, ``period``, ``file_name``, ``content``). Every file
 brings its own encoding, header line, language and column order, so all four are worked out per file, by
 expressions in the same scan that yields the rows. No file can make a job fail: one that cannot be
-loaded gets a ``status`` that says why.
+loaded gets a ``status`` that says why. A large file may come as several rows; see ``large_files``.
 """
 
 import json
@@ -30,12 +30,26 @@ from sellerbooks.sources.workbooks import sheet_text
 
 LOADED = "loaded"
 NO_ROWS = "no_rows"
+NO_HEADER = "no_header"
 IGNORED = "ignored"
 UNREADABLE = "unreadable"
 USABLE = (LOADED, NO_ROWS)
 
 FILE_IDENTITY = ("file_id", "period", "file_name")
 FILE_COLUMNS = (*FILE_IDENTITY, "family", "country", "account", "status")
+# What each piece of a large file knows about the ``whole``. ``head`` is its records up to the header.
+WHOLE_FILE_FIELDS = {
+    "encoding": "string",
+    "head": "binary",
+    "status": "string",
+    "n_rows": "bigint",
+    "n_bytes": "bigint",
+    "digest": "string",
+}
+# The columns that are null, or absent, for a file in one row.
+PIECE_COLUMNS = {"piece_no": "bigint", "whole": f"struct<{','.join(map(':'.join, WHOLE_FILE_FIELDS.items()))}>"}
+WORKBOOK = "workbook"
+
 AD_COLUMNS = (
     "sku",
     "asin",
@@ -66,6 +80,8 @@ MISSING_CELLS = ("", "NA", "N/A", "null")
 SETTLEMENT_FIRST_COLUMN = "date_time"
 SETTLEMENT_HEADER_WITHIN = 8
 
+# The session setting that raises the bound on the header map, which is sent to every task.
+MAX_HEADER_MAP_SETTING = "spark.sellerbooks.maxHeaderMapEntries"
 MAX_HEADER_MAP_ENTRIES = 50_000
 
 # A file holds at most 2 GB, which is 16 ordinary input splits. With more tasks than that per core, even
@@ -83,26 +99,54 @@ def header_translations(column_map: DataFrame) -> DataFrame:
 
 def header_map(column_map: DataFrame) -> dict[str, str]:
     """The header translations as a dictionary. They are settings, and do not grow with trade."""
-    entries = header_translations(column_map).limit(MAX_HEADER_MAP_ENTRIES + 1).collect()
-    if len(entries) > MAX_HEADER_MAP_ENTRIES:
-        raise ValueError(f"column_map translates more than {MAX_HEADER_MAP_ENTRIES} different headers")
+    limit = int(column_map.sparkSession.conf.get(MAX_HEADER_MAP_SETTING, str(MAX_HEADER_MAP_ENTRIES)))
+    entries = header_translations(column_map).limit(limit + 1).collect()
+    if len(entries) > limit:
+        raise ValueError(f"column_map translates more than {limit} different headers; see {MAX_HEADER_MAP_SETTING}")
     return dict(entries)
 
 
 def of_families(files: DataFrame, families: Sequence[str]) -> DataFrame:
-    """The files whose names begin with one of these capitals."""
+    """The files whose names begin with one of these capitals. An archive has a folder for each."""
+    if "family" in files.columns:
+        return files.where(F.col("family").isin(*families))
     return files.where(" OR ".join(f"startswith(file_name, '{family}')" for family in families))
 
 
+def file_kind(name: Column | str) -> Column:
+    """``workbook`` for the files that need Python to be read, and ``other`` for the rest."""
+    return F.when(F.endswith(name, F.lit(".xlsx")), WORKBOOK).otherwise("other")
+
+
+def with_storage_columns(files: DataFrame) -> DataFrame:
+    """Add ``kind`` and the columns of pieces to a table of files that lacks them."""
+    present = files.columns
+    defaults = {name: F.expr(f"CAST(NULL AS {kind})") for name, kind in PIECE_COLUMNS.items() if name not in present}
+    return files.withColumns(defaults if "kind" in present else {"kind": file_kind("file_name"), **defaults})
+
+
+def one_row_per_file(files: DataFrame) -> DataFrame:
+    """Each whole file or first piece, with the ``n_bytes`` and the SHA-256 ``digest`` of the whole file."""
+    return (
+        with_storage_columns(files)
+        .where("coalesce(piece_no, 1) = 1")
+        .selectExpr(
+            "*",
+            "coalesce(whole.n_bytes, length(content)) AS n_bytes",
+            "coalesce(whole.digest, sha2(content, 256)) AS digest",
+        )
+    )
+
+
 def ignored_files(files: DataFrame) -> DataFrame:
     """The files that belong to no report family, in the shape in which the readers give their rejects."""
     foreign = ~F.substring("file_name", 1, 1).isin(*FAMILIES)
-    return files.where(foreign).select(*FILE_IDENTITY, F.lit(IGNORED).alias("status"))
+    return one_row_per_file(files).where(foreign).select(*FILE_IDENTITY, F.lit(IGNORED).alias("status"))
 
 
 def with_name_tags(files: DataFrame) -> DataFrame:
     """Add what a name of the form ``<family><country>-<account>-<rest>.<extension>`` says."""
-    return files.selectExpr(
+    return with_storage_columns(files.drop("family")).selectExpr(
         "*",
         "substring(file_name, 1, 1) AS family",
         "substring(file_name, 2, 2) AS country",
@@ -116,7 +160,8 @@ def file_encoding() -> Column:
     extension = F.col("extension")
     is_utf8 = extension.isin("csv", "txt") & F.is_valid_utf8(F.col("content").cast("string"))
     second_choice = F.when(F.col("country") == "JP", text.SHIFT_JIS).otherwise(text.GBK)
-    return F.when(is_utf8, text.UTF_8).when(extension == "csv", second_choice)
+    of_whole_file = F.when(F.expr("whole IS NOT NULL"), F.col("whole.encoding"))
+    return of_whole_file.when(is_utf8, text.UTF_8).when(extension == "csv", second_choice)
 
 
 def _refusal() -> Column:
@@ -130,11 +175,10 @@ def _refusal() -> Column:
 
 
 def _file_text() -> Column:
-    content, encoding, is_workbook = F.col("content"), F.col("encoding"), F.col("extension") == "xlsx"
+    content, encoding = F.col("content"), F.col("encoding")
     without_mark = F.expr("if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)")
     return (
-        F.when(is_workbook, sheet_text(F.when(is_workbook, content)))
-        .when(encoding == text.UTF_8, without_mark.cast("string"))
+        F.when(encoding == text.UTF_8, without_mark.cast("string"))
         .when(encoding == text.SHIFT_JIS, text.decode_shift_jis(content))
         .when(encoding == text.GBK, text.decode_gbk(content))
     )
@@ -146,11 +190,17 @@ def _translated(names: Column, headers: Mapping[str, str]) -> Column:
 
 
 def _with_records(files: DataFrame) -> DataFrame:
-    """Add all ``records`` of each tagged file; null if it is refused or cannot be decoded."""
-    accepted = files.withColumn("refusal", _refusal()).withColumn("content", F.expr("nvl2(refusal, NULL, content)"))
+    """The tags and all ``records`` of each file; null if it is refused or cannot be decoded."""
+    content = "CASE WHEN refusal IS NULL THEN if(piece_no > 1, coalesce(whole.head, X'') || content, content) END"
+    accepted = files.withColumn("refusal", _refusal()).withColumn("content", F.expr(content))
+    tags = [*FILE_COLUMNS[:-1], "refusal", "whole"]
+    workbooks = accepted.where(f"kind = '{WORKBOOK}'").select(*tags, sheet_text(F.col("content")).alias("text"))
     with text.asian_charsets(files.sparkSession):
-        records = delimited.split_records(_file_text())
-        return accepted.withColumn("encoding", file_encoding()).withColumn("records", records)
+        others = accepted.where(f"kind != '{WORKBOOK}'").withColumn("encoding", file_encoding())
+        texts = workbooks.union(others.select(*tags, _file_text()))
+    # The generator keeps all that follows from being planned and compiled once for each side of the union.
+    texts = texts.selectExpr(*tags, "explode(array(text)) AS text")
+    return texts.withColumn("records", delimited.split_records(F.col("text")))
 
 
 def _with_header_no(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -161,29 +211,36 @@ def _with_header_no(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     by_first_cell = F.array_position(_translated(first_cells, headers), SETTLEMENT_FIRST_COLUMN).cast("int")
     header_no = F.when(is_settlement, by_first_cell).otherwise(F.size("candidates"))
     is_readable = records.isNotNull() & ~delimited.has_unclosed_quote(records)
+    is_readable &= ~F.col("whole.status").eqNullSafe(UNREADABLE)
     files = files.withColumn("candidates", F.transform(leading, delimited.split_cells))
     return files.withColumn("header_no", F.when(is_readable, header_no))
 
 
 def open_reports(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per file: its tags and ``status``, its ``header`` cells, ``n_rows`` and its data ``records``.
+    """One row per file: its tags and ``status``, its ``header`` cells, ``n_rows`` and its first piece's ``records``.
 
     ``status`` is the first that applies of ``ignored`` (no known family), ``bad_name`` (no account),
     ``unknown_extension``, ``empty``, ``unreadable`` (undecodable, unclosed quote, corrupt workbook),
     ``no_header``, ``no_rows`` and ``loaded``. ``header_no`` is the header's place among the records.
     """
+    return open_contents(one_row_per_file(files), headers)
+
+
+def open_contents(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Like ``open_reports``, with a row for every piece of a large file."""
     located = _with_header_no(_with_records(with_name_tags(spread(files, "file_id"))), headers)
     return located.selectExpr(
         *FILE_COLUMNS[:-1],
-        f"""CASE WHEN refusal IS NOT NULL THEN refusal
+        f"""CASE WHEN whole.status IS NOT NULL THEN whole.status
+                 WHEN refusal IS NOT NULL THEN refusal
                  WHEN header_no IS NULL THEN '{UNREADABLE}'
-                 WHEN header_no = 0 THEN 'no_header'
+                 WHEN header_no = 0 THEN '{NO_HEADER}'
                  WHEN header_no = size(records) THEN '{NO_ROWS}'
                  ELSE '{LOADED}'
             END AS status""",
         "nullif(header_no, 0) AS header_no",
         f"transform(get(candidates, header_no - 1), cell -> {delimited.unquote_sql('cell')}) AS header",
-        "if(header_no > 0, size(records) - header_no, 0L) AS n_rows",
+        "coalesce(whole.n_rows, if(header_no > 0, size(records) - header_no, 0L)) AS n_rows",
         "if(header_no > 0, slice(records, header_no + 1, size(records)), NULL) AS records",
     )
 
@@ -197,6 +254,7 @@ def _text_rows(opened: DataFrame, wanted: Mapping[str, tuple[str, str]], rebalan
     records = opened.selectExpr(*FILE_COLUMNS, f"array({places}) AS places", "records").selectExpr(
         *FILE_COLUMNS, "places", "posexplode_outer(records) AS (record_index, record)"
     )
+    records = records.where(f"record IS NOT NULL OR status != '{LOADED}'")
     if rebalance:
         records = over_all_cores(records, "file_id", F.expr("record_index DIV 256"))
     picked = ", ".join(f"get(cells, places[{index}])" for index in range(len(wanted)))
@@ -251,7 +309,8 @@ def read_report_text(files: DataFrame, headers: Mapping[str, str], columns: Sequ
     for column in columns:
         prefix = UNTRANSLATED if column.startswith(UNTRANSLATED) else ""
         wanted[column] = (f"{prefix}names", _header_of(column.removeprefix(prefix)))
-    opened = with_column_names(open_reports(files, headers), headers)
+    needed = with_storage_columns(files).where(f"coalesce(piece_no, 1) = 1 OR whole.status = '{LOADED}'")
+    opened = with_column_names(open_contents(needed, headers), headers)
     return _text_rows(opened, wanted, rebalance=tasks_per_core(files) < _TASKS_THAT_OUTWEIGH_A_FILE)
 
 

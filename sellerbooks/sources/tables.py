@@ -1,13 +1,16 @@
 """The input tables of a data folder, and their declared schemas."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerbooks.filesystem import Folder
 from sellerbooks.schema import MONEY, SETTLEMENT_COLUMNS
 from sellerbooks.sinks.table import Table
-from sellerbooks.sources.folders import read_report_folders
+from sellerbooks.sources.folders import ReportFolders
+from sellerbooks.sources.report_files import of_families
 
 _ARCHIVE_KEYS = "row_id bigint, period string, file_name string, loaded_at timestamp"
 
@@ -43,12 +46,21 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """The input table of this name."""
+        return self.report_files() if name == "report_files" else self._stored(name)
+
+    def report_files(self, periods: Sequence[str] | None = None, families: Sequence[str] | None = None) -> DataFrame:
+        """The reports of some periods and families; by default of all. Folders of others are not read."""
+        downloads = f"{self.path}/report_files"
+        if not self._folder.has("report_files.parquet") and not Table(self.spark, downloads).exists():
+            return ReportFolders(self.spark, downloads, periods, families).whole_files()
+        files = self._stored("report_files")
+        files = files if periods is None else files.where(F.col("period").isin(list(periods)))
+        return files if families is None else of_families(files, families)
+
+    def _stored(self, name: str) -> DataFrame:
         if self._folder.has(f"{name}.parquet"):
             return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
-        table = Table(self.spark, f"{self.path}/{name}")
-        if name == "report_files" and not table.exists():
-            return read_report_folders(self.spark, table.path)
-        return table.read()
+        return Table(self.spark, f"{self.path}/{name}").read()
 
     @cached_property
     def files(self) -> DataFrame:

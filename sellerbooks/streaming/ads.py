@@ -47,10 +47,10 @@ def stream_ad_spend(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Backfill the stream of ad spend per model from the ad archive, and return its table."""
     data = DataFolder(spark, data_dir)
     start = partial(start_ad_spend, products=data.products)
-    return Table(spark, backfill(data, "ad_rows", start, f"{work_dir(spark, output_dir)}/ad_spend")).read()
+    return Table(spark, backfill(data, "ad_rows", start, work_dir(spark, output_dir), "ad_spend")).read()
 
 
 def stream_daily_ad_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the stream of daily ad performance from the ad archive, and return its table."""
-    folder = f"{work_dir(spark, output_dir)}/daily_ad_performance"
-    return Table(spark, backfill(DataFolder(spark, data_dir), "ad_rows", start_daily_ad_performance, folder)).read()
+    data, root = DataFolder(spark, data_dir), work_dir(spark, output_dir)
+    return Table(spark, backfill(data, "ad_rows", start_daily_ad_performance, root, "daily_ad_performance")).read()

@@ -41,4 +41,4 @@ def stream_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     """Backfill the ingest stream from the stored report files, and return what became of each file."""
     data = DataFolder(spark, data_dir)
     start = partial(start_folder_ingest, column_map=data.column_map)
-    return ingested_files(spark, backfill(data, "report_files", start, f"{work_dir(spark, output_dir)}/ingest"))
+    return ingested_files(spark, backfill(data, "report_files", start, work_dir(spark, output_dir), "ingest"))

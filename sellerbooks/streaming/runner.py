@@ -1,17 +1,21 @@
 """Starting streams, and feeding them from a landing folder or from an archive."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sellerbooks.filesystem import Folder
-from sellerbooks.operators.partitioning import in_batches
+from sellerbooks.operators.joins import Lookup
+from sellerbooks.operators.partitioning import batch_conditions
 from sellerbooks.operators.periods import in_periods_of
 from sellerbooks.session import checkpoint, settings, shuffle_partitions
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.folders import ANY_FILE_AGE
+from sellerbooks.sources.report_files import PIECE_COLUMNS
 from sellerbooks.sources.tables import SCHEMAS, DataFolder
 
 # No row is ever too late to count, so state is never dropped and has to live on disk, not on the heap.
@@ -80,25 +84,105 @@ class StreamRun:
         return self.each_batch(stream, add)
 
 
+def _landing_schema(name: str) -> str:
+    optional = PIECE_COLUMNS if name == "report_files" else {}
+    return ", ".join([SCHEMAS[name], *map(" ".join, optional.items())])
+
+
 def read_landing(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of the input ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.schema(_landing_schema(name))
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def backfill(data: DataFolder, name: str, start: Callable[..., StreamingQuery], folder: str, n_waves: int = 3) -> str:
-    """Feed the whole input ``name`` to a stream in the order in which it arrived, and return the output path.
+class _Landing:
+    """A landing folder that receives each row of an archive exactly once, wherever a run is stopped.
+
+    Waves are written under ``staging`` and enter the landing folder only when all of their write is complete.
+    The ids in the landing folder are the record of what has landed.
+    """
 
-    The rows land in ``<folder>/landing`` in waves. For each wave, ``start(stream, path=..., run=...)`` starts
-    the stream, which stops once it has caught up, as under a scheduler. Waves that have landed before do
-    not land again, and afterwards the stream can go on from ``<folder>/checkpoint`` with live data.
+    _COMPLETE = "_complete"
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.name = name
+        self.folder = Folder(spark, f"{root}/landing/{name}")
+        self._staging = Folder(spark, f"{root}/staging/{name}")
+
+    def land_waves(self, archive: DataFrame, n_waves: int) -> Iterator[None]:
+        """Land what a stopped run left staged and then all rows that are still missing, pausing after each wave."""
+        yield from self._land_staged()
+        missing = self._missing(archive)
+        if missing is not None:
+            self._stage(missing, n_waves)
+            yield from self._land_staged()
+
+    def _missing(self, archive: DataFrame) -> DataFrame | None:
+        if not self.folder.names():
+            return archive
+        key = "file_id" if self.name == "report_files" else "row_id"
+        landed = self.spark.read.schema(f"{key} bigint").parquet(self.folder.path, recursiveFileLookup=True)
+        new = checkpoint(archive.select(key).join(landed, key, "left_anti"))
+        return None if new.isEmpty() else Lookup(new, [key]).join(archive, "left_semi")
+
+    def _stage(self, rows: DataFrame, n_waves: int) -> None:
+        write = Folder(self.spark, f"{self._staging.path}/{uuid.uuid4().hex}")
+        waves = batch_conditions(rows, "modified_at" if self.name == "report_files" else "loaded_at", n_waves)
+        if len(waves) == 1:
+            # Even no rows give a file this way, from which the stream learns to publish an empty table.
+            rows.write.parquet(f"{write.path}/wave=1")
+        else:
+            wave = F.format_string("%06d", F.array_position(F.array(*waves), True))
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(write.path)
+        write.create_text(self._COMPLETE, "")
+
+    def _land_staged(self) -> Iterator[None]:
+        for name in self._staging.names():
+            write = Folder(self.spark, f"{self._staging.path}/{name}")
+            for wave in write.folder_names() if write.has(self._COMPLETE) else []:
+                write.hand_over(wave, self.folder, f"{name}-{wave.removeprefix('wave=')}")
+                yield
+
+
+def backfill(
+    data: DataFolder,
+    name: str,
+    start: Callable[..., StreamingQuery],
+    root: str,
+    stream: str,
+    n_waves: int = 3,
+    state_partitions: int | None = None,
+) -> str:
+    """Feed a whole input to a stream in the order in which it arrived, and return the path of the stream's output.
+
+    The rows land in ``<root>/landing/<name>`` in waves. After each wave the stream is started, and stops once it
+    has caught up, as under a scheduler. A rerun lands only the rows that are missing, whether the last run was
+    stopped or the archive has grown. Afterwards the stream can go on from its checkpoint with live data.
+
+    Args:
+        data: The folder with the archive.
+        name: The input to replay.
+        start: Starts the stream, when called as ``start(rows, path=..., run=...)``.
+        root: The folder to work in. Streams that are backfilled in one root, one at a time, share their landing.
+        stream: The folder within ``root`` for this stream's ``checkpoint`` and ``output``.
+        n_waves: In how many waves the missing rows land.
+        state_partitions: The number of state stores, which the first run fixes for good. Give it if the stream
+            will outgrow today's archive, whose number of tasks is the default.
     """
-    spark, archive, landing, path = data.spark, data.read(name), f"{folder}/landing", f"{folder}/output"
+    spark, archive, path = data.spark, data.read(name), f"{root}/{stream}/output"
     n_tasks = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    run = StreamRun(f"{folder}/checkpoint", state_partitions=min(n_tasks, shuffle_partitions(spark)))
-    arrived_at = "modified_at" if name == "report_files" else "loaded_at"
-    for number, wave in enumerate(in_batches(archive, arrived_at, n_waves)):
-        if not Folder(spark, f"{landing}/wave-{number}").has("_SUCCESS"):
-            wave.write.parquet(f"{landing}/wave-{number}")
-        start(read_landing(spark, landing, name), path=path, run=run).awaitTermination()
+    state_partitions = state_partitions or min(n_tasks, shuffle_partitions(spark))
+    run = StreamRun(f"{root}/{stream}/checkpoint", state_partitions=state_partitions)
+    landing, caught_up = _Landing(spark, root, name), False
+
+    def catch_up() -> None:
+        start(read_landing(spark, landing.folder.path, name), path=path, run=run).awaitTermination()
+
+    for _ in landing.land_waves(archive, n_waves):
+        catch_up()
+        caught_up = True
+    if not caught_up:
+        catch_up()
     return path

@@ -113,25 +113,25 @@ def stream_settlement_statement(spark: SparkSession, data_dir: str, output_dir:
     """Backfill the running statement from the settlement archive, and return it."""
     data = DataFolder(spark, data_dir)
     start = partial(start_settlement_statement, rules=data.rules, products=data.products)
-    path = backfill(data, "settlement_rows", start, f"{work_dir(spark, output_dir)}/statement")
+    path = backfill(data, "settlement_rows", start, work_dir(spark, output_dir), "statement")
     return running_statement(spark, path)
 
 
 def stream_transaction_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the stream of distinct lines from the settlement archive, and return all that it has passed on."""
-    data, folder = DataFolder(spark, data_dir), f"{work_dir(spark, output_dir)}/distinct_lines"
-    return spark.read.parquet(backfill(data, "settlement_rows", start_transaction_dedupe, folder))
+    data, root = DataFolder(spark, data_dir), work_dir(spark, output_dir)
+    return spark.read.parquet(backfill(data, "settlement_rows", start_transaction_dedupe, root, "distinct_lines"))
 
 
 def stream_unclassified_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the list of uncovered transaction types from the settlement archive, and return it."""
     data = DataFolder(spark, data_dir)
     start = partial(start_unclassified_alerts, rules=data.rules)
-    return Table(spark, backfill(data, "settlement_rows", start, f"{work_dir(spark, output_dir)}/alerts")).read()
+    return Table(spark, backfill(data, "settlement_rows", start, work_dir(spark, output_dir), "alerts")).read()
 
 
 def stream_refund_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the list of over-refunded orders from the settlement archive, and return it."""
     data = DataFolder(spark, data_dir)
     start = partial(start_refund_watch, rules=data.rules)
-    return Table(spark, backfill(data, "settlement_rows", start, f"{work_dir(spark, output_dir)}/refund_watch")).read()
+    return Table(spark, backfill(data, "settlement_rows", start, work_dir(spark, output_dir), "refund_watch")).read()

@@ -1,13 +1,19 @@
 """The periodic reports from files, and closing the books."""
 
+import logging
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from sellerbooks.cli import main
+from sellerbooks.operators import ad_reports
+from sellerbooks.operators.checks import RowCountError
 from sellerbooks.plans import period_close, reports, reports_sql
 from sellerbooks.schema import AD_MONEY_METRICS, SETTLEMENT_MEASURES
 from sellerbooks.sinks.table import Table
 from tests import brute_force
-from tests.builders import write_data_folder
+from tests.builders import products, rules, write_data_folder
 from tests.compare import assert_matches_sql, assert_rows, open_duckdb
 from tests.oddities import odd_tables
 
@@ -69,6 +75,8 @@ def test_a_close_that_breaks_off_resumes_from_the_same_inputs(spark, odd_dir, tm
     before = sorted(output.rglob("*"))
     period_close.close_periods(spark, edited, str(output))
     assert sorted(output.rglob("*")) == before
+    with pytest.raises(ValueError, match="other periods"):
+        period_close.close_periods(spark, edited, str(output), periods=["2024-07"])
 
 
 def test_unknown_reports_are_refused(spark, odd_dir, tmp_path):
@@ -89,3 +97,79 @@ def test_the_written_summary_is_labelled_and_divided_by_account(spark, odd_dir,
     expected = [("US", "Deal", "no_default"), ("US", "Mystery", "unknown_type"), ("DE", "Mystery", "unknown_type")]
     assert_rows(lost, expected)
     assert "no rule classifies 3 settlement line(s)" in caplog.text
+
+
+def report_file(name, *lines, period="2024-07"):
+    return {"period": period, "file_name": name, "content": "\n".join(lines).encode()}
+
+
+SETTLEMENT_HEADER = "date_time,type,SKU,product_sales,shipping_credits,gift_wrap_credits,promotional_rebates,total"
+
+
+def test_every_pool_gets_a_column_however_many_there_are(spark, tmp_path):
+    pools = [f"fee{number:03d}" for number in range(205)]
+    lines = ["x,Order,S1,10,0,0,0,10", *[f"x,{pool},,0,0,0,0,{number}" for number, pool in enumerate(pools)]]
+    data_dir = write_data_folder(
+        tmp_path / "data",
+        report_files=[report_file("PUS-AC-a.csv", SETTLEMENT_HEADER, *lines)],
+        type_rules=rules(Order="Order", **{pool: pool for pool in pools}),
+    )
+    assert reports.settlement_summary(spark, data_dir, str(tmp_path)).first().other_overhead == sum(range(205))
+    written = Table(spark, f"{tmp_path}/labelled_summary").read()
+    assert written.columns[-206:] == ["FBA运费", *pools]
+    assert written.first()[-205:] == tuple(range(205))
+
+
+def test_the_legacy_summary_leaves_the_real_one_alone(spark, tmp_path):
+    lines = ['x,Order,S1,"1,234",0,0,0,0', *["x,Mystery,S1,0,0,0,0,5"] * 2]
+    files = [report_file("PUS-AC-a.csv", SETTLEMENT_HEADER, *lines)]
+    data_dir = write_data_folder(tmp_path / "data", report_files=files, type_rules=rules(Order="Order"))
+    reports.settlement_summary(spark, data_dir, str(tmp_path))
+    reports.settlement_summary_legacy(spark, data_dir, str(tmp_path))
+    assert Table(spark, f"{tmp_path}/labelled_summary").read().first()["销售金额"] == 1234
+    assert str(Table(spark, f"{tmp_path}/labelled_summary_legacy").read().first()["销售金额"]) == "1.2340"
+    assert_rows(Table(spark, f"{tmp_path}/unclassified_lines").read().select("sku", "total"), [("S1", 5)] * 2)
+
+
+@pytest.fixture
+def two_months(tmp_path):
+    files = [
+        report_file("VUS-AC-a.csv", "Campaign Name,Spend", "HM101 102,8", "HM101 102,2"),
+        report_file("VUS-AC-a.csv", "Campaign Name,Spend", "HM101,3", period="2024-08"),
+    ]
+    return write_data_folder(tmp_path / "data", report_files=files, product_codes=products(("HM101", None, "M1")))
+
+
+def test_the_spend_report_of_one_period_counts_its_unresolved_tokens(spark, two_months, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "sellerbooks")
+    main(["run", "ad_spend_report", "--data", two_months, "--periods", "2024-07", "--publish", f"{tmp_path}/out"])
+    published = Table(spark, f"{tmp_path}/out").read().select("period", "model_no", "spend")
+    assert_rows(published, [("2024-07", "M1", 5.0), ("2024-07", "", 5.0)])
+    assert "2 of 4 ad tokens got no model" in caplog.text
+
+
+def test_the_spend_report_fails_if_matching_loses_tokens(spark, two_months, monkeypatch):
+    match = ad_reports.with_token_models
+    monkeypatch.setattr(ad_reports, "with_token_models", lambda *inputs: match(*inputs).where("model_no != ''"))
+    with pytest.raises(RowCountError, match="5 rows into 3"):
+        reports.ad_spend_report(spark, two_months)
+
+
+def test_a_month_is_closed_sorted_and_beside_the_months_before_it(spark, small_dir, two_months, tmp_path):
+    books = tmp_path / "books"
+    period_close.monthly_close(spark, two_months, str(books), ["2024-07", "2024-08"])
+    july = {path: path.read_bytes() for path in books.glob("*/part=*/period=2024-07/*.parquet")}
+    lines = period_close.monthly_close(spark, small_dir, str(books), ["2024-08"]).collect()
+    assert {path: path.read_bytes() for path in books.glob("*/part=*/period=2024-07/*.parquet")} == july
+    assert Table(spark, f"{books}/ad_spend_report").read().where("period = '2024-07'").count() == 2
+
+    for name, keys in period_close.REPORT_KEYS.items():
+        august = Table(spark, f"{books}/{name}").read().where("period > '2024-07'")
+        sql = f"SELECT * FROM ({getattr(reports_sql, name.upper())}) WHERE period = '2024-08'"
+        assert_matches_sql(august, with_loaded_rows(small_dir, name), sql)
+        files = sorted(max(books.glob(f"{name}/part=*")).glob("*/*.parquet"))
+        stored = [[row[key] for key in keys[1:]] for path in files for row in pq.read_table(path).to_pylist()]
+        assert stored == sorted(stored) and len(stored) == sum(line.report == name for line in lines)
+    for sheet in {line[:5] for line in lines}:
+        numbers = [line.line_no for line in sorted(line for line in lines if line[:5] == sheet)]
+        assert numbers == list(range(1, len(numbers) + 1))
