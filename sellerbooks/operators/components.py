@@ -56,9 +56,12 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
         if pending:
             yield _merge(pending)
 
+    # Every border between two tasks leaves edges for another pass, so there are no more tasks than memory demands.
+    n_tasks = 2 * edges.count() // edges_in_memory + 1
     roots = (
         edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
         .hint("rebalance", "node")
+        .coalesce(n_tasks)
         .sortWithinPartitions("node", "neighbour")
         .selectExpr("*", f"xxhash64(node, {seed}) AS node_rank", f"xxhash64(neighbour, {seed}) AS neighbour_rank")
         .mapInArrow(merge_in_portions, "node string, root string, only_a_neighbour boolean")
@@ -81,7 +84,7 @@ def with_component(rows: DataFrame, edges: DataFrame, edges_in_memory: int = EDG
     edges = edges.toDF("source", "target").where("source != target")
     passes = []
     while True:
-        contracted = _contract(edges.distinct(), len(passes), edges_in_memory)
+        contracted = _contract(checkpoint(edges.distinct()), len(passes), edges_in_memory)
         passes.append(contracted.select("node", "parent").distinct())
         edges = contracted.where("root != parent").selectExpr(
             "least(root, parent) AS source", "greatest(root, parent) AS target"
