@@ -11,6 +11,12 @@ from sellerbooks.session import checkpoint, settings
 
 Derive = Callable[[Column], Mapping[str, Column]]
 
+_RELEASE_SHUFFLES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # This rule can end a query while stages of it still run, and those would wait in vain for the released files.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
+
 
 def scratch_name() -> str:
     """A column name that no input has."""
@@ -19,7 +25,7 @@ def scratch_name() -> str:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and have Spark release the shuffle files behind them, which nothing needs any more."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return checkpoint(rows.select("*"))
 
 
@@ -35,7 +41,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], derive: Derive | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, Column], derive: Derive | None = None, grows: bool = False
+) -> DataFrame:
     """Add to every row what a settled ``table``, which has one row per key, holds for it. Null matches null.
 
     The table is broadcast if it is measured to be small enough. Otherwise both sides are shuffled with nothing
@@ -47,6 +55,7 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], derive:
         on: Each key column of the table, with its value for a row.
         derive: Makes the new columns from a struct of the table's other columns, which is null where no key
             matches. By default those columns are added as they are.
+        grows: Whether the table grows in step with the corpus, and so is not worth measuring.
     """
     found = scratch_name()
     keys = {name: (scratch_name(), scratch_name()) for name in on}
@@ -54,7 +63,7 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], derive:
     left = rows.withColumns({keys[name][0]: value for name, value in on.items()})
     right = table.select(*[F.col(name).alias(keys[name][1]) for name in on], F.struct(*values).alias(found))
     joined = left.join(
-        right.hint("broadcast" if fits_broadcast(table) else "merge"),
+        right.hint("broadcast" if not grows and fits_broadcast(table) else "merge"),
         [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in keys.values()],
         "left",
     )

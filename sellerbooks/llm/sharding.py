@@ -20,7 +20,8 @@ def links_within_groups(docs: DataFrame, group_col: str, id_col: str = "doc_id")
     members = docs.select(F.col(id_col).alias("member"), F.col(group_col).alias("group")).dropna()
     leaders = members.groupBy("group").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
     leaders = settle(leaders.where("leader != last").drop("last"))
-    return attach(members, leaders, {"group": F.col("group")}).where("member != leader").select("member", "leader")
+    led = attach(members, leaders, {"group": F.col("group")}, grows=True)
+    return led.where("member != leader").select("member", "leader")
 
 
 def _deal(items: DataFrame, weight: str, shares: Sequence[float]) -> DataFrame:
@@ -149,7 +150,7 @@ def with_shards(
     nodes = items.groupBy("node").agg(F.sum("size").alias("size"), F.min("draw").alias("draw")).join(degrees, "node")
     placed = _propagate(settle(nodes), edges, n_shards, capacity, max_passes)
 
-    items = settle(attach(items, placed.drop("size"), {"node": F.col("node")}))
+    items = settle(attach(items, placed.drop("size"), {"node": F.col("node")}, grows=True))
     fillers = _deal(items.where("shard IS NULL").drop("shard"), "size", _room(placed, n_shards, capacity))
     sharded = items.where("shard IS NOT NULL").unionByName(fillers).withColumn("one", F.lit(1))
     numbered = with_running_totals(sharded, ["shard"], ["draw", "size"], ["one"])

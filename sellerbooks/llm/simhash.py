@@ -55,7 +55,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, id_col:
     texts = settle(with_component(texts.withColumn("node", F.hex("fingerprint")), links.select(*map(F.hex, links))))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     leaders = texts.groupBy("component").agg(first["doc_id"].alias("component_id"), first["key"].alias("leader_key"))
-    led = attach(texts, settle(leaders), {"component": F.col("component")})
+    led = attach(texts, settle(leaders), {"component": F.col("component")}, grows=True)
     return settle(led.select("key", "fingerprint", "component_id", "leader_key"))
 
 
@@ -69,7 +69,7 @@ def with_simhash_components(
     component has no other. Repeated rows stay, and no rows give no rows.
     """
     texts = _components(docs, shingle_words, max_distance, id_col, text_col)
-    return attach(docs, texts.drop("leader_key"), {"key": text_key(text_col)})
+    return attach(docs, texts.drop("leader_key"), {"key": text_key(text_col)}, grows=True)
 
 
 def drop_simhash_duplicates(

@@ -94,4 +94,5 @@ def with_token_counts(
         settle(counts),
         {"key": text_key(text_col)},
         lambda found: {"n_tokens": F.coalesce(found["n_tokens"], F.lit(0))},
+        grows=True,
     )
