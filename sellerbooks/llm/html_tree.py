@@ -29,9 +29,10 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role by which a site itself says that an element is not its article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply search share sharing sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog foot footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing side
+    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 _MAX_DEPTH = 100
 

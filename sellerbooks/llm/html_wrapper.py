@@ -1,8 +1,9 @@
 """Applying what has been learned about a host to one of its pages."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import xxhash
 
@@ -10,10 +11,13 @@ from sellerbooks.llm.html_tree import PROSE, Block, Element, Page
 
 # A slot whose text is mostly links is a menu.
 MAX_LINK_SHARE = 0.6
-# A box with this share of the varying text around it is taken to hold the article.
+# A box with this share of the varying text around it is taken to hold the article; with the headline, less will do.
 MAIN_SHARE = 0.6
+HEADLINED_SHARE = 0.25
 # On fewer pages than this, the same words within running text may be chance rather than template.
 PAGES_TO_BE_SURE = 5
+# Words in a class or id that tell the header of an article from that of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,7 +64,7 @@ def candidate_blocks(page: Page) -> list[Block]:
     """The blocks outside what the markup itself declares to be menus, footers, adverts, comments and the like.
 
     The header of an article is part of it. So is a box that holds the main element, or the headline and most of
-    the text, whatever it is called.
+    the text, or that is an article with a headline, whatever it is called.
     """
     chars = _totals(page, ((block.element, len(block.text)) for block in page.blocks))
     mains = _totals(page, ((element, 1) for element in page.elements if element.tag == "main"))
@@ -68,10 +72,11 @@ def candidate_blocks(page: Page) -> list[Block]:
     in_article = _below(page, (element for element in page.elements if element.tag == "article"))
 
     def is_furniture(element: Element) -> bool:
-        if element.tag == "header":
-            return element not in in_article
-        wraps_article = element in headlines and 2 * (chars[element] - headlines[element]) > chars[page.elements[0]]
-        return element not in mains and not wraps_article
+        names = set(element.label.split("."))
+        if "header" in names and (element in in_article or names & _ARTICLE_WORDS):
+            return False
+        holds_most = element.tag == "article" or 2 * (chars[element] - headlines[element]) > chars[page.elements[0]]
+        return element not in mains and not (element in headlines and holds_most)
 
     furniture = _below(page, (element for element in page.elements if element.is_furniture and is_furniture(element)))
     return [block for block in page.blocks if block.element not in furniture]
@@ -97,32 +102,46 @@ def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
     return [block for block in blocks if not is_constant(block) and not is_menu(block)]
 
 
-def _main_element(page: Page, blocks: list[Block], slots: Mapping[Element, Slot]) -> Element:
-    """The innermost box with most of the varying text and the headline.
+def _ancestors(element: Element) -> Iterator[Element]:
+    while element := element.parent:
+        yield element
+
+
+def _heaviest_box(box: Element, weights: Counter[Element]) -> Element:
+    """Descend while one child has most of the text, but not into prose or away from paragraphs beside it."""
+    while box.children and box.tag != "article":
+        child = max(box.children, key=weights.__getitem__)
+        leaves_paragraphs = any(other.tag == "p" and other in weights for other in box.children)
+        is_part = child.tag in PROSE - {"tr"} or leaves_paragraphs and child.tag not in ("article", "main")
+        if is_part or weights[child] <= MAIN_SHARE * weights[box]:
+            break
+        box = child
+    return box
+
+
+def _article_elements(page: Page, blocks: list[Block], slots: Mapping[Element, Slot]) -> list[Element]:
+    """The innermost boxes with a headline and a good share of the varying text, or else the box with most of it.
 
     Each slot also weighs what it holds on the host's other pages, so that a short article is found as well.
     """
     filled = {slots[block.element]: block.element for block in blocks if block.element in slots}
     usual_chars = [(element, slot.varying_chars) for slot, element in filled.items()]
     weights = _totals(page, [(block.element, len(block.text)) for block in blocks] + usual_chars)
-    headlines = _totals(page, ((block.element, 1) for block in blocks if block.element.tag == "h1"))
-    main = page.elements[0]
-    declared = [element for element in page.elements if element.tag == "article" and element in headlines]
-    if len(declared) == 1:
-        return declared[0]
-    while main.children and main.tag != "article":
-        heaviest = max(main.children, key=weights.__getitem__)
-        loses_headline = main in headlines and heaviest not in headlines
-        if heaviest.tag in PROSE - {"tr"} or loses_headline or weights[heaviest] <= MAIN_SHARE * weights[main]:
-            break
-        if heaviest.tag not in ("article", "main") and any(c.tag == "p" and c in weights for c in main.children):
-            break
-        main = heaviest
-    return main
+    root, enough = page.elements[0], HEADLINED_SHARE * weights[page.elements[0]]
+
+    def box_around(headline: Element) -> Element:
+        declared = (box for box in _ancestors(headline) if box.tag == "article")
+        substantial = (box for box in _ancestors(headline) if weights[box] - weights[headline] >= enough)
+        return next(chain(declared, substantial), root)
+
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    if boxes := [box for box in map(box_around, headlines) if box is not root]:
+        return [box for box in boxes if weights[box] >= enough] or boxes
+    return [_heaviest_box(root, weights), *headlines]
 
 
 def main_text(page: Page, slots: Mapping[Element, Slot]) -> str:
     """The blocks of the article, one to a line. ``slots`` holds what is known about the places of the elements."""
     blocks = _varying_blocks(page, slots)
-    article = _below(page, [_main_element(page, blocks, slots)])
+    article = _below(page, _article_elements(page, blocks, slots))
     return "\n".join(block.text for block in blocks if block.element in article)

@@ -29,6 +29,7 @@ def line(seed: int, n_words: int) -> str:
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>text</article>", "Title\ntext"),
         ('<div class="has-sidebar"><h1>Title</h1><p>most of it all</p><aside>no</aside>', "Title\nmost of it all"),
         ('<article><p>text</p><form><p>no</form><div id="userComments"><p>a longer comment</div></article>', "text"),
+        ('<div id=header>Site</div><div class="entry-header"><h1>Title</h1></div><div>the text', "Title\nthe text"),
         ("<form><main><p>text</p></main></form><footer>no</footer>", "text"),
         ("<div><a href=/>Home</a> <a href=/x>More</a></div><p>see <a href=/y>this</a> page", "see this page"),
         ("<article><h1><a href=/>Title</a></h1><p>text<p><a href=/x>a source</a></article>", "Title\ntext\na source"),
@@ -71,6 +72,12 @@ def landmarks(number: int, article: str) -> str:
         <section class="comments"><article><p>{line(number + 2, 500)}</article></section><footer>{line(number, 7)}"""
 
 
+def talkative_readers(number: int, article: str) -> str:
+    """A site with meaningless names, whose comments are longer than its articles."""
+    comments = "".join(f'<div class="r"><b>{line(n, 1)}</b><p>{line(number * n, 30)}</div>' for n in range(7, 10))
+    return f'<table><tr><td>{line(number, 9)}<td><div class="k">{article}</div><div class="q">{comments}</div></table>'
+
+
 def site(host: str, layout, numbers) -> dict[tuple, str]:
     """Pages with the text of their articles."""
     pages = {}
@@ -83,7 +90,7 @@ def site(host: str, layout, numbers) -> dict[tuple, str]:
 
 def test_articles_are_found_on_every_site(spark, as_on_a_cluster):
     pages = site("plain.example", unnamed_boxes, range(10, 22)) | site("MARKED.example", landmarks, range(30, 36))
-    pages |= site("alone.example", landmarks, [40])
+    pages |= site("alone.example", landmarks, [40]) | site("talk.example", talkative_readers, range(43, 70, 4))
     pages |= {(number, "http://copies.example/", "<div><p>Said <i>once</i>."): "Said once." for number in range(9)}
     pages |= {(None, None, None): "", (50, "no host", ""): ""}
     pages[51, "http://long.example", "<p>x" * 50_000] = "\n".join("x" * 50_000)
