@@ -4,9 +4,8 @@ Every substring of a word that is no longer than the longest piece is joined to
 the edges of the word's lattice, and Viterbi's recurrence over them is a higher-order ``aggregate``.
 
 In a unigram model the best path is the one with the highest sum of scores. In a BPE model the scores order the
-merges, and their sum means nothing. There the same recurrence runs on transitions instead: a path is the one that
-merging yields exactly if no merge would have come between any two neighbouring pieces on it. So both kinds of
-model give the ids of the SentencePiece library.
+merges, and their sum means nothing. There the best edge into a position is the longest one that merging would
+form, which the best paths to earlier positions tell. So both kinds give the ids of the SentencePiece library.
 """
 
 from pyspark.sql import DataFrame
@@ -18,35 +17,45 @@ from sellerbooks.session import shuffle_partitions
 # A word grows into dozens of edges, so words are dealt out more finely than other rows.
 _TASKS_PER_PARTITION = 3
 
-# A rival across the border wins if it merges while the gaps at both its ends are still open; ties go to the left.
-_NO_MERGE_BETWEEN = """
-    edge.start = 0 OR NOT exists(edges, rival ->
-        rival.end > edge.start AND rival.start < edge.start
-        AND rival.end <= edge.end AND rival.start >= best[edge.start].last.start
-        AND coalesce(
-            rival.score > get(best[edge.start].last.joined_at, rival.start - best[edge.start].last.start - 1), true)
-        AND coalesce(rival.score >= get(edge.joined_at, rival.end - edge.start - 1), true))"""
-
-# ``best`` holds the best path to each position so far. A character without a piece is spelled in bytes.
-_VITERBI = """
+# Both folds give, for each position, the number of the last edge on the best path to it.
+_BEST_BY_SCORE = """
     aggregate(
-        edges,
-        array(named_struct('score', 0F, 'last', edges[0], 'ids', CAST(array() AS array<int>))),
+        transform(edges, (edge, number) -> struct(number, edge.start, edge.end, edge.score)),
+        CAST(array() AS array<struct<number: int, score: float>>),
         (best, edge) -> IF(
-            (size(best) = edge.end OR {improves}) AND ({allowed}),
-            concat(
-                IF(size(best) = edge.end, best, slice(best, 1, edge.end)),
-                array(named_struct(
-                    'score', best[edge.start].score + edge.score,
-                    'last', edge,
-                    'ids', concat(best[edge.start].ids, IF(
-                        edge.id IS NOT NULL,
-                        array(edge.id),
-                        transform(
-                            regexp_extract_all(hex(substring(word, edge.end, 1)), '..', 0),
-                            digits -> {first_byte_id} + CAST(conv(digits, 16, 10) AS int))))))),
+            size(best) < edge.end OR {score} > best[edge.end - 1].score,
+            array_append(slice(best, 1, edge.end - 1), struct(edge.number, {score} AS score)),
             best),
-        best -> element_at(best, -1).ids)"""
+        best -> best.number)""".format(score="coalesce(get(best, edge.start - 1).score, 0F) + edge.score")
+
+# A piece is formed by a merge at its seam. That happens unless, on the best path to the seam, the gap at the
+# piece's start has been closed by an earlier merge. Of equal merges the left one comes first.
+_BEST_BY_MERGES = """
+    aggregate(
+        sequence(0, size(edges) - 1),
+        CAST(array() AS array<int>),
+        (best, number) -> IF(
+            size(best) < {edge}.end AND (
+                {edge}.seam = {edge}.start OR {edge}.start = {before}.start
+                OR {edge}.score > get({before}.joined_at, {edge}.start - {before}.start - 1)),
+            array_append(best, number),
+            best))""".format(edge="edges[number]", before="edges[best[edges[number].seam - 1]]")
+
+_BACKTRACK = """
+    aggregate(
+        reverse({best}),
+        CAST(array() AS array<int>),
+        (path, number) -> IF(
+            size(path) = 0 OR edges[number].end = edges[path[0]].start, array_prepend(path, number), path))"""
+
+# A character without a piece is spelled in bytes.
+_IDS = """
+    flatten(transform({path}, number -> IF(
+        edges[number].id IS NOT NULL,
+        array(edges[number].id),
+        transform(
+            regexp_extract_all(hex(substring(word, edges[number].end, 1)), '..', 0),
+            digits -> {first_byte_id} + CAST(conv(digits, 16, 10) AS int)))))"""
 
 # What the library charges, below the lowest score of a unigram model, for a character without a piece.
 _UNKNOWN_PENALTY = 10
@@ -63,7 +72,8 @@ def with_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.greatest(F.col("end") - longest, F.lit(0)), F.col("end") - 1)))
         .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     )
-    edge = F.struct("end", "start", "id", F.coalesce("score", unknown_score).alias("score"), "joined_at")
+    score = F.coalesce("score", unknown_score).alias("score")
+    edge = F.struct("end", "start", F.expr("start + coalesce(seam, 0) AS seam"), "id", score, "joined_at")
     # The piece table is as large as the model file, whatever the size of the corpus.
     return (
         substrings.join(F.broadcast(spark.createDataFrame(model.table)), "piece", "left")
@@ -75,9 +85,5 @@ def with_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def with_best_path(lattices: DataFrame, model: PieceModel) -> DataFrame:
     """Replace the ``edges`` of each word by the ``ids`` on its best path."""
-    fold = _VITERBI.format(
-        improves="false" if model.is_bpe else "best[edge.start].score + edge.score > best[edge.end].score",
-        allowed=_NO_MERGE_BETWEEN if model.is_bpe else "true",
-        first_byte_id=model.first_byte_id,
-    )
-    return lattices.withColumn("ids", F.expr(fold)).drop("edges")
+    path = _BACKTRACK.format(best=_BEST_BY_MERGES if model.is_bpe else _BEST_BY_SCORE)
+    return lattices.withColumn("ids", F.expr(_IDS.format(path=path, first_byte_id=model.first_byte_id))).drop("edges")

@@ -14,6 +14,11 @@ from sellerbooks.llm.arrays import flat_bytes, split_at
 # A model writes the space as this mark. Here both are spelled as a plain space.
 SPACE_MARK = "\u2581"
 
+_SCORE = pa.float32()
+_PIECE = pa.struct(
+    {"piece": pa.string(), "id": pa.int32(), "score": _SCORE, "seam": pa.int32(), "joined_at": pa.list_(_SCORE)}
+)
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -22,7 +27,8 @@ class PieceModel:
     Attributes:
         serialized: The content of the file.
         table: Each ``piece`` that encoding can yield, with its ``id`` and ``score``. For a BPE model, ``joined_at``
-            holds the score of the merge that closes each gap between its characters.
+            holds the score of the merge that closes each gap between its characters, and ``seam`` says after how
+            many characters the last of those gaps comes.
         is_bpe: Whether scores are the priorities of merges rather than log probabilities.
         first_byte_id: The id that stands for the byte 0; those of the other bytes follow it.
         surfaces: The bytes that each id decodes to.
@@ -45,8 +51,8 @@ class PieceModel:
         return split_at(data, offsets, is_border)
 
 
-def _merge_scores(piece: str, scores: dict[str, float]) -> list[float] | None:
-    """The score at which BPE closes each gap of a piece that stands alone, or None if some gap stays open."""
+def _merges(piece: str, scores: dict[str, float]) -> dict[int, float] | None:
+    """The gaps of a piece that stands alone with their scores, as BPE closes them; None if one stays open."""
     borders, closed = list(range(len(piece) + 1)), {}
     while len(borders) > 2:
         merges = [
@@ -61,7 +67,7 @@ def _merge_scores(piece: str, scores: dict[str, float]) -> list[float] | None:
             raise ValueError(f"the piece {piece!r} ranks above one of its parts, which BPE training never produces")
         closed[gap] = -rank
         borders.remove(gap)
-    return [closed[gap] for gap in sorted(closed)]
+    return closed
 
 
 def _is_bpe(processor: SentencePieceProcessor) -> bool:
@@ -96,17 +102,14 @@ def load_piece_model(path: str | Path) -> PieceModel:
 
     is_bpe = _is_bpe(processor)
     scores = {piece: processor.get_score(number) for piece, number in ids.items()}
-    joined_at = [_merge_scores(piece, scores) if is_bpe else [] for piece in ids]
-    table = pa.table(
-        {
-            "piece": list(ids),
-            "id": pa.array(ids.values(), pa.int32()),
-            "score": pa.array(scores.values(), pa.float32()),
-            "joined_at": pa.array(joined_at, pa.list_(pa.float32())),
-        }
-    )
+    rows = [
+        (piece, number, scores[piece], next(reversed(merges), 0), [merges[gap] for gap in sorted(merges)])
+        for piece, number in ids.items()
+        if (merges := _merges(piece, scores) if is_bpe else {}) is not None
+    ]
+    table = pa.Table.from_struct_array(pa.array(rows, _PIECE))
     cuts = np.ones((256, 256), bool)
     cuts[:, 0x80:0xC0] = False
     for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
         cuts[pair] = False
-    return PieceModel(serialized, table.drop_null(), is_bpe, first_byte_id, pa.array(surfaces, pa.binary()), cuts)
+    return PieceModel(serialized, table, is_bpe, first_byte_id, pa.array(surfaces, pa.binary()), cuts)
