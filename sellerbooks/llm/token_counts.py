@@ -1,7 +1,8 @@
 """Exact token counts of a byte-level BPE tokenizer, without tokenising the corpus.
 
 Merges never cross a pre-token, so a text has as many tokens as its pre-tokens together. The tokenizer sees each
-distinct pre-token of the corpus once, and a join weighs its count by how often each document holds it.
+distinct pre-token of the corpus once, and a join weighs its count by how often each document holds it: within
+the task for frequent pre-tokens, and through a shuffle for the rest.
 """
 
 import json
@@ -10,31 +11,44 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sellerbooks.llm.arrays import offsets_of
 from sellerbooks.llm.frames import attach, settle
 from sellerbooks.llm.pre_tokens import PreTokenCutter
 from sellerbooks.llm.text import text_key
-from sellerbooks.llm.vocabulary import Cutter, count_words, is_frequent, words_by_portion
+from sellerbooks.llm.vocabulary import RARE, Cutter, count_words, is_frequent, word_numbers, words_by_portion
 
 
-def _frequencies(text: Column | str, cut: Cutter) -> Column:
-    """Each distinct ``word`` of a text with its ``frequency``, found within the row so that nothing is shuffled."""
+def _frequencies(words: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+    """The row, the word and the frequency of each distinct word of each row, in the order of the rows."""
+    coded = words.values.dictionary_encode()
+    pairs = (np.arange(len(words)) << 32).repeat(np.diff(words.offsets)) | coded.indices.to_numpy()
+    pairs, frequencies = np.unique(pairs, return_counts=True)
+    return pairs >> 32, pa.DictionaryArray.from_arrays(pairs & 0xFFFF_FFFF, coded.dictionary), frequencies
 
-    @F.arrow_udf("array<struct<word: string, frequency: long>>")
-    def frequencies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for words in words_by_portion(texts, cut):
-                coded, rows = words.values.dictionary_encode(), np.arange(len(words) + 1) << 32
-                pairs = rows[:-1].repeat(np.diff(words.offsets)) | coded.indices.to_numpy()
-                pairs, counts = np.unique(pairs, return_counts=True)
-                entries = [coded.dictionary.take(pairs & 0xFFFF_FFFF), counts]
-                entries = pa.StructArray.from_arrays(entries, ["word", "frequency"])
-                yield pa.ListArray.from_arrays(np.searchsorted(pairs, rows), entries)
 
-    return frequencies(text)
+def _partly_counted(text: Column | str, cut: Cutter, frequent: Broadcast) -> Column:
+    """The ``n_tokens`` of a text's frequent words, and each ``rare`` word with its frequency."""
+
+    @F.arrow_udf("struct<n_tokens: long, rare: array<struct<word: string, amount: long>>>")
+    def count_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = frequent.value["word"].combine_chunks()
+        n_pieces = np.insert(frequent.value["n_pieces"].to_numpy(), RARE, 0)
+        for portion in (portion for texts in batches for portion in words_by_portion(texts, cut)):
+            rows, words, frequencies = _frequencies(portion)
+            numbers, all_rows = word_numbers(words, known), np.arange(len(portion) + 1)
+            n_tokens = np.diff(offsets_of(frequencies * n_pieces[numbers])[np.searchsorted(rows, all_rows)])
+            rare = np.flatnonzero(numbers == RARE)
+            entries = [words.take(rare).dictionary_decode(), frequencies[rare]]
+            entries = pa.StructArray.from_arrays(entries, ["word", "amount"])
+            by_row = pa.ListArray.from_arrays(np.searchsorted(rows[rare], all_rows), entries)
+            yield pa.StructArray.from_arrays([n_tokens, by_row], ["n_tokens", "rare"])
+
+    return count_frequent(text)
 
 
 def _piece_count(word: Column | str, definition: str) -> Column:
@@ -70,24 +84,20 @@ def with_token_counts(
     texts, cut = docs.select(F.col(text_col).alias("text")), PreTokenCutter(json.loads(definition))
     vocabulary = settle(count_words(texts, cut).withColumn("n_pieces", _piece_count("word", definition)))
     frequent = is_frequent(vocabulary, max_broadcast_words)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.where(frequent).drop("occurrences").toArrow())
 
-    # The frequent pre-tokens of a text add up to one row before the first shuffle; a rare one keeps its own row.
-    subtotals = (
-        texts.select(text_key("text").alias("key"), _frequencies("text", cut).alias("entries"))
-        .select("key", F.posexplode_outer("entries").alias("place", "entry"))
-        .select("key", "place", "entry.*")
-        .join(F.broadcast(vocabulary.where(frequent).drop("occurrences")), "word", "left")
-        .groupBy("key", F.when(F.col("n_pieces").isNull(), F.col("word")).alias("word"))
-        .agg(F.expr("sum(frequency * coalesce(n_pieces, 1)) AS amount"), F.expr("count_if(place = 0) AS n_copies"))
-    )
-    # The rows that are already complete have no word; the salt keeps them from meeting in one task.
+    # Each text gives a row per rare word, and one without a word for the tokens that are already counted.
+    parts = texts.select(text_key("text").alias("key"), _partly_counted("text", cut, shared).alias("own"))
+    entries = parts.selectExpr("key", "inline(array_append(own.rare, (string(NULL) AS word, own.n_tokens AS amount)))")
+    # The salt keeps the rows without a word from meeting in one task.
     salt = F.when(F.col("word").isNull(), F.hash("key")).otherwise(0)
     rare = vocabulary.where(~frequent).select(F.struct("word", F.lit(0).alias("salt")).alias("salted"), "n_pieces")
     counts = (
-        subtotals.select("key", "amount", "n_copies", F.struct("word", salt.alias("salt")).alias("salted"))
+        entries.select("key", "amount", F.struct("word", salt.alias("salt")).alias("salted"))
         .join(rare.hint("merge"), "salted", "left")
         .groupBy("key")
-        .agg(F.expr("sum(amount * coalesce(n_pieces, 1)) DIV sum(n_copies) AS n_tokens"))
+        .agg(F.expr("sum(amount * coalesce(n_pieces, 1)) AS total"), F.expr("count_if(salted.word IS NULL) AS copies"))
+        .selectExpr("key", "total DIV copies AS n_tokens")
     )
     return attach(
         docs,

@@ -6,6 +6,7 @@ many to broadcast. The frequent ones are few, and once they are out of the way n
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from sellerbooks.llm.arrays import portions
 
 MAX_FREQUENT_WORD_BYTES = 32
+# A word that occurs less often than this is cheaper to shuffle than to send to every executor.
+MIN_FREQUENT_OCCURRENCES = 3
+# The number that ``word_numbers`` gives a word that is not frequent.
+RARE = 0
 _TIERS_PER_DOUBLING = 8
 _BYTES_PER_PORTION = 4 << 20
 
@@ -40,11 +45,21 @@ def count_words(texts: DataFrame, cut: Cutter) -> DataFrame:
 
 def is_frequent(vocabulary: DataFrame, max_words: int) -> Column:
     """A condition on ``word`` and ``occurrences`` that at most ``max_words`` short words meet, the commonest."""
-    short = F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES
+    eligible = (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES) & (F.col("occurrences") >= MIN_FREQUENT_OCCURRENCES)
     tier = F.floor(F.log2("occurrences") * _TIERS_PER_DOUBLING)
     n_words = 0
-    for number, count in sorted(vocabulary.where(short).groupBy(tier).count().collect(), reverse=True):
+    for number, count in sorted(vocabulary.where(eligible).groupBy(tier).count().collect(), reverse=True):
         n_words += count
         if n_words > max_words:
-            return short & (tier > number)
-    return short
+            return eligible & (tier > number)
+    return eligible
+
+
+def word_numbers(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """The place of each word among the frequent ones, counted from 1."""
+    coded = words.dictionary_encode()
+    # Looking the long list up in the short one spares building a hash table of the long one for every portion.
+    codes = pc.index_in(frequent, coded.dictionary).fill_null(len(coded.dictionary))
+    numbers = np.full(len(coded.dictionary) + 1, RARE, np.uint32)
+    numbers[codes.to_numpy()] = np.arange(1, len(frequent) + 1)
+    return numbers[coded.indices.to_numpy()]
