@@ -25,22 +25,29 @@ _POSSIBLE_ANCHORS = f"""
 _LONGEST_ANCHOR = f"array_max(transform({_POSSIBLE_ANCHORS}, x -> named_struct('size', length(x), 'text', x))).text"
 
 
-def _substrings(products: DataFrame) -> DataFrame:
-    """Each catalogue row once per short substring of its SKU; the empty one serves patterns like ``%_%``."""
-    skus = spread(products, "product_id").dropna(subset="sku").selectExpr("product_id", "model_no", "lower(sku) AS sku")
+def _substrings(skus: DataFrame) -> DataFrame:
+    """Each catalogue row once per short substring of its SKU."""
     return (
-        skus.selectExpr("*", f"explode(sequence(0, least(length(sku), {MAX_ANCHOR_LENGTH}))) AS size")
-        .selectExpr("*", "explode(sequence(1, if(size = 0, 1, length(sku) - size + 1))) AS start")
+        spread(skus, "product_id")
+        .where("sku != ''")
+        .selectExpr("*", f"explode(sequence(1, least(length(sku), {MAX_ANCHOR_LENGTH}))) AS size")
+        .selectExpr("*", "explode(sequence(1, length(sku) - size + 1)) AS start")
         .selectExpr(*skus.columns, "substring(sku, start, size) AS anchor")
     )
 
 
+def _first_of_each_length(skus: DataFrame) -> DataFrame:
+    """All that patterns without literal text, like ``%_%``, need to see: they fit a SKU by its length alone."""
+    firsts = skus.groupBy(F.length("sku")).agg(F.min(F.struct(*skus.columns)).alias("first"))
+    return firsts.selectExpr("first.*", "'' AS anchor")
+
+
 def _rarest_anchors(patterns: DataFrame, substrings: DataFrame) -> DataFrame:
     """Anchor each pattern by the stretch that the fewest SKUs contain. This costs one more pass."""
     options = patterns.selectExpr("pattern", f"explode({_POSSIBLE_ANCHORS}) AS anchor")
     offered = Lookup(options.select("anchor").distinct(), ["anchor"], sized_by=options)
     counts = Lookup(offered.join(substrings, "left_semi").groupBy("anchor").count(), ["anchor"], sized_by=offered)
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "anchor")
+    rarity = F.struct(F.col("anchor") == "", F.coalesce("count", F.lit(0)), "anchor")
     return counts.join(options).groupBy("pattern").agg(F.min_by("anchor", rarity).alias("anchor"))
 
 
@@ -50,10 +57,14 @@ def first_like_matches(patterns: DataFrame, products: DataFrame, sized_by: Looku
     Only ``%`` and ``_`` are special in a pattern. ``sized_by`` is a lookup that holds all the patterns.
     """
     patterns = patterns.select("pattern").dropna().distinct()
-    substrings = _substrings(products)
+    skus = products.dropna(subset="sku").selectExpr("product_id", "model_no", "lower(sku) AS sku")
+    substrings = _substrings(skus)
     anchored = patterns.selectExpr("pattern", f"{_LONGEST_ANCHOR} AS anchor")
-    if not anchored.groupBy("anchor").count().where(F.col("count") > MAX_PATTERNS_PER_ANCHOR).isEmpty():
+    most_patterns, least_anchor = anchored.groupBy("anchor").count().selectExpr("max(count)", "min(anchor)").first()
+    if most_patterns and most_patterns > MAX_PATTERNS_PER_ANCHOR:
         anchored = _rarest_anchors(patterns, substrings)
+    if least_anchor == "":
+        substrings = substrings.union(_first_of_each_length(skus))
     return (
         Lookup(anchored, ["anchor"], sized_by=sized_by)
         .join(substrings, "inner")
