@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "  leading,   inner and trailing  ",
     "it's they're 'quoted' don't'll ''s",
     "a<|endoftext|>b  <|endoftext|> c<|endoftext|><|endoftext|>.<|endof <s> </s> <unk>",
-    "no break   thin space　wide \u0085next \x1c\x00 control",
-    "😀😀 👩‍💻 é ÉÈ 日本語のテキスト ①²½ \U0001e4d0a Ꟁb \U000e0001",
+    "no\u00a0break \u00a0 thin\u2009space\u3000wide \u0085next \x1c\x00 control",
+    "😀😀 👩\u200d💻 e\u0301 ÉÈ 日本語のテキスト ①²½ \U0001e4d0a Ꟁb \U000e0001",
     "12345 3.14 1,000 x86_64 #*$%&|<> ----------------------------------------",
     "x" * 3000,
     "ab " * 500,

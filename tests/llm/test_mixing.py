@@ -12,7 +12,7 @@ WEIGHTS = pa.schema({"source": pa.string(), "weight": pa.float64(), "source_size
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark, as_on_a_cluster):
-    ordered = ["", "B", "a", "src10", "src2", "￿", "😀", None]
+    ordered = ["", "B", "a", "src10", "src2", "\uffff", "😀", None]
     weights = cyclic_weights(frame(spark, [(0, "", source) for source in ordered[::-1] * 2]), [1, 2, 3])
     assert dict(weights.collect()) == dict(zip(ordered, [1, 2, 3, 1, 2, 3, 1, 2]))
 

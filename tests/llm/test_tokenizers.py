@@ -18,6 +18,7 @@ from sellerbooks.llm.token_counts import with_token_counts
 from sellerbooks.llm.vocabulary import is_frequent
 from tests.llm.corpus import ODD_TEXTS, collect_unharmed, frame, prose, with_clashing_columns
 
+TRICKY_PARTS = [*"  \n\t\u00a0'stl1.<é", "<|endoftext|>"]
 RUNS = " ".join(unit * count + "|" for unit in (" ", "a", "-", "=", "ab", ".", "s") for count in range(1, 40))
 TEXTS = [*ODD_TEXTS, RUNS, prose(1, 3000), prose(2, 50), "unbelievably internationalization thethethe a▁b"]
 ROWS = [*enumerate(TEXTS), (None, "a null id"), (900, "a repeated row"), (900, "a repeated row"), (900, "one id")]
@@ -40,7 +41,7 @@ def test_ordinary_text_is_cut_into_single_pre_tokens(byte_bpe):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"  \n\t 'stl1.<é", "<|endoftext|>"]) | st.characters(codec="utf-8"))))
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8"))))
 def test_cutting_never_changes_the_tokens(byte_bpe, characters):
     _, tokenizer, cut = byte_bpe
     texts = ["".join(text) for text in characters]
@@ -99,7 +100,7 @@ def test_odd_ids_decode_without_failing(spark, model):
     ids = [None, [], [1, the, the, 2], [the, lone_byte], [the, None], [the, -1], [the, 10**6]]
     rows = frame(spark, [(one,) for one in ids], pa.schema({"ids": pa.list_(pa.int32())}))
     decoded = [row[0] for row in rows.select(decode_piece_ids("ids", model)).collect()]
-    assert decoded == ["", "", "the the", "the�", "the ⁇ ", "the ⁇ ", "the ⁇ "]
+    assert decoded == ["", "", "the the", "the\ufffd", "the ⁇ ", "the ⁇ ", "the ⁇ "]
 
 
 def test_no_rows_give_no_rows(spark, byte_bpe, model):
