@@ -4,11 +4,14 @@ A host with three documents says little about itself, so every host's failure ra
 a beta prior that is fitted to all hosts (empirical Bayes). Everything here is DataFrame operations.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerbooks.llm.frames import attach, let, scratch_name, settle, with_fields
-from sellerbooks.llm.text import WORD, or_empty, text_key, word_windows, words
+from sellerbooks.llm.text import WORD, or_empty, text_key, words
 
 # The base rules, which reject a document on any host.
 MIN_WORDS = 20
@@ -23,25 +26,45 @@ MEAN_WORD_LENGTHS = (2, 20)
 
 # How many documents the prior may weigh.
 _PRIOR_STRENGTHS = (2.0, 1000.0)
+# The part of a window's hash that makes room for its start.
+_START_BITS = (1 << 31) - 1
+
+
+def _twins(entries: Column, identity: Callable[[Column], Column]) -> Column:
+    """The entries that share their identity with another. Sorting must bring those together."""
+
+    def next_to_a_twin(ranked: Column) -> Column:
+        def keep(names: Column) -> Column:
+            return F.filter(ranked, lambda _, at: names[at].isin(F.get(names, at - 1), F.get(names, at + 1)))
+
+        return let(F.transform(ranked, identity), keep)
+
+    return let(F.sort_array(entries), next_to_a_twin)
+
 
+def _repeated_window_starts(all_words: Column) -> Column:
+    """Where the windows begin that occur twice. Hashes rule out most of them, and the rest are compared as text."""
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice: sort the windows, and see which equal a neighbour."""
+    def widened(hashes: Column, width: int) -> Column:
+        following = F.slice(hashes, width + 1, F.size(hashes))
+        return F.transform(following, lambda later, at: hashes[at].bitwiseXOR(F.shiftrightunsigned(later, width)))
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ranked, place - 1)["window"], F.get(ranked, place + 1)["window"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(_START_BITS).cast("int")
+        return F.concat_ws("\n", F.concat_ws(" ", *[all_words[start + at] for at in range(REPEAT_WINDOW)]), start)
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    hashes = F.transform(all_words, lambda word: F.xxhash64(word))
+    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(widened, width=1 << doubling))
+    placed = F.transform(hashes, lambda value, start: value.bitwiseAND(~_START_BITS).bitwiseOR(start))
+    suspects = F.transform(_twins(placed, lambda entry: entry.bitwiseAND(~_START_BITS)), spelled)
+    repeats = _twins(suspects, lambda entry: F.substring_index(entry, "\n", 1))
+    return F.sort_array(F.transform(repeats, lambda entry: F.substring_index(entry, "\n", -1).cast("int")))
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, place - 1)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    ranked = F.sort_array(F.transform(windows, lambda run, start: F.struct(run.alias("window"), start.alias("start"))))
-    # Windows whose hashes all differ are all different, which spares most documents the sort.
-    all_different = F.size(F.array_distinct(F.transform(windows, lambda run: F.xxhash64(run)))) == F.size(windows)
-    return F.when(all_different, 0).otherwise(let(let(ranked, repeated_starts), covered))
+def _words_in_windows(starts: Column) -> Column:
+    gains = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
+    return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 
 def _counts(text: Column) -> Column:
@@ -52,7 +75,7 @@ def _counts(text: Column) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(word_windows(all_words, REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": let(_repeated_window_starts(all_words), _words_in_windows),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -131,5 +154,5 @@ def drop_low_quality(
     judged = settle(judged.select(*identity, "base_failed", "rule_failed"))
     rejected = with_host_verdicts(judged, "host", max_failure_rate).where("NOT kept").select(*identity, "kept")
     mark = scratch_name()
-    marked = attach(docs, settle(rejected.distinct()), identity, lambda found: {mark: found.isNull()})
+    marked = attach(docs, settle(rejected.distinct()), identity, lambda found: {mark: found.isNull()}, grows=True)
     return marked.where(F.col(mark)).drop(mark)

@@ -19,12 +19,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def word_windows(all_words: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words, as a struct with the fields ``0``, ``1`` and so on."""
-    count = F.greatest(F.size(all_words) - length + 1, F.lit(0))
-    return F.arrays_zip(*[F.slice(all_words, shift + 1, count) for shift in range(length)])
-
-
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
