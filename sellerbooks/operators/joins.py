@@ -58,8 +58,8 @@ class Lookup:
         table: The rows to look up.
         on: The key columns, which have the same names and types in the facts.
         null_safe: Those of the key columns in which null matches null.
-        sized_by: What to measure first: the input that the table was reduced from, or another lookup with
-            at least as many rows of much the same width. If that is small, the table is not computed twice.
+        sized_by: Saves computing the table in order to measure it. Another lookup with at least as many rows of
+            much the same width decides in its place; the input that it was reduced from does so if that is small.
     """
 
     table: DataFrame
@@ -70,10 +70,9 @@ class Lookup:
     @property
     def small(self) -> bool:
         """Whether the table may be broadcast."""
-        bound = self.sized_by
-        if bound is not None and (bound.small if isinstance(bound, Lookup) else fits_broadcast(bound)):
-            return True
-        return fits_broadcast(self.table)
+        if isinstance(self.sized_by, Lookup):
+            return self.sized_by.small
+        return (self.sized_by is not None and fits_broadcast(self.sized_by)) or fits_broadcast(self.table)
 
     def join(
         self, facts: DataFrame, how: str = "left", summable: Sequence[str] = (), keys_like: DataFrame | None = None
