@@ -5,30 +5,30 @@ frequent words by broadcast, those of rare words by a join. While a document wai
 compressed list of word numbers.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sellerbooks.llm.arrays import flat_bytes, offsets_of, portions
+from sellerbooks.llm.arrays import offsets_of, portions
 from sellerbooks.llm.frames import attach, scratch_name, settle
 from sellerbooks.llm.piece_lattice import with_best_path, with_lattice
 from sellerbooks.llm.piece_model import PieceModel
-from sellerbooks.llm.text import text_key
-from sellerbooks.llm.vocabulary import count_words, is_frequent, words_by_portion
+from sellerbooks.llm.text import or_empty, text_key
+from sellerbooks.llm.vocabulary import RARE, count_words, is_frequent, word_numbers, words_by_portion
 
 # The fold takes time in the square of a word's length, so the library segments longer runs, to the same ids.
 MAX_LATTICE_WORD = 200
 
-_IDS_PER_PORTION = 1 << 20
-_RARE = 0
+_DRAFT_BYTES_AT_ONCE = 2 << 20
 
 
 def _segmented(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
@@ -45,22 +45,12 @@ def _segmented(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
     return by_lattice.unionByName(vocabulary.where(~short).withColumn("ids", segment_long_runs("word")))
 
 
-def _word_numbers(words: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """The place of each word among the frequent ones, counted from 1."""
-    coded = words.dictionary_encode()
-    # Looking the long list up in the short one spares building a hash table of the long one for every portion.
-    codes = pc.index_in(frequent, coded.dictionary).fill_null(len(coded.dictionary))
-    numbers = np.full(len(coded.dictionary) + 1, _RARE, np.uint32)
-    numbers[codes.to_numpy()] = np.arange(1, len(frequent) + 1)
-    return numbers[coded.indices.to_numpy()]
-
-
 def _rare_words(text: Column | str, model: PieceModel, frequent_words: Broadcast) -> Column:
     @F.arrow_udf("array<string>")
     def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for words in words_by_portion(texts, model.words):
-                places = np.flatnonzero(_word_numbers(words.values, frequent_words.value) == _RARE)
+                places = np.flatnonzero(word_numbers(words.values, frequent_words.value) == RARE)
                 yield pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), words.values.take(places))
 
     return rare_words(text)
@@ -74,7 +64,7 @@ def _draft(text: Column | str, model: PieceModel, frequent_words: Broadcast) ->
         compress = zstandard.ZstdCompressor(level=1).compress
         for texts in batches:
             for words in words_by_portion(texts, model.words):
-                planes = _word_numbers(words.values, frequent_words.value).view(np.uint8).reshape(-1, 4).T
+                planes = word_numbers(words.values, frequent_words.value).view(np.uint8).reshape(-1, 4).T
                 borders = pairwise(words.offsets.to_pylist())
                 yield pa.array([compress(planes[:, start:end].tobytes()) for start, end in borders], pa.binary())
 
@@ -87,10 +77,11 @@ def _finish(draft: Column | str, rare_ids: Column, frequent_ids: Broadcast) -> C
         decompress = zstandard.ZstdDecompressor().decompress
         known = frequent_ids.value
         for drafts, rare in batches:
-            for rows in portions(pc.binary_length(drafts), _IDS_PER_PORTION):
-                planes = [np.frombuffer(decompress(one), np.uint8).reshape(4, -1) for one in drafts[rows].to_pylist()]
+            packed = drafts.to_pylist()
+            for rows in portions(pa.array(map(zstandard.frame_content_size, packed)), _DRAFT_BYTES_AT_ONCE):
+                planes = [np.frombuffer(decompress(one), np.uint8).reshape(4, -1) for one in packed[rows]]
                 numbers = np.hstack(planes).T.ravel().view(np.uint32)
-                is_rare = numbers == _RARE
+                is_rare = numbers == RARE
                 found = pa.concat_arrays([known.take(numbers[~is_rare] - 1), rare[rows].flatten().cast(known.type)])
                 places = np.where(is_rare, np.cumsum(is_rare) + np.count_nonzero(~is_rare), np.cumsum(~is_rare)) - 1
                 by_word = found.take(places)
@@ -116,16 +107,16 @@ def with_piece_ids(
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(text_col).alias("text"))
-    vocabulary = settle(_segmented(settle(count_words(texts, model.words)), model))
+    vocabulary = settle(count_words(texts, model.words))
     frequent = is_frequent(vocabulary, max_broadcast_words)
     # The commonest words get the smallest numbers, which compress best.
-    head = vocabulary.where(frequent).toArrow().sort_by([("occurrences", "descending")])
+    head = _segmented(vocabulary.where(frequent), model).toArrow().sort_by([("occurrences", "descending")])
     frequent_words, frequent_ids = (context.broadcast(head[name].combine_chunks()) for name in ("word", "ids"))
 
     rare_ids = (
         texts.select(text_key("text").alias("key"), _rare_words("text", model, frequent_words).alias("words"))
         .select("key", F.posexplode_outer("words").alias("place", "word"))
-        .join(vocabulary.where(~frequent).hint("merge"), "word")
+        .join(_segmented(vocabulary.where(~frequent).select("word"), model).hint("merge"), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )
@@ -135,6 +126,7 @@ def with_piece_ids(
         settle(rare_ids),
         {"key": text_key(text_col)},
         lambda found: {"ids": _finish(draft, found["rare_ids"], frequent_ids)},
+        grows=True,
     ).drop(draft)
 
 
@@ -144,18 +136,8 @@ def decode_piece_ids(ids: Column | str, model: PieceModel) -> Column:
     A null array gives the empty text. Control ids spell nothing, an id that is null or not in the model is the
     unknown piece, and bytes that form no character become U+FFFD.
     """
-    surfaces, unknown_id = model.surfaces, SentencePieceProcessor(model_proto=model.serialized).unk_id()
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0)
-            for rows in portions(lengths, _IDS_PER_PORTION):
-                numbers = batch[rows].flatten().fill_null(unknown_id).to_numpy()
-                numbers = np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id)
-                data, offsets = flat_bytes(surfaces.take(numbers))
-                borders = pairwise(offsets[offsets_of(lengths[rows].to_numpy())])
-                texts = [data[start:end].tobytes().decode(errors="replace") for start, end in borders]
-                yield pa.array([text.removeprefix(" ") for text in texts], pa.string())
-
-    return decode(ids)
+    # A piece may be part of a character, so the table is passed as bytes and only the joined text is made valid.
+    table = json.dumps([b64encode(surface).decode() for surface in model.surfaces])
+    surfaces = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
+    joined = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "", model.unknown_surface)
+    return F.regexp_replace(F.make_valid_utf8(or_empty(joined)), "^ ", "")

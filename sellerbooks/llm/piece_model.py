@@ -32,6 +32,7 @@ class PieceModel:
         is_bpe: Whether scores are the priorities of merges rather than log probabilities.
         first_byte_id: The id that stands for the byte 0; those of the other bytes follow it.
         surfaces: The bytes that each id decodes to.
+        unknown_surface: The text of the unknown piece.
         cuts: For two consecutive bytes, whether a character begins with the second and no piece holds both.
     """
 
@@ -39,7 +40,8 @@ class PieceModel:
     table: pa.Table
     is_bpe: bool
     first_byte_id: int
-    surfaces: pa.Array
+    surfaces: list[bytes]
+    unknown_surface: str
     cuts: np.ndarray
 
     def words(self, texts: pa.Array) -> pa.ListArray:
@@ -84,7 +86,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
     serialized = Path(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=serialized)
     first_byte_id = processor.piece_to_id("<0x00>")
-    probe = " Á  ﬁ\t\n"
+    probe = " A\u0301  \ufb01\t\n"
     if not processor.is_byte(first_byte_id) or processor.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK):
         raise ValueError("only models with byte fallback that do not normalise the text are supported")
 
@@ -112,4 +114,4 @@ def load_piece_model(path: str | Path) -> PieceModel:
     cuts[:, 0x80:0xC0] = False
     for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
         cuts[pair] = False
-    return PieceModel(serialized, table, is_bpe, first_byte_id, pa.array(surfaces, pa.binary()), cuts)
+    return PieceModel(serialized, table, is_bpe, first_byte_id, surfaces, processor.decode([processor.unk_id()]), cuts)
