@@ -1,0 +1,52 @@
+"""Sketches that agree as far as their texts have the same short substrings, wherever in the texts those stand.
+
+Every substring is thrown into a random bin, again and again until no bin is empty, and each bin keeps the least hash
+of the earliest throw that reached it. Two texts then agree in a bin with the chance of the Jaccard similarity of their
+substrings (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). An edit spoils only the substrings that
+it touches, whereas a walk stays out of step for about the square of the edit's length.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sellerbooks.llm.arrays import scramble
+
+BINS = 192
+SKETCH_DIGITS = 4 * BINS
+
+_SUBSTRING_BYTES = 8
+# So many hashes usually fill every bin.
+_HASHES_AT_ONCE = 8 * BINS
+_EMPTY = np.uint64(2**64 - 1)
+
+
+def _substrings(text: str) -> np.ndarray:
+    """A hash of each substring. Repeats are numbered, so that a text of few distinct words keeps its whole weight."""
+    data = text.encode().ljust(_SUBSTRING_BYTES, b"\xff")
+    ordered = np.sort(np.ndarray(len(data) - _SUBSTRING_BYTES + 1, "<u8", data, strides=(1,)))
+    places = np.arange(len(ordered), dtype=np.uint64)
+    firsts = np.maximum.accumulate(places * np.append(True, ordered[1:] != ordered[:-1]))
+    return scramble(ordered) + (places - firsts)
+
+
+def sketch_of(text: str, seed: int = 0) -> bytes:
+    """Sixteen bits of what each bin keeps."""
+    substrings, kept, thrown = _substrings(text), np.full(BINS, _EMPTY), 0
+    while kept.max() == _EMPTY:
+        throws = np.arange(thrown, thrown + _HASHES_AT_ONCE // len(substrings) + 1, dtype=np.uint64)[:, None]
+        hashes = scramble(substrings + scramble(throws + np.uint64((seed << 32) % 2**64)))
+        np.minimum.at(kept, (hashes % BINS).astype(np.intp).ravel(), (throws << 40 | hashes >> 24).ravel())
+        thrown += len(throws)
+    return kept.astype("<u2").tobytes()
+
+
+def substring_sketch(text: Column | str, seed: int = 0) -> Column:
+    """The sketch of a whole text, as bytes. Equal texts have equal ones; null is the empty text."""
+
+    @F.arrow_udf("binary")
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch_of(one.as_py() or "", seed) for one in texts], pa.binary())
+
+    return sketch(text)
