@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 # Elements that end one block of text and begin another.
@@ -34,7 +35,6 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing side
     sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
-_MAX_DEPTH = 100
 
 _TOKEN = re.compile(
     rf"""([^<]+|<(?![a-z/!?]))
@@ -88,6 +88,8 @@ class Page:
         self.blocks: list[Block] = []
         # The tag of each open element, with the block-level element that takes its text, or None to discard that.
         self._open: list[tuple[str, Element | None]] = [("body", self.elements[0])]
+        # Where each tag stands among the open elements, so that closing one costs the same at any depth.
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts, self._link_chars, self._in_link = [], 0, False
         for text, _, closing, tag, attributes in _TOKEN.findall(source):
             if text:
@@ -110,13 +112,16 @@ class Page:
                 self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
+    def _innermost(self, tags: set[str] | frozenset[str]) -> int:
+        if self._open[-1][0] in tags:
+            return len(self._open) - 1
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
+
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth][0]
-            if tag in tags:
-                del self._open[depth:]
-            if tag in tags or tag in within:
-                return
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or depth >= self._innermost(within)):
+            while len(self._open) > depth:
+                self._depths[self._open.pop()[0]].pop()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
@@ -129,8 +134,6 @@ class Page:
             return
         elif tag == "a":
             self._in_link = True
-        if len(self._open) >= _MAX_DEPTH:
-            return
         label, is_furniture, hidden = _describe(tag, attributes)
         holder = self._open[-1][1]
         if hidden or is_furniture and tag not in _BLOCKS and holder and holder.tag not in PROSE:
@@ -139,6 +142,7 @@ class Page:
             holder = Element(tag, label, holder, is_furniture)
             holder.parent.children.append(holder)
             self.elements.append(holder)
+        self._depths[tag].append(len(self._open))
         self._open.append((tag, holder))
 
     def _end(self, tag: str) -> None:
@@ -147,4 +151,4 @@ class Page:
             self._close(HEADINGS if tag in HEADINGS else {tag})
         else:
             self._close({tag}, frozenset() if tag in _WIDGETS else _BLOCKS)
-        self._in_link = self._in_link and tag != "a" and any(name == "a" for name, _ in self._open)
+        self._in_link = self._in_link and tag != "a" and bool(self._depths["a"])

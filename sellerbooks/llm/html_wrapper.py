@@ -1,9 +1,9 @@
 """Applying what has been learned about a host to one of its pages."""
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
 
 import xxhash
 
@@ -102,9 +102,17 @@ def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
     return [block for block in blocks if not is_constant(block) and not is_menu(block)]
 
 
-def _ancestors(element: Element) -> Iterator[Element]:
-    while element := element.parent:
-        yield element
+def _boxes_around(page: Page, headlines: set[Element], weights: Counter[Element], enough: float) -> Iterator[Element]:
+    """For each headline its article, or else the innermost box with enough other text, or else the root."""
+    ancestors, articles = [], {}
+    for element in page.elements:
+        while ancestors and ancestors[-1] is not element.parent:
+            ancestors.pop()
+        articles[element] = element if element.tag == "article" else articles.get(element.parent)
+        if element in headlines:
+            n_substantial = bisect_left(ancestors, True, key=lambda box: weights[box] - weights[element] < enough)
+            yield articles[element] or ancestors[max(n_substantial - 1, 0)]
+        ancestors.append(element)
 
 
 def _heaviest_box(box: Element, weights: Counter[Element]) -> Element:
@@ -128,14 +136,8 @@ def _article_elements(page: Page, blocks: list[Block], slots: Mapping[Element, S
     usual_chars = [(element, slot.varying_chars) for slot, element in filled.items()]
     weights = _totals(page, [(block.element, len(block.text)) for block in blocks] + usual_chars)
     root, enough = page.elements[0], HEADLINED_SHARE * weights[page.elements[0]]
-
-    def box_around(headline: Element) -> Element:
-        declared = (box for box in _ancestors(headline) if box.tag == "article")
-        substantial = (box for box in _ancestors(headline) if weights[box] - weights[headline] >= enough)
-        return next(chain(declared, substantial), root)
-
     headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    if boxes := [box for box in map(box_around, headlines) if box is not root]:
+    if boxes := [box for box in _boxes_around(page, set(headlines), weights, enough) if box is not root]:
         return [box for box in boxes if weights[box] >= enough] or boxes
     return [_heaviest_box(root, weights), *headlines]
 

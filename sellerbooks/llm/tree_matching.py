@@ -10,27 +10,58 @@ Shape = tuple
 # The way from the root to a node: the place of each child in the shape of its parent.
 Place = tuple[int, ...]
 
+# Shapes are written, read and matched by recursion, so they spell any greater depth in labels instead of nesting.
+_NESTED_LEVELS = 100
+
+
+def _may_repeat(element: Element) -> bool:
+    return element.tag in PROSE or element.label != element.tag
+
+
+def _listed(top: Element, depths: dict[Element, int], numbers: dict[Element, int]) -> Shape:
+    """A shape with all that lies within ``top`` as its children. Their places in it are entered in ``numbers``."""
+    nodes, repeated, pending = [], {}, top.children[::-1]
+    while pending:
+        element = pending.pop()
+        kind = numbers.get(element.parent), element.label
+        if kind not in repeated:
+            nodes.append((f"{element.label}@{depths[element]}",))
+        numbers[element] = repeated.get(kind, len(nodes))
+        if _may_repeat(element):
+            repeated[kind] = numbers[element]
+        pending += reversed(element.children)
+    return (top.label, *nodes)
+
 
 def shape_of(elements: list[Element]) -> tuple[Shape, dict[Element, Place]]:
     """The layout of a page, and the place of each element in it.
 
     Equal paragraphs, list items and named boxes under one parent are one node, so pages that differ only in how
     many they have get the same shape. Unnamed boxes stay apart, since only their order tells what they are for.
+
+    Very deep elements are listed in order under their last nested ancestor, and so are aligned as a sequence.
     """
+    depths = {elements[0]: 0}
+    for element in elements[1:]:
+        depths[element] = depths[element.parent] + 1
     shapes, numbers = {}, {}
     for element in reversed(elements):
+        if depths[element] == _NESTED_LEVELS:
+            shapes[element] = _listed(element, depths, numbers)
+        if depths[element] >= _NESTED_LEVELS:
+            continue
         children, repeated = [], {}
         for child in element.children:
             shape = shapes[child]
             if shape not in repeated:
                 children.append(shape)
             numbers[child] = repeated.get(shape, len(children))
-            if child.tag in PROSE or child.label != child.tag:
+            if _may_repeat(child):
                 repeated[shape] = numbers[child]
         shapes[element] = (element.label, *children)
     places = {elements[0]: ()}
     for element in elements[1:]:
-        places[element] = (*places[element.parent], numbers[element])
+        places[element] = (*places[element.parent][:_NESTED_LEVELS], numbers[element])
     return shapes[elements[0]], places
 
 

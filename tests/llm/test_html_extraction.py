@@ -42,6 +42,19 @@ def test_a_page_on_its_own(source, text):
     assert main_text(Page(source), {}) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<div><span>"])
+@pytest.mark.parametrize("depth", [1, 99, 100, 5000])
+def test_markup_means_the_same_at_any_depth(opening, depth):
+    page = """<nav>menu</nav><form><main><article><header><h1>Title</h1></header><div><div>first</div></div>
+        <div class="advert">buy</div><p>second<span hidden>unseen</span></article></main></form><footer>imprint"""
+    assert main_text(Page(opening * depth + page), {}) == "Title\nfirst\nsecond"
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    source = f"<div><h1>Title</h1><p>first</p>{'<div>' * 150}second{'</div>' * 150}<p>third</p></div><div>other"
+    assert main_text(Page(source), {}) == "Title\nfirst\nsecond\nthird"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_the_parser_fail(parts):
@@ -99,6 +112,15 @@ def test_articles_are_found_on_every_site(spark, as_on_a_cluster):
     assert {(row["page_id"], row["url"], row["html"]): row["text"] for row in rows} == pages
 
 
+def test_wrappers_are_induced_for_very_deep_sites(spark):
+    pages = {}
+    for depth in (98, 99, 100, 600):
+        for layout in (unnamed_boxes, landmarks):
+            shallow = site(f"{layout.__name__}{depth}.example", layout, range(10, 22))
+            pages |= {(number, url, "<div>" * depth + source): text for (number, url, source), text in shallow.items()}
+    assert {row[:3]: row.text for row in with_main_text(frame(spark, list(pages), PAGE)).collect()} == pages
+
+
 def test_a_wrapper_cleans_pages_that_it_has_not_seen(spark):
     wrappers = induce_wrappers(frame(spark, list(site("plain.example", unnamed_boxes, range(10, 22))), PAGE))
     held_out = site("plain.example", unnamed_boxes, range(60, 64))
