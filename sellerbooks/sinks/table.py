@@ -13,7 +13,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,8 +50,7 @@ class Table:
         keys: For tables changed by ``upsert``: the columns by which new rows replace stored ones. They must
             include the first partition column.
         partition_by: Text columns, never null, by which the files are divided into folders.
-        compact_after: How many parts of one generation a section may gather before they are merged into one of
-            the next. The live parts, and how often a row is rewritten, thus grow with the logarithm of the writes.
+        compact_after: How many parts a section may have before the next write merges them into one.
     """
 
     def __init__(
@@ -170,11 +168,10 @@ class Table:
         kept: _Parts,
         batch_id: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
-        generation: int = 0,
     ) -> _Commit:
         latest = self._latest()
         number = latest.number + 1 if latest else 0
-        part = f"{_numbered(number)}-{generation}-{uuid.uuid4().hex[:12]}"
+        part = f"{_numbered(number)}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self.partition_by).parquet(self._folder_of(part))
         commit = _Commit(
             number=number,
@@ -190,16 +187,10 @@ class Table:
         return commit
 
     def _compact(self) -> None:
-        while latest := self._latest():
-            youngest = {section: _youngest(parts) for section, parts in latest.parts.items()}
-            due = {section: parts for section, parts in youngest.items() if len(parts) > self.compact_after}
-            if not due:
-                return
-            generation = min(_generation(parts[0]) for parts in due.values())
-            due = {section: parts for section, parts in due.items() if _generation(parts[0]) == generation}
-            kept = {name: parts[: len(parts) - len(due.get(name, ()))] for name, parts in latest.parts.items()}
-            # The marks of cleared keys stay, because older parts may still hold those keys.
-            self._write(self._newest_versions(replace(latest, parts=due)).drop(PART), kept, generation=generation + 1)
+        stored = self._parts()
+        if due := {section: parts for section, parts in stored.items() if len(parts) > self.compact_after}:
+            kept = {section: parts for section, parts in stored.items() if section not in due}
+            self._write(self._current(replace(self._published(), parts=due)), kept)
 
     def _all_versions(self, commit: _Commit, where: Column | None) -> DataFrame:
         fields = [field for field in StructType.fromJson(commit.schema) if field.name != CLEARED]
@@ -244,16 +235,6 @@ def _value_of(section: str) -> str:
     return unquote(section.partition("=")[2]).replace(_EMPTY_VALUE, "")
 
 
-def _generation(part: str) -> int:
-    """How many times the rows of a part have been merged."""
-    return int(part.split("-")[1])
-
-
-def _youngest(parts: list[str]) -> list[str]:
-    """The last parts, as far back as they are of one generation."""
-    return sorted(takewhile(lambda part: _generation(part) == _generation(parts[-1]), reversed(parts)))
-
-
 def _newest(versions: DataFrame) -> DataFrame:
     return versions.where(f"_newest IS NULL OR _newest = {PART}").drop("_newest")
 

@@ -70,20 +70,30 @@ def test_many_batches_leave_few_parts_and_do_not_rewrite_other_periods(spark, tm
     untouched = live_parts(table, "old")
     for number in range(19):
         table.append(rows(spark, f"('new', {number})"), batch_id=number)
+        assert len(live_parts(table, "new")) <= 3
     assert_rows(table.read(), [("old", -1), *[("new", number) for number in range(-1, 19)]])
-    assert len(live_parts(table, "new")) == 4
+    assert len(live_parts(table, "new")) == 2
     assert live_parts(table, "old") == untouched
     assert table.has_batch(18)
     assert [path for path in table.superseded() if min(untouched) in path] == [f"{tmp_path}/{min(untouched)}/key=new"]
 
 
-def test_a_cleared_key_stays_cleared_when_only_younger_parts_are_merged(spark, tmp_path):
+def test_a_cleared_key_stays_cleared_when_parts_are_merged(spark, tmp_path):
     table = Table(spark, str(tmp_path), keys=["key"], compact_after=2)
     for number in range(7):
         table.upsert(rows(spark, f"('k{number}', 0)"), cleared=rows(spark, "('k0', 0)") if number == 4 else None)
     assert_rows(table.read(), [(f"k{number}", 0) for number in range(1, 7)])
 
 
+def test_a_period_whose_keys_are_all_cleared_is_merged_away(spark, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["key"], partition_by=["key"], compact_after=1)
+    table.upsert(rows(spark, "('gone', 1)"))
+    table.upsert(rows(spark, "('gone', 1)").limit(0), cleared=rows(spark, "('gone', 0)"))
+    table.upsert(rows(spark, "('new', 2)"))
+    assert_rows(table.read(), [("new", 2)])
+    assert live_parts(table, "gone") == set()
+
+
 def test_replacing_sections_empties_those_without_new_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["key"])
     table.publish(rows(spark, "('kept', 1), ('a/b=c %41', 2), ('', 3), ('again', 4)"))
