@@ -1,7 +1,9 @@
 """What the corpus operators compute, in the plainest possible Python."""
 
+import hashlib
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import xxhash
@@ -57,3 +59,50 @@ def smallest_reachable(nodes, links) -> dict:
         for one, other in changed:
             labels[one] = labels[other] = min(labels[one], labels[other])
     return labels
+
+
+def ascii_lower(text: str) -> str:
+    """The text with A to Z in lower case."""
+    return text.encode().lower().decode()
+
+
+def sha256(*parts: str) -> str:
+    """The digest of some texts, one after the other."""
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(*fields) -> str:
+    """The digest of a row."""
+    return sha256(*["-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields])
+
+
+def merkle_tree(nodes: list[str], fan_out: int) -> tuple[str, list[list[tuple]]]:
+    """The top of a tree, and for each of its leaves the digests before and after it at every level."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+        for proof, place in zip(proofs, places):
+            run, slot = runs[place // fan_out], place % fan_out
+            proof.append((run[:slot], run[slot + 1 :]))
+        nodes, places = [sha256(*run) for run in runs], [place // fan_out for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(leaves: list[tuple], fan_out: int) -> list[tuple]:
+    """For each ``(group, id, leaf)`` in the order of the manifest: those three, its subroot, the root and its proof."""
+    ordered = sorted(leaves, key=lambda leaf: [(value is not None, value) for value in leaf])
+    groups = [list(own) for _, own in groupby(ordered, key=lambda leaf: leaf[0])]
+    trees = [merkle_tree([digest for *_, digest in own], fan_out) for own in groups]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return [
+        (*leaf, subroot, root, lower + upper)
+        for own, (subroot, lower_proofs), upper in zip(groups, trees, upper_proofs)
+        for leaf, lower in zip(own, lower_proofs)
+    ]
+
+
+def merkle_fold(leaf: str, proof: list[tuple]) -> str:
+    """The root that a leaf and its proof lead to."""
+    for before, after in proof:
+        leaf = sha256(*before, leaf, *after)
+    return leaf
