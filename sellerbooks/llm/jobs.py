@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from sellerbooks.llm.frames import settle
 from sellerbooks.llm.html_extraction import with_main_text
+from sellerbooks.llm.lexical_search import top_documents
+from sellerbooks.llm.line_dedup import LineRule, count_lines, kept_lines, with_repeated_lines
+from sellerbooks.llm.merkle import build_manifest
 from sellerbooks.llm.mixing import cyclic_weights, plan_mixture
 from sellerbooks.llm.piece_codec import decode_piece_ids, with_piece_ids
 from sellerbooks.llm.piece_model import load_piece_model
@@ -28,6 +31,9 @@ MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
+HITS_PER_ITEM = 10
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+BOILERPLATE = LineRule(min_count=10, once_per_document=True, keep_first=False)
 URL_RULES = (
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -46,6 +52,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation set: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -140,3 +151,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shards(docs.drop("text_key"), links_within_groups(docs, "text_key"), N_SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which is where to look for leaked answers."""
+    return top_documents(read_documents(spark, data_dir), read_benchmark(spark, data_dir), HITS_PER_ITEM)
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle tree over all columns of the documents, with a subroot for each language."""
+    return build_manifest(read_documents(spark, data_dir), MANIFEST_FIELDS)
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document also stand in nine or more others, and a digest of the text without them."""
+    return with_repeated_lines(read_documents(spark, data_dir), BOILERPLATE).select(
+        "doc_id",
+        count_lines("text").alias("n_lines"),
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2(or_empty(kept_lines("text")), 256).alias("kept_sha256"),
+    )

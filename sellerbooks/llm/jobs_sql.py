@@ -16,3 +16,42 @@ SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(ruling, 'al
 FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERM = rf"unnest(regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_NEIGHBOURS = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM} AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY ALL),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // (sum(n) OVER ())::BIGINT AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERM} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+BOILERPLATE_LINES = rf"""
+WITH texts AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS written, string_split({_LOWER}, chr(10)) AS lowered
+    FROM documents
+),
+lines AS (
+    SELECT doc_id, generate_subscripts(written, 1) AS line_no, unnest(written) AS line,
+           regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM texts
+),
+spread AS (SELECT key, key != '' AND count(DISTINCT doc_id) >= 10 AS dropped FROM lines GROUP BY key)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+FROM lines JOIN spread USING (key) GROUP BY doc_id
+"""

@@ -5,7 +5,9 @@ import html
 import re
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import combinations
+from operator import itemgetter
 
 import duckdb
 import numpy as np
@@ -15,8 +17,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sellerbooks.llm import jobs, jobs_sql
+from sellerbooks.llm.merkle import inclusion_proofs
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.by_hand import bit_distance, quality_counts, removed_bytes, simhash, smallest_reachable
+from tests.llm.by_hand import (
+    bit_distance,
+    merkle_leaf,
+    merkle_proofs,
+    quality_counts,
+    removed_bytes,
+    simhash,
+    smallest_reachable,
+)
 
 
 def read(data_dir, name) -> list[dict]:
@@ -69,10 +80,11 @@ def check_source_mixture(result, data_dir):
         assert abs(taken[source] - target) <= max(row.size for row in rows if row.source == source) / 2
 
 
-def check_url_verdicts(result, data_dir):
+def check_by_sql(sql, result, data_dir):
     connection = duckdb.connect()
-    connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
-    assert_matches_sql(result, connection, jobs_sql.URL_VERDICTS)
+    for name in ("pages", "documents", "benchmark"):
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    assert_matches_sql(result, connection, sql)
 
 
 def check_simhash_components(result, data_dir):
@@ -100,16 +112,26 @@ def check_document_shards(result, data_dir):
         assert abs(sum(row.size for row in own) - sum(sizes) / 24) <= max(sizes)
 
 
+def check_corpus_manifest(result, data_dir):
+    fields = itemgetter("doc_id", "source", "lang", "n_chars", "text")
+    leaves = [(doc["lang"], doc["doc_id"], merkle_leaf(*fields(doc))) for doc in read(data_dir, "documents")]
+    proofs = inclusion_proofs(result).select("group", "id", "leaf", "subroot", "root", "proof").collect()
+    assert_rows([(*row[:-1], list(map(tuple, row.proof))) for row in proofs], merkle_proofs(leaves, 8))
+
+
 CHECKS = {
     "page_texts": check_page_texts,
     "piece_encodings": check_piece_encodings,
     "repeated_passages": check_repeated_passages,
     "quality_verdicts": check_quality_verdicts,
     "source_mixture": check_source_mixture,
-    "url_verdicts": check_url_verdicts,
+    "url_verdicts": partial(check_by_sql, jobs_sql.URL_VERDICTS),
     "simhash_components": check_simhash_components,
     "token_counts": check_token_counts,
     "document_shards": check_document_shards,
+    "benchmark_neighbours": partial(check_by_sql, jobs_sql.BENCHMARK_NEIGHBOURS),
+    "corpus_manifest": check_corpus_manifest,
+    "boilerplate_lines": partial(check_by_sql, jobs_sql.BOILERPLATE_LINES),
 }
 
 
