@@ -43,7 +43,7 @@ def corpus() -> list[tuple]:
     # Ties within a class, between classes, and between texts that differ only outside the items' vocabulary.
     texts += ["red fox"] * 30 + ["Red, HEN!"] * 30 + [f"red filler{number}" for number in range(30)]
     ids = random.Random(1).sample(range(-500, 500), len(texts))
-    return [*zip(ids, texts), (None, "red fox"), (None, "lonely"), (600, "lonely"), (600, "lonely"), (600, "lonely hen")]
+    return [*zip(ids, texts), (None, "red fox"), (None, "lonely"), *[(600, "lonely")] * 2, (600, "lonely hen")]
 
 
 ITEMS = [

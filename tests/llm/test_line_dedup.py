@@ -23,7 +23,8 @@ def corpus() -> list[tuple]:
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 9))) for _ in range(90)]
     very_long = "\n".join(f"row {number % 20_000}" for number in range(60_000))
     rows = list(enumerate([*texts, *ODD_TEXTS, very_long, "echo\necho\nECHO\n"], -5))
-    return [*rows, rows[0], rows[0], (None, "no id\nRead more"), (None, "No id"), (7, "same id\nline 3"), (8, "same id")]
+    odd_ids = [(None, "no id\nRead more"), (None, "No id"), (7, "same id\nline 3"), (8, "same id")]
+    return [*rows, rows[0], rows[0], *odd_ids]
 
 
 def dropped_by_hand(rows: list[tuple], rule: LineRule) -> list[list[int]]:

@@ -9,7 +9,7 @@ from tests.llm.by_hand import merkle_fold, merkle_leaf, merkle_proofs
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 
 FIELDS = ("doc_id", "text", "source")
-ODD_ROWS = [(None, "no id"), (None, None), (None, ""), (3, "same id"), (4, "twice"), (4, "twice"), (5, prose(1, 50_000))]
+ODD_ROWS = [(None, "no id"), (None, None), (None, ""), (3, "same id"), *[(4, "twice")] * 2, (5, prose(1, 50_000))]
 
 
 def dataset(group_sizes: dict) -> list[tuple]:
