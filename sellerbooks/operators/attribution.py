@@ -67,18 +67,20 @@ def resolve_tokens(rows: DataFrame, products: DataFrame, naming: NamingRules = D
 
     The lookup holds ``token``, ``model_no`` and ``matched_by``, the first step that succeeded: ``sku``,
     ``model``, ``fuzzy`` or ``none``. For the last two it also has the ``pattern`` that was tried and the
-    ``product_id`` that it found.
+    ``product_id`` that it found. It knows how often ``rows`` mention each token, so joining it to their tokens takes
+    no further pass over them, however large it is.
     """
-    tokens = split_among_tokens(rows.select("name").dropna().distinct(), naming=naming).select("token").distinct()
-    return _resolve(tokens, products)
+    names = rows.groupBy("name").agg(F.count("*").alias("n_facts"))
+    return _resolve(split_among_tokens(names, naming=naming).groupBy("token").agg(*subtotals("n_facts")), products)
 
 
-def _resolve(tokens: DataFrame, products: DataFrame) -> Lookup:
-    tried = checkpoint(
-        tokens.join(_exact_models(products), "token", "left").withColumn(
+def _resolve(token_counts: DataFrame, products: DataFrame) -> Lookup:
+    counted = checkpoint(
+        token_counts.join(_exact_models(products), "token", "left").withColumn(
             "pattern", F.when(F.col("exact_by").isNull(), campaigns.fuzzy_pattern(F.col("token")))
         )
     )
+    tried = counted.dropna(subset="token").drop("n_facts")
     all_tokens = Lookup(tried, ["token"])
     found = first_like_matches(tried, products, sized_by=all_tokens)
     resolved = (
@@ -92,7 +94,7 @@ def _resolve(tokens: DataFrame, products: DataFrame) -> Lookup:
             f"coalesce(exact_by, if(model_no != '{UNRESOLVED}', 'fuzzy', 'none')) AS matched_by",
         )
     )
-    return Lookup(resolved, ["token"], sized_by=all_tokens)
+    return Lookup(resolved, ["token"], sized_by=all_tokens, key_counts=counted)
 
 
 def with_ad_model(tokens: DataFrame, resolved: Lookup, summable: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +123,7 @@ def tokens_by_name(
 
 def with_token_models(tokens: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``model_no`` and ``matched_by`` to the output of ``tokens_by_name``."""
-    return with_ad_model(tokens, _resolve(tokens.select("token").dropna().distinct(), products))
+    return with_ad_model(tokens, _resolve(tokens.groupBy("token").agg(F.count("*").alias("n_facts")), products))
 
 
 def model_shares(

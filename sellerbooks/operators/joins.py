@@ -19,6 +19,8 @@ _PORTIONS_PER_PARTITION = 8
 _MAX_PORTIONS = 1 << 14
 # With this many buckets to a portion, salting adds at most a quarter to the table that is looked up.
 _BUCKETS_PER_PORTION = 4
+# The keys of a stream cannot be counted beforehand, so all of them are split over this many tasks.
+_STREAM_WAYS = 16
 _SALT = "_salt"
 
 _measured_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -60,12 +62,14 @@ class Lookup:
         null_safe: Those of the key columns in which null matches null.
         sized_by: Saves computing the table in order to measure it. Another lookup with at least as many rows of
             much the same width decides in its place; the input that it was reduced from does so if that is small.
+        key_counts: Saves a pass over the facts in order to salt them: their keys, with the ``n_facts`` of each.
     """
 
     table: DataFrame
     on: Sequence[str]
     null_safe: Sequence[str] = ()
     sized_by: "DataFrame | Lookup | None" = None
+    key_counts: DataFrame | None = None
 
     @property
     def small(self) -> bool:
@@ -86,8 +90,6 @@ class Lookup:
         """
         if self.small:
             return self._join(facts, F.broadcast(self.table), self.on, how)
-        if facts.isStreaming:
-            return self._join(facts, self.table, self.on, how)
         others = {name: kind for name, kind in facts.dtypes if name not in summable}
         if summable:
             facts = checkpoint(facts.groupBy(*others).agg(*subtotals(*summable)))
@@ -101,10 +103,13 @@ class Lookup:
 
     def _ways_to_split(self, facts: DataFrame) -> Column:
         """Over how many tasks the facts of a key must go, by a histogram of hashed keys that has a fixed size."""
+        if facts.isStreaming:
+            return F.lit(_STREAM_WAYS)
+        counts = facts.select(*self.on, F.lit(1).alias("n_facts")) if self.key_counts is None else self.key_counts
         n_portions = min(shuffle_partitions(facts.sparkSession) * _PORTIONS_PER_PARTITION, _MAX_PORTIONS)
         n_buckets = n_portions * _BUCKETS_PER_PORTION
         bucket = F.pmod(F.xxhash64(*self.on), F.lit(n_buckets)).cast("int")
-        histogram = dict(facts.groupBy(bucket).count().collect())
+        histogram = dict(counts.groupBy(bucket).sum("n_facts").collect())
         portion = max(sum(histogram.values()) / n_portions, 1)
         ways = [math.ceil(histogram.get(number, 1) / portion) for number in range(n_buckets)]
         return F.get(F.from_json(F.lit(json.dumps(ways)), "array<int>"), bucket)
