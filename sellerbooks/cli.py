@@ -9,20 +9,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from sellerbooks.filesystem import Folder
 from sellerbooks.jobs import JOBS
+from sellerbooks.plans.archive import archive_report_folders, download_inventory
 from sellerbooks.plans.dimensions import snapshot_dimensions
-from sellerbooks.plans.intake import archive_report_folders
 from sellerbooks.plans.period_close import REPORTS, close_periods
 from sellerbooks.session import build_session
+from sellerbooks.sinks.periods import replace_periods
 from sellerbooks.sinks.spreadsheets import write_csv
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.databases import Database
-from sellerbooks.sources.folders import watch_report_folders
 from sellerbooks.sources.report_files import header_map
 from sellerbooks.sources.tables import DataFolder
-from sellerbooks.streaming.ingest import start_folder_ingest
-from sellerbooks.streaming.runner import StreamRun
+from sellerbooks.streaming.ingest import watch_downloads
 
 
 def _present(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -49,7 +47,8 @@ def _run(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     result = job(spark, args.data, **{name: value for name, value in options.items() if name in accepted})
     if args.publish:
-        result = Table(spark, args.publish).replace(result)
+        table = Table(spark, args.publish, partition_by=["period"] if "periods" in accepted else [])
+        result = replace_periods(table, result, args.periods)
     _present(result, args)
 
 
@@ -82,16 +81,20 @@ def _archive(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     headers, archive = header_map(DataFolder(spark, args.data).column_map), f"{args.data}/report_files"
     audit = archive_report_folders(spark, args.downloads, archive, headers, args.periods, args.families)
-    audit = audit.where(audit.period.isin(args.periods or Folder(spark, args.downloads).folder_names()))
+    audit = audit.where(audit.period.isin(args.periods)) if args.periods else audit
     audit.groupBy("period", "status").count().orderBy("period", "status").show(args.rows)
 
 
+def _inventory(args: argparse.Namespace) -> None:
+    """Compare the downloads with the archive of a data folder, without opening a file."""
+    spark, archive = build_session(args.master), f"{args.data}/report_files"
+    _present(download_inventory(spark, args.downloads, archive, args.periods, args.families), args)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Load downloaded reports as they land, each once."""
     spark = build_session(args.master)
-    run = StreamRun(f"{args.output}/checkpoint", every=args.every)
-    files = watch_report_folders(spark, args.downloads)
-    start_folder_ingest(files, DataFolder(spark, args.data).column_map, args.output, run).awaitTermination()
+    watch_downloads(spark, args.downloads, DataFolder(spark, args.data).column_map, args.output, args.every)
 
 
 _ARGUMENTS = {
@@ -102,7 +105,7 @@ _ARGUMENTS = {
     "output": {"help": "the folder to publish in"},
     "--data": {"required": True, "help": "the data folder"},
     "--output": {"help": "the folder for the tables that the job itself writes"},
-    "--publish": {"metavar": "TABLE", "help": "publish the result as a table in this folder"},
+    "--publish": {"metavar": "TABLE", "help": "publish the result as a table in this folder; other periods stay"},
     "--csv": {"metavar": "FOLDER", "help": "write the result as CSV files to this new folder"},
     "--order-by": {"nargs": "+", "metavar": "COLUMN", "help": "sort what is printed or written as CSV"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
@@ -120,6 +123,7 @@ _COMMANDS = {
     "close": (_close, ["output", "--data", "--reports", "--periods", *_PRESENTATION]),
     "snapshot": (_snapshot, ["connections", "--data"]),
     "archive": (_archive, ["downloads", "--data", "--periods", "--families", "--rows"]),
+    "inventory": (_inventory, ["downloads", "--data", "--periods", "--families", *_PRESENTATION]),
     "watch": (_watch, ["downloads", "output", "--data", "--every"]),
 }
 

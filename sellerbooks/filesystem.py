@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -14,6 +14,10 @@ class Folder:
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full, percent-encoded address."""
+        return self._fs.makeQualified(self._path).toUri().toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._make_path(self._path, name))
@@ -52,11 +56,3 @@ class Folder:
         finally:
             stream.close()
         self.hand_over(draft, self, name)
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that the scan passes over."""
-    spark = scan.sparkSession
-    jvm = spark.sparkContext._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark).toDF("uri")

@@ -33,6 +33,8 @@ LABELS = {
     "freight": "FBA运费",
 }
 
+# The key under which a labelled column notes its pool, whose name the heading may have had to alter.
+_POOL = "pool"
 # The empty name, and those that published tables use for themselves.
 _RESERVED = ("", "part", "_cleared")
 
@@ -62,7 +64,25 @@ def own_columns(pools: Sequence[str]) -> dict[str, str]:
 def with_labels(statement: DataFrame, pool_columns: Mapping[str, str], labels: Mapping[str, str] = LABELS) -> DataFrame:
     """Rename a statement's columns to their labels, and those of ``own_columns`` to their pools."""
     headings = {**labels, **pool_columns}
-    return statement.toDF(*_unique(headings.get(name, name) for name in statement.columns))
+    unique = zip(statement.columns, _unique(headings.get(name, name) for name in statement.columns))
+    notes = {name: {_POOL: pool} for name, pool in pool_columns.items()}
+    return statement.select(*[F.col(name).alias(heading, metadata=notes.get(name)) for name, heading in unique])
+
+
+def labelled_pools(labelled: DataFrame) -> list[str]:
+    """The pools that have a column of their own in the output of ``with_labels``, in the order of those columns."""
+    return [field.metadata[_POOL] for field in labelled.schema if _POOL in field.metadata]
+
+
+def with_pools_of(model: DataFrame, labelled: DataFrame) -> DataFrame:
+    """A labelled statement in the columns of one that has the same pools and more. The added shares are 0."""
+
+    def meanings(statement: DataFrame) -> list[tuple[bool, str]]:
+        return [(_POOL in field.metadata, field.metadata.get(_POOL, field.name)) for field in statement.schema]
+
+    places = {meaning: f"_{place}" for place, meaning in enumerate(meanings(labelled))}
+    values = [places.get(meaning, "0D") for meaning in meanings(model)]
+    return labelled.toDF(*places.values()).selectExpr(*values).toDF(*model.columns)
 
 
 def labelled_statement(

@@ -21,9 +21,9 @@ def over_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly work on each row, shuffle a scan only if it would leave most cores idle."""
-    return over_all_cores(scan, key) if tasks_per_core(scan) <= 0.5 else scan
+    return over_all_cores(scan, *keys) if tasks_per_core(scan) <= 0.5 else scan
 
 
 def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

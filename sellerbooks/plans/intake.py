@@ -1,12 +1,10 @@
 """What has arrived in the report folders, whether it is usable, and loading it."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellerbooks.functions import delimited
 from sellerbooks.operators.joins import Lookup
-from sellerbooks.operators.partitioning import spread
 from sellerbooks.operators.periods import list_periods, periods_between
 from sellerbooks.schema import (
     ACCOUNT,
@@ -14,67 +12,26 @@ from sellerbooks.schema import (
     AD_METRICS,
     DISPLAY_ADS,
     FAMILIES,
-    FILE,
     PRODUCT_AD_METRICS,
     PRODUCT_ADS,
     SETTLEMENT_COLUMNS,
     SETTLEMENTS,
 )
-from sellerbooks.session import checkpoint, settings, work_dir
+from sellerbooks.session import checkpoint, work_dir
 from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources import report_files
-from sellerbooks.sources.folders import ReportFolders
-from sellerbooks.sources.large_files import read_in_pieces
+from sellerbooks.sources.pieces import is_workbook
 from sellerbooks.sources.report_files import FILE_IDENTITY, header_map, one_row_per_file, open_reports, with_name_tags
 from sellerbooks.sources.tables import DataFolder
-from sellerbooks.sources.workbooks import sheet_rows
 
 _FEED = ("family", *ACCOUNT)
 
 
-def archive_report_folders(
-    spark: SparkSession,
-    reports_dir: str,
-    archive_dir: str,
-    headers: Mapping[str, str],
-    periods: Sequence[str] | None = None,
-    families: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add downloads to the archive of report files, and return each archived file's size, digest and audit.
-
-    A file replaces its stored version, and all other files stay. Jobs can read the downloads where they are, but
-    the archive packs very many small files into a few large ones and cuts very large files into pieces, so that
-    every later scan has tasks of even size.
-
-    Args:
-        spark: The session.
-        reports_dir: The folder that holds ``<period>/<file>``.
-        archive_dir: The archive; ``report_files`` within a data folder.
-        headers: The header map, by which the header of a settlement file is found.
-        periods: The folders to take; by default all.
-        families: The first letters of the files to take; by default any.
-    """
-    archive = Table(spark, archive_dir, partition_by=["period", "family", "kind"])
-    files = read_in_pieces(ReportFolders(spark, reports_dir, periods, families), headers)
-    files = report_files.with_storage_columns(files).withColumn("family", F.substring("file_name", 1, 1))
-    touched = list_periods(files)
-    if archive.exists():
-        stored = archive.read(F.col("period").isin(touched))
-        files = files.unionByName(Lookup(checkpoint(files.select(*FILE)), FILE).join(stored, "left_anti"))
-    # A row is a whole file, so Parquet must not wait for its usual hundred rows before it checks their size.
-    with settings(spark, {"parquet.page.size.row.check.min": "1"}):
-        archive.publish_sections(files, touched)
-
-    archived = archive.read()
-    audit = open_reports(archived, headers).select(*FILE, "status", "n_rows")
-    return one_row_per_file(archived).select(*FILE, "family", "n_bytes", "digest").join(audit, list(FILE))
-
-
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report file with the tags of its name, its size and its encoding, before anything is loaded."""
     files = with_name_tags(one_row_per_file(DataFolder(spark, data_dir).report_files(families=FAMILIES)))
-    return files.select(*FILE_IDENTITY, *_FEED, "extension", report_files.file_encoding().alias("encoding"), "n_bytes")
+    return files.select(*FILE_IDENTITY, *_FEED, "extension", "encoding", "n_bytes")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,19 +62,20 @@ def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     This keeps the columns that the typed loads drop.
     """
-    files = report_files.with_storage_columns(DataFolder(spark, data_dir).files)
-    workbooks = spread(files.where(F.col("kind") == report_files.WORKBOOK), "file_id")
-    status = f"""CASE WHEN sheet IS NULL THEN '{report_files.UNREADABLE}'
-                      WHEN exists(sheet, row -> row.row_no > 1) THEN '{report_files.LOADED}'
-                      ELSE '{report_files.NO_ROWS}' END AS status"""
-    file = [*FILE_IDENTITY, "status"]
+    unquoted = f"transform(cells, cell -> nullif({delimited.unquote_sql('cell')}, ''))"
+    status = f"""CASE WHEN outline.n_records IS NULL THEN '{report_files.UNREADABLE}'
+                      WHEN outline.n_records > int(outline.head_row_no = 1) THEN '{report_files.LOADED}'
+                      ELSE '{report_files.NO_ROWS}' END"""
     cells = (
-        workbooks.select(*FILE_IDENTITY, sheet_rows(F.col("content")).alias("sheet"))
-        .selectExpr("*", status, "get(filter(sheet, row -> row.row_no = 1), 0).cells AS headers")
-        .selectExpr(*file, "headers", "inline_outer(filter(sheet, row -> row.row_no > 1))")
-        .selectExpr(*file, "headers", "row_no", "posexplode_outer(cells) AS (place, value)")
-        .where("value IS NOT NULL OR row_no IS NULL")
-        .selectExpr(*file, "row_no", "place + 1 AS column_no", "get(headers, place) AS header", "value")
+        report_files.as_pieces(DataFolder(spark, data_dir).files.where(is_workbook()))
+        .withColumn("cells", delimited.split_cells(F.expr("if(outline.head_row_no = 1, outline.head[0], NULL)")))
+        .selectExpr(*FILE_IDENTITY, "piece_no", "sheet", f"{status} AS status", f"{unquoted} AS headers")
+        .selectExpr("*", "inline_outer(filter(sheet, row -> row.row_no > 1))")
+        .withColumn("cells", delimited.split_cells(F.col("record")))
+        .selectExpr("*", f"posexplode_outer({unquoted}) AS (place, value)")
+        .where(f"value IS NOT NULL OR status != '{report_files.LOADED}' AND piece_no = 1")
+        .withColumns({"column_no": F.col("place") + 1, "header": F.get("headers", "place")})
+        .select(*FILE_IDENTITY, "status", "row_no", "column_no", "header", "value")
     )
     stored = FileLoad(spark, f"{work_dir(spark, output_dir)}/workbook_cells").replace(cells)
     return stored.select("file_id", "row_no", "column_no", "header", "value")
@@ -209,7 +167,7 @@ def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*_FEED, "period")
         .agg(F.bool_or(F.col("status").isin(*report_files.USABLE)).alias("usable"), F.count("*").alias("n_files"))
     )
-    periods = list_periods(data.files)
+    periods = list_periods(data.file_names())
     next_good_period = F.lead("period").over(Window.partitionBy(*_FEED).orderBy("period"))
     gaps = (
         arrivals.where("usable")

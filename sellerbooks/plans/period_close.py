@@ -16,7 +16,7 @@ from sellerbooks.operators.partitioning import in_key_order
 from sellerbooks.operators.periods import latest_period
 from sellerbooks.operators.running_totals import with_running_totals
 from sellerbooks.operators.statement import STATEMENT_KEY
-from sellerbooks.plans.reports import SUMMARY_INPUT_COLUMNS, Periods, summarize_settlements
+from sellerbooks.plans.reports import SUMMARY_INPUT_COLUMNS, summarize_settlements
 from sellerbooks.schema import (
     ACCOUNT_PERIOD,
     AD_FAMILIES,
@@ -29,6 +29,7 @@ from sellerbooks.schema import (
 )
 from sellerbooks.session import work_dir
 from sellerbooks.sinks.loads import FileLoad
+from sellerbooks.sinks.periods import Periods
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.report_files import (
     AD_COLUMNS,
@@ -89,7 +90,7 @@ class _Close:
             audit.publish(self.audit())
 
     def audit(self) -> DataFrame:
-        ignored = ignored_files(self.live.report_files(self.periods)).withColumn("n_rows", F.lit(0))
+        ignored = ignored_files(self.live.file_names(self.periods)).withColumn("n_rows", F.lit(0))
         return self.ad_load.audit().union(self.settlement_load.audit()).union(ignored)
 
     def sorted_report(self, name: str) -> DataFrame:
@@ -195,7 +196,7 @@ def monthly_close(
     """
     books = work_dir(spark, output_dir)
     if periods is None:
-        latest = latest_period(DataFolder(spark, data_dir).files)
+        latest = latest_period(DataFolder(spark, data_dir).file_names())
         periods = [] if latest is None else [latest]
     close = _Close(spark, data_dir, f"{books}/workpapers/{uuid.uuid4().hex}", periods)
     logger.info("closing %s; the workpapers are in %s", ", ".join(periods), close.output_dir)

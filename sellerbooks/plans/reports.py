@@ -2,7 +2,8 @@
 
 Each job first stores the columns that it needs from its files, beside the list of files that it had to
 skip, so that the files are decoded once however often the report goes over the rows. ``periods`` limits a
-job to some periods, whose files alone are read. What a job writes under the legacy rules has ``_legacy`` in its name.
+job to some periods: only their files are read, and only they are replaced in the tables of ``output_dir``, so a folder
+can be filled month by month. What a job writes under the legacy rules has ``_legacy`` in its name.
 """
 
 import logging
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from sellerbooks.operators.ad_reports import campaign_performance, listing_performance, spend_by_model
 from sellerbooks.operators.export import own_columns, pools_in, with_labels
 from sellerbooks.operators.ledger import book, with_reason
-from sellerbooks.operators.partitioning import in_key_order
-from sellerbooks.operators.statement import ALL_SUMS, STATEMENT_KEY, build_statement, statement_sums
+from sellerbooks.operators.statement import ALL_SUMS, build_statement, statement_sums
 from sellerbooks.schema import (
     ACCOUNT_PERIOD,
     AD_FAMILIES,
@@ -29,6 +29,7 @@ from sellerbooks.schema import (
 )
 from sellerbooks.session import checkpoint, work_dir
 from sellerbooks.sinks.loads import FileLoad
+from sellerbooks.sinks.periods import LabelledSummary, Periods, replace_periods
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.report_files import header_map, read_ad_files, read_settlement_files
 from sellerbooks.sources.tables import DataFolder
@@ -37,18 +38,20 @@ logger = logging.getLogger(__name__)
 
 SUMMARY_INPUT_COLUMNS = ("type", "description", "sku", *SETTLEMENT_MEASURES)
 
-Periods = Sequence[str] | None
-
 
 def _table_path(output_dir: str, name: str, legacy: bool = False) -> str:
     return f"{output_dir}/{name}_legacy" if legacy else f"{output_dir}/{name}"
 
 
-def _load_ads(
-    data: DataFolder, periods: Periods, families: Sequence[str], columns: Sequence[str], path: str
+def _store_input(
+    rows: DataFrame, output_dir: str | None, name: str, periods: Periods, legacy: bool = False
 ) -> DataFrame:
-    rows = read_ad_files(data.report_files(periods, families), header_map(data.column_map), families, columns)
-    return FileLoad(data.spark, path).replace(rows)
+    path = _table_path(work_dir(rows.sparkSession, output_dir), name, legacy)
+    return FileLoad(rows.sparkSession, path, by_period=output_dir is not None).replace(rows, periods)
+
+
+def _read_ads(data: DataFolder, periods: Periods, families: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return read_ad_files(data.report_files(periods, families), header_map(data.column_map), families, columns)
 
 
 def ad_spend_report(
@@ -60,7 +63,7 @@ def ad_spend_report(
     """
     data = DataFolder(spark, data_dir)
     rows = read_ad_files(data.report_files(periods, AD_FAMILIES), {}, AD_FAMILIES, ["sku", "spend"])
-    ads = FileLoad(spark, _table_path(work_dir(spark, output_dir), "ad_spend_input", legacy)).replace(rows)
+    ads = _store_input(rows, output_dir, "ad_spend_input", periods, legacy)
     return spend_by_model(ads.withColumnRenamed("sku", "name"), data.products, legacy)
 
 
@@ -68,8 +71,9 @@ def product_ad_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
 ) -> DataFrame:
     """Sales, clicks, conversion, click-through and click cost of product ads per model and ASIN."""
-    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "product_ad_input")
-    ads = _load_ads(data, periods, [PRODUCT_ADS], ["sku", "asin", *PRODUCT_AD_METRICS], path)
+    data = DataFolder(spark, data_dir)
+    rows = _read_ads(data, periods, [PRODUCT_ADS], ["sku", "asin", *PRODUCT_AD_METRICS])
+    ads = _store_input(rows, output_dir, "product_ad_input", periods)
     return listing_performance(ads, data.products, PRODUCT_AD_METRICS)
 
 
@@ -77,8 +81,9 @@ def display_ad_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None
 ) -> DataFrame:
     """The six common metrics of display ads, and their ratios, per model and ASIN."""
-    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "display_ad_input")
-    ads = _load_ads(data, periods, [DISPLAY_ADS], ["sku", "asin", *AD_METRICS], path)
+    data = DataFolder(spark, data_dir)
+    rows = _read_ads(data, periods, [DISPLAY_ADS], ["sku", "asin", *AD_METRICS])
+    ads = _store_input(rows, output_dir, "display_ad_input", periods)
     return listing_performance(ads, data.products, AD_METRICS)
 
 
@@ -86,18 +91,25 @@ def campaign_ad_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None, legacy: bool = False
 ) -> DataFrame:
     """Performance of video and headline ads per model, with the products recovered from campaign names."""
-    data, path = DataFolder(spark, data_dir), _table_path(work_dir(spark, output_dir), "campaign_ad_input", legacy)
-    ads = _load_ads(data, periods, CAMPAIGN_AD_FAMILIES, ["sku", *AD_METRICS], path)
+    data = DataFolder(spark, data_dir)
+    rows = _read_ads(data, periods, CAMPAIGN_AD_FAMILIES, ["sku", *AD_METRICS])
+    ads = _store_input(rows, output_dir, "campaign_ad_input", periods, legacy)
     return campaign_performance(ads.withColumnRenamed("sku", "name"), data.products, legacy)
 
 
 def summarize_settlements(
-    lines: DataFrame, rules: DataFrame, products: DataFrame, output_dir: str, legacy: bool = False
+    lines: DataFrame,
+    rules: DataFrame,
+    products: DataFrame,
+    output_dir: str,
+    legacy: bool = False,
+    periods: Periods = None,
 ) -> DataFrame:
     """The statement of loaded settlement lines, which are read and classified once.
 
     Also publishes ``unclassified_lines``, which the statement lacks, and ``labelled_summary``, the copy for
     the accounting department, with a column for each pool and a folder for each period, country and account.
+    If the lines are only those of some ``periods``, both tables keep their other periods.
     """
     spark = lines.sparkSession
     # A line without a rule goes through the sums as a group of its own.
@@ -106,14 +118,15 @@ def summarize_settlements(
     sums = checkpoint(statement_sums(booked, products, [*ALL_SUMS, "n_unused"], also_by=["lost"]))
 
     repeats = sums.where("lost IS NOT NULL").withColumn("repeat", F.expr("explode(sequence(1, n_unused))"))
-    lost = Table(spark, _table_path(output_dir, "unclassified_lines", legacy))
-    if n_lost := lost.replace(with_reason(repeats.select(*ACCOUNT_PERIOD, "lost.*"), rules)).count():
+    lost = Table(spark, _table_path(output_dir, "unclassified_lines", legacy), partition_by=["period"])
+    explained = with_reason(repeats.select(*ACCOUNT_PERIOD, "lost.*"), rules).hint("rebalance", "period")
+    if n_lost := replace_periods(lost, explained, periods).count():
         logger.warning("no rule classifies %d settlement line(s); they are listed in %s", n_lost, lost.path)
 
-    pools = own_columns(pools_in(sums))
+    for_accounting = LabelledSummary(spark, _table_path(output_dir, "labelled_summary", legacy), periods)
+    pools = own_columns(sorted({*pools_in(sums), *for_accounting.stored_pools()}))
     statement = checkpoint(build_statement(sums, pools, legacy).drop("other_overhead"))
-    for_accounting = Table(spark, _table_path(output_dir, "labelled_summary", legacy), partition_by=ACCOUNT_PERIOD)
-    for_accounting.publish(in_key_order(with_labels(statement, pools), STATEMENT_KEY))
+    for_accounting.publish(with_labels(statement, pools))
     other_overhead = F.expr(f"aggregate(array({', '.join(['0D', *pools])}), 0D, (total, share) -> total + share)")
     return statement.withColumn("other_overhead", other_overhead).drop(*pools)
 
@@ -122,11 +135,11 @@ def settlement_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: Periods = None, legacy: bool = False
 ) -> DataFrame:
     """Revenue, fees, refunds, adjustments and overhead per country, account and model, from settlement files."""
-    data, output_dir = DataFolder(spark, data_dir), work_dir(spark, output_dir)
+    data = DataFolder(spark, data_dir)
     files = data.report_files(periods, [SETTLEMENTS])
     rows = read_settlement_files(files, header_map(data.column_map), SUMMARY_INPUT_COLUMNS, legacy)
-    lines = FileLoad(spark, _table_path(output_dir, "settlement_input", legacy)).replace(rows)
-    return summarize_settlements(lines, data.rules, data.products, output_dir, legacy)
+    lines = _store_input(rows, output_dir, "settlement_input", periods, legacy)
+    return summarize_settlements(lines, data.rules, data.products, work_dir(spark, output_dir), legacy, periods)
 
 
 def campaign_ad_report_legacy(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import count_sum
+from sellerbooks.sinks.periods import Periods, replace_periods
 from sellerbooks.sinks.table import Table
 from sellerbooks.sources.report_files import FILE_IDENTITY, LOADED
 
@@ -16,18 +17,20 @@ logger = logging.getLogger(__name__)
 class FileLoad:
     """The stored output of a file reader: the rows of the files, and the files that gave none.
 
-    Both come from a single write, which puts the rows under ``status=loaded`` and each reject under its own
-    status. So the files are decoded once, and the rows never appear without the list of what is missing.
+    Both come from a single write, in which each reject is a row with its ``status``. So the files are decoded once,
+    and the rows never appear without the list of what is missing. Only a load that is stored ``by_period`` can have
+    some of its periods replaced; one that nobody will come back to is written in fewer files without.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=["status"])
+    def __init__(self, spark: SparkSession, path: str, by_period: bool = True):
+        self.table = Table(spark, path, partition_by=["period"] if by_period else [])
 
-    def replace(self, read: DataFrame) -> DataFrame:
-        """Publish a reader's output in place of any earlier load, warn of its problems, and return ``rows``."""
-        stored = self.table.replace(read)
-        bad_amounts = count_sum("n_bad_amounts" if "n_bad_amounts" in stored.columns else "0")
-        for status, n_rows, n_bad in stored.groupBy("status").agg(F.count("*"), bad_amounts).collect():
+    def replace(self, read: DataFrame, periods: Periods = None) -> DataFrame:
+        """Publish a reader's output in place of its periods' earlier load, warn of problems, and return its rows."""
+        stored = replace_periods(self.table, read, periods)
+        bad_amounts = "n_bad_amounts" if "n_bad_amounts" in stored.columns else "0"
+        problems = stored.where(f"status != '{LOADED}' OR {bad_amounts} > 0")
+        for status, n_rows, n_bad in problems.groupBy("status").agg(F.count("*"), count_sum(bad_amounts)).collect():
             if status != LOADED:
                 logger.warning("%d file(s) gave no rows (%s); they are listed in %s", n_rows, status, self.table.path)
             if n_bad:
@@ -35,9 +38,9 @@ class FileLoad:
         return stored.where(F.col("status") == LOADED)
 
     def append(self, read: DataFrame, batch_id: int) -> None:
-        """Add a reader's output for a micro-batch, unless that batch has been added before."""
+        """Add a reader's output with the ``batch_id`` of its micro-batch, unless that batch has been added before."""
         if not self.table.has_batch(batch_id):
-            self.table.append(read, batch_id)
+            self.table.append(read.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def rows(self) -> DataFrame:
         """The data rows."""

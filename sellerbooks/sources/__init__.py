@@ -1 +1,8 @@
-"""Readers for report folders, report files, archive tables and databases."""
+"""Reading report files, folders of downloads, input tables and databases."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Executors receive this package's functions with their tasks, so the library need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

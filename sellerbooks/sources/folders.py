@@ -1,87 +1,86 @@
-"""Report folders on a file system (``<root>/<period>/<file>``), as a table of files."""
+"""Report folders on a file system (``<root>/<period>/<file>``), as a table of paths and sizes.
 
-import re
-from collections.abc import Sequence
+Only the names of the periods pass through the session's own process. Each period's folder is listed by a task, and
+nothing is left out: a file of zero bytes or one that is still being copied is a failed download that audits must show.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from urllib.parse import quote
 
-from sellerbooks.filesystem import Folder, listed_files
-from sellerbooks.sources.report_files import file_kind
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-# A file that is copied in late may keep its old modification time, and streams must pick it up all the same.
-ANY_FILE_AGE = "36500d"
+from sellerbooks.filesystem import Folder
+from sellerbooks.operators.partitioning import over_all_cores
+from sellerbooks.session import checkpoint
+from sellerbooks.sources.storage import Entry, Storage
 
-_SCHEMAS = {
-    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
-    "text": "value string",
-}
-# Downloads have no checksum files, and Hadoop cannot even look for one if a local file has a colon in its name.
-_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+LISTING_COLUMNS = ("file_id", "period", "file_name", "modified_at", "n_bytes", "uri")
 
+_FILES_AT_ONCE = 10_000
+_FOUND = "period string, uri string, file_name string, n_bytes long, micros long"
 
-def _literal(name: str) -> str:
-    """A glob pattern that fits only this name."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
 
+def _as_text(name: bytes) -> str:
+    """A name as text. Bytes that are no UTF-8 are spelled out, so that different names stay different."""
+    return name.decode(errors="backslashreplace")
 
-def path_of(uri: Column | str) -> Column:
-    """The path that a percent-encoded file URI stands for."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
+def _in_batches(found: Iterator[tuple[str, str, Entry | None]]) -> Iterator[pa.RecordBatch]:
+    files = (
+        {"period": period, "uri": uri, "file_name": _as_text(name), "n_bytes": n_bytes, "micros": micros}
+        for period, uri, entry in found
+        for name, n_bytes, micros in filter(None, [entry])
+        if n_bytes is not None
+    )
+    return map(pa.RecordBatch.from_pylist, batched(files, _FILES_AT_ONCE))
 
-def file_identity(path: Column | str) -> list[Column]:
-    """The ``file_id``, ``period`` and ``file_name`` of the file at a path."""
-    place = F.substring_index(path, "/", -2)
-    return [
-        F.xxhash64(place).alias("file_id"),
-        F.substring_index(place, "/", 1).alias("period"),
-        F.substring_index(place, "/", -1).alias("file_name"),
-    ]
 
+def _as_listing(found: DataFrame) -> DataFrame:
+    named = found.selectExpr(
+        "*", "xxhash64(period || '/' || file_name) AS file_id", "timestamp_micros(micros) AS modified_at"
+    )
+    return checkpoint(named.select(*LISTING_COLUMNS))
 
-class ReportFolders:
-    """The downloads of some periods and families; by default of all. No other file is opened."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        periods: Sequence[str] | None = None,
-        families: Sequence[str] | None = None,
-    ):
-        self.spark = spark
-        present = Folder(spark, root).folder_names()
-        self._folders = [_literal(f"{root}/{name}") for name in present if periods is None or name in periods]
-        self._names = "*" if families is None else "{%s}" % ",".join(f"{_literal(family)}*" for family in families)
-
-    def scan(self, source: str, **options: str) -> DataFrame:
-        """The chosen files through Spark's ``binaryFile`` or ``text`` source."""
-        reader = self.spark.read.format(source).schema(_SCHEMAS[source])
-        return reader.options(pathGlobFilter=self._names, **_WITHOUT_CHECKSUMS, **options).load(self._folders)
-
-    def whole_files(self, where: Column | None = None) -> DataFrame:
-        """One row per file, with the columns of ``report_files``. Each file must fit into a task's memory.
-
-        ``where`` chooses among the files that have content, by their ``_metadata``. A file of zero bytes is a
-        failed download that the audit has to show, so it is taken from the listing, without a time.
-        """
-        files = self.scan("binaryFile")
-        filled = (files if where is None else files.where(where)).select(
-            *file_identity("path"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-            file_kind("_metadata.file_name").alias("kind"),
-        )
-        listed = listed_files(files).select(*file_identity(path_of("uri")))
-        empty = listed.join(files.select(*file_identity("path")), ["period", "file_name"], "left_anti").withColumns(
-            {"modified_at": F.timestamp_seconds(F.lit(0)), "content": F.lit(b""), "kind": file_kind("file_name")}
+
+def list_downloads(
+    spark: SparkSession, root: str, periods: Sequence[str] | None = None, families: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per download, with the ``LISTING_COLUMNS``. No file is opened, and no other period's folder is listed.
+
+    The result is stored in the shared folder, so that every step of a job sees the same files whatever lands meanwhile.
+
+    Args:
+        spark: The session.
+        root: The folder that holds ``<period>/<file>``. Files beside the periods and deeper folders do not count.
+        periods: The folders to list; by default all.
+        families: The first letters of the files to list; by default any. Case matters.
+    """
+    base = Folder(spark, root).uri()
+    folders = [
+        (_as_text(entry.name), f"{base}/{quote(entry.name)}")
+        for entry in Storage().entries(base)
+        if entry.n_bytes is None and (periods is None or _as_text(entry.name) in periods)
+    ]
+    beginnings = (b"",) if families is None else tuple(family.encode() for family in families)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, own = Storage(), (folders[number] for batch in batches for number in batch["id"].to_pylist())
+        return _in_batches(
+            (period, f"{uri}/{quote(entry.name)}", entry)
+            for period, uri in own
+            for entry in storage.entries(uri, beginnings)
         )
-        return filled.unionByName(empty)
 
+    return _as_listing(spark.range(len(folders), numPartitions=len(folders) or 1).mapInArrow(list_folders, _FOUND))
+
+
+def list_again(listing: DataFrame) -> DataFrame:
+    """The files of an older listing as they are now, each once and without those that are gone."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, files = Storage(), (file for batch in batches for file in batch.to_pylist())
+        return _in_batches((file["period"], file["uri"], storage.entry(file["uri"])) for file in files)
 
-def watch_report_folders(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The downloads as a stream, each once, as they land. A file of zero bytes does not appear."""
-    reader = spark.readStream.format("binaryFile").schema(_SCHEMAS["binaryFile"])
-    files = reader.load(f"{root}/*", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return files.select(*file_identity("path"), F.col("modificationTime").alias("modified_at"), "content")
+    return _as_listing(over_all_cores(listing.select("period", "uri"), "uri").distinct().mapInArrow(look_up, _FOUND))

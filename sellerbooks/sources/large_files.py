@@ -1,172 +1,123 @@
-"""Text files that are too large for one task, as pieces of whole records.
+"""Finding where text files that are too large for one task can be cut between records.
 
-The pieces of a file keep its identity, and their contents in the order of ``piece_no`` are its bytes. What can only
-be said of the file as a whole (its encoding, header, status, row count, size and digest) is worked out here once and
-put beside every piece as ``whole``. So a file loads alike whether it is in pieces or not.
+A line break inside a quoted cell is no place to cut, and whether a place is inside quotes depends on all that comes
+before it. So each file is divided into blocks of whole lines, and all blocks are surveyed in parallel, both as if they
+began outside a cell and as if they began inside one. Only the answers are strung together. No content is shuffled.
 """
 
-import hashlib
-from collections.abc import Iterator, Mapping
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerbooks.functions.delimited import has_unclosed_quote, split_records
-from sellerbooks.functions.text import UTF_8
-from sellerbooks.operators.joins import Lookup
+from sellerbooks.functions.text import asian_charsets
 from sellerbooks.session import checkpoint
-from sellerbooks.sources.folders import ReportFolders, file_identity, path_of
-from sellerbooks.sources.report_files import (
-    FILE_IDENTITY,
-    LOADED,
-    NO_HEADER,
-    NO_ROWS,
-    SETTLEMENT_HEADER_WITHIN,
-    UNREADABLE,
-    WHOLE_FILE_FIELDS,
+from sellerbooks.sources.byte_ranges import dealt_out, even_ranges, first_line_start, range_content
+from sellerbooks.sources.folders import LISTING_COLUMNS
+from sellerbooks.sources.pieces import (
+    HEAD_RECORDS,
+    decoded_content,
     file_encoding,
-    file_kind,
-    open_contents,
-    with_name_tags,
+    text_outline,
+    text_records,
+    without_byte_order_mark,
 )
 
-MAX_FILE_BYTES = 64 << 20
-# A prime, so that records of a fixed number of lines cannot straddle the end of every block.
-LINES_PER_PIECE = 20_011
+# The session setting for the longest record that is sure to be read. A file that runs on and on without the end of a
+# record, such as a download that was allocated and never filled, is unreadable rather than the death of an executor.
+MAX_RECORD_BYTES_SETTING = "spark.sellerbooks.maxRecordBytes"
+MAX_RECORD_BYTES = 64 << 20
 
 # One character per byte. Quotes, commas and line breaks are single bytes in every encoding that reports use.
 _BYTEWISE = "ISO-8859-1"
-_BYTE_ORDER_MARK = "\xef\xbb\xbf"
-_FILE = (*FILE_IDENTITY, "modified_at", "n_bytes")
-
-
-def _joined_lines(*order: str) -> Column:
-    return F.concat_ws("\n", F.sort_array(F.collect_list(F.struct(*order, "text")))["text"])
 
 
-def _line_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """A scan of text files as blocks of lines, in the order of ``split`` and ``block``."""
-    lines = lines.select(
-        *file_identity(path_of("_metadata.file_path")),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.decode(F.col("value").cast("binary"), _BYTEWISE).alias("text"),
-    )
-    line_no = F.row_number().over(Window.partitionBy("file_id", "split").orderBy("line_id"))
-    blocks = lines.withColumn("block", F.floor((line_no - 1) / lines_per_block)).groupBy(*_FILE, "split", "block")
-    return blocks.agg(_joined_lines("line_id").alias("text"))
-
-
-def _piece_numbers(blocks: DataFrame) -> DataFrame:
-    """The ``piece_no`` of each block, such that every piece holds whole records and the first holds the header.
-
-    How a block ends depends on whether it began inside a quoted cell. Both cases are tried for all blocks in
-    parallel, and only the answers go through the window that strings them together. A file that ends inside a
-    cell has no records to keep whole, and is cut after every block.
-    """
-    text, whole_file = F.col("text"), Window.partitionBy("file_id")
-    so_far = whole_file.orderBy("split", "block")
-    answers = blocks.withColumn("records", split_records(text)).select(
-        "file_id",
-        "split",
-        "block",
-        (F.length(text) + 1).alias("n_read"),
-        F.size("records").alias("n_records"),
-        has_unclosed_quote(F.col("records")).alias("from_outside"),
-        has_unclosed_quote(split_records(F.concat(F.lit('"'), text))).alias("from_inside"),
-    )
+def _line_blocks(files: DataFrame, size: int, total_bytes: int) -> DataFrame:
+    """Ranges of about ``size`` bytes that hold whole lines."""
+    ranges = dealt_out(even_ranges(files, size), total_bytes, "file_id", "start")
+    starts = ranges.select(*LISTING_COLUMNS, F.explode(F.array(first_line_start())).alias("start"))
+    end = F.coalesce(F.lead("start").over(Window.partitionBy("file_id").orderBy("start")), "n_bytes")
+    return dealt_out(starts.dropna(subset="start").withColumn("end", end), total_bytes, "file_id", "start")
+
+
+def _surveyed(blocks: DataFrame, fits_task: Column) -> DataFrame:
+    """Which encodings fit each block, and for either beginning how many records end in it and whether it ends open."""
+    readings = {"outside": F.col("bytewise"), "inside": F.concat(F.lit('"'), "bytewise")}
+    with asian_charsets(blocks.sparkSession):
+        return (
+            blocks.withColumn("content", range_content(fits_task))
+            .withColumn("bytewise", F.decode(without_byte_order_mark("start = 0"), _BYTEWISE))
+            .withColumns({name: split_records(text) for name, text in readings.items()})
+            .withColumns({f"open_from_{name}": has_unclosed_quote(F.col(name)) for name in readings})
+            .select(
+                *blocks.columns,
+                *[f"open_from_{name}" for name in readings],
+                *[F.expr(f"size({name}) - int(open_from_{name}) AS n_from_{name}") for name in readings],
+                F.expr("start + length(get(inside, 0)) - 1 AS first_end_from_inside"),
+                F.expr("is_valid_utf8(string(content)) AS is_utf8"),
+                decoded_content(file_encoding(F.lit(False))).isNotNull().alias("fits_second_choice"),
+            )
+        )
+
+
+def _record_ranges(blocks: DataFrame, fits_task: Column) -> DataFrame:
+    """Cut each file where a block first stands between two records. ``n_records`` is null for an unreadable file."""
+    whole_file = Window.partitionBy("file_id")
+    so_far = whole_file.orderBy("start")
     # A block either settles the state whatever it was, or inverts it, or passes it on.
-    settled = F.expr("if(from_outside = from_inside, int(from_outside) + inversions, NULL)")
-    records_for_sure = F.greatest(
-        F.first("n_records").over(so_far), F.count_if(F.expr("closed AND n_records > 0")).over(so_far)
-    )
-    ends_closed = F.max_by("closed", F.struct("split", "block")).over(whole_file)
-    ends_piece = F.col("closed") & (records_for_sure >= SETTLEMENT_HEADER_WITHIN) | ~ends_closed
-    return (
-        answers.withColumn("inversions", F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far))
+    settled = F.expr("if(open_from_outside = open_from_inside, int(open_from_outside) + inversions, NULL)")
+    is_utf8 = F.bool_and("is_utf8").over(whole_file)
+    is_decodable = is_utf8 | F.bool_and("fits_second_choice").over(whole_file)
+    is_readable = is_decodable & ~F.max_by("ends_inside", "start").over(whole_file)
+    cuts = (
+        blocks.withColumn("inversions", F.count_if(F.expr("open_from_outside AND NOT open_from_inside")).over(so_far))
         .withColumn("settled", F.last(settled, ignorenulls=True).over(so_far))
-        .withColumn("closed", F.expr("bit_get(coalesce(settled, 0) + inversions, 0) = 0"))
-        .withColumn("ends_piece", ends_piece)
-        .withColumn("piece_no", F.count_if("ends_piece").over(so_far.rowsBetween(Window.unboundedPreceding, -1)) + 1)
-        .withColumns({"n_pieces": F.max("piece_no").over(whole_file), "n_read": F.sum("n_read").over(whole_file)})
-        .select("file_id", "split", "block", "piece_no", "n_pieces", "n_read")
+        .withColumn("ends_inside", F.expr("bit_get(coalesce(settled, 0) + inversions, 0) = 1"))
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(so_far))
+        .withColumn("n_own", F.expr("if(begins_inside, n_from_inside, n_from_outside)"))
+        .select(
+            *LISTING_COLUMNS,
+            F.expr("CASE WHEN NOT begins_inside THEN start WHEN n_own > 0 THEN first_end_from_inside END AS cut"),
+            (F.sum("n_own").over(so_far) + F.expr("int(begins_inside) - n_own")).alias("records_before"),
+            F.when(is_readable, F.sum("n_own").over(whole_file)).alias("n_records"),
+            file_encoding(is_utf8).alias("encoding"),
+        )
     )
-
-
-def _pieces(blocks: DataFrame) -> DataFrame:
-    # Reading lines drops a byte-order mark and hides whether the last line was ended. The file's size tells both.
-    mark = F.when(F.expr("piece_no = 1 AND n_bytes > n_read"), _BYTE_ORDER_MARK)
-    last_break = F.when(F.expr("piece_no < n_pieces OR n_bytes - n_read IN (0, 3)"), "\n")
-    text = F.concat_ws("", mark, _joined_lines("split", "block"), last_break)
     return (
-        blocks.join(_piece_numbers(blocks), ["file_id", "split", "block"])
-        .groupBy(*_FILE, "piece_no", "n_pieces", "n_read")
-        .agg(F.encode(text, _BYTEWISE).alias("content"))
-        .select(*FILE_IDENTITY, "modified_at", "content", "piece_no")
+        cuts.where("cut < n_bytes")
+        .withColumnRenamed("cut", "start")
+        .withColumn("piece_no", F.row_number().over(so_far).cast("long"))
+        .withColumn("end", F.coalesce(F.lead("start").over(so_far), "n_bytes"))
+        .withColumn("n_own", F.coalesce(F.lead("records_before").over(so_far), "n_records") - F.col("records_before"))
+        .withColumn("n_records", F.when(F.bool_and(fits_task).over(whole_file), F.col("n_records")))
     )
 
 
-def _digests(pieces: DataFrame) -> DataFrame:
-    """Each file's ``n_bytes`` and SHA-256. The hash is sequential, so a file's pieces stream through one task."""
-
-    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["file_id"].to_pylist(), batch["content"]))
-        for file_id, own in groupby(rows, key=itemgetter(0)):
-            digest, n_bytes = hashlib.sha256(), 0
-            for _, content in own:
-                digest.update(content.as_buffer())
-                n_bytes += content.as_buffer().size
-            yield pa.record_batch({"file_id": [file_id], "n_bytes": [n_bytes], "digest": [digest.hexdigest()]})
+def _heads(ranges: DataFrame) -> DataFrame:
+    """The first records of each file, decoded as those of a whole file are."""
+    leading = ranges.where(f"records_before < {HEAD_RECORDS} AND n_own > 0")
+    with asian_charsets(ranges.sparkSession):
+        read = dealt_out(leading, 0, "file_id").withColumn("content", range_content())
+        read = read.withColumn("records", F.slice(text_records(), 1, HEAD_RECORDS))
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "records")))["records"]
+    return read.groupBy("file_id").agg(F.slice(F.flatten(in_order), 1, HEAD_RECORDS).alias("head"))
 
-    ordered = pieces.repartition("file_id").sortWithinPartitions("file_id", "piece_no").select("file_id", "content")
-    return ordered.mapInArrow(hash_in_order, "file_id long, n_bytes long, digest string")
 
+def cut_anywhere(files: DataFrame, size: int) -> DataFrame:
+    """Ranges of equal size, for files that have no records to keep whole."""
+    no_records = {"records_before": F.lit(0).cast("long"), "outline": text_outline(F.lit(None), F.lit(None))}
+    return even_ranges(files, size).withColumns(no_records)
 
-def _with_whole(pieces: DataFrame, facts: DataFrame) -> DataFrame:
-    """Put what is known so far about each file beside its pieces."""
-    known = {name: F.col(name) if name in facts.columns else F.lit(None) for name in WHOLE_FILE_FIELDS}
-    whole = F.struct(*[value.cast(WHOLE_FILE_FIELDS[name]).alias(name) for name, value in known.items()])
-    return Lookup(facts.select("file_id", whole.alias("whole")), ["file_id"]).join(pieces)
 
+def cut_between_records(files: DataFrame, size: int, total_bytes: int) -> DataFrame:
+    """The ranges that are the pieces of some listed text files, with what each has to know about its whole file.
 
-def _whole_file_facts(pieces: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The encoding depends on all pieces, the header on the encoding, and the status on both."""
-    by_piece = with_name_tags(pieces).withColumn("encoding", file_encoding())
-    facts = checkpoint(by_piece.groupBy("file_id").agg(F.expr(f"min_by(encoding, encoding <=> '{UTF_8}') AS encoding")))
-
-    firsts = pieces.where("piece_no = 1")
-    header_places = open_contents(_with_whole(firsts, facts), headers).select("file_id", "header_no")
-    records = split_records(F.regexp_replace(F.decode("content", _BYTEWISE), rf"\A{_BYTE_ORDER_MARK}", ""))
-    head = F.encode(F.concat(F.array_join(F.slice(records, 1, F.col("header_no")), "\n"), F.lit("\n")), _BYTEWISE)
-    heads = firsts.join(header_places, "file_id").select("file_id", head.alias("head"))
-    facts = checkpoint(facts.join(heads, "file_id"))
-
-    gravity = F.array_position(F.lit([NO_ROWS, LOADED, NO_HEADER, UNREADABLE]), F.col("status"))
-    outcomes = (
-        open_contents(_with_whole(pieces, facts), headers)
-        .groupBy("file_id")
-        .agg(F.max_by("status", gravity).alias("status"), F.sum("n_rows").alias("n_rows"))
-        .withColumn("n_rows", F.expr(f"if(status = '{LOADED}', n_rows, 0)"))
-    )
-    return checkpoint(facts.join(outcomes, "file_id").join(_digests(pieces), "file_id"))
-
-
-def read_in_pieces(
-    folders: ReportFolders,
-    headers: Mapping[str, str],
-    max_file_bytes: int = MAX_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> DataFrame:
-    """Like ``whole_files``, but a text file above ``max_file_bytes`` is read by many tasks and becomes pieces."""
-    is_large = (F.col("_metadata.file_size") > max_file_bytes) & F.col("_metadata.file_name").rlike(r"\.(csv|txt)$")
-    files, lines = folders.whole_files(~is_large), folders.scan("text", lineSep="\n").where(is_large)
-    if lines.isEmpty():
-        return files
-    pieces = checkpoint(_pieces(checkpoint(_line_blocks(lines, lines_per_piece))))
-    described = _with_whole(pieces, _whole_file_facts(pieces, headers)).withColumn("kind", file_kind("file_name"))
-    return files.unionByName(described, allowMissingColumns=True)
+    A range exceeds ``size`` by at most two records.
+    """
+    max_record_bytes = int(files.sparkSession.conf.get(MAX_RECORD_BYTES_SETTING, str(MAX_RECORD_BYTES)))
+    fits_task = F.expr(f"end - start <= {size + 2 * max_record_bytes}")
+    ranges = checkpoint(_record_ranges(_surveyed(_line_blocks(files, size, total_bytes), fits_task), fits_task))
+    readable = ranges.dropna(subset="n_records")
+    outline = text_outline(F.coalesce("head", F.array()), F.col("n_records"))
+    pieces = readable.join(_heads(readable), "file_id", "left").withColumn("outline", outline)
+    unreadable = ranges.where("n_records IS NULL AND piece_no = 1").select(*LISTING_COLUMNS, "encoding")
+    return pieces.drop("head", "n_records", "n_own").unionByName(cut_anywhere(unreadable, size))

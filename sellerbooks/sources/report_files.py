@@ -3,7 +3,7 @@
 Input is a table with one row per file (``file_id``, ``period``, ``file_name``, ``content``). Every file
 brings its own encoding, header line, language and column order, so all four are worked out per file, by
 expressions in the same scan that yields the rows. No file can make a job fail: one that cannot be
-loaded gets a ``status`` that says why. A large file may come as several rows; see ``large_files``.
+loaded gets a ``status`` that says why. A large file may come as several rows; see ``pieces``.
 """
 
 import json
@@ -26,7 +26,8 @@ from sellerbooks.schema import (
     SETTLEMENTS,
     SKU_AD_FAMILIES,
 )
-from sellerbooks.sources.workbooks import sheet_text
+from sellerbooks.sources.pieces import HEAD_RECORDS, file_encoding, is_in_pieces, text_outline, text_records
+from sellerbooks.sources.workbooks import unpack_workbooks
 
 LOADED = "loaded"
 NO_ROWS = "no_rows"
@@ -37,18 +38,6 @@ USABLE = (LOADED, NO_ROWS)
 
 FILE_IDENTITY = ("file_id", "period", "file_name")
 FILE_COLUMNS = (*FILE_IDENTITY, "family", "country", "account", "status")
-# What each piece of a large file knows about the ``whole``. ``head`` is its records up to the header.
-WHOLE_FILE_FIELDS = {
-    "encoding": "string",
-    "head": "binary",
-    "status": "string",
-    "n_rows": "bigint",
-    "n_bytes": "bigint",
-    "digest": "string",
-}
-# The columns that are null, or absent, for a file in one row.
-PIECE_COLUMNS = {"piece_no": "bigint", "whole": f"struct<{','.join(map(':'.join, WHOLE_FILE_FIELDS.items()))}>"}
-WORKBOOK = "workbook"
 
 AD_COLUMNS = (
     "sku",
@@ -78,7 +67,6 @@ MISSING_CELLS = ("", "NA", "N/A", "null")
 
 # A settlement's header is the first of its leading records to begin with this column.
 SETTLEMENT_FIRST_COLUMN = "date_time"
-SETTLEMENT_HEADER_WITHIN = 8
 
 # The session setting that raises the bound on the header map, which is sent to every task.
 MAX_HEADER_MAP_SETTING = "spark.sellerbooks.maxHeaderMapEntries"
@@ -113,40 +101,27 @@ def of_families(files: DataFrame, families: Sequence[str]) -> DataFrame:
     return files.where(" OR ".join(f"startswith(file_name, '{family}')" for family in families))
 
 
-def file_kind(name: Column | str) -> Column:
-    """``workbook`` for the files that need Python to be read, and ``other`` for the rest."""
-    return F.when(F.endswith(name, F.lit(".xlsx")), WORKBOOK).otherwise("other")
-
-
-def with_storage_columns(files: DataFrame) -> DataFrame:
-    """Add ``kind`` and the columns of pieces to a table of files that lacks them."""
-    present = files.columns
-    defaults = {name: F.expr(f"CAST(NULL AS {kind})") for name, kind in PIECE_COLUMNS.items() if name not in present}
-    return files.withColumns(defaults if "kind" in present else {"kind": file_kind("file_name"), **defaults})
+def _first_pieces(files: DataFrame) -> DataFrame:
+    return files.where("piece_no = 1") if is_in_pieces(files) else files
 
 
 def one_row_per_file(files: DataFrame) -> DataFrame:
-    """Each whole file or first piece, with the ``n_bytes`` and the SHA-256 ``digest`` of the whole file."""
-    return (
-        with_storage_columns(files)
-        .where("coalesce(piece_no, 1) = 1")
-        .selectExpr(
-            "*",
-            "coalesce(whole.n_bytes, length(content)) AS n_bytes",
-            "coalesce(whole.digest, sha2(content, 256)) AS digest",
-        )
-    )
+    """Each whole file or first piece, with the ``n_bytes``, SHA-256 ``digest`` and ``encoding`` of the whole file."""
+    if is_in_pieces(files):
+        return _first_pieces(files)
+    facts = {"n_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256), "encoding": file_encoding()}
+    return files.withColumns(facts)
 
 
 def ignored_files(files: DataFrame) -> DataFrame:
-    """The files that belong to no report family, in the shape in which the readers give their rejects."""
+    """The files that belong to no report family, in the shape of the readers' rejects. A listing is enough."""
     foreign = ~F.substring("file_name", 1, 1).isin(*FAMILIES)
-    return one_row_per_file(files).where(foreign).select(*FILE_IDENTITY, F.lit(IGNORED).alias("status"))
+    return _first_pieces(files).where(foreign).select(*FILE_IDENTITY, F.lit(IGNORED).alias("status"))
 
 
 def with_name_tags(files: DataFrame) -> DataFrame:
     """Add what a name of the form ``<family><country>-<account>-<rest>.<extension>`` says."""
-    return with_storage_columns(files.drop("family")).selectExpr(
+    return files.drop("family").selectExpr(
         "*",
         "substring(file_name, 1, 1) AS family",
         "substring(file_name, 2, 2) AS country",
@@ -155,33 +130,12 @@ def with_name_tags(files: DataFrame) -> DataFrame:
     )
 
 
-def file_encoding() -> Column:
-    """The encoding in which a tagged text file is to be read. Only ``.csv`` files have a second choice."""
-    extension = F.col("extension")
-    is_utf8 = extension.isin("csv", "txt") & F.is_valid_utf8(F.col("content").cast("string"))
-    second_choice = F.when(F.col("country") == "JP", text.SHIFT_JIS).otherwise(text.GBK)
-    of_whole_file = F.when(F.expr("whole IS NOT NULL"), F.col("whole.encoding"))
-    return of_whole_file.when(is_utf8, text.UTF_8).when(extension == "csv", second_choice)
-
-
-def _refusal() -> Column:
-    """Why a file is not even opened; null if it is."""
-    return (
-        F.when(~F.col("family").isin(*FAMILIES), IGNORED)
-        .when(F.col("account").isNull(), "bad_name")
-        .when(F.expr("(extension IN ('csv', 'txt', 'xlsx')) IS NOT TRUE"), "unknown_extension")
-        .when(F.length("content") == 0, "empty")
-    )
-
-
-def _file_text() -> Column:
-    content, encoding = F.col("content"), F.col("encoding")
-    without_mark = F.expr("if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)")
-    return (
-        F.when(encoding == text.UTF_8, without_mark.cast("string"))
-        .when(encoding == text.SHIFT_JIS, text.decode_shift_jis(content))
-        .when(encoding == text.GBK, text.decode_gbk(content))
-    )
+def as_pieces(files: DataFrame) -> DataFrame:
+    """Any table of files with the columns of pieces, from a single scan, in enough tasks to keep the cores busy."""
+    if is_in_pieces(files):
+        return spread(files, "file_id", "piece_no")
+    whole = spread(files.select(*FILE_IDENTITY, "content"), "file_id")
+    return unpack_workbooks(one_row_per_file(whole).drop("digest"))
 
 
 def _translated(names: Column, headers: Mapping[str, str]) -> Column:
@@ -189,60 +143,64 @@ def _translated(names: Column, headers: Mapping[str, str]) -> Column:
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(translations, name), name))
 
 
-def _with_records(files: DataFrame) -> DataFrame:
-    """The tags and all ``records`` of each file; null if it is refused or cannot be decoded."""
-    content = "CASE WHEN refusal IS NULL THEN if(piece_no > 1, coalesce(whole.head, X'') || content, content) END"
-    accepted = files.withColumn("refusal", _refusal()).withColumn("content", F.expr(content))
-    tags = [*FILE_COLUMNS[:-1], "refusal", "whole"]
-    workbooks = accepted.where(f"kind = '{WORKBOOK}'").select(*tags, sheet_text(F.col("content")).alias("text"))
-    with text.asian_charsets(files.sparkSession):
-        others = accepted.where(f"kind != '{WORKBOOK}'").withColumn("encoding", file_encoding())
-        texts = workbooks.union(others.select(*tags, _file_text()))
-    # The generator keeps all that follows from being planned and compiled once for each side of the union.
-    texts = texts.selectExpr(*tags, "explode(array(text)) AS text")
-    return texts.withColumn("records", delimited.split_records(F.col("text")))
-
-
-def _with_header_no(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Add the ``candidates`` for the header, and ``header_no``: 0 if none is it, null for an unreadable file."""
-    is_settlement, records = F.col("family") == SETTLEMENTS, F.col("records")
-    leading = F.slice(records, 1, F.when(is_settlement, SETTLEMENT_HEADER_WITHIN).otherwise(1))
+def _with_outline(pieces: DataFrame, all_records: bool) -> DataFrame:
+    """Add the tags, a ``refusal`` for files that are not even opened, and the outlines that are missing.
+
+    The ``records`` are those of the pieces that had to be decoded for this, or with ``all_records`` of every piece.
+    """
+    refusal = f"""CASE WHEN family NOT IN {FAMILIES} THEN '{IGNORED}'
+                       WHEN account IS NULL THEN 'bad_name'
+                       WHEN (extension IN ('csv', 'txt', 'xlsx')) IS NOT TRUE THEN 'unknown_extension'
+                       WHEN n_bytes = 0 THEN 'empty' END"""
+    is_decoded = F.expr(f"refusal IS NULL AND (outline IS NULL OR {all_records} AND outline.n_records > 0)")
+    with text.asian_charsets(pieces.sparkSession):
+        opened = with_name_tags(pieces).withColumn("refusal", F.expr(refusal))
+        opened = opened.withColumn("records", F.when(is_decoded, F.coalesce("sheet.record", text_records())))
+    if "status" in pieces.columns:
+        # The archive has stored every outline, so a job that needs no records scans no content.
+        return opened
+    records = F.col("records")
+    n_records = F.when(~delimited.has_unclosed_quote(records), F.array_size(records))
+    return opened.withColumn("outline", F.coalesce("outline", text_outline(_leading(records), n_records)))
+
+
+def _leading(records: Column) -> Column:
+    """The records that may be the header."""
+    return F.slice(records, 1, F.expr(f"if(family = '{SETTLEMENTS}', {HEAD_RECORDS}, 1)"))
+
+
+def with_outcome(pieces: DataFrame, headers: Mapping[str, str], all_records: bool = False) -> DataFrame:
+    """Add to each piece the columns of ``open_reports``, which describe its whole file."""
+    candidates = F.when(F.expr("refusal IS NULL AND outline.n_records IS NOT NULL"), _leading(F.col("outline.head")))
     first_cells = F.expr(f"transform(candidates, cells -> {delimited.unquote_sql('cells[0]')})")
     by_first_cell = F.array_position(_translated(first_cells, headers), SETTLEMENT_FIRST_COLUMN).cast("int")
-    header_no = F.when(is_settlement, by_first_cell).otherwise(F.size("candidates"))
-    is_readable = records.isNotNull() & ~delimited.has_unclosed_quote(records)
-    is_readable &= ~F.col("whole.status").eqNullSafe(UNREADABLE)
-    files = files.withColumn("candidates", F.transform(leading, delimited.split_cells))
-    return files.withColumn("header_no", F.when(is_readable, header_no))
+    header_no = F.when(F.col("family") == SETTLEMENTS, by_first_cell).otherwise(F.array_size("candidates"))
+    outcome = {
+        "status": f"""CASE WHEN refusal IS NOT NULL THEN refusal
+                           WHEN header_no IS NULL THEN '{UNREADABLE}'
+                           WHEN header_no = 0 THEN '{NO_HEADER}'
+                           WHEN header_no = outline.n_records THEN '{NO_ROWS}'
+                           ELSE '{LOADED}' END""",
+        "header_no": "nullif(header_no, 0)",
+        "header": f"transform(get(candidates, header_no - 1), cell -> {delimited.unquote_sql('cell')})",
+        "n_rows": "if(header_no > 0, outline.n_records - header_no, 0L)",
+    }
+    return (
+        _with_outline(pieces, all_records)
+        .withColumn("candidates", F.transform(candidates, delimited.split_cells))
+        .withColumn("header_no", header_no)
+        .withColumns({name: F.expr(sql) for name, sql in outcome.items()})
+    )
 
 
 def open_reports(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per file: its tags and ``status``, its ``header`` cells, ``n_rows`` and its first piece's ``records``.
+    """One row per file: its tags and ``status``, its ``header`` cells and ``n_rows``.
 
     ``status`` is the first that applies of ``ignored`` (no known family), ``bad_name`` (no account),
     ``unknown_extension``, ``empty``, ``unreadable`` (undecodable, unclosed quote, corrupt workbook),
     ``no_header``, ``no_rows`` and ``loaded``. ``header_no`` is the header's place among the records.
     """
-    return open_contents(one_row_per_file(files), headers)
-
-
-def open_contents(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Like ``open_reports``, with a row for every piece of a large file."""
-    located = _with_header_no(_with_records(with_name_tags(spread(files, "file_id"))), headers)
-    return located.selectExpr(
-        *FILE_COLUMNS[:-1],
-        f"""CASE WHEN whole.status IS NOT NULL THEN whole.status
-                 WHEN refusal IS NOT NULL THEN refusal
-                 WHEN header_no IS NULL THEN '{UNREADABLE}'
-                 WHEN header_no = 0 THEN '{NO_HEADER}'
-                 WHEN header_no = size(records) THEN '{NO_ROWS}'
-                 ELSE '{LOADED}'
-            END AS status""",
-        "nullif(header_no, 0) AS header_no",
-        f"transform(get(candidates, header_no - 1), cell -> {delimited.unquote_sql('cell')}) AS header",
-        "coalesce(whole.n_rows, if(header_no > 0, size(records) - header_no, 0L)) AS n_rows",
-        "if(header_no > 0, slice(records, header_no + 1, size(records)), NULL) AS records",
-    )
+    return with_outcome(_first_pieces(as_pieces(files)), headers).select(*FILE_COLUMNS, "header_no", "header", "n_rows")
 
 
 def _text_rows(opened: DataFrame, wanted: Mapping[str, tuple[str, str]], rebalance: bool) -> DataFrame:
@@ -251,12 +209,14 @@ def _text_rows(opened: DataFrame, wanted: Mapping[str, tuple[str, str]], rebalan
     ``wanted`` gives, for each output column, the column of header names to search and the name to find.
     """
     places = ", ".join(f"CAST(array_position({names}, '{name}') AS int) - 1" for names, name in wanted.values())
-    records = opened.selectExpr(*FILE_COLUMNS, f"array({places}) AS places", "records").selectExpr(
-        *FILE_COLUMNS, "places", "posexplode_outer(records) AS (record_index, record)"
+    after_header = "slice(records, greatest(header_no - records_before, 0) + 1, array_size(records))"
+    records = (
+        opened.selectExpr(*FILE_COLUMNS, "piece_no", f"array({places}) AS places", f"{after_header} AS records")
+        .selectExpr("*", f"posexplode_outer(if(status = '{LOADED}', records, NULL)) AS (record_index, record)")
+        .where(f"record IS NOT NULL OR status != '{LOADED}' AND piece_no = 1")
     )
-    records = records.where(f"record IS NOT NULL OR status != '{LOADED}'")
     if rebalance:
-        records = over_all_cores(records, "file_id", F.expr("record_index DIV 256"))
+        records = over_all_cores(records, "file_id", "piece_no", F.expr("record_index DIV 256"))
     picked = ", ".join(f"get(cells, places[{index}])" for index in range(len(wanted)))
     missing = ", ".join(f"'{cell}'" for cell in MISSING_CELLS)
     values = f"""transform(transform(array({picked}), cell -> {delimited.unquote_sql("cell")}),
@@ -309,8 +269,7 @@ def read_report_text(files: DataFrame, headers: Mapping[str, str], columns: Sequ
     for column in columns:
         prefix = UNTRANSLATED if column.startswith(UNTRANSLATED) else ""
         wanted[column] = (f"{prefix}names", _header_of(column.removeprefix(prefix)))
-    needed = with_storage_columns(files).where(f"coalesce(piece_no, 1) = 1 OR whole.status = '{LOADED}'")
-    opened = with_column_names(open_contents(needed, headers), headers)
+    opened = with_column_names(with_outcome(as_pieces(files), headers, all_records=True), headers)
     return _text_rows(opened, wanted, rebalance=tasks_per_core(files) < _TASKS_THAT_OUTWEIGH_A_FILE)
 
 

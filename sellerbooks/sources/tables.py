@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from sellerbooks.filesystem import Folder
 from sellerbooks.schema import MONEY, SETTLEMENT_COLUMNS
 from sellerbooks.sinks.table import Table
-from sellerbooks.sources.folders import ReportFolders
-from sellerbooks.sources.report_files import of_families
+from sellerbooks.sources.downloads import read_downloads
+from sellerbooks.sources.folders import list_downloads
+from sellerbooks.sources.report_files import FILE_IDENTITY, of_families, one_row_per_file
 
 _ARCHIVE_KEYS = "row_id bigint, period string, file_name string, loaded_at timestamp"
 
@@ -50,9 +51,19 @@ class DataFolder:
 
     def report_files(self, periods: Sequence[str] | None = None, families: Sequence[str] | None = None) -> DataFrame:
         """The reports of some periods and families; by default of all. Folders of others are not read."""
+        files = self._chosen_files(periods, families)
+        return files if "content" in files.columns else read_downloads(files)
+
+    def file_names(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """The ``file_id``, ``period`` and ``file_name`` of the reports, for which none of them is opened."""
+        files = self._chosen_files(periods, None)
+        return (one_row_per_file(files) if "content" in files.columns else files).select(*FILE_IDENTITY)
+
+    def _chosen_files(self, periods: Sequence[str] | None, families: Sequence[str] | None) -> DataFrame:
+        """Stored reports, or else the listing of the downloads."""
         downloads = f"{self.path}/report_files"
         if not self._folder.has("report_files.parquet") and not Table(self.spark, downloads).exists():
-            return ReportFolders(self.spark, downloads, periods, families).whole_files()
+            return list_downloads(self.spark, downloads, periods, families)
         files = self._stored("report_files")
         files = files if periods is None else files.where(F.col("period").isin(list(periods)))
         return files if families is None else of_families(files, families)

@@ -1,46 +1,89 @@
-"""The first sheet of ``.xlsx`` workbooks. Spark has no reader for them, so executors unzip them in Python."""
+"""The first sheet of ``.xlsx`` workbooks. Spark has no reader for them, so executors unzip them in Python.
+
+A sheet is read as a stream and leaves the task as ``pieces`` of bounded size, with each row as one comma-separated
+record. From there on it is loaded like any other report. A task holds one piece, and the workbook's shared strings at
+about their zipped size. A sheet of several pieces is read twice: first to the end, to learn that none of it is broken.
+"""
 
-import csv
 import io
+import lzma
 import posixpath
 import re
-import sys
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial
+from itertools import zip_longest
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-# Executors receive this module with their tasks, so the library need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sellerbooks.sources.pieces import HEAD_RECORDS, OUTLINE_TYPE, SHEET_TYPE, in_portions, piece_bytes
+from sellerbooks.sources.storage import Storage
 
-_SHEET_TYPE = pa.list_(pa.struct([("row_no", pa.int32()), ("cells", pa.list_(pa.string()))]))
 _CORRUPT = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
+_PIECE = pa.schema(
+    {
+        "content": pa.binary(),
+        "piece_no": pa.int64(),
+        "records_before": pa.int64(),
+        "sheet": pa.list_(pa.struct({"row_no": pa.int32(), "record": pa.string()})),
+        "outline": pa.struct({"head": pa.list_(pa.string()), "head_row_no": pa.int32(), "n_records": pa.int64()}),
+    }
+)
+_PIECE_COLUMNS = f"content binary, piece_no long, records_before long, sheet {SHEET_TYPE}, outline {OUTLINE_TYPE}"
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
+_NEEDS_QUOTES = re.compile(r'[",\r\n]')
 _MAX_ROW_NO = 2**31 - 1
+_XML_BYTES_AT_ONCE = 16 << 10
+# What a row takes in Python's memory beside its text.
+_BYTES_PER_ROW = 128
+_CHARS_PER_STRING_BLOCK = 2 << 10
+_OPEN_STRING_BLOCKS = 1024
 
-_SheetRow = tuple[int, list[str | None]]
+_SheetRow = tuple[int, str]
 
 
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Each element with this tag, in any namespace. Whatever has been read to its end is cut out of the tree."""
+    parser, top = ElementTree.XMLPullParser(["start"]), ElementTree.Element("")
+    path = f".//{{*}}{tag}"
+
+    def note_root() -> None:
+        started = list(parser.read_events())
+        if started and not len(top):
+            top.append(started[0][1])
+
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+        for xml in iter(partial(stream.read, _XML_BYTES_AT_ONCE), b""):
+            parser.feed(xml)
+            note_root()
+            unfinished, finished = top, ElementTree.Element("")
+            while len(unfinished) and unfinished.tag.rpartition("}")[2] != tag:
+                finished.extend(unfinished[:-1])
+                del unfinished[:-1]
+                unfinished = unfinished[0]
+            yield from finished.iterfind(path)
+    parser.close()
+    note_root()
+    yield from top.iterfind(path)
 
 
 def _namespace(element: ElementTree.Element) -> str:
@@ -50,90 +93,149 @@ def _namespace(element: ElementTree.Element) -> str:
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item and of its formatted runs, without phonetic hints."""
     namespace = _namespace(item)
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    return "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+
 
+class _SharedStrings:
+    """The texts that cells refer to by number, in small compressed blocks of which the latest used stay open."""
 
-def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
-    members, strings = {}, []
+    def __init__(self, texts: Iterable[str]):
+        self._starts, blocks = [0], []
+        for block in in_portions(texts, lambda text: len(text) + 1, _CHARS_PER_STRING_BLOCK):
+            self._starts.append(self._starts[-1] + len(block))
+            blocks.append(zlib.compress("\0".join(block).encode(), 1))
+        self._block = lru_cache(_OPEN_STRING_BLOCKS)(lambda no: zlib.decompress(blocks[no]).decode().split("\0"))
+
+    def __getitem__(self, number: int) -> str:
+        if not 0 <= number < self._starts[-1]:
+            raise IndexError(f"no shared string {number}")
+        block_no = bisect_right(self._starts, number) - 1
+        return self._block(block_no)[number - self._starts[block_no]]
+
+
+def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[str, _SharedStrings]:
+    members, items = {}, ()
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
         member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         members[link.attrib["Id"]] = member
         if link.attrib["Type"].endswith("/sharedStrings"):
-            strings = [_text(item) for item in _elements(archive, member, "si")]
+            items = _elements(archive, member, "si")
     sheets = [
         members[value]
         for sheet in _elements(archive, "xl/workbook.xml", "sheet")
         for name, value in sheet.attrib.items()
         if name.endswith("}id")
     ]
-    return sheets[0], strings
+    return sheets[0], _SharedStrings(map(_text, items))
 
 
-def _column_no(address: str) -> int:
-    match = _CELL_ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"not a cell address: {address}")
-    number = 0
-    for letter in match[1]:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_no(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> list[str | None]:
-    namespace = _namespace(row)
+def _record(row: ElementTree.Element, strings: _SharedStrings, column_no_of: Callable[[str], int]) -> str:
+    """A row's cells up to the last that has a value, separated by commas."""
+    cell_tag, value_tag, inline_tag = (_namespace(row) + tag for tag in ("c", "v", "is"))
     values, column_no = {}, 0
-    for cell in row.findall(f"{namespace}c"):
-        column_no = _column_no(cell.attrib["r"]) if "r" in cell.attrib else column_no + 1
-        inline = cell.find(f"{namespace}is")
-        value = cell.findtext(f"{namespace}v") if inline is None else _text(inline)
+    for cell in row.findall(cell_tag):
+        if (address := cell.get("r")) is None:
+            column_no += 1
+        elif match := _CELL_ADDRESS.fullmatch(address):
+            column_no = column_no_of(match[1])
+        else:
+            raise ValueError(f"not a cell address: {address}")
+        inline = cell.find(inline_tag)
+        value = cell.findtext(value_tag) if inline is None else _text(inline)
         if value and cell.get("t") == "s":
             value = strings[int(value)]
         if value:
-            values[column_no] = value
-    return [values.get(number) for number in range(1, max(values, default=0) + 1)]
+            values[column_no] = '"' + value.replace('"', '""') + '"' if _NEEDS_QUOTES.search(value) else value
+    return ",".join([values.get(number, "") for number in range(1, max(values, default=0) + 1)])
+
+
+def sheet_rows(workbook: BinaryIO) -> Iterator[_SheetRow]:
+    """The number and the record of each row that holds a value. Raises when it comes to a broken place."""
+    with zipfile.ZipFile(workbook) as archive:
+        (sheet, strings), column_no_of, row_no = _first_sheet_and_strings(archive), cache(_column_no), 0
+        for row in _elements(archive, sheet, "row"):
+            row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no <= _MAX_ROW_NO:
+                raise ValueError(f"not a row number: {row_no}")
+            if record := _record(row, strings, column_no_of):
+                yield row_no, record
 
 
-def _read_sheet(content: bytes | None) -> list[_SheetRow] | None:
-    if content is None:
-        return None
-    rows, row_no = [], 0
+def _row_bytes(row: _SheetRow) -> int:
+    return len(row[1]) + _BYTES_PER_ROW
+
+
+def _checked_sheet(workbook: BinaryIO, limit: int) -> tuple[dict, Iterable[list[_SheetRow]]]:
+    """The outline of a sheet, and its rows in portions; none if any part of it is broken."""
+    head, n_records, portion = [], 0, []
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet, strings = _first_sheet_and_strings(archive)
-            for row in _elements(archive, sheet, "row"):
-                row_no = int(row.get("r", row_no + 1))
-                if not 0 < row_no <= _MAX_ROW_NO:
-                    return None
-                if cells := _cells(row, strings):
-                    rows.append((row_no, cells))
+        for portion in in_portions(sheet_rows(workbook), _row_bytes, limit):
+            head += portion[: HEAD_RECORDS - len(head)]
+            n_records += len(portion)
     except _CORRUPT:
-        return None
-    return rows
+        return {}, []
+    outline = {"head": [record for _, record in head], "head_row_no": head[0][0] if head else 0, "n_records": n_records}
+    return outline, [portion] if len(portion) == n_records else in_portions(sheet_rows(workbook), _row_bytes, limit)
+
+
+def workbook_pieces(workbook: BinaryIO, limit: int) -> Iterator[dict]:
+    """At least one piece, each with about ``limit`` bytes of the file and as much of its sheet. Closes the file."""
+    with workbook:
+        (outline, portions), n_before = _checked_sheet(workbook, limit), 0
+        n_bytes = workbook.seek(0, io.SEEK_END)
+        for piece_no, (_, rows) in enumerate(zip_longest(range(0, n_bytes or 1, limit), portions, fillvalue=[]), 1):
+            workbook.seek(min((piece_no - 1) * limit, n_bytes))
+            yield dict(zip(_PIECE.names, (workbook.read(limit), piece_no, n_before, rows, outline)))
+            n_before += len(rows)
+
+
+def _beside(files: pa.RecordBatch, pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(files.columns + pieces.columns, files.column_names + pieces.column_names)
+
+
+def _unpacked(files: pa.RecordBatch, workbooks: Iterable[BinaryIO], limit: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of each workbook, with the columns of its row in ``files``."""
+
+    def size_of(found: tuple[int, dict]) -> int:
+        return len(found[1]["content"]) + sum(map(_row_bytes, found[1]["sheet"]))
+
+    found = ((row, piece) for row, workbook in enumerate(workbooks) for piece in workbook_pieces(workbook, limit))
+    for portion in in_portions(found, size_of, limit):
+        rows, pieces = zip(*portion)
+        yield _beside(files.take(list(rows)), pa.RecordBatch.from_pylist(pieces, _PIECE))
 
 
-def _as_text(rows: list[_SheetRow] | None) -> str | None:
-    if rows is None:
-        return None
-    text = io.StringIO()
-    csv.writer(text, quoting=csv.QUOTE_ALL).writerows(cells for _, cells in rows)
-    return text.getvalue()
+def _with_piece_columns(files: DataFrame) -> str:
+    return ", ".join([*(f"{name} {kind}" for name, kind in files.dtypes if name != "content"), _PIECE_COLUMNS])
 
 
-def sheet_rows(content: Column) -> Column:
-    """The rows that hold any value, as ``(row_no, cells)``; null if the bytes are no readable workbook."""
+def unpack_workbooks(files: DataFrame) -> DataFrame:
+    """A plain table of files as pieces, in one scan. All but workbooks pass through untouched, as one piece."""
+    limit = piece_bytes(files.sparkSession)
 
-    @F.arrow_udf("array<struct<row_no:int,cells:array<string>>>")
-    def read_sheet_rows(workbooks: pa.Array) -> pa.Array:
-        return pa.array([_read_sheet(workbook.as_py()) for workbook in workbooks], _SHEET_TYPE)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_workbook = pc.and_(pc.ends_with(batch["file_name"], ".xlsx"), batch["content"].is_valid())
+            others, workbooks = batch.filter(pc.invert(is_workbook)), batch.filter(is_workbook)
+            whole = [pa.repeat(pa.scalar(*value), len(others)) for value in zip((1, 0, None, None), _PIECE.types[1:])]
+            yield _beside(others.drop_columns("content"), pa.record_batch([others["content"], *whole], _PIECE.names))
+            contents = (pa.BufferReader(content.as_buffer()) for content in workbooks["content"])
+            yield from _unpacked(workbooks.drop_columns("content"), contents, limit)
 
-    return read_sheet_rows(content)
+    return files.mapInArrow(unpack, _with_piece_columns(files))
 
 
-def sheet_text(content: Column) -> Column:
-    """The same rows as comma-separated text, which lets workbooks be loaded like any other report."""
+def read_workbooks(listing: DataFrame) -> DataFrame:
+    """The pieces of listed workbooks, straight from their storage, so that not even the zipped file is held whole."""
+    limit = piece_bytes(listing.sparkSession)
 
-    @F.arrow_udf("string")
-    def read_sheet_text(workbooks: pa.Array) -> pa.Array:
-        return pa.array([_as_text(_read_sheet(workbook.as_py())) for workbook in workbooks], pa.string())
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage()
+        for batch in batches:
+            yield from _unpacked(batch, map(storage.open, batch["uri"].tolist(), batch["n_bytes"].tolist()), limit)
 
-    return read_sheet_text(content)
+    return listing.mapInArrow(read, _with_piece_columns(listing))

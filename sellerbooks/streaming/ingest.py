@@ -1,16 +1,47 @@
 """Loading report files as they land, each exactly once."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sellerbooks.functions.totals import money_sum
-from sellerbooks.session import work_dir
+from sellerbooks.operators.periods import in_periods_of
+from sellerbooks.schema import AD_FAMILIES, SETTLEMENTS
+from sellerbooks.session import checkpoint, work_dir
 from sellerbooks.sinks.loads import FileLoad
-from sellerbooks.sources.report_files import header_map, ignored_files, read_ad_files, read_settlement_files
+from sellerbooks.sources.downloads import read_downloads
+from sellerbooks.sources.folders import list_again, list_downloads
+from sellerbooks.sources.report_files import (
+    FILE_IDENTITY,
+    header_map,
+    ignored_files,
+    of_families,
+    read_ad_files,
+    read_settlement_files,
+)
 from sellerbooks.sources.tables import DataFolder
-from sellerbooks.streaming.runner import StreamRun, backfill
+from sellerbooks.streaming.runner import StreamRun, backfill, follow
+
+_READERS = {"ads": (AD_FAMILIES, read_ad_files), "settlements": ([SETTLEMENTS], read_settlement_files)}
+
+# Gives the files that are to be added to a load, from the rows of a micro-batch.
+_Fetch = Callable[[DataFrame, FileLoad], DataFrame]
+
+
+def _start(arrivals: DataFrame, fetch: _Fetch, column_map: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    headers = header_map(column_map)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        for name, (families, read) in _READERS.items():
+            load = FileLoad(batch.sparkSession, f"{path}/{name}")
+            if not load.table.has_batch(batch_id):
+                load.append(read(fetch(of_families(batch, families), load), headers), batch_id)
+        FileLoad(batch.sparkSession, f"{path}/ignored").append(ignored_files(batch), batch_id)
+
+    return run.each_batch(arrivals, add)
 
 
 def start_folder_ingest(files: DataFrame, column_map: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -19,22 +50,41 @@ def start_folder_ingest(files: DataFrame, column_map: DataFrame, path: str, run:
     Each of the three remembers its last micro-batch, so a batch that was cut short is completed on restart
     without doubling what it had already written.
     """
-    headers = header_map(column_map)
+    return _start(files, lambda batch, _: batch, column_map, path, run)
+
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        FileLoad(spark, f"{path}/ads").append(read_ad_files(batch, headers), batch_id)
-        FileLoad(spark, f"{path}/settlements").append(read_settlement_files(batch, headers), batch_id)
-        FileLoad(spark, f"{path}/ignored").append(ignored_files(batch), batch_id)
+def _unloaded_downloads(listing: DataFrame, load: FileLoad) -> DataFrame:
+    # Sizes are taken anew for every attempt, so that a file which changed or vanished cannot block the stream for good.
+    listing = list_again(listing)
+    if load.table.exists():
+        loaded = load.rows().where(in_periods_of(listing)).select("file_id").distinct()
+        listing = checkpoint(listing.join(loaded, "file_id", "left_anti"))
+    return read_downloads(listing)
 
-    return run.each_batch(files, load)
+
+def watch_downloads(
+    spark: SparkSession, reports_dir: str, column_map: DataFrame, path: str, every: str | None = None
+) -> None:
+    """Like ``start_folder_ingest``, for downloads on a file system. Without ``every`` it ends once it has caught up.
+
+    The stream carries only paths and sizes, which are kept under ``landing``. Each micro-batch reads its files in
+    pieces, as any job on downloads does. A file that has given rows is never loaded again. One that gave none, such as
+    an empty or cut-off download, is tried again whenever it has changed.
+    """
+    start = partial(_start, fetch=_unloaded_downloads, column_map=column_map)
+    version = F.xxhash64("file_id", "modified_at", "n_bytes")
+    follow(lambda: list_downloads(spark, reports_dir).withColumn("row_id", version), "downloads", start, path, every)
 
 
 def ingested_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file seen so far with its status, its number of rows, and their ``amount`` of spend or total."""
+    """Each file seen so far with its latest status, its number of rows, and their ``amount`` of spend or total."""
     amounts = {"ads": money_sum("spend"), "settlements": money_sum("total"), "ignored": money_sum("0")}
-    audits = [FileLoad(spark, f"{path}/{name}").audit([amount.alias("amount")]) for name, amount in amounts.items()]
-    return reduce(DataFrame.union, audits)
+    audits = [
+        FileLoad(spark, f"{path}/{name}").audit([amount.alias("amount"), F.max("batch_id").alias("batch_id")])
+        for name, amount in amounts.items()
+    ]
+    latest = F.max_by(F.struct("status", "n_rows", "amount"), "batch_id").alias("latest")
+    return reduce(DataFrame.union, audits).groupBy(*FILE_IDENTITY).agg(latest).select(*FILE_IDENTITY, "latest.*")
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

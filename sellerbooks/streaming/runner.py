@@ -1,4 +1,4 @@
-"""Starting streams, and feeding them from a landing folder or from an archive."""
+"""Starting streams, and feeding them from a landing folder, from an archive or from a table that keeps growing."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from sellerbooks.filesystem import Folder
 from sellerbooks.operators.joins import Lookup
@@ -14,10 +15,10 @@ from sellerbooks.operators.partitioning import batch_conditions
 from sellerbooks.operators.periods import in_periods_of
 from sellerbooks.session import checkpoint, settings, shuffle_partitions
 from sellerbooks.sinks.table import Table
-from sellerbooks.sources.folders import ANY_FILE_AGE
-from sellerbooks.sources.report_files import PIECE_COLUMNS
 from sellerbooks.sources.tables import SCHEMAS, DataFolder
 
+# A file that lands late may keep its old modification time, and streams must pick it up all the same.
+_ANY_FILE_AGE = "36500d"
 # No row is ever too late to count, so state is never dropped and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -84,15 +85,12 @@ class StreamRun:
         return self.each_batch(stream, add)
 
 
-def _landing_schema(name: str) -> str:
-    optional = PIECE_COLUMNS if name == "report_files" else {}
-    return ", ".join([SCHEMAS[name], *map(" ".join, optional.items())])
-
-
-def read_landing(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of the input ``name``."""
-    reader = spark.readStream.schema(_landing_schema(name))
-    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+def read_landing(
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30, schema: StructType | None = None
+) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream; by default with the schema of the input ``name``."""
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -119,6 +117,10 @@ class _Landing:
             self._stage(missing, n_waves)
             yield from self._land_staged()
 
+    def land(self, archive: DataFrame) -> None:
+        """Land all rows that are still missing at once."""
+        list(self.land_waves(archive, n_waves=1))
+
     def _missing(self, archive: DataFrame) -> DataFrame | None:
         if not self.folder.names():
             return archive
@@ -129,7 +131,7 @@ class _Landing:
 
     def _stage(self, rows: DataFrame, n_waves: int) -> None:
         write = Folder(self.spark, f"{self._staging.path}/{uuid.uuid4().hex}")
-        waves = batch_conditions(rows, "modified_at" if self.name == "report_files" else "loaded_at", n_waves)
+        waves = batch_conditions(rows, "loaded_at" if "loaded_at" in rows.columns else "modified_at", n_waves)
         if len(waves) == 1:
             # Even no rows give a file this way, from which the stream learns to publish an empty table.
             rows.write.parquet(f"{write.path}/wave=1")
@@ -178,7 +180,8 @@ def backfill(
     landing, caught_up = _Landing(spark, root, name), False
 
     def catch_up() -> None:
-        start(read_landing(spark, landing.folder.path, name), path=path, run=run).awaitTermination()
+        rows = read_landing(spark, landing.folder.path, name, schema=archive.schema)
+        start(rows, path=path, run=run).awaitTermination()
 
     for _ in landing.land_waves(archive, n_waves):
         catch_up()
@@ -186,3 +189,32 @@ def backfill(
     if not caught_up:
         catch_up()
     return path
+
+
+def follow(
+    current: Callable[[], DataFrame], name: str, start: Callable[..., StreamingQuery], root: str, every: str | None
+) -> None:
+    """Feed a stream with each row of a growing table once, however often this is stopped and run again.
+
+    Args:
+        current: Gives the table as it is now. Its ``row_id`` tells which rows are new.
+        name: The folder within ``<root>/landing`` that keeps the rows.
+        start: Starts the stream, when called as ``start(rows, path=root, run=...)``.
+        root: The folder to work in.
+        every: An interval such as ``"5 minutes"`` to go on looking until the stream is stopped; by default it
+            works off what has arrived and ends.
+    """
+    rows = current()
+    spark, landing = rows.sparkSession, _Landing(rows.sparkSession, root, name)
+    landing.land(rows)
+    stream = read_landing(spark, landing.folder.path, name, schema=rows.schema)
+    query = start(stream, path=root, run=StreamRun(f"{root}/checkpoint", every))
+    try:
+        if every is None:
+            query.awaitTermination()
+            return
+        [pause] = spark.sql("SELECT unix_seconds(timestamp_seconds(0) + CAST(? AS interval))", [every]).first()
+        while not query.awaitTermination(max(pause, 1)):
+            landing.land(current())
+    finally:
+        query.stop()

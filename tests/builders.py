@@ -55,6 +55,14 @@ def write_data_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def download(root: Path, period: str, name: str, content: bytes) -> Path:
+    """A file in a period's folder."""
+    path = Path(root, period, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    return path
+
+
 def products(*rows: tuple) -> list[dict]:
     """Catalogue rows from ``(sku, asin, model_no)``."""
     return [dict(zip(("sku", "asin", "model_no"), row)) for row in rows]

@@ -2,13 +2,18 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from sellerbooks.functions import campaigns
 from sellerbooks.jobs import JOBS
+from sellerbooks.operators.attribution import with_ad_name
 from sellerbooks.operators.joins import fits_broadcast
 from sellerbooks.session import settings
 from sellerbooks.sources.report_files import read_settlement_files
 from sellerbooks.sources.tables import DataFolder
+from tests.builders import write_data_folder
 
 
 @pytest.fixture
@@ -33,7 +38,7 @@ def test_only_the_columns_in_use_are_read(spark, odd_dir, plan_of):
 def test_files_are_chosen_in_the_scan_and_decoded_once(spark, odd_dir, plan_of):
     plan = plan_of(read_settlement_files(DataFolder(spark, odd_dir).files, {}))
     assert "StringStartsWith(file_name,P)" in plan
-    assert plan.count("read_sheet_text(") == plan.count("(?s:.++)") == 1
+    assert len(re.findall("ReadSchema.*content", plan)) == plan.count("unpack(") == plan.count("(?s:.++)") == 1
 
 
 def test_amounts_are_parsed_once_for_the_total_check(spark, odd_dir, plan_of):
@@ -58,3 +63,28 @@ def test_the_archive_is_read_once_when_the_catalogue_is_too_large_to_broadcast(s
         assert not fits_broadcast(DataFolder(spark, small_dir).products)
         assert JOBS[name](spark, small_dir).count() > 0
     assert n_read.value == archive.count()
+
+
+def test_each_rows_name_is_cleaned_once_when_the_tokens_are_too_many_to_broadcast(
+    spark, no_broadcast, small_dir, monkeypatch
+):
+    ads, n_cleaned = DataFolder(spark, small_dir).ads, spark.sparkContext.accumulator(0)
+    strip_noise = campaigns.strip_noise
+
+    @F.arrow_udf("string")
+    def counted(names: pa.Array) -> pa.Array:
+        n_cleaned.add(len(names))
+        return names
+
+    monkeypatch.setattr(campaigns, "strip_noise", lambda name, naming: strip_noise(counted(name), naming))
+    assert JOBS["ad_model_resolution"](spark, small_dir).count() > ads.count()
+    assert n_cleaned.value == ads.count() + with_ad_name(ads).select("name").distinct().count()
+
+
+@pytest.mark.parametrize("hot_name", ["HM101", None])
+def test_a_token_in_most_ad_rows_is_split_over_the_tasks(spark, no_broadcast, tmp_path, hot_name):
+    ads = [{"campaign_name": hot_name if number % 4 else f"XY{number}"} for number in range(2000)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        resolved = JOBS["ad_model_resolution"](spark, write_data_folder(tmp_path, ad_rows=ads))
+        shares = [count for _, count in resolved.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2000 and max(shares) < 500

@@ -11,6 +11,7 @@ from sellerbooks.operators import ad_reports
 from sellerbooks.operators.checks import RowCountError
 from sellerbooks.plans import period_close, reports, reports_sql
 from sellerbooks.schema import AD_MONEY_METRICS, SETTLEMENT_MEASURES
+from sellerbooks.sinks.loads import FileLoad
 from sellerbooks.sinks.table import Table
 from tests import brute_force
 from tests.builders import products, rules, write_data_folder
@@ -131,6 +132,40 @@ def test_the_legacy_summary_leaves_the_real_one_alone(spark, tmp_path):
     assert_rows(Table(spark, f"{tmp_path}/unclassified_lines").read().select("sku", "total"), [("S1", 5)] * 2)
 
 
+def test_months_summarised_one_by_one_read_like_all_at_once(spark, tmp_path):
+    def data_folder(name: str, *july: str) -> str:
+        august = ["x,Order,S2,20,0,0,0,20", "x,Storage,,0,0,0,0,-4", "x,Coupon,,0,0,0,0,-6", "x,Riddle,S2,0,0,0,0,8"]
+        files = [
+            report_file("PUS-AC-a.csv", SETTLEMENT_HEADER, "x,Order,S1,10,0,0,0,10", "x,Rent,,0,0,0,0,-3", *july),
+            report_file("PUS-AC-failed.csv"),
+            report_file("PUS-AC-a.csv", SETTLEMENT_HEADER, *august, period="2024-08"),
+        ]
+        # Each month has pools that the other lacks, and two of them differ only in case.
+        classes = rules(Order="Order", Rent="fee", Storage="Fee", Coupon="coupon")
+        return write_data_folder(tmp_path / name, report_files=files, type_rules=classes)
+
+    def written(folder: str) -> list:
+        names = ("labelled_summary", "unclassified_lines")
+        tables = [Table(spark, f"{tmp_path}/{folder}/{name}").read() for name in names]
+        return [*tables, FileLoad(spark, f"{tmp_path}/{folder}/settlement_input").audit()]
+
+    faulty, corrected = data_folder("faulty", "x,Typo,S1,0,0,0,0,1"), data_folder("corrected", "x,Mystery,S1,0,0,0,0,5")
+    for data_dir, period, model in [(faulty, "2024-07", "S1"), (faulty, "2024-08", "S2"), (corrected, "2024-07", "S1")]:
+        august_files = set(tmp_path.glob("monthly/*/part=*/period=2024-08/**/*.parquet"))
+        summary = reports.settlement_summary(spark, data_dir, f"{tmp_path}/monthly", [period])
+        assert_rows(summary.select("period", "model_no"), [(period, model)])
+    assert set(tmp_path.glob("monthly/*/part=*/period=2024-08/**/*.parquet")) == august_files
+
+    reports.settlement_summary(spark, corrected, f"{tmp_path}/at_once")
+    for monthly, at_once in zip(written("monthly"), written("at_once")):
+        assert monthly.columns == at_once.columns
+        assert_rows(monthly, at_once.collect())
+    labelled, unclassified, _ = written("monthly")
+    shares = labelled.select("period", "Fee", "coupon", "fee_pool")
+    assert_rows(shares, [("2024-07", 0.0, 0.0, -3.0), ("2024-08", -4.0, -6.0, 0.0)])
+    assert_rows(unclassified.select("period", "type"), [("2024-07", "Mystery"), ("2024-08", "Riddle")])
+
+
 @pytest.fixture
 def two_months(tmp_path):
     files = [
@@ -147,6 +182,10 @@ def test_the_spend_report_of_one_period_counts_its_unresolved_tokens(spark, two_
     assert_rows(published, [("2024-07", "M1", 5.0), ("2024-07", "", 5.0)])
     assert "2 of 4 ad tokens got no model" in caplog.text
 
+    main(["run", "ad_spend_report", "--data", two_months, "--periods", "2024-08", "--publish", f"{tmp_path}/out"])
+    published = Table(spark, f"{tmp_path}/out").read().select("period", "model_no", "spend")
+    assert_rows(published, [("2024-07", "M1", 5.0), ("2024-07", "", 5.0), ("2024-08", "M1", 3.0)])
+
 
 def test_the_spend_report_fails_if_matching_loses_tokens(spark, two_months, monkeypatch):
     match = ad_reports.with_token_models
