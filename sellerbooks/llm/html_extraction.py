@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from sellerbooks.llm.frames import attach, settle
-from sellerbooks.llm.html_tree import Page
-from sellerbooks.llm.html_wrapper import Slot, candidate_blocks, digest, main_text
+from sellerbooks.llm.html_tree import HEADINGS, Block, Page
+from sellerbooks.llm.html_wrapper import STAMP_CHARS, Slot, digest, main_text
 from sellerbooks.llm.text import or_empty, url_host
 from sellerbooks.llm.tree_matching import shape_of, slots_of
 
@@ -29,11 +29,10 @@ from sellerbooks.llm.tree_matching import shape_of, slots_of
 CONSTANT_SHARE = 0.7
 # A slot that fewer of a host's pages fill is no part of its wrapper, which is thus the size of a few dozen pages.
 MIN_SLOT_SHARE = 0.05
-# Aligning costs the product of two shapes' sizes, so a sprawling page is aligned but never serves as the template.
-MAX_TEMPLATE_CHARS = 20_000
 
 _BARE_TEMPLATE = repr(("body",))
 _ALIGNMENTS_KEPT = 256
+_SLOT_FIGURES = ("n_pages", "varying_chars", "link_share")
 
 
 def _aligner() -> Callable[[str, str | None], dict]:
@@ -46,8 +45,14 @@ def _aligner() -> Callable[[str, str | None], dict]:
     return align
 
 
+def _tells_pages_apart(block: Block) -> bool:
+    """Links, time stamps and counters change between two fetches of one page, and so do not."""
+    is_stamp = len(block.text) <= STAMP_CHARS and any(map(str.isdigit, block.text))
+    return block.element.tag in HEADINGS or block.link_chars < len(block.text) and not is_stamp
+
+
 def _outlines(pages: DataFrame) -> DataFrame:
-    """The ``shape`` and ``blocks`` of each page. Copies on a host count once, or their text would seem constant."""
+    """The ``shape`` and ``blocks`` of each page. Near copies count once, or their text would seem constant."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,9 +62,9 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 shape, places = shape_of(page.elements)
                 blocks = [
                     (places[block.element], digest(block.text), len(block.text), block.link_chars)
-                    for block in candidate_blocks(page)
+                    for block in page.blocks
                 ]
-                contents.append(digest(str([text for _, text, chars, link_chars in blocks if link_chars < chars])))
+                contents.append(digest("\n".join(block.text for block in page.blocks if _tells_pages_apart(block))))
                 shapes.append(repr(shape))
                 all_blocks.append(json.dumps(blocks))
             yield pa.record_batch({"host": batch["host"], "content": contents, "shape": shapes, "blocks": all_blocks})
@@ -74,7 +79,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 def _templates(outlines: DataFrame) -> DataFrame:
     """Each host's ``n_pages``, and as ``template`` its commonest shape; of equally common ones, the largest."""
-    merit = F.when(F.length("shape") <= MAX_TEMPLATE_CHARS, F.struct("count", F.length("shape"), "shape"))
+    merit = F.struct("count", F.length("shape"), "shape")
     shapes = outlines.groupBy("host", "shape").count()
     return shapes.groupBy("host").agg(F.sum("count").alias("n_pages"), F.max(merit)["shape"].alias("template"))
 
@@ -126,9 +131,10 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
             F.expr(f"collect_list(array(text, pages_with_text)) FILTER (WHERE {constant}) AS constants"),
             F.expr(f"sum(IF({constant}, 0, chars)) / max(pages_with_slot) AS varying_chars"),
             F.expr("sum(link_chars) / sum(chars) AS link_share"),
+            F.max("pages_with_slot").alias("n_pages"),
         )
         .groupBy("host")
-        .agg(F.to_json(F.collect_list(F.struct("slot", "constants", "varying_chars", "link_share"))).alias("slots"))
+        .agg(F.to_json(F.collect_list(F.struct("slot", "constants", *_SLOT_FIGURES))).alias("slots"))
     )
     return settle(templates.join(slots, "host", "left").select("host", "template", "slots"))
 
@@ -140,9 +146,12 @@ def _apply(source: Column, wrapper: Column) -> Column:
 
         @lru_cache(_ALIGNMENTS_KEPT)
         def read_slots(written: str | None) -> dict[str, Slot]:
+            records = json.loads(written or "[]")
+            weights = [one["n_pages"] * one["varying_chars"] * (1 - one["link_share"]) for one in records]
+            greatest = max(weights, default=0)
             return {
-                record["slot"]: Slot(dict(record["constants"]), record["varying_chars"], record["link_share"])
-                for record in json.loads(written or "[]")
+                one["slot"]: Slot(dict(one["constants"]), *map(one.get, _SLOT_FIGURES), is_main=0 < weight == greatest)
+                for one, weight in zip(records, weights)
             }
 
         def text_of(html: str, template: str | None, written_slots: str | None) -> str:
@@ -164,7 +173,8 @@ def with_main_text(
 
     ``wrappers`` come from ``induce_wrappers``, by default on these very pages. A page whose host has no wrapper, or
     no other page, is judged by its own markup. Pages without a host count as one host. Null or empty html gives the
-    empty text, repeated rows each get theirs, and no rows give no rows.
+    empty text, repeated rows each get theirs, and no rows give no rows. Pages and templates of any size are read
+    and aligned whole; aligning takes quadratic time only in the parts where two layouts differ.
     """
     wrappers = induce_wrappers(pages, url_col, html_col) if wrappers is None else wrappers
     source = or_empty(html_col)

@@ -4,6 +4,7 @@ import html
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 # Elements that end one block of text and begin another.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,13 +29,23 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 
-# Words in a class, id or role by which a site itself says that an element is not its article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog foot footer gdpr header login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+# Words in a class, id or role by which a site may say that an element is not its article.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_TELLING_WORDS = _ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs comment comments contentinfo footer gdpr masthead nav navbar newsletter pager pagination
+    popup sidebar signup toolbar topbar""".split()
 )
+_FURNITURE_WORDS = _TELLING_WORDS | frozenset(
+    """alert aside banner complementary consent cookie cookies dialog foot header login menu modal navigation notice
+    related replies reply search share sharing side social subscribe""".split()
+)
+# Words that only say where a box is or how it is built, and so leave the meaning of the others as it is.
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container entry form inline inner left links list main page
+    post posts reader right section site slot top unit user widget wrap wrapper""".split()
+)
+# First words of classes that state a property or a topic of the page, not what the element is.
+_STATE_WORDS = frozenset("category has is no tag topic with without".split())
 
 _TOKEN = re.compile(
     rf"""([^<]+|<(?![a-z/!?]))
@@ -46,9 +57,19 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Furniture(IntEnum):
+    """How clearly the markup calls an element a menu, a footer, an advert, a comment or the like."""
+
+    NO = 0
+    PERHAPS = 1
+    PLAINLY = 2
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block-level element. Its ``label`` is its tag with the words of its class, id and role, without numbers."""
@@ -56,7 +77,7 @@ class Element:
     tag: str
     label: str
     parent: "Element | None"
-    is_furniture: bool = False
+    furniture: Furniture = Furniture.NO
     children: list["Element"] = field(default_factory=list)
 
 
@@ -69,15 +90,39 @@ class Block:
     link_chars: int
 
 
-def _describe(tag: str, source: str) -> tuple[str, bool, bool]:
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _furniture_by(name: str, hints: frozenset[str]) -> Furniture:
+    """What one name says. Among words of another meaning, only the ``hints`` count."""
+    words = _words(name)
+    if _FURNITURE_WORDS.isdisjoint(words) or words[0] in _STATE_WORDS:
+        return Furniture.NO
+    if set(words) - _NEUTRAL_WORDS <= _FURNITURE_WORDS:
+        return Furniture.PLAINLY
+    return Furniture.NO if hints.isdisjoint(words) else Furniture.PERHAPS
+
+
+def _describe(tag: str, source: str) -> tuple[str, Furniture, bool]:
     """An element's label, whether it declares itself as page furniture, and whether it is invisible."""
+    # Some sites wrap every page in a form.
+    by_tag = Furniture.PERHAPS if tag == "form" else Furniture.PLAINLY if tag in _LANDMARKS else Furniture.NO
     if not source:
-        return tag, tag in _LANDMARKS, tag in _WIDGETS
+        return tag, by_tag, tag in _WIDGETS
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
+    names, identifier = f"{attributes.get('class', '')} {attributes.get('role', '')}", attributes.get("id", "")
+    # The id of a part of an article is often made from its heading, which may have any word in it.
+    by_id = _furniture_by(identifier, frozenset() if tag in PROSE or tag == "section" else _TELLING_WORDS)
+    furniture = max(by_tag, by_id, *[_furniture_by(name, _FURNITURE_WORDS) for name in names.split()])
     hidden = tag in _WIDGETS or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-    return ".".join([tag, *words]), tag in _LANDMARKS or not _FURNITURE_WORDS.isdisjoint(words), hidden
+    return ".".join([tag, *sorted({*_words(names), *_words(identifier)})]), furniture, hidden
+
+
+def _is_inline_furniture(label: str, furniture: Furniture, holder: Element) -> bool:
+    """Within running text only an advert is; a word that is marked as a comment or a notice belongs to its sentence."""
+    is_advert = not _ADVERT_WORDS.isdisjoint(label.split("."))
+    return bool(furniture) and (is_advert or furniture == Furniture.PLAINLY and holder.tag not in PROSE)
 
 
 class Page:
@@ -102,7 +147,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(self._parts[-1]) if self._in_link else 0
 
     def _end_block(self) -> None:
@@ -134,12 +179,12 @@ class Page:
             return
         elif tag == "a":
             self._in_link = True
-        label, is_furniture, hidden = _describe(tag, attributes)
+        label, furniture, hidden = _describe(tag, attributes)
         holder = self._open[-1][1]
-        if hidden or is_furniture and tag not in _BLOCKS and holder and holder.tag not in PROSE:
+        if hidden or holder and tag not in _BLOCKS and _is_inline_furniture(label, furniture, holder):
             holder = None
         elif holder and tag in _BLOCKS:
-            holder = Element(tag, label, holder, is_furniture)
+            holder = Element(tag, label, holder, furniture)
             holder.parent.children.append(holder)
             self.elements.append(holder)
         self._depths[tag].append(len(self._open))

@@ -1,13 +1,13 @@
 """Applying what has been learned about a host to one of its pages."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import xxhash
 
-from sellerbooks.llm.html_tree import PROSE, Block, Element, Page
+from sellerbooks.llm.html_tree import HEADINGS, PROSE, Block, Element, Furniture, Page
 
 # A slot whose text is mostly links is a menu.
 MAX_LINK_SHARE = 0.6
@@ -16,6 +16,8 @@ MAIN_SHARE = 0.6
 HEADLINED_SHARE = 0.25
 # On fewer pages than this, the same words within running text may be chance rather than template.
 PAGES_TO_BE_SURE = 5
+# So few varying characters are a time stamp or a counter rather than an article.
+STAMP_CHARS = 64
 # Words in a class or id that tell the header of an article from that of the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -26,13 +28,17 @@ class Slot:
 
     Attributes:
         constants: The digest of each text that most of the pages have there, with the number of those pages.
+        n_pages: The number of pages that have any text there.
         varying_chars: The mean number of other characters on a page.
         link_share: The share of the text that lies within links.
+        is_main: Whether no other slot of the host has as much varying text outside links.
     """
 
     constants: Mapping[int, int]
+    n_pages: int
     varying_chars: float
     link_share: float
+    is_main: bool = False
 
 
 def digest(text: str) -> int:
@@ -60,8 +66,12 @@ def _below(page: Page, tops: Iterable[Element]) -> set[Element]:
     return found
 
 
-def candidate_blocks(page: Page) -> list[Block]:
-    """The blocks outside what the markup itself declares to be menus, footers, adverts, comments and the like.
+def _in_articles(page: Page) -> set[Element]:
+    return _below(page, (element for element in page.elements if element.tag == "article"))
+
+
+def _named_furniture(page: Page) -> set[Element]:
+    """The elements that the markup itself calls menus, footers, adverts, comments and the like.
 
     The header of an article is part of it. So is a box that holds the main element, or the headline and most of
     the text, or that is an article with a headline, whatever it is called.
@@ -69,7 +79,7 @@ def candidate_blocks(page: Page) -> list[Block]:
     chars = _totals(page, ((block.element, len(block.text)) for block in page.blocks))
     mains = _totals(page, ((element, 1) for element in page.elements if element.tag == "main"))
     headlines = _totals(page, ((block.element, len(block.text)) for block in page.blocks if block.element.tag == "h1"))
-    in_article = _below(page, (element for element in page.elements if element.tag == "article"))
+    in_article = _in_articles(page)
 
     def is_furniture(element: Element) -> bool:
         names = set(element.label.split("."))
@@ -78,14 +88,61 @@ def candidate_blocks(page: Page) -> list[Block]:
         holds_most = element.tag == "article" or 2 * (chars[element] - headlines[element]) > chars[page.elements[0]]
         return element not in mains and not (element in headlines and holds_most)
 
-    furniture = _below(page, (element for element in page.elements if element.is_furniture and is_furniture(element)))
-    return [block for block in page.blocks if block.element not in furniture]
+    return {element for element in page.elements if element.furniture and is_furniture(element)}
+
+
+def _outside_furniture(page: Page, blocks: list[Block], slots: Mapping[Element, Slot]) -> list[Block]:
+    """The varying blocks against which no name counts.
+
+    A name is overruled if its box has most of the varying text and nothing outside it looks like an article. For a
+    plain name, that takes the evidence of the host as well: the box must hold its main slot.
+    """
+    named, root = _named_furniture(page), page.elements[0]
+    owners, inner, own_blocks = {root: root}, defaultdict(list), defaultdict(list)
+    for element in page.elements[1:]:
+        owners[element] = element if element in named else owners[element.parent]
+        if element in named:
+            inner[owners[element.parent]].append(element)
+    for block in blocks:
+        own_blocks[owners[block.element]].append(block)
+    chars = _totals(page, ((block.element, len(block.text)) for block in blocks))
+    with_main_slot = _totals(page, ((element, 1) for element, slot in slots.items() if slot.is_main))
+
+    box, opened, n_chars = root, {root}, 0
+    while doubtful := [one for one in inner[box] if one.furniture == Furniture.PERHAPS or one in with_main_slot]:
+        n_chars += sum(len(block.text) for block in own_blocks[box])
+        tags = {block.element.tag for block in own_blocks[box]}
+        box = max(doubtful, key=chars.__getitem__)
+        if tags & HEADINGS and tags - HEADINGS or chars[box] <= MAIN_SHARE * (chars[box] + n_chars):
+            break
+        opened.add(box)
+    return [block for block in blocks if owners[block.element] in opened]
+
+
+def _without_menus(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
+    """The blocks that are not mostly links. An item is judged with its list, and the prose of an article stays."""
+    in_article = _in_articles(page)
+    chars = _totals(page, ((block.element, len(block.text)) for block in page.blocks))
+    link_chars = _totals(page, ((block.element, block.link_chars) for block in page.blocks if block.link_chars))
+
+    def is_menu(block: Block) -> bool:
+        element, shares = block.element, [block.link_chars / len(block.text)]
+        if element in slots:
+            shares.append(slots[element].link_share)
+        if element.tag == "li":
+            shares.append(link_chars[element.parent] / chars[element.parent])
+        return min(shares) > MAX_LINK_SHARE and not (element in in_article and element.tag in PROSE)
+
+    return [block for block in page.blocks if not is_menu(block)]
+
 
+def _content_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
+    """The blocks that are neither menus, nor constants of the template, nor furniture.
 
-def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
-    """The candidate blocks that are neither constants of the template nor menus."""
-    blocks = candidate_blocks(page)
-    in_article = _below(page, (element for element in page.elements if element.tag == "article"))
+    If hardly anything on the page varies, its article has become constant by being crawled again and again. Then only
+    what the host's other pages have too is template; and if no page varies, the template is not believed at all.
+    """
+    blocks, in_article = _without_menus(page, slots), _in_articles(page)
     pages_with = {b: slots[b.element].constants.get(digest(b.text), 0) if b.element in slots else 0 for b in blocks}
     varying_slots = {slots.get(block.element) for block in blocks if not pages_with[block]}
 
@@ -93,13 +150,13 @@ def _varying_blocks(page: Page, slots: Mapping[Element, Slot]) -> list[Block]:
         in_running_text = block.element in in_article or slots.get(block.element) in varying_slots
         return pages_with[block] >= (PAGES_TO_BE_SURE if in_running_text else 1)
 
-    def is_menu(block: Block) -> bool:
-        if block.element in in_article and block.element.tag in PROSE - {"li"}:
-            return False
-        link_share = slots[block.element].link_share if block.element in slots else 1
-        return min(link_share, block.link_chars / len(block.text)) > MAX_LINK_SHARE
-
-    return [block for block in blocks if not is_constant(block) and not is_menu(block)]
+    content = _outside_furniture(page, [block for block in blocks if not is_constant(block)], slots)
+    if sum(len(block.text) for block in content) > STAMP_CHARS or not any(map(is_constant, blocks)):
+        return content
+    unnamed = _outside_furniture(page, blocks, {})
+    if sum(slot.varying_chars for slot in {slots.get(block.element) for block in unnamed} - {None}) <= STAMP_CHARS:
+        return content if any(block.element.tag in HEADINGS for block in content) else unnamed
+    return [block for block in unnamed if not is_constant(block) or pages_with[block] < slots[block.element].n_pages]
 
 
 def _boxes_around(page: Page, headlines: set[Element], weights: Counter[Element], enough: float) -> Iterator[Element]:
@@ -144,6 +201,6 @@ def _article_elements(page: Page, blocks: list[Block], slots: Mapping[Element, S
 
 def main_text(page: Page, slots: Mapping[Element, Slot]) -> str:
     """The blocks of the article, one to a line. ``slots`` holds what is known about the places of the elements."""
-    blocks = _varying_blocks(page, slots)
+    blocks = _content_blocks(page, slots)
     article = _below(page, _article_elements(page, blocks, slots))
     return "\n".join(block.text for block in blocks if block.element in article)

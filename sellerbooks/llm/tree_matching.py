@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import takewhile
+from operator import eq
 
 from sellerbooks.llm.html_tree import PROSE, Element
 
@@ -65,32 +67,53 @@ def shape_of(elements: list[Element]) -> tuple[Shape, dict[Element, Place]]:
     return shapes[elements[0]], places
 
 
+def _n_equal(ones: Shape, others: Shape) -> int:
+    return sum(takewhile(bool, map(eq, ones, others)))
+
+
+def _n_nodes(shape: Shape) -> int:
+    return 1 + sum(map(_n_nodes, shape[1:]))
+
+
 def matching(one: Shape, other: Shape) -> dict[Place, Place]:
-    """The largest mapping of nodes that keeps their labels, their parents and the order among siblings."""
+    """The largest mapping of nodes that keeps their labels, their parents and the order among siblings.
+
+    No mapping beats matching equal first or last children with each other, so only those between them are searched.
+    """
 
     @cache
-    def table(left: Shape, right: Shape) -> list[list[int]]:
-        """How many nodes can be matched among the first i children of one tree and the first j of the other."""
-        best = [[0] * len(right) for _ in left]
+    def table(left: Shape, right: Shape) -> tuple[int, int, list[list[int]]]:
+        """How many children are equal at either end, and the nodes matched among the first i and j of the others."""
+        n_first = _n_equal(left[1:], right[1:])
+        n_last = _n_equal(left[:n_first:-1], right[:n_first:-1])
+        ends = left[1 : n_first + 1] + left[len(left) - n_last :]
+        left, right = left[n_first : len(left) - n_last], right[n_first : len(right) - n_last]
+        n_in_ends = sum(map(_n_nodes, ends))
+        best = [[n_in_ends] * len(right) for _ in left]
         for i in range(1, len(left)):
             for j in range(1, len(right)):
                 best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size(left[i], right[j]))
-        return best
+        return n_first, n_last, best
 
     def size(left: Shape, right: Shape) -> int:
-        return table(left, right)[-1][-1] + 1 if left[0] == right[0] else 0
+        return table(left, right)[-1][-1][-1] + 1 if left[0] == right[0] else 0
 
     def pairs(left: Shape, right: Shape, here: Place, there: Place) -> Iterator[tuple[Place, Place]]:
         yield here, there
-        best, i, j = table(left, right), len(left) - 1, len(right) - 1
+        n_first, n_last, best = table(left, right)
+        children = [(number, number) for number in range(1, n_first + 1)]
+        children += [(len(left) - number, len(right) - number) for number in range(1, n_last + 1)]
+        i, j = len(best) - 1, len(best[0]) - 1
         while i and j:
             if best[i][j] == best[i - 1][j]:
                 i -= 1
             elif best[i][j] == best[i][j - 1]:
                 j -= 1
             else:
-                yield from pairs(left[i], right[j], (*here, i), (*there, j))
+                children.append((n_first + i, n_first + j))
                 i, j = i - 1, j - 1
+        for i, j in children:
+            yield from pairs(left[i], right[j], (*here, i), (*there, j))
 
     return dict(pairs(one, other, (), ())) if one[0] == other[0] else {}
 

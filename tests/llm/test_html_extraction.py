@@ -1,10 +1,14 @@
 """Parsing, tree matching and induced wrappers, on made-up sites whose articles are known."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sellerbooks import session
 from sellerbooks.llm.html_extraction import induce_wrappers, with_main_text
 from sellerbooks.llm.html_tree import Page
 from sellerbooks.llm.html_wrapper import main_text
@@ -33,6 +37,11 @@ def line(seed: int, n_words: int) -> str:
         ("<form><main><p>text</p></main></form><footer>no</footer>", "text"),
         ("<div><a href=/>Home</a> <a href=/x>More</a></div><p>see <a href=/y>this</a> page", "see this page"),
         ("<article><h1><a href=/>Title</a></h1><p>text<p><a href=/x>a source</a></article>", "Title\ntext\na source"),
+        ("<article><p>see<ul><li><a href=/x>a source</a></ul></article>", "see\na source"),
+        ("<p>take<ul><li>flour and water<li><a href=/x>salt</a></ul>", "take\nflour and water\nsalt"),
+        ('<p>a <span class="ad">Buy now!</span>b<pre>x <span class="comment"># why</span></pre>', "a b\nx # why"),
+        (f"<p>a&#{'7' * 5000};b&#{'0' * 5000}65;", "a\ufffdbA"),
+        ('<nav>menu</nav><div class="ad">Buy now!</div><footer>imprint</footer>', ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <a href='x", "cut off"),
@@ -71,6 +80,25 @@ def test_tree_matching_finds_the_largest_ordered_mapping():
     assert matching(one, ("q", *other[1:])) == {}
 
 
+TREES = st.recursive(
+    st.tuples(st.sampled_from("ab")),
+    lambda trees: st.builds(lambda label, own: (label, *own), st.sampled_from("ab"), st.lists(trees, max_size=4)),
+    max_leaves=12,
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(TREES, TREES)
+def test_matching_equal_ends_first_loses_no_node(one, other):
+    def most(ones: tuple, others: tuple) -> int:
+        if not ones or not others:
+            return 0
+        firsts = 1 + most(ones[0][1:], others[0][1:]) if ones[0][0] == others[0][0] else 0
+        return max(firsts + most(ones[1:], others[1:]), most(ones[1:], others), most(ones, others[1:]))
+
+    assert len(matching(one, other)) == most((one,), (other,))
+
+
 def unnamed_boxes(number: int, article: str) -> str:
     """A site whose markup gives nothing away, and on which some pages have a box more than the others."""
     extra = "<section><div>Closed on Monday</div></section>" if number % 2 else ""
@@ -112,6 +140,45 @@ def test_articles_are_found_on_every_site(spark, as_on_a_cluster):
     assert {(row["page_id"], row["url"], row["html"]): row["text"] for row in rows} == pages
 
 
+def test_what_a_host_shows_counts_for_more_than_names_repeats_and_size(spark):
+    pages = {}
+    for place, frame_of in enumerate(
+        [
+            '<div class="layout has-sidebar"><article>{}</article><div class="sidebar">{}</div></div>',
+            '<article class="post tag-social-media">{}</article><footer>{}</footer>',
+            '<form><div>{}</div><div class="comments"><p>{}</div><form><p>Sign in</form></form>',
+            '<div>The Example Times</div><div class="comment">{}</div><div class="ad">{}</div>',
+        ]
+    ):
+        named = site(f"named{place}.example", lambda n, article: frame_of.format(article, line(n, 9)), range(10, 22))
+        pages |= {(number, url, source.replace("h1>", "h2>")): text for (number, url, source), text in named.items()}
+
+    for number in range(12):
+        parts = [line(10 * number + part, 12) for part in range(4)]
+        source = '<article><h1>{}</h1><section id="related-work"><p>{}</section><div id="binary-search">{}</div><p>{}'
+        pages[number, "https://sections.example/", source.format(*parts)] = "\n".join(parts)
+
+    for host, others in [("again.example", []), ("mostly-again.example", [11, 12])]:
+        [((_, url, source), text), *rest] = site(host, lambda _, story: f"<div>{story}</div>", [10, *others]).items()
+        days = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "07:31", "07:32"]
+        pages |= {(10, url, f"{source}<div>Fetched {day}</div>"): text for day in days} | dict(rest)
+
+    for n_boxes in (1, 3000):
+        boxes = "<div><div></div></div>" * n_boxes
+        pages |= site(f"boxes{n_boxes}.example", lambda n, article: unnamed_boxes(n, article) + boxes, range(10, 22))
+    assert {row[:3]: row.text for row in with_main_text(frame(spark, list(pages), PAGE)).collect()} == pages
+
+
+def test_the_pages_of_a_hot_host_are_split_over_the_tasks(spark, as_on_a_cluster):
+    skew = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    url = "'http://' || if(id % 20 = 0, 'host' || id, 'hot') AS url"
+    pages = spark.range(2000, numPartitions=8).selectExpr(url, "'<p>' || md5(string(id)) AS html")
+    sizes = {skew: "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.shuffle.partitions": "8"}
+    with session.settings(spark, sizes):
+        tasks = with_main_text(pages).select("text", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in tasks).values()) < 500
+
+
 def test_wrappers_are_induced_for_very_deep_sites(spark):
     pages = {}
     for depth in (98, 99, 100, 600):
