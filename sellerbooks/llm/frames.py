@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerbooks.operators.joins import fits_broadcast
-from sellerbooks.session import checkpoint, settings
+from sellerbooks.session import checkpoint, settings, shuffle_partitions
 
 Derive = Callable[[Column], Mapping[str, Column]]
 
@@ -29,6 +29,12 @@ def settle(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+def in_fewer_tasks(rows: DataFrame, factor: int = 16) -> DataFrame:
+    """For rows that are at least ``factor`` times smaller than the texts for which the shuffles are sized."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark) // factor, spark.sparkContext.defaultParallelism))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once even if ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
