@@ -29,6 +29,12 @@ def settle(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+def settle_in_small_batches(rows: DataFrame) -> DataFrame:
+    """``settle`` for a step that sends whole texts to Python. Both sides keep the memory of their largest batch."""
+    with settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "14m"}):
+        return settle(rows)
+
+
 def in_fewer_tasks(rows: DataFrame, factor: int = 16) -> DataFrame:
     """For rows that are at least ``factor`` times smaller than the texts for which the shuffles are sized."""
     spark = rows.sparkSession
