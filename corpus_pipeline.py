@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mixture, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last return the columns
-that they were given. Nulls, ties and repeated rows are treated as each operator describes, and an empty table
-passes through every stage.
+that they were given. Nulls, ties and repeated rows are treated as each operator describes, a text of any length
+is processed whole, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

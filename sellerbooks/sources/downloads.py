@@ -26,7 +26,7 @@ def read_downloads(listing: DataFrame) -> DataFrame:
     """The files of a stored listing with the columns of ``pieces``. No row is much larger than a piece.
 
     Files are dealt out to tasks by their sizes, and the pieces of a large text file to many. Large text files are
-    surveyed at once; everything else is opened only when the result is used.
+    examined at once; everything else is opened only when the result is used.
     """
     size = piece_bytes(listing.sparkSession)
     is_large, effort = F.col("n_bytes") > size, F.col("n_bytes") + _BYTES_PER_OPENING

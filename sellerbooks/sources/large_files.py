@@ -1,7 +1,7 @@
 """Finding where text files that are too large for one task can be cut between records.
 
 A line break inside a quoted cell is no place to cut, and whether a place is inside quotes depends on all that comes
-before it. So each file is divided into blocks of whole lines, and all blocks are surveyed in parallel, both as if they
+before it. So each file is divided into blocks of whole lines, and all blocks are examined in parallel, both as if they
 began outside a cell and as if they began inside one. Only the answers are strung together. No content is shuffled.
 """
 
@@ -39,7 +39,7 @@ def _line_blocks(files: DataFrame, size: int, total_bytes: int) -> DataFrame:
     return dealt_out(starts.dropna(subset="start").withColumn("end", end), total_bytes, "file_id", "start")
 
 
-def _surveyed(blocks: DataFrame, fits_task: Column) -> DataFrame:
+def _examined(blocks: DataFrame, fits_task: Column) -> DataFrame:
     """Which encodings fit each block, and for either beginning how many records end in it and whether it ends open."""
     readings = {"outside": F.col("bytewise"), "inside": F.concat(F.lit('"'), "bytewise")}
     with asian_charsets(blocks.sparkSession):
@@ -115,7 +115,7 @@ def cut_between_records(files: DataFrame, size: int, total_bytes: int) -> DataFr
     """
     max_record_bytes = int(files.sparkSession.conf.get(MAX_RECORD_BYTES_SETTING, str(MAX_RECORD_BYTES)))
     fits_task = F.expr(f"end - start <= {size + 2 * max_record_bytes}")
-    ranges = checkpoint(_record_ranges(_surveyed(_line_blocks(files, size, total_bytes), fits_task), fits_task))
+    ranges = checkpoint(_record_ranges(_examined(_line_blocks(files, size, total_bytes), fits_task), fits_task))
     readable = ranges.dropna(subset="n_records")
     outline = text_outline(F.coalesce("head", F.array()), F.col("n_records"))
     pieces = readable.join(_heads(readable), "file_id", "left").withColumn("outline", outline)
