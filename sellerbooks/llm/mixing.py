@@ -63,8 +63,8 @@ def plan_mixture(
     Every document is taken for the whole epochs of its source. The fraction that remains is filled in a seeded
     order, so a source misses its target by at most half a document, however the input is partitioned.
 
-    A null text has no words, and null is a source like any other. Rows with the same id and text all count
-    and are taken equally often. No rows give no rows.
+    A null text has no words, and null is a source like any other. Rows with the same id and text all count and are
+    taken equally often. No rows give no rows. A text of any length is counted and taken whole.
 
     Args:
         docs: The corpus.

@@ -64,9 +64,9 @@ def with_simhash_components(
 ) -> DataFrame:
     """Add the 64-bit ``fingerprint``, and ``component_id``: the smallest id that links of close fingerprints reach.
 
-    Fingerprints are close if they differ in at most ``max_distance`` bits. Null and empty texts have the
-    fingerprint 0 and link like any other. Null ids are passed over, so ``component_id`` is null only where a
-    component has no other. Repeated rows stay, and no rows give no rows.
+    Fingerprints are close if they differ in at most ``max_distance`` bits. Null and empty texts have the fingerprint 0
+    and link like any other. Null ids are passed over, so ``component_id`` is null only where a component has no other.
+    Repeated rows stay, and no rows give no rows. A text of any length is fingerprinted whole.
     """
     texts = _components(docs, shingle_words, max_distance, id_col, text_col)
     return attach(docs, texts.drop("leader_key"), {"key": text_key(text_col)}, grows=True)

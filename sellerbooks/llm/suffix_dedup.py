@@ -163,9 +163,9 @@ def with_repeated_spans(
     A byte goes if it lies in a string of ``length`` bytes that also begins earlier: in a document with a smaller
     id, or further left in the same one. Strings may overlap, never cross documents, and are judged on the input.
 
-    A null text is empty, and a text shorter than ``length`` loses nothing. Null ids come last, and different texts
-    with the same id are ordered by their hashes. Rows with the same id and text are one document and get the same
-    spans. No rows give no rows.
+    A null text is empty, and a text shorter than ``length`` loses nothing. Null ids come last, and different texts with
+    the same id are ordered by their hashes. Rows with the same id and text are one document and get the same spans. No
+    rows give no rows. A text of any length is searched whole.
 
     Args:
         docs: The corpus.
