@@ -1,14 +1,18 @@
 """Mixing sources to target weights by capped water-filling. Everything here is DataFrame operations."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerbooks.llm.frames import attach, settle
+from sellerbooks.llm.frames import attach, scratch_name, settle
 from sellerbooks.llm.text import words
 from sellerbooks.operators.running_totals import with_running_totals
 
+# A pass usually closes most of the gap that the one before it left. The first already comes within half a document.
+_FILL_PASSES = 8
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
     """``source`` and ``weight``: the weights of ``cycle`` dealt out in turn, by code point and with null last."""
@@ -36,15 +40,48 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
         level, n_clamped = max(level, (budget - (spent or 0)) / free_weight), now_clamped
 
 
-def _last_extra_draws(sizes: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per source, the draw up to which documents are taken once more, so as to come nearest to the target."""
+def _fill_once(candidates: DataFrame) -> DataFrame:
+    """Per source, the ``stretch`` of candidates that fits its gap, the ``gap`` left, and the ``straddler`` after it."""
     # A struct is never null, so documents without a source are summed like any others.
-    running = with_running_totals(sizes.withColumn("group", F.struct("source")), ["group"], ["draw"], ["size"])
+    running = with_running_totals(candidates.withColumn("group", F.struct("source")), ["group"], ["draw"], ["words"])
+    fits = F.col("running_words") <= F.col("gap")
+    draw, size, filled = (F.when(fits, F.col(name)) for name in ("draw", "size", "words"))
+    return running.groupBy("source").agg(
+        F.struct(F.min(draw).alias("first"), F.max(draw).alias("last"), F.max(size).alias("longest")).alias("stretch"),
+        (F.max("gap") - F.sum(filled.otherwise(0))).alias("gap"),
+        F.min(F.when(~fits, F.struct("draw", "size", "words"))).alias("straddler"),
+    )
+
+
+def _fill_gaps(sizes: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Per source, the documents whose words add up to its ``gap``, give or take its ``slack``.
+
+    Documents are chosen in the order of their draws. One that straddles the end of the gap is passed over, and the
+    next pass goes on with those that still fit. Last, the smallest straddler is chosen if that comes nearer.
+
+    The choice is a few ``stretches``, each standing for the documents from a ``first`` to a ``last`` draw that are
+    no longer than its ``longest``. So it is applied without a join on documents, and no text has to move.
+    """
+    by_source = {"source": F.col("source")}
+    drawn = sizes.groupBy("source", "draw").agg(F.max("size").alias("size"), F.sum("size").alias("words"))
+    candidates, fills = settle(attach(drawn, gaps, by_source).where("gap > 0")), []
+    for _ in range(_FILL_PASSES):
+        fills.append(settle(_fill_once(candidates)))
+        remaining = attach(candidates, fills[-1].drop("stretch"), by_source)
+        remaining = remaining.where("gap > slack AND draw > straddler.draw AND size <= gap")
+        candidates = settle(remaining.drop("straddler"))
+        if candidates.isEmpty():
+            break
+    nearer = "if(spare.words < 2 * gap, struct(spare.draw AS first, spare.draw AS last, spare.size AS longest), NULL)"
     return (
-        attach(running, plans, {"source": F.col("source")})
-        .where("running_size - size / 2 < target - epochs * source_size")
+        reduce(DataFrame.union, fills)
         .groupBy("source")
-        .agg(F.max("draw").alias("last_extra_draw"))
+        .agg(
+            F.expr("collect_list(stretch) FILTER (WHERE stretch.first IS NOT NULL) AS stretches"),
+            F.min("gap").alias("gap"),
+            F.expr("min_by(straddler, (straddler.words, straddler.draw)) FILTER (WHERE straddler IS NOT NULL) spare"),
+        )
+        .selectExpr("source", f"array_compact(array_append(stretches, {nearer})) AS stretches")
     )
 
 
@@ -57,11 +94,13 @@ def plan_mixture(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words, repeats counted).
 
     Every document is taken for the whole epochs of its source. The fraction that remains is filled in a seeded
-    order, so a source misses its target by at most half a document, however the input is partitioned.
+    order, passing over documents that are too long for what is left of it. A source with enough short documents
+    comes within ``tolerance`` of its target, and any other within half a document, however the input is partitioned.
 
     A null text has no words, and null is a source like any other. Rows with the same id and text all count and are
     taken equally often. No rows give no rows. A text of any length is counted and taken whole.
@@ -75,6 +114,7 @@ def plan_mixture(
         id_col: The column that identifies a document.
         text_col: The column of texts.
         source_col: The column of sources.
+        tolerance: The share of its target that a source may miss without shorter documents being looked for.
     """
     size = F.size(words(text_col)).cast("long")
     draw = F.xxhash64(F.lit(seed), id_col, text_col)
@@ -89,16 +129,25 @@ def plan_mixture(
         )
     )
     corpus_size = sources.select(F.sum("source_size")).first()[0] or 0
-    plans = water_fill(sources, budget_share * corpus_size, max_epochs).withColumn(
-        "epochs", F.expr("CAST(coalesce(floor(try_divide(target, source_size)), 0) AS int)")
+    # From the nearest whole epoch, documents are added or left out. Either way half of them remain to choose from.
+    missing = F.col("target") - F.col("epochs") * F.col("source_size")
+    plans = (
+        water_fill(sources, budget_share * corpus_size, max_epochs)
+        .withColumn("epochs", F.expr("CAST(coalesce(rint(try_divide(target, source_size)), 0) AS int)"))
+        .withColumn("step", F.signum(missing).cast("int"))
     )
-    plans = settle(attach(plans, settle(_last_extra_draws(sizes, plans)), by_source))
+    gaps = plans.select("source", F.abs(missing).alias("gap"), (F.col("target") * tolerance).alias("slack"))
+    plans = settle(attach(plans, settle(_fill_gaps(sizes, gaps)), by_source))
+    counted = scratch_name()
 
     def share_of_document(plan: Column) -> dict[str, Column]:
-        copies = plan["epochs"] + F.when(draw <= plan["last_extra_draw"], 1).otherwise(0)
-        return {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
+        own_size = F.col(counted)
+        chosen = F.exists(plan["stretches"], lambda s: draw.between(s["first"], s["last"]) & (own_size <= s["longest"]))
+        copies = plan["epochs"] + F.when(chosen, plan["step"]).otherwise(0)
+        return {"size": own_size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
 
-    planned = attach(docs, plans, {"source": F.col(source_col)}, share_of_document)
+    sized = docs.withColumn(counted, size)
+    planned = attach(sized, plans, {"source": F.col(source_col)}, share_of_document).drop(counted)
     return planned.withColumn("taken", F.col("copies") * F.col("size"))
 
 

@@ -1,6 +1,7 @@
 """Water-filling and the sampling of repetitions."""
 
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -51,6 +52,25 @@ def test_each_source_comes_within_half_a_document_of_its_target_however_it_is_pa
     assert Counter(map(tuple, mixture.select("doc_id", "source").collect())) == expected
 
 
+def test_long_documents_are_passed_over_for_short_ones_at_any_fraction(spark):
+    epochs = {"a little": 0.1, "half": 0.5, "nearly all": 0.95, "just over": 1.04, "nearly thrice": 2.9}
+    lengths = [700] * 4 + [90] * 8 + list(range(1, 41))
+    numbered = enumerate(product(epochs, lengths))
+    docs = frame(spark, [(number, "w " * length, source) for number, (source, length) in numbered])
+    planned = plan_mixture(docs, frame(spark, list(epochs.items()), WEIGHTS), sum(epochs.values()) / len(epochs))
+    rows = planned.collect()
+    for source, wanted in epochs.items():
+        own = [row for row in rows if row.source == source]
+        assert sum(row.taken for row in own) == pytest.approx(wanted * sum(lengths), rel=0.02)
+        assert {row.copies for row in own} == {int(wanted), int(wanted) + 1}
+
+
+def test_without_short_documents_the_nearest_number_of_long_ones_is_taken(spark):
+    docs = frame(spark, [(number, "w " * 100, source) for source in "ab" for number in range(10)])
+    planned = plan_mixture(docs, frame(spark, [("a", 0.29), ("b", 1.71)], WEIGHTS))
+    assert dict(planned.groupBy("source").sum("taken").collect()) == {"a": 300, "b": 1700}
+
+
 def test_a_lone_long_document_is_taken_once(spark):
     docs = frame(spark, [(0, "word\t" * 200_000, "only")])
     assert plan_mixture(docs, cyclic_weights(docs, [1])).select("size", "copies").collect() == [(200_000, 1)]
