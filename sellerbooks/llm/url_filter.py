@@ -87,7 +87,7 @@ def with_url_verdicts(rows: DataFrame, rules: DataFrame, default: str = ALLOW, u
 
     A URL that is null or lacks ``://`` has an empty host and path. A rule with a null path fits every path; one
     without a host, or with another verdict than allow or block, is ignored. Repeated rows stay, repeated rules
-    count once, and either table may be empty.
+    count once, and either table may be empty. A URL of any length is compared and returned whole.
     """
     parts = {"host": url_host(url_col), "path": url_path(url_col)}
     rules = settle(_canonical(rules))
