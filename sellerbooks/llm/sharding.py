@@ -2,7 +2,7 @@
 
 Linked documents are dealt out and then move, pass by pass, to the shard that holds most of their neighbours, as
 far as quotas allow (Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs", 2013).
-Documents without links do not care where they go, so they fill the room that is left at the end.
+Documents without links do not care where they go, so they fill the room that is left at the end, the large ones first.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from sellerbooks.llm.frames import attach, settle
 from sellerbooks.operators.running_totals import with_running_totals
 
+# The shares of a shard that divide documents into classes by size. Each class evens out what the larger ones left.
+_SIZE_CLASSES = (0.16, 0.04, 0.01)
+# How full a shard may get before linked documents are turned away from it.
+_MAX_LOAD = 1.01
+
 
 def links_within_groups(docs: DataFrame, group_col: str, id_col: str = "doc_id") -> DataFrame:
     """One link from each document to the smallest id in its group. A null group or id links nothing."""
@@ -34,7 +39,7 @@ def _deal(items: DataFrame, weight: str, shares: Sequence[float]) -> DataFrame:
     def bisect(shard: Column, stride: Column) -> Column:
         return F.when(F.get(borders, shard + stride - 1) <= middle, shard + stride).otherwise(shard)
 
-    running = with_running_totals(items, [], ["draw"], [weight])
+    running = with_running_totals(items, [], ["draw", weight], [weight])
     return running.select(*items.columns, F.aggregate(strides, F.lit(0), bisect).alias("shard"))
 
 
@@ -101,7 +106,17 @@ def _propagate(nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: floa
         moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = settle(moved.drop("target"))
     stacked = with_running_totals(placed, ["shard"], [F.desc("degree"), "draw"], ["size"])
-    return settle(stacked.where(F.expr("running_size - size / 2") <= capacity).select("node", "size", "shard"))
+    return settle(stacked.where(F.col("running_size") <= capacity * _MAX_LOAD).select("node", "shard"))
+
+
+def _fill(items: DataFrame, n_shards: int, capacity: float) -> DataFrame:
+    """Deal the items that have no ``shard`` yet into the room that is left, one class of sizes after another."""
+    size_class = sum((F.col("size") <= capacity * share).cast("int") for share in _SIZE_CLASSES)
+    sharded, fillers = items.where("shard IS NOT NULL"), items.where("shard IS NULL").drop("shard")
+    for (number,) in sorted(fillers.select(size_class).distinct().collect()):
+        dealt = _deal(fillers.where(size_class == number), "size", _room(sharded, n_shards, capacity))
+        sharded = sharded.unionByName(settle(dealt))
+    return sharded
 
 
 def with_shards(
@@ -115,8 +130,9 @@ def with_shards(
 ) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers a shard's rows from 0 in a seeded order.
 
-    The sizes in a shard add up to the mean, give or take about one document. A group of linked documents that
-    does not fit is cut; balance comes first. Whole rows are shuffled, so leave the texts out where possible.
+    The sizes in a shard add up to the mean, give or take about 1% where there are enough small documents to even out
+    the large ones, and else about one document. A group of linked documents that does not fit is cut; balance comes
+    first. Whole rows are shuffled, so leave the texts out where possible.
 
     A size that is null or below 1 counts as 1. Rows with the same id move together while they are linked, and
     each gets its own slot. A null id has no links. Links that repeat, loop or name no document are ignored,
@@ -150,9 +166,8 @@ def with_shards(
     nodes = items.groupBy("node").agg(F.sum("size").alias("size"), F.min("draw").alias("draw")).join(degrees, "node")
     placed = _propagate(settle(nodes), edges, n_shards, capacity, max_passes)
 
-    items = settle(attach(items, placed.drop("size"), {"node": F.col("node")}, grows=True))
-    fillers = _deal(items.where("shard IS NULL").drop("shard"), "size", _room(placed, n_shards, capacity))
-    sharded = items.where("shard IS NOT NULL").unionByName(fillers).withColumn("one", F.lit(1))
+    items = settle(attach(items, placed, {"node": F.col("node")}, grows=True))
+    sharded = _fill(items, n_shards, capacity).withColumn("one", F.lit(1))
     numbered = with_running_totals(sharded, ["shard"], ["draw", "size"], ["one"])
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("running_one") - 1)
     return numbered.select(row.alias("row")).select("row.*")

@@ -28,6 +28,7 @@ from tests.llm.by_hand import (
     simhash,
     smallest_reachable,
 )
+from tests.llm.shards_by_hand import propagated_shards
 
 
 def read(data_dir, name) -> list[dict]:
@@ -78,6 +79,7 @@ def check_source_mixture(result, data_dir):
         taken[row.source] += row.taken
     for source, target in targets.items():
         assert abs(taken[source] - target) <= max(row.size for row in rows if row.source == source) / 2
+        assert taken[source] == pytest.approx(target, rel=0.02)
 
 
 def check_by_sql(sql, result, data_dir):
@@ -110,6 +112,11 @@ def check_document_shards(result, data_dir):
     for own in ([row for row in rows if row.shard == shard] for shard in range(24)):
         assert sorted(row.slot for row in own) == list(range(len(own)))
         assert abs(sum(row.size for row in own) - sum(sizes) / 24) <= max(sizes)
+        assert sum(row.size for row in own) == pytest.approx(sum(sizes) / 24, rel=0.02)
+    firsts = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    links = [(doc_id, firsts[text]) for doc_id, text in texts.items()]
+    placed = propagated_shards({doc_id: size for doc_id, size, *_ in expected}, links, 24)
+    assert_rows([(row.doc_id, row.shard, row.slot) for row in rows], placed)
 
 
 def check_corpus_manifest(result, data_dir):

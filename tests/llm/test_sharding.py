@@ -4,10 +4,13 @@ import random
 from collections import defaultdict
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from sellerbooks.llm.sharding import links_within_groups, with_shards
+from tests.compare import assert_rows
 from tests.llm.corpus import collect_unharmed, frame, with_clashing_columns
+from tests.llm.shards_by_hand import propagated_shards
 
 SIZED = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "family": pa.string()})
 LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
@@ -54,6 +57,18 @@ def test_propagation_halves_the_cut_of_a_graph_in_which_every_document_is_linked
     assert cut(max_passes=5) < cut(max_passes=0) / 2
 
 
+def test_every_document_goes_where_plain_python_puts_it_and_small_ones_even_out_the_large(spark, as_on_a_cluster):
+    draw = random.Random(2)
+    sizes = {node: draw.choice([2, 5, 9, 14, 20, 30, 60, 400]) for node in range(300)}
+    links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(100) for _ in range(3)]
+    links += [(100, node) for node in range(90, 180)]
+    sharded = with_shards(frame(spark, list(sizes.items()), SIZED), frame(spark, links, LINKS), 7, max_passes=3)
+    rows = sharded.select("doc_id", "shard", "slot").collect()
+    assert_rows(rows, propagated_shards(sizes, links, 7, max_passes=3))
+    loads = [sum(sizes[row.doc_id] for row in rows if row.shard == shard) for shard in range(7)]
+    assert loads == pytest.approx([sum(loads) / 7] * 7, rel=0.02)
+
+
 def test_fewer_documents_than_shards_and_none(spark):
     no_links = frame(spark, [], LINKS)
     rows = with_shards(frame(spark, [(1, 10**12), (2, 10**12)], SIZED), no_links, 24).collect()
