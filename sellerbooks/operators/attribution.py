@@ -75,8 +75,9 @@ def resolve_tokens(rows: DataFrame, products: DataFrame, naming: NamingRules = D
 
 
 def _resolve(token_counts: DataFrame, products: DataFrame) -> Lookup:
+    # Both sides are grouped by token already, so merging them takes no further shuffle and broadcasts no catalogue.
     counted = checkpoint(
-        token_counts.join(_exact_models(products), "token", "left").withColumn(
+        token_counts.join(_exact_models(products).hint("merge"), "token", "left").withColumn(
             "pattern", F.when(F.col("exact_by").isNull(), campaigns.fuzzy_pattern(F.col("token")))
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sellerbooks.operators.joins import Lookup
 from sellerbooks.operators.partitioning import spread
+from sellerbooks.session import checkpoint
 
 # Each SKU yields at most this many substrings per character.
 MAX_ANCHOR_LENGTH = 12
@@ -65,6 +66,9 @@ def first_like_matches(patterns: DataFrame, products: DataFrame, sized_by: Looku
         anchored = _rarest_anchors(patterns, substrings)
     if least_anchor == "":
         substrings = substrings.union(_first_of_each_length(skus))
+    if sized_by is not None and not sized_by.small:
+        # The patterns alone may still be few enough to broadcast, which spares shuffling the substrings.
+        anchored, sized_by = checkpoint(anchored), None
     return (
         Lookup(anchored, ["anchor"], sized_by=sized_by)
         .join(substrings, "inner")
