@@ -40,3 +40,8 @@ def run_on_wide_catalogue(spark, tmp_path, monkeypatch, capsys):
 def test_completeness_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
     [row] = run_on_wide_catalogue("ad_model_completeness")
     assert (row.n_by_sku, row.n_by_fuzzy, row.n_unresolved) == (N_PRODUCTS, 1, 1)
+
+
+def test_resolution_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
+    steps = [row.matched_by for row in sorted(run_on_wide_catalogue("ad_model_resolution"))]
+    assert steps == ["sku"] * N_PRODUCTS + ["fuzzy", "none"]
