@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerbooks.operators.joins import Lookup
+from sellerbooks.operators.key_filter import divide_by_key
 from sellerbooks.schema import ACCOUNT, DELIVERY, FILE, SETTLEMENT_COLUMNS
 from sellerbooks.session import checkpoint
 
@@ -31,8 +32,16 @@ def drop_overlaps(rows: DataFrame) -> DataFrame:
     """Of equal settlement lines, keep those of the earliest delivery; ``n_dropped`` counts the others.
 
     One file can hold equal lines for real, so all of them stay. Sets of equal lines are only ever
-    aggregated, never gathered in one task, so a set may be of any size.
+    aggregated, never gathered in one task, so a set may be of any size. Of a line whose hash no other line has,
+    only that hash is shuffled.
     """
+    hashed = F.xxhash64(*LINE_CONTENT)
+    recurring = rows.groupBy(hashed).count().where("count > 1").drop("count")
+    suspects, single = divide_by_key(rows, hashed, recurring)
+    return _earliest_deliveries(suspects).unionByName(single.withColumn("n_dropped", F.lit(0).cast("bigint")))
+
+
+def _earliest_deliveries(rows: DataFrame) -> DataFrame:
     lines = checkpoint(
         rows.select("row_id", line_fingerprint().alias("line"), F.struct("loaded_at", *FILE).alias("delivery"))
     )
@@ -49,5 +58,5 @@ def drop_overlaps(rows: DataFrame) -> DataFrame:
         .join(lines, "inner")
         .selectExpr("row_id", "delivery != first_delivery AS dropped", "n_dropped")
     )
-    kept = Lookup(verdicts, ["row_id"]).join(rows).where("dropped IS NOT TRUE")
+    kept = Lookup(verdicts, ["row_id"]).join(rows, keys_like=lines).where("dropped IS NOT TRUE")
     return kept.drop("dropped").fillna({"n_dropped": 0})
