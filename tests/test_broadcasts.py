@@ -45,3 +45,8 @@ def test_completeness_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
 def test_resolution_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
     steps = [row.matched_by for row in sorted(run_on_wide_catalogue("ad_model_resolution"))]
     assert steps == ["sku"] * N_PRODUCTS + ["fuzzy", "none"]
+
+
+def test_the_rollup_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
+    rows = run_on_wide_catalogue("ad_performance_rollup")
+    assert [row.clicks for row in rows if row.level == "country"] == [N_PRODUCTS + 2]
