@@ -50,3 +50,7 @@ def test_resolution_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
 def test_the_rollup_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
     rows = run_on_wide_catalogue("ad_performance_rollup")
     assert [row.clicks for row in rows if row.level == "country"] == [N_PRODUCTS + 2]
+
+
+def test_margins_broadcast_no_wide_catalogue(run_on_wide_catalogue):
+    assert len(run_on_wide_catalogue("model_margin_after_ads")) == N_PRODUCTS + 1
