@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from sellerbooks.functions.totals import ratio
 from sellerbooks.operators.deliveries import drop_overlaps
+from sellerbooks.operators.key_filter import divide_by_key
 from sellerbooks.operators.ledger import book
 from sellerbooks.operators.normalize import normalize_settlements
 from sellerbooks.operators.purchases import match_refunds
-from sellerbooks.plans.ledger import archived_text, booked_lines
+from sellerbooks.plans.ledger import booked_lines
+from sellerbooks.schema import ORDER
+from sellerbooks.session import checkpoint
 from sellerbooks.sources.tables import DataFolder
 
 
@@ -16,9 +19,14 @@ def refund_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refunded purchase with what was sold, to find refunds without an order or larger than it.
 
     Overlapping downloads are removed first, as a refund that was loaded twice would look excessive.
+    Orders without any refund give no row, so their lines are kept out of the shuffles.
     """
     data = DataFolder(spark, data_dir)
-    booked = book(normalize_settlements(drop_overlaps(archived_text(data).dropna(subset="order_id"))), data.rules)
+    rows, order = data.settlements.dropna(subset="order_id"), F.xxhash64(*ORDER)
+    refunds = book(normalize_settlements(rows), data.rules).where("route = 'refund'")
+    # Equal lines name the same order, so no set of them is cut in two here.
+    of_refunded_orders, _ = divide_by_key(rows, order, refunds.select(order))
+    booked = book(normalize_settlements(drop_overlaps(checkpoint(of_refunded_orders))), data.rules)
     status = """CASE WHEN order_period IS NULL THEN 'no_order' WHEN refunded > sold THEN 'over_refunded'
                      WHEN refunded = sold THEN 'full' ELSE 'partial' END"""
     return match_refunds(booked, data.products).dropna(subset="refund_period").withColumn("status", F.expr(status))

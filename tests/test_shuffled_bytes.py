@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sellerbooks.jobs import JOBS
 from sellerbooks.operators.key_filter import MAX_WORDS, divide_by_key
-from tests.builders import moment, write_data_folder
+from sellerbooks.schema import ORDER_CLASS, REFUND_CLASS
+from tests.builders import moment, rules, write_data_folder
 
 N_LINES = 2000
 WIDTH = 2000
@@ -46,3 +47,14 @@ def test_lines_without_twins_are_not_shuffled(spark, no_broadcast, tmp_path):
     expected = dict.fromkeys([*range(2, N_LINES + 1), N_LINES + 3, N_LINES + 4], 0) | {1: 1, N_LINES + 1: 1}
     assert sorted((row.row_id, row.n_dropped) for row in rows) == sorted(expected.items())
     assert n_bytes < N_LINES * WIDTH / 10
+
+
+def test_orders_without_refunds_are_not_shuffled(spark, tmp_path):
+    sales = [{"type": "Order", "order_id": wide_text(n), "sku": "a", "product_sales": "5"} for n in range(N_LINES)]
+    refund = {**sales[0], "type": "Refund", "product_sales": "-5"}
+    lines = [*sales, refund, {**refund, "loaded_at": moment(1)}, {**refund, "order_id": "unknown"}]
+    classes = rules(Order=ORDER_CLASS, Refund=REFUND_CLASS)
+    folder = write_data_folder(tmp_path, settlement_rows=lines, type_rules=classes)
+    rows, n_bytes = run_and_weigh(spark, "refund_order_match", folder)
+    assert sorted((row.status, row.sold, row.refunded) for row in rows) == [("full", 5, 5), ("no_order", 0, 5)]
+    assert n_bytes < N_LINES * WIDTH / 10
