@@ -84,8 +84,10 @@ def _resolve(token_counts: DataFrame, products: DataFrame) -> Lookup:
     tried = counted.dropna(subset="token").drop("n_facts")
     all_tokens = Lookup(tried, ["token"])
     found = first_like_matches(tried, products, sized_by=all_tokens)
-    resolved = (
-        Lookup(found, ["pattern"], sized_by=all_tokens)
+    # A pattern may find a model of any width for any number of tokens, so few tokens do not prove these lookups small.
+    found, sized_by = (checkpoint(found), None) if all_tokens.small else (found, all_tokens)
+    resolved = checkpoint(
+        Lookup(found, ["pattern"], sized_by=sized_by)
         .join(tried)
         .selectExpr(
             "token",
@@ -95,7 +97,7 @@ def _resolve(token_counts: DataFrame, products: DataFrame) -> Lookup:
             f"coalesce(exact_by, if(model_no != '{UNRESOLVED}', 'fuzzy', 'none')) AS matched_by",
         )
     )
-    return Lookup(resolved, ["token"], sized_by=all_tokens, key_counts=counted)
+    return Lookup(resolved, ["token"], sized_by=sized_by, key_counts=counted)
 
 
 def with_ad_model(tokens: DataFrame, resolved: Lookup, summable: Sequence[str] = ()) -> DataFrame:

@@ -54,3 +54,13 @@ def test_the_rollup_broadcasts_no_wide_catalogue(run_on_wide_catalogue):
 
 def test_margins_broadcast_no_wide_catalogue(run_on_wide_catalogue):
     assert len(run_on_wide_catalogue("model_margin_after_ads")) == N_PRODUCTS + 1
+
+
+def test_few_tokens_that_find_a_wide_model_are_not_broadcast(spark, tmp_path, capsys):
+    model, ads = "m" * 2000, [{"campaign_name": f"K{number}-2PK"} for number in range(200)]
+    folder = write_data_folder(tmp_path, product_codes=products(("HM101-2PK", None, model)), ad_rows=ads)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(LIMIT)}):
+        resolved = JOBS["ad_model_resolution"](spark, folder)
+        assert [row.model_no for row in resolved.collect()] == [model] * 200
+        resolved.explain()
+    assert "Broadcast" not in capsys.readouterr().out
