@@ -27,9 +27,9 @@ def run_on_wide_catalogue(spark, tmp_path, monkeypatch, capsys):
         rows.explain()
         return rows
 
-    def run(name):
+    def run(name, threshold=LIMIT):
         monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(explained(rows)))
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(LIMIT)}):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
             rows = explained(JOBS[name](spark, folder)).collect()
         assert not re.findall(r"BroadcastHashJoin \[(?:token|pattern|anchor.*BuildLeft)", capsys.readouterr().out)
         return rows
@@ -64,3 +64,18 @@ def test_few_tokens_that_find_a_wide_model_are_not_broadcast(spark, tmp_path, ca
         assert [row.model_no for row in resolved.collect()] == [model] * 200
         resolved.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def small_heap(spark):
+    """Have the session report a heap whose share for one broadcast is about ``LIMIT``."""
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.driver.memory": "10m"}),
+    ):
+        yield
+
+
+def test_the_rollup_broadcasts_no_more_than_the_heap_allows_at_any_threshold(run_on_wide_catalogue, small_heap):
+    rows = run_on_wide_catalogue("ad_performance_rollup", threshold="1g")
+    assert [row.clicks for row in rows if row.level == "country"] == [N_PRODUCTS + 2]
