@@ -31,7 +31,7 @@ def run_on_wide_catalogue(spark, tmp_path, monkeypatch, capsys):
         monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(explained(rows)))
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
             rows = explained(JOBS[name](spark, folder)).collect()
-        assert not re.findall(r"BroadcastHashJoin \[(?:token|pattern|anchor.*BuildLeft)", capsys.readouterr().out)
+        assert not re.findall(r"BroadcastHashJoin \[(?:sku|token|pattern|anchor.*BuildLeft)", capsys.readouterr().out)
         return rows
 
     return run
@@ -79,3 +79,7 @@ def small_heap(spark):
 def test_the_rollup_broadcasts_no_more_than_the_heap_allows_at_any_threshold(run_on_wide_catalogue, small_heap):
     rows = run_on_wide_catalogue("ad_performance_rollup", threshold="1g")
     assert [row.clicks for row in rows if row.level == "country"] == [N_PRODUCTS + 2]
+
+
+def test_margins_broadcast_no_more_than_the_heap_allows_at_any_threshold(run_on_wide_catalogue, small_heap):
+    assert len(run_on_wide_catalogue("model_margin_after_ads", threshold="1g")) == N_PRODUCTS + 1
