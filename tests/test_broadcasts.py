@@ -7,7 +7,7 @@ import pytest
 
 from sellerbooks.jobs import JOBS
 from sellerbooks.session import settings
-from tests.builders import products, write_data_folder
+from tests.builders import products, rules, write_data_folder
 
 LIMIT = 100_000
 N_PRODUCTS = 600
@@ -83,3 +83,21 @@ def test_the_rollup_broadcasts_no_more_than_the_heap_allows_at_any_threshold(run
 
 def test_margins_broadcast_no_more_than_the_heap_allows_at_any_threshold(run_on_wide_catalogue, small_heap):
     assert len(run_on_wide_catalogue("model_margin_after_ads", threshold="1g")) == N_PRODUCTS + 1
+
+
+def test_the_plan_for_margins_does_not_grow_with_the_number_of_partitions(spark, no_broadcast, tmp_path, capsys):
+    folder = write_data_folder(
+        tmp_path,
+        product_codes=products(("HM101", None, "M1")),
+        type_rules=rules(Order="Order"),
+        settlement_rows=[{"type": "Order", "sku": "HM101", "product_sales": "10", "total": "8"}],
+        ad_rows=[{"campaign_name": "HM101", "spend": 3}],
+    )
+    plan_sizes = []
+    for n_partitions in (8, 2048):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            margins = JOBS["model_margin_after_ads"](spark, folder)
+            margins.explain("formatted")
+            plan_sizes.append(len(capsys.readouterr().out))
+            assert [(row.model_no, row.net_sales, row.margin) for row in margins.collect()] == [("M1", 10, 5)]
+    assert plan_sizes[1] < 1.2 * plan_sizes[0]
